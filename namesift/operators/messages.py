@@ -1,0 +1,176 @@
+"""DNS beyond the first question of single frames: answer records, and messages in TCP streams."""
+
+import heapq
+import math
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+from itertools import batched, chain, groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from namesift.functions.clock import slot
+from namesift.sources import dns_wire
+from namesift.sources.decoders import DnsDecoder, IpDecoder, decode_frames, extended
+from namesift.sources.ip_wire import TCP
+from namesift.sources.spans import Spans
+from namesift.workspace import ship_package
+
+SEQUENCE_SPACE = 2**32
+SYN_FLAG = 0x02
+
+DIRECTION = ["src", "src_port", "dst", "dst_port"]
+STREAM = [*DIRECTION, "isn"]
+
+# A direction's segments look for their SYN in periods of this length.
+_PERIOD = timedelta(minutes=1)
+
+_ANSWER_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "packet_no": pa.int64(),
+        "answer_no": pa.int32(),
+        "dns_qname": pa.string(),
+        "rname": pa.string(),
+        "rtype": pa.int32(),
+        "ttl": pa.int64(),
+        "rdata": pa.string(),
+    }
+)
+
+_MESSAGE_SCHEMA = extended(
+    pa.schema(map(IpDecoder.schema.field, DIRECTION)),
+    isn=pa.int64(),
+    message_no=pa.int32(),
+    message_len=pa.int32(),
+    dns_qtype=pa.int32(),
+    dns_qname=pa.string(),
+)
+
+
+def extract_answers(frames: DataFrame) -> DataFrame:
+    """The address and alias records in the answer sections of the distinct frames."""
+    ship_package()
+    needed = frames.select("file_name", "packet_no", "link_type", "frame")
+    # Repeats are dropped after decoding, when far less is left to shuffle than the frames.
+    return needed.mapInArrow(_answer_batches, from_arrow_schema(_ANSWER_SCHEMA)).distinct()
+
+
+def _answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for frames in batches:
+        decoded = DnsDecoder(frames)
+        asked = decoded.dns_qname()
+        for found in dns_wire.answers(decoded.messages, decoded.questions):
+            columns = [
+                frames["file_name"].take(found.rows),
+                frames["packet_no"].take(found.rows),
+                np.full(len(found.rows), found.answer_no),
+                asked.take(found.rows),
+                found.rname,
+                found.rtype,
+                found.ttl,
+                found.rdata,
+            ]
+            yield pa.record_batch(columns, schema=_ANSWER_SCHEMA)
+
+
+class DnsSegmentDecoder(IpDecoder):
+    """Keeps the TCP segments of port 53, with what it takes to put them in order."""
+
+    schema = extended(IpDecoder.schema, sequence=pa.int64(), syn=pa.bool_(), payload=pa.binary())
+
+    def accepted(self) -> np.ndarray:
+        is_dns = (self.protocol_number == TCP) & self.uses_port(dns_wire.DNS_PORT)
+        return is_dns & (self.syn() | self.payloads.has(1))
+
+    def sequence(self) -> np.ndarray:
+        return self.segments.number(4, 4)
+
+    def syn(self) -> np.ndarray:
+        return self.segments.has(14) & (self.segments.number(13) & SYN_FLAG > 0)
+
+    def payload(self) -> pa.Array:
+        return self.payloads.to_arrow()
+
+
+def reassemble_tcp(frames: DataFrame) -> DataFrame:
+    """The whole DNS messages of each TCP stream, however its segments were split or resent.
+
+    Spark assigns segments to streams, drops resent ones and sorts the rest. Where one message ends
+    depends on all before it, so each stream, at most 4 GiB by its sequence numbers, is then read
+    in order, with only the overlapping segments and one message in memory.
+    """
+    columns = [*DIRECTION, "ts", "file_name", "packet_no", "sequence", "syn", "payload"]
+    segments = _with_isn(decode_frames(frames, DnsSegmentDecoder, columns).distinct())
+    offset = F.pmod(F.col("sequence") - F.col("isn") - 1, F.lit(SEQUENCE_SPACE)).alias("offset")
+    sent = F.struct(F.unix_micros("ts").alias("micros"), "file_name", "packet_no", "payload")
+    return (
+        segments.groupBy(*STREAM, offset, F.length("payload"))
+        .agg(F.min(sent).alias("first"))
+        .select(*STREAM, "offset", "first.*")
+        .repartition(*STREAM)
+        .sortWithinPartitions(*STREAM, "offset")
+        .mapInArrow(_message_batches, from_arrow_schema(_MESSAGE_SCHEMA))
+    )
+
+
+def _with_isn(segments: DataFrame) -> DataFrame:
+    """Data segments with the sequence number, ``isn``, of the latest SYN of their direction."""
+    segments = segments.withColumns(
+        {"period": slot("ts", _PERIOD), "opening": F.when(F.col("syn"), F.struct("ts", "sequence"))}
+    )
+    earlier_periods = (
+        Window.partitionBy(*DIRECTION).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried_over = segments.groupBy(*DIRECTION, "period").agg(
+        F.max(F.max("opening")).over(earlier_periods).alias("opening")
+    )
+    so_far = Window.partitionBy(*DIRECTION, "period").orderBy(F.asc_nulls_first("ts"))
+    placed = segments.unionByName(carried_over, allowMissingColumns=True).withColumn(
+        "isn", F.max("opening").over(so_far)["sequence"]
+    )
+    return placed.where(~F.col("syn") & F.col("isn").isNotNull())
+
+
+def _message_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    messages = (
+        (*stream, number, len(message), message)
+        for stream, segments in groupby(rows, lambda row: row[: len(STREAM)])
+        for number, message in enumerate(_split_messages(_stream_bytes(segments)), start=1)
+    )
+    for group in batched(messages, 2048):
+        *described, content = zip(*group)
+        questions = dns_wire.Questions(Spans.of(pa.array(content, pa.binary())))
+        columns = [*map(pa.array, described), questions.type(), questions.name()]
+        yield pa.record_batch(columns, schema=_MESSAGE_SCHEMA)
+
+
+def _stream_bytes(segments: Iterable[tuple]) -> Iterator[bytes]:
+    """One stream's bytes up to the first gap. Where segments overlap, the first one sent wins."""
+    placed = (row[len(STREAM) :] for row in segments)
+    position, covering = 0, []
+    for offset, *sent, payload in chain(placed, [(math.inf, b"")]):
+        while position < offset:
+            if not covering:
+                return
+            _, start, content = covering[0]
+            end = min(start + len(content), offset)
+            if end > position:
+                yield content[position - start : end - start]
+                position = end
+            else:
+                heapq.heappop(covering)
+        heapq.heappush(covering, (sent, offset, payload))
+
+
+def _split_messages(stream: Iterable[bytes]) -> Iterator[bytes]:
+    pending = bytearray()
+    for more in stream:
+        pending += more
+        while len(pending) >= (end := 2 + int.from_bytes(pending[:2], "big")):
+            yield bytes(pending[2:end])
+            del pending[:end]
