@@ -70,7 +70,8 @@ def heavy_hitters(packets: DataFrame, parts: int = 1000) -> DataFrame:
             F.count("*").alias("packets"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where Spark could not combine anything.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "seen", F.lit(counters)).alias("seen"),
         F.sum("packets").alias("dns_packets"),
     )

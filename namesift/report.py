@@ -105,9 +105,17 @@ def report_on_table(
     length: int = RANKING_LENGTH,
 ) -> Report:
     """Like ``report_on_captures``, for a Parquet table with a ``dns_qname`` column."""
+    packets = read_declared(spark, path, {"dns_qname": "string"})
+    return report_on_packets(packets, output, level, length=length)
+
+
+def report_on_packets(
+    packets: DataFrame, output: str, level: int = DEFAULT_LEVEL, *, length: int = RANKING_LENGTH
+) -> Report:
+    """Like ``report_on_captures``, for any DataFrame with a ``dns_qname`` column."""
+    spark = packets.sparkSession
     check_level(level)
     refuse_existing(spark, output)
-    packets = read_declared(spark, path, {"dns_qname": "string"})
     with cached(frequencies(dns_packets(packets), ["dns_qname"])) as counts:
         report = build_report(counts, level, length)
     return _publish(spark, report, output)

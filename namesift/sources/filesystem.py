@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from typing import NamedTuple
@@ -84,9 +84,19 @@ def list_files(spark: SparkSession, paths: str) -> list[StoredFile]:
     Patterns can use ``*``, ``?``, ``[a-z]`` and ``{one,other}``. Subfolders are not entered, a file
     that is named twice is listed once, and a path that matches nothing is an error.
     """
+    return files_matching([qualify(spark, pattern) for pattern in split_paths(paths)])
+
+
+def split_paths(paths: str) -> list[str]:
+    """The members of a comma-separated list of paths and patterns."""
+    return _COMMA_OUTSIDE_BRACES.split(str(paths))
+
+
+def files_matching(patterns: Iterable[str]) -> list[StoredFile]:
+    """``list_files`` without a session, where a pattern without a scheme means the local disk."""
     found = set()
-    for pattern in _COMMA_OUTSIDE_BRACES.split(str(paths)):
-        matches = list(_matching(qualify(spark, pattern)))
+    for pattern in patterns:
+        matches = list(_matching(pattern))
         if not matches:
             raise FileNotFoundError(f"no file or folder matches {pattern}")
         for path, info in matches:

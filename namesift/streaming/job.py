@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from namesift.functions.clock import HOUR, arrived_within, micros
+from namesift.functions.clock import HOUR, arrived_within, micros, shifted
 from namesift.sources.store import Store
 from namesift.sources.tables import PACKET_LOG, ddl
 
@@ -24,6 +24,10 @@ LONGEST_DELAY = 6 * HOUR
 # Spark drops rows at the watermark itself, and keeps that only to the millisecond.
 _WATERMARK_DELAY = LONGEST_DELAY + timedelta(seconds=1)
 
+# A watermark starts at 1970 and would drop rows of that instant or before, as in traces whose times
+# were rebased to zero. It is therefore kept 400 years ahead, which leaves dates and hours alike.
+_CALENDAR_CYCLE = timedelta(days=146_097)
+
 
 def is_timely() -> Column:
     """Whether a row arrived soon enough after its own time to count."""
@@ -100,7 +104,14 @@ class WatermarkJob(StreamJob):
 
     def _rows(self) -> DataFrame:
         delay = f"{_WATERMARK_DELAY.total_seconds():.0f} seconds"
-        return self.transform(self.packets().where(is_timely()).withWatermark("ts", delay))
+        timely = self.packets().where(is_timely())
+        rows = self.transform(_with_times_moved(timely, _CALENDAR_CYCLE).withWatermark("ts", delay))
+        return _with_times_moved(rows, -_CALENDAR_CYCLE)
+
+
+def _with_times_moved(rows: DataFrame, by: timedelta) -> DataFrame:
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: shifted(name, by) for name in times})
 
 
 def after_watermark(condition: Column) -> Column:
