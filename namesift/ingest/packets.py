@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import utc_day
@@ -50,13 +49,13 @@ class WrittenLoad:
     """A run whose packets are written, but invisible until its files are recorded."""
 
     store: Store
-    files: DataFrame
-    damaged: DataFrame
+    listing: DataFrame
 
     def record(self) -> None:
-        self.store.append(LOADED_FILES, self.files.coalesce(1))
-        if not self.damaged.isEmpty():
-            self.store.append(QUARANTINE, self.damaged.coalesce(1))
+        self.store.append(LOADED_FILES, self.listing.coalesce(1))
+        damaged = self.listing.where(F.col("status") != captures.OK)
+        if not damaged.isEmpty():
+            self.store.append(QUARANTINE, damaged.coalesce(1))
         self.store.commit(datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ"))
 
 
@@ -80,15 +79,10 @@ def unloaded_files(spark: SparkSession, folder: str, store: Store) -> list[Store
 def write_packets(spark: SparkSession, files: Sequence[StoredFile], store: Store) -> WrittenLoad:
     """Decode ``files`` into the packet table, noting the damaged ones in the same pass."""
     decoded = [name for name in PACKETS.columns if name != PACKETS.partition]
-    damage = F.when(F.col("damage").isNotNull(), F.struct(*captures.DAMAGE_COLUMNS))
-    noted = Observation()
-    scanned = captures.scan(spark, files, "dns", decoded).observe(
-        noted, F.collect_set(damage).alias("damaged")
-    )
-    store.append(PACKETS, captures.packets_of(scanned).withColumn("day", utc_day("ts")))
-    rows = [row.asDict() for row in noted.get["damaged"]]
-    damaged = spark.createDataFrame(pa.Table.from_pylist(rows, captures.DAMAGE_SCHEMA))
-    return WrittenLoad(store, captures.listing(spark, files), captures.damage_of(damaged))
+    damaged = captures.DamageLog(spark)
+    packets = captures.scan(spark, files, "dns", decoded, damaged)
+    store.append(PACKETS, packets.withColumn("day", utc_day("ts")))
+    return WrittenLoad(store, captures.listing(spark, files, damaged))
 
 
 def load_account(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
@@ -101,9 +95,9 @@ def load_account(spark: SparkSession, folder: str, store_folder: str) -> DataFra
         F.max("ts").alias("last_ts"),
     )
     loaded = store.read(LOADED_FILES).join(store.read(QUARANTINE), "file_name", "left")
-    hidden = captures.listing(spark, list_files(spark, folder)).where("hidden")
+    hidden = captures.listing(spark, [file for file in list_files(spark, folder) if file.hidden])
     statuses = loaded.select("file_name", F.coalesce("status", F.lit(captures.OK)).alias("status"))
-    statuses = statuses.union(hidden.select("file_name", F.lit(captures.HIDDEN)))
+    statuses = statuses.union(hidden.select("file_name", "status"))
     return statuses.join(stored, "file_name", "left").fillna(0, ["packets", "dns_packets"])
 
 

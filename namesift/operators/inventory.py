@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.operators.skew import with_group_totals
 from namesift.sources import pcap
-from namesift.sources.captures import UNREADABLE, listing, scan
+from namesift.sources.captures import HIDDEN, UNREADABLE, DamageLog, listing, scan
 from namesift.sources.compression import UnreadableCapture
 from namesift.sources.filesystem import StoredFile
 from namesift.sources.pieces import Piece, piece_chunks, whole_file_tasks
@@ -24,23 +24,24 @@ _DIGEST_SCHEMA = pa.schema(
 
 
 def file_contents(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """Each visible file's codec, size, packet and byte counts, and if it is ``unreadable``."""
-    scanned = scan(spark, files, "dns", ["file_name", "stored_len", "dns_qname"])
-    contents = scanned.groupBy(F.coalesce("file_name", "damaged_file").alias("file_name")).agg(
-        F.count("stored_len").alias("packets"),
+    """The ``listing`` of the visible files, with their packet and byte counts."""
+    damaged = DamageLog(spark)
+    packets = scan(spark, files, "dns", ["file_name", "stored_len", "dns_qname"], damaged)
+    contents = packets.groupBy("file_name").agg(
+        F.count("*").alias("packets"),
         F.sum("stored_len").alias("frame_bytes"),
         F.count("dns_qname").alias("dns_packets"),
-        F.bool_or(F.col("damage") == UNREADABLE).alias("unreadable"),
     )
-    visible = listing(spark, files).where(~F.col("hidden")).drop("hidden")
-    return visible.join(contents, "file_name", "left").fillna(0, _CONTENT).fillna(False)
+    contents = materialise(contents, "file-contents")
+    visible = listing(spark, files, damaged).where(F.col("status") != HIDDEN)
+    return visible.join(contents, "file_name", "left").fillna(0, _CONTENT)
 
 
 def codec_totals(contents: DataFrame) -> DataFrame:
     """``file_contents`` added up for each kind of compression."""
     return contents.groupBy("codec").agg(
         F.count("*").alias("files"),
-        F.count_if("unreadable").alias("unreadable_files"),
+        F.count_if(F.col("status") == UNREADABLE).alias("unreadable_files"),
         *[F.sum(count).alias(count) for count in ("stored_bytes", *_CONTENT)],
     )
 

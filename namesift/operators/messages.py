@@ -17,7 +17,7 @@ from namesift.sources import dns_wire
 from namesift.sources.decoders import DnsDecoder, IpDecoder, decode_frames, extended
 from namesift.sources.ip_wire import TCP
 from namesift.sources.spans import Spans
-from namesift.workspace import ship_package
+from namesift.workspace import materialise, ship_package
 
 SEQUENCE_SPACE = 2**32
 SYN_FLAG = 0x02
@@ -104,7 +104,8 @@ def reassemble_tcp(frames: DataFrame) -> DataFrame:
     in order, with only the overlapping segments and one message in memory.
     """
     columns = [*DIRECTION, "ts", "file_name", "packet_no", "sequence", "syn", "payload"]
-    segments = _with_isn(decode_frames(frames, DnsSegmentDecoder, columns).distinct())
+    decoded = decode_frames(frames, DnsSegmentDecoder, columns).distinct()
+    segments = _with_isn(materialise(decoded, "segments"))
     offset = F.pmod(F.col("sequence") - F.col("isn") - 1, F.lit(SEQUENCE_SPACE)).alias("offset")
     sent = F.struct(F.unix_micros("ts").alias("micros"), "file_name", "packet_no", "payload")
     return (

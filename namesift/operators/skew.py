@@ -23,7 +23,8 @@ Aggregate = Callable[[Column | str], Column]
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a ``SALT`` that can spread one key over all shuffle partitions."""
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(_salts(rows))))
+    bits = (max(FEWEST_SALTS, _shuffle_partitions(rows)) - 1).bit_length()
+    return rows.withColumn(SALT, F.xxhash64(*spread_by).bitwiseAND((1 << bits) - 1))
 
 
 def with_group_totals(
@@ -105,7 +106,3 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salts(rows: DataFrame) -> int:
-    return max(FEWEST_SALTS, _shuffle_partitions(rows))

@@ -1,6 +1,6 @@
 """The selections of packets that the analyses start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.functions import names
@@ -39,7 +39,7 @@ def below_suffixes(packets: DataFrame, level: int = DEFAULT_LEVEL) -> DataFrame:
     This is the view of the entropy report: case matters, and a bare suffix counts nowhere.
     """
     deep = packets.where(names.is_deeper_than("dns_qname", level))
-    named = deep.withColumn("name", names.canonical("dns_qname"))
+    named = deep.withColumn("name", _never_null(names.canonical("dns_qname")))
     return named.withColumn("suffix", names.last_labels("name", level))
 
 
@@ -49,10 +49,15 @@ def in_domains(rows: DataFrame, stored: str = "dns_qname") -> DataFrame:
     This is the view of the detectors: case doesn't matter, and a bare domain counts.
     """
     deep = rows.where(names.canonical(stored).contains("."))
-    named = deep.withColumn("name", names.normalised(stored))
+    named = deep.withColumn("name", _never_null(names.normalised(stored)))
     return named.withColumn("domain", names.last_labels("name", 2))
 
 
 def client_domain_links(packets: DataFrame) -> DataFrame:
     """Each distinct pair of a client, ``src``, and a ``domain`` that it asked for."""
     return in_domains(client_queries(packets)).select("src", "domain").distinct()
+
+
+def _never_null(name: Column) -> Column:
+    """Tell the planner so, or each later join adds a null check that derives the name again."""
+    return F.coalesce(name, F.lit(""))

@@ -13,8 +13,8 @@ from namesift.operators.names import overall_entropy
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.suffixes import suffix_entropy
 from namesift.operators.traffic import dns_packets
-from namesift.sources.captures import DAMAGE_COLUMNS, damage_of, log_damage, packets_of, scan
-from namesift.sources.filesystem import StoredFile, list_files, refuse_existing
+from namesift.sources.captures import DamageLog, fail_on, scan, warn_of
+from namesift.sources.filesystem import list_files, refuse_existing
 from namesift.sources.score_text import write_ranking
 from namesift.sources.tables import read_declared
 from namesift.workspace import cached
@@ -67,14 +67,6 @@ def build_report(counts: DataFrame, level: int, length: int = RANKING_LENGTH) ->
     return Report(overall.entropy, tuple(rows), overall.dns_packets)
 
 
-def count_captured_names(
-    spark: SparkSession, files: list[StoredFile], strict: bool = False
-) -> DataFrame:
-    """The ``packets`` of each name in capture files, beside the scan's rows for damaged files."""
-    scanned = scan(spark, files, columns=["dns_qname"], strict=strict)
-    return frequencies(scanned, ["dns_qname", *DAMAGE_COLUMNS])
-
-
 def report_on_captures(
     spark: SparkSession,
     paths: str,
@@ -88,12 +80,14 @@ def report_on_captures(
 
     Damaged files are named in warnings, or fail the job if ``strict``.
     """
-    check_level(level)
     refuse_existing(spark, output)
-    with cached(count_captured_names(spark, list_files(spark, paths), strict)) as counts:
-        report = build_report(packets_of(counts), level, length)
-        log_damage(damage_of(counts))
-    return _publish(spark, report, output)
+    damaged = DamageLog(spark)
+    files = list_files(spark, paths)
+    names = scan(spark, files, columns=["dns_qname"], on_damage=fail_on if strict else damaged)
+    report = report_on_packets(names, output, level, length=length)
+    for damage in damaged:
+        warn_of(damage)
+    return report
 
 
 def report_on_table(
@@ -105,6 +99,7 @@ def report_on_table(
     length: int = RANKING_LENGTH,
 ) -> Report:
     """Like ``report_on_captures``, for a Parquet table with a ``dns_qname`` column."""
+    refuse_existing(spark, output)
     packets = read_declared(spark, path, {"dns_qname": "string"})
     return report_on_packets(packets, output, level, length=length)
 
@@ -118,10 +113,6 @@ def report_on_packets(
     refuse_existing(spark, output)
     with cached(frequencies(dns_packets(packets), ["dns_qname"])) as counts:
         report = build_report(counts, level, length)
-    return _publish(spark, report, output)
-
-
-def _publish(spark: SparkSession, report: Report, output: str) -> Report:
     print(report)
     write_ranking(report.to_table(spark), output)
     return report

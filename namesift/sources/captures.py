@@ -10,11 +10,12 @@ unreadable files give no packets; cut-off files give their whole records.
 
 import logging
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.sources import pcap
@@ -27,21 +28,74 @@ logger = logging.getLogger(__name__)
 
 HIDDEN, UNREADABLE, CUT_OFF, OK = "hidden", "unreadable", "cut_off", "ok"
 
-DAMAGE_SCHEMA = pa.schema(
-    {"damaged_file": pa.string(), "damage": pa.string(), "damage_reason": pa.string()}
-)
-DAMAGE_COLUMNS = DAMAGE_SCHEMA.names
-
 BATCH_BYTES = 2 << 20
 
 # Compressed files up to this plain size are checked in memory; larger ones are inflated twice.
 CHECKED_IN_MEMORY_BYTES = 128 << 20
 
+_LISTING_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "codec": pa.string(),
+        "stored_bytes": pa.int64(),
+        "status": pa.string(),
+        "reason": pa.string(),
+    }
+)
+
+
+class Damage(NamedTuple):
+    """What is wrong with a file whose ``status`` is ``UNREADABLE`` or ``CUT_OFF``."""
+
+    file_name: str
+    status: str
+    reason: str
+
+    def __str__(self) -> str:
+        return f"capture {self.file_name} is {self.status.replace('_', ' ')}: {self.reason}"
+
+
+DamageHandler = Callable[[Damage], None]
+
 
 class DamagedCaptureError(Exception):
     """Raised by a strict scan for the first unreadable or cut-off file."""
 
 
+def warn_of(damage: Damage) -> None:
+    """Name a damaged file in the log, and go on."""
+    logger.warning("%s", str(damage))
+
+
+def fail_on(damage: Damage) -> None:
+    """Fail the job, naming the damaged file."""
+    raise DamagedCaptureError(str(damage))
+
+
+class DamageLog:
+    """A handler that gathers the damage all tasks meet, in the same pass that reads the packets.
+
+    It is complete once the whole scan has run. Being a set, it is not misled by repeated tasks.
+    """
+
+    class _Union(AccumulatorParam):
+        def zero(self, value: set) -> set:
+            return set()
+
+        def addInPlace(self, gathered: set, more: set) -> set:
+            gathered.update(more)
+            return gathered
+
+    def __init__(self, spark: SparkSession):
+        self._gathered = spark.sparkContext.accumulator(set(), self._Union())
+
+    def __call__(self, damage: Damage) -> None:
+        self._gathered.add({tuple(damage)})
+
+    def __iter__(self) -> Iterator[Damage]:
+        return (Damage(*damage) for damage in sorted(self._gathered.value))
+
+
 def read_captures(
     spark: SparkSession,
     paths: str,
@@ -60,8 +114,8 @@ def read_captures(
         strict: fail, naming the file, if a capture is unreadable or cut off.
         task_bytes: about how many plain bytes one task reads.
     """
-    files = list_files(spark, paths)
-    return packets_of(scan(spark, files, decoder, columns, strict=strict, task_bytes=task_bytes))
+    on_damage = fail_on if strict else warn_of
+    return scan(spark, list_files(spark, paths), decoder, columns, on_damage, task_bytes)
 
 
 def scan(
@@ -69,65 +123,45 @@ def scan(
     files: Sequence[StoredFile],
     decoder: DecoderChoice = None,
     columns: Sequence[str] | None = None,
-    *,
-    strict: bool = False,
+    on_damage: DamageHandler = warn_of,
     task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
-    """Like ``read_captures``, with one more row for each damaged file.
-
-    Such a row has only the ``DAMAGE_COLUMNS`` set, and packets have none of them. This lets a job
-    account for its input in the same pass that reads it; see ``packets_of`` and ``damage_of``.
-    """
+    """``read_captures`` for files that are listed already. Tasks call ``on_damage`` as they go."""
     decoding = Decoding.chosen(spark, decoder, columns)
-    schema = pa.schema([*decoding.schema, *DAMAGE_SCHEMA])
 
     def read_task(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = [Piece(**row) for batch in listed for row in batch.to_pylist()]
-        damaged = []
-        for packets in read_pieces(pieces, decoding, None if strict else damaged):
-            blanks = [pa.nulls(len(packets), field.type) for field in DAMAGE_SCHEMA]
-            yield pa.record_batch([*packets.columns, *blanks], schema=schema)
-        yield pa.RecordBatch.from_pylist(damaged, schema)
+        return read_pieces(pieces, decoding, on_damage)
 
     tasks = scan_tasks(spark, [file for file in files if not file.hidden], task_bytes)
-    return tasks.mapInArrow(read_task, from_arrow_schema(schema))
+    return tasks.mapInArrow(read_task, from_arrow_schema(decoding.schema))
 
 
-def listing(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """Listed files as rows of ``file_name``, ``codec``, ``stored_bytes`` and ``hidden``."""
-    columns = {
-        "file_name": pa.array([file.name for file in files], pa.string()),
-        "codec": pa.array([codec_of(file.name) for file in files], pa.string()),
-        "stored_bytes": pa.array([file.size for file in files], pa.int64()),
-        "hidden": pa.array([file.hidden for file in files], pa.bool_()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def packets_of(scanned: DataFrame) -> DataFrame:
-    """The packet rows of a ``scan``."""
-    return scanned.where(F.col("damage").isNull()).drop(*DAMAGE_COLUMNS)
-
-
-def damage_of(scanned: DataFrame) -> DataFrame:
-    """The damaged files of a ``scan``: ``file_name``, ``status`` and ``reason``."""
-    damaged = scanned.where(F.col("damage").isNotNull())
-    return damaged.select(DAMAGE_COLUMNS).toDF("file_name", "status", "reason")
-
-
-def log_damage(damaged: DataFrame) -> None:
-    """Name each file of ``damage_of`` in a warning."""
-    for file_name, status, reason in sorted(damaged.collect()):
-        logger.warning("%s", _describe(file_name, status, reason))
+def listing(
+    spark: SparkSession, files: Sequence[StoredFile], damaged: Iterable[Damage] = ()
+) -> DataFrame:
+    """Files as rows of ``file_name``, ``codec``, ``stored_bytes``, ``status`` and its ``reason``."""
+    known = {damage.file_name: damage._asdict() for damage in damaged}
+    rows = [
+        {
+            "file_name": file.name,
+            "codec": codec_of(file.name),
+            "stored_bytes": file.size,
+            "status": HIDDEN if file.hidden else OK,
+            **known.get(file.name, {}),
+        }
+        for file in files
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING_SCHEMA))
 
 
 def read_pieces(
-    pieces: Iterable[Piece], decoding: Decoding, damaged: list[dict] | None
+    pieces: Iterable[Piece], decoding: Decoding, on_damage: DamageHandler
 ) -> Iterator[pa.RecordBatch]:
-    """Decode one task's pieces. Damage is noted in ``damaged``, or raised if that is ``None``."""
+    """Decode one task's pieces. Small files are pooled, so that batches are worth their setup."""
     waiting, waiting_bytes = [], 0
     for piece in pieces:
-        for frames in _frames(piece, damaged):
+        for frames in _frames(piece, on_damage):
             waiting.append(frames)
             waiting_bytes += frames.nbytes
             if waiting_bytes >= BATCH_BYTES:
@@ -137,7 +171,7 @@ def read_pieces(
         yield decoding(pa.concat_batches(waiting))
 
 
-def _frames(piece: Piece, damaged: list[dict] | None) -> Iterator[pa.RecordBatch]:
+def _frames(piece: Piece, on_damage: DamageHandler) -> Iterator[pa.RecordBatch]:
     try:
         layout, chunks = pcap.read_header(_checked_chunks(piece))
         packet_no = piece.first_packet_no
@@ -146,9 +180,7 @@ def _frames(piece: Piece, damaged: list[dict] | None) -> Iterator[pa.RecordBatch
             packet_no += block.packets
     except (UnreadableCapture, pcap.CutOffCapture) as error:
         status = UNREADABLE if isinstance(error, UnreadableCapture) else CUT_OFF
-        if damaged is None:
-            raise DamagedCaptureError(_describe(piece.file_name, status, str(error))) from error
-        damaged.append(dict(zip(DAMAGE_COLUMNS, (piece.file_name, status, str(error)))))
+        on_damage(Damage(piece.file_name, status, str(error)))
 
 
 def _checked_chunks(piece: Piece) -> Iterator[bytes]:
@@ -164,7 +196,3 @@ def _checked_chunks(piece: Piece) -> Iterator[bytes]:
             deque(chunks, maxlen=0)
             return piece_chunks(piece)
     return iter(kept)
-
-
-def _describe(file_name: str, status: str, reason: str) -> str:
-    return f"capture {file_name} is {status.replace('_', ' ')}: {reason}"

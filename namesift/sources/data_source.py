@@ -16,7 +16,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from namesift.sources.captures import read_pieces
+from namesift.sources.captures import fail_on, read_pieces, warn_of
 from namesift.sources.decoders import DEFAULT_DECODER, Decoding
 from namesift.sources.filesystem import files_matching, split_paths
 from namesift.sources.pieces import Piece
@@ -56,4 +56,4 @@ class _PcapReader(DataSourceReader):
         return [InputPartition(pieces) for pieces in tasks or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return read_pieces(partition.value, self._decoding, None if self._strict else [])
+        return read_pieces(partition.value, self._decoding, fail_on if self._strict else warn_of)

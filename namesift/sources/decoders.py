@@ -209,13 +209,13 @@ def decode_frames(
 def _decoder_class(decoder: str | type[FrameDecoder]) -> type[FrameDecoder]:
     found = DECODERS.get(decoder, decoder)
     if isinstance(found, str):
+        choices = f"choose {', '.join(DECODERS)} or the dotted name of a decoder class"
+        if "." not in found:
+            raise DecoderError(f"unknown decoder {decoder!r}: {choices}")
         try:
             found = pkgutil.resolve_name(found)
         except (ImportError, AttributeError, ValueError) as error:
-            raise DecoderError(
-                f"unknown decoder {decoder!r}: choose {', '.join(DECODERS)}"
-                " or the dotted name of a decoder class"
-            ) from error
+            raise DecoderError(f"unknown decoder {decoder!r} ({error}): {choices}") from error
     if not (isinstance(found, type) and issubclass(found, FrameDecoder)):
         raise DecoderError(f"decoder {decoder!r} is no subclass of FrameDecoder")
     return found

@@ -1,19 +1,17 @@
 """The entropy report, kept current while capture files land in a watched folder."""
 
-import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.names import DEFAULT_LEVEL, check_level
-from namesift.report import build_report, count_captured_names
-from namesift.sources.captures import damage_of, log_damage, packets_of
+from namesift.operators.traffic import dns_packets
+from namesift.report import build_report
+from namesift.sources.captures import UNREADABLE, Damage, DamageLog, scan, warn_of
 from namesift.sources.filesystem import StoredFile, list_files
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob
-from namesift.workspace import cached
-
-logger = logging.getLogger(__name__)
 
 NAMES = Table("names", {"dns_qname": "string", "packets": "bigint"}, merge={"packets": F.sum})
 RANKING = Table(
@@ -50,19 +48,19 @@ class CaptureReport(StoreJob):
     def apply(self, batch: DataFrame, store: Store) -> None:
         spark = batch.sparkSession
         files = [StoredFile(*row) for row in batch.collect()]
-        with cached(count_captured_names(spark, files)) as counts:
-            store.upsert(NAMES, packets_of(counts))
-            log_damage(damage_of(counts))
-        self._name_empty_files()
+        damaged = DamageLog(spark)
+        names = dns_packets(scan(spark, files, columns=["dns_qname"], on_damage=damaged))
+        store.upsert(NAMES, names.withColumn("packets", F.lit(1).cast("long")))
+        for damage in chain(damaged, self._new_empty_files()):
+            warn_of(damage)
         store.replace(RANKING, build_report(store.read(NAMES), self.level).to_table(spark))
 
     def result(self) -> DataFrame:
         return self.store().read(RANKING)
 
-    def _name_empty_files(self) -> None:
+    def _new_empty_files(self) -> list[Damage]:
         """The file source passes over files without any bytes, which are damaged captures too."""
         listed = list_files(self.spark, self.feed)
         empty = {file.name for file in listed if file.size == 0 and not file.hidden}
-        for name in sorted(empty - self._named_empty):
-            logger.warning("capture %s is unreadable: it is empty", name)
-        self._named_empty = empty
+        new, self._named_empty = empty - self._named_empty, empty
+        return [Damage(name, UNREADABLE, "it is empty") for name in sorted(new)]

@@ -113,13 +113,11 @@ def test_a_dominant_file_is_divided_without_changing_the_result(spark, tmp_path,
     status, expected = plain_decoder.read_file(name, LARGE_FILES[name])
     columns = ["file_name", "packet_no", "ts", "frame"]
 
-    files = list_files(spark, str(tmp_path))
-    scanned = captures.scan(spark, files, "frame", columns, task_bytes=10_000)
+    files, damaged = list_files(spark, str(tmp_path)), captures.DamageLog(spark)
+    packets = captures.scan(spark, files, "frame", columns, damaged, task_bytes=10_000)
 
-    packets = captures.packets_of(scanned)
     assert_same_rows(packets, [(name, it.packet_no, it.ts, it.frame) for it in expected])
-    damage = rows_of(captures.damage_of(scanned).drop("reason"))
-    assert damage == ([] if status == "ok" else [(name, status)])
+    assert [damage[:2] for damage in damaged] == ([] if status == "ok" else [(name, status)])
     if len(expected) > 100 and spark.sparkContext.defaultParallelism > 1:
         assert packets.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -132,7 +130,8 @@ def test_memory_use_does_not_grow_with_the_file(tmp_path, monkeypatch):
 
     tracemalloc.start()
     piece = Piece(path.name, str(path), path.stat().st_size)
-    sizes = list(map(len, captures.read_pieces([piece], Decoding("dns", ["dns_qname"]), None)))
+    batches = captures.read_pieces([piece], Decoding("dns", ["dns_qname"]), captures.fail_on)
+    sizes = list(map(len, batches))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
 

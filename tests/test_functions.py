@@ -74,7 +74,7 @@ def test_days_and_hours_are_utc_on_both_sides_of_1970(spark):
 def test_addresses_are_read_as_the_standard_library_reads_them(spark):
     draw = random.Random(1)
     groups = ["", "0", "1", "Ab", "0db8", "ffff", "7", "c0", "12345", "g", "1.2.3.4"]
-    texts = [":".join(draw.choices(groups, k=draw.randrange(2, 10))) for _ in range(6000)]
+    texts = [":".join(draw.choices(groups, k=draw.randrange(2, 10))) for _ in range(9000)]
     texts += ["::", "::1", "1::", "::ffff:10.0.0.1", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:1.2.3.4"]
     texts += ["", "0.0.0.0", "255.255.255.255", "1.2.3", "1.2.3.256", "01.2.3.4", "1.2.3.4\n", "٣.1.1.1"]
 
