@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for argument in arguments:
             if argument == "job":
-                added.add_argument("job", choices=jobs(), metavar="job", help="see the jobs command")
+                added.add_argument("job", choices=jobs(), metavar="job", help="as listed by jobs")
             else:
                 kind = _count if argument == "level" else str
                 added.add_argument(argument, type=kind, help=_ARGUMENTS[argument])

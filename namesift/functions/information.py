@@ -55,11 +55,3 @@ def evenness(entropy: Column, values: Column) -> Column:
 def comparable(score: Column | str) -> Column:
     """The score at the precision at which it is ranked and held against thresholds."""
     return F.round(score, COMPARED_DECIMALS)
-
-
-def character_entropy(text: Column) -> Column:
-    """The entropy of the code points within one text; 0 if it is empty."""
-    length = F.length(text)
-    characters = F.array_distinct(F.split(text, ""))
-    counts = F.transform(characters, lambda one: length - F.length(F.replace(text, one)))
-    return F.aggregate(counts, F.lit(0.0), lambda bits, count: bits + entropy_term(count, length))

@@ -10,7 +10,7 @@ from namesift.functions.clock import DAY, utc_day
 
 
 def arrival_days(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC date of ``arrived_at``, in order, with its rows as a range that scans can skip by."""
+    """Each UTC date of ``arrived_at``, in order, with the rows that arrived on it."""
     days = rows.select(utc_day("arrived_at")).distinct().collect()
     for (day,) in sorted(days):
         start = datetime.combine(day, time(), UTC)

@@ -43,7 +43,8 @@ def traffic_features(packets: DataFrame) -> DataFrame:
             "hour": slot("ts", HOUR),
         }
     )
-    audience = entropies(rows, {"client": ["client"], "hour": ["hour"]}, ["domain"], skip_nulls=True)
+    variables = {"client": ["client"], "hour": ["hour"]}
+    audience = entropies(rows, variables, ["domain"], skip_nulls=True)
     measured = _name_measures(rows).join(audience, "domain")
     measured = measured.withColumn("log_clients", _log(F.col("client_values")))
     return measured.select("domain", *[comparable(name).alias(name) for name in TRAFFIC_FEATURES])

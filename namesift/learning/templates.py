@@ -1,18 +1,20 @@
 """Learning the few patterns behind the many names of a high-entropy suffix.
 
 The part of a name left of its suffix is cut into *tokens* at dots and hyphens, and the sequence
-of these separators is its *shape*. Among a suffix's names of one shape, a token that is common at
-its position is fixed text, and all others are variable. Names with the same shape and fixed text
-form one template, whose variable tokens are described by their lengths and by the narrowest
-alphabet that fits them all. Every name below a mined suffix belongs to exactly one template.
+of these separators is its *shape*. Among a suffix's names of one shape, a token at some position
+is *fixed* if many names have it there, *typical* if it has the alphabet and about the length of
+nearly all tokens there, and *stray* otherwise, as ``www`` is among random labels. Names that agree
+in all of this form one template, so every name below a mined suffix belongs to exactly one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.functions import names
-from namesift.operators.entropy import frequencies, summarise
-from namesift.operators.skew import salted_join
+from namesift.functions.information import comparable, entropy_from_sums, n_log_n
+from namesift.operators.entropy import frequencies
+from namesift.operators.ranking import top_per_group
+from namesift.operators.skew import join_small, with_group_totals
 from namesift.operators.traffic import in_domains
 from namesift.workspace import materialise
 
@@ -26,12 +28,18 @@ ALPHABETS = {
     "any": "[^.-]",
 }
 
+TYPICAL_SHARE = 0.9
+
+# Tokens hold no separators, so these two marks cannot be mistaken for fixed text.
+_TYPICAL, _STRAY = ".", "-"
+
 _SHAPE = ["suffix", "shape"]
-_TEMPLATE = [*_SHAPE, "fixed"]
+_POSITION = [*_SHAPE, "position"]
+_TEMPLATE = [*_SHAPE, "roles", "suffix_names"]
 
 
 def mine_templates(
-    packets: DataFrame, least_entropy: float = 3.0, common_share: float = 0.3, least_names: int = 3
+    packets: DataFrame, least_entropy: float = 3.0, fixed_share: float = 0.3, least_names: int = 3
 ) -> DataFrame:
     """The templates of each domain whose names, case aside, have ``least_entropy`` bits or more.
 
@@ -39,25 +47,19 @@ def mine_templates(
     ``pattern``, that matches all of its normalised names, its ``names`` and ``packets``, its
     ``name_share`` within the suffix, and an ``example``.
 
-    A token is common if at least ``common_share`` of its shape's names, and ``least_names``, have it.
+    A token is fixed if ``fixed_share`` of its shape's names, and at least ``least_names``, have it.
     """
     tokenised = materialise(_tokenised_names(packets, least_entropy), "tokens")
-    common = _common_tokens(tokenised, common_share, least_names)
-    fixed = F.transform(
-        "tokens",
-        lambda token, position: F.when(F.array_contains("common", _placed(position, token)), token),
-    )
-    templated = salted_join(tokenised, common, _SHAPE, ["name"], "left").withColumn("fixed", fixed)
-    slots = _described_slots(templated)
+    profiles = materialise(_shape_profiles(tokenised, fixed_share, least_names), "profiles")
+    profiled = join_small(tokenised, profiles, _SHAPE, ["name"])
+    slots = _described_slots(profiled.withColumn("roles", F.zip_with("tokens", "profile", _role)))
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "template", "pattern")))
-    templates = slots.groupBy(*_TEMPLATE, "names", "packets", "suffix_names", "example").agg(
-        in_order.alias("slots")
-    )
-    pattern = F.concat(F.lit("^"), F.array_join("slots.pattern", ""), _quoted("suffix"), F.lit("$"))
+    templates = slots.groupBy(*_TEMPLATE, "names", "packets", "example").agg(in_order.alias("all"))
+    pattern = F.concat(F.lit("^"), F.array_join("all.pattern", ""), _quoted("suffix"), F.lit("$"))
     return templates.select(
         "suffix",
-        F.concat(F.array_join("slots.template", ""), "suffix").alias("template"),
+        F.concat(F.array_join("all.template", ""), "suffix").alias("template"),
         pattern.alias("pattern"),
         "names",
         "packets",
@@ -67,60 +69,109 @@ def mine_templates(
 
 
 def _tokenised_names(packets: DataFrame, least_entropy: float) -> DataFrame:
-    below = in_domains(packets).where(F.col("name") != F.col("domain"))
-    counts = frequencies(below, [F.col("domain").alias("suffix"), "name"])
-    varied = summarise(counts, ["suffix"], "suffix_names").where(F.col("entropy") >= least_entropy)
+    below = in_domains(packets.where(names.is_deeper_than("dns_qname", 2)))
+    counts = with_group_totals(
+        frequencies(below, [F.col("domain").alias("suffix"), "name"]),
+        ["suffix"],
+        ["name"],
+        total=(F.sum, "packets"),
+        suffix_names=(F.sum, F.lit(1)),
+        logs=(F.sum, n_log_n(F.col("packets"))),
+    )
+    entropy = entropy_from_sums(F.col("total"), F.col("suffix_names"), F.col("logs"))
     left = names.subdomain("name", "suffix")
-    mined = salted_join(counts, varied.select("suffix", "suffix_names"), ["suffix"], ["name"])
-    return mined.withColumns(
-        {
-            "tokens": F.split(left, "[.-]"),
-            "shape": F.concat(F.regexp_replace(left, "[^.-]+", ""), F.lit(".")),
-        }
+    return counts.where(comparable(entropy) >= least_entropy).select(
+        "suffix",
+        "suffix_names",
+        "name",
+        "packets",
+        F.split(left, "[.-]").alias("tokens"),
+        F.concat(F.regexp_replace(left, "[^.-]+", ""), F.lit(".")).alias("shape"),
+    )
+
+
+def _shape_profiles(tokenised: DataFrame, fixed_share: float, least_names: int) -> DataFrame:
+    """For each shape, a ``profile`` that lists each position's fixed and typical tokens."""
+    counts = _each_token(tokenised).groupBy(*_POSITION, "token").count()
+    token, count = F.col("token"), F.col("count")
+    nearly_all = [F.avg(_fits(token, name).cast("int")) >= TYPICAL_SHARE for name in ALPHABETS]
+    typical = counts.groupBy(*_POSITION).agg(
+        F.sum(count).alias("shape_names"),
+        _narrowest(nearly_all).alias("alphabet"),
+        F.percentile(F.length(token), [1 - TYPICAL_SHARE, TYPICAL_SHARE]).alias("lengths"),
     )
 
+    repeated = counts.where(count >= least_names)
+    leaders = top_per_group(repeated, _POSITION, [count.desc(), token], int(1 / fixed_share))
+    fixed = F.collect_list(F.when(count >= fixed_share * F.col("shape_names"), token))
+    positions = (
+        typical.join(leaders, _POSITION, "left")
+        .groupBy(*_POSITION, "alphabet", "lengths")
+        .agg(fixed.alias("fixed"))
+    )
+    profile = F.sort_array(F.collect_list(F.struct("position", "fixed", "alphabet", "lengths")))
+    return positions.groupBy(*_SHAPE).agg(profile.alias("profile"))
 
-def _common_tokens(tokenised: DataFrame, share: float, least_names: int) -> DataFrame:
-    """For each shape, the list of its common tokens: at most ``1 / share`` for each position."""
-    tokens = tokenised.select(*_SHAPE, F.posexplode("tokens").alias("position", "token"))
-    counts = tokens.groupBy(*_SHAPE, "position", "token").count()
-    shapes = tokenised.groupBy(*_SHAPE).agg(F.count("*").alias("shape_names"))
-    repeated = salted_join(counts.where(F.col("count") >= least_names), shapes, _SHAPE, ["token"])
-    common = repeated.where(F.col("count") >= share * F.col("shape_names"))
-    listed = F.collect_list(_placed(F.col("position"), F.col("token")))
-    return common.groupBy(*_SHAPE).agg(listed.alias("common"))
+
+def _role(token: Column, profile: Column) -> Column:
+    short, long = profile["lengths"][0], profile["lengths"][1]
+    leeway = F.ceil((long - short) / 2)
+    usual_length = F.length(token).between(short - leeway, long + leeway)
+    usual_alphabet = F.coalesce(
+        *[F.when(profile["alphabet"] == name, _fits(token, name)) for name in ALPHABETS]
+    )
+    return (
+        F.when(F.array_contains(profile["fixed"], token), token)
+        .when(usual_length & usual_alphabet, _TYPICAL)
+        .otherwise(_STRAY)
+    )
 
 
-def _described_slots(templated: DataFrame) -> DataFrame:
+def _described_slots(with_roles: DataFrame) -> DataFrame:
     """Each position of each template, written both ways and with the separator after it."""
-    tokens = templated.select("*", F.posexplode("tokens").alias("position", "token"))
-    fitting = [
-        F.when(F.bool_and(F.col("token").rlike(rf"\A{symbols}*\z")), F.lit([name, symbols]))
-        for name, symbols in ALPHABETS.items()
-    ]
-    slots = tokens.groupBy(*_TEMPLATE, "suffix_names", "position").agg(
-        F.coalesce(*fitting).alias("alphabet"),
-        F.array_distinct(F.array(F.min(F.length("token")), F.max(F.length("token"))))
-        .cast("array<string>")
-        .alias("lengths"),
-        F.count("*").alias("names"),
-        F.sum("packets").alias("packets"),
-        F.min("name").alias("example"),
+    token = F.col("token")
+    stem = F.regexp_extract(token, r"\A([a-z]+)[0-9]+\z", 1)
+    slots = (
+        _each_token(with_roles)
+        .groupBy(*_TEMPLATE, "position")
+        .agg(
+            F.when(F.min(token) == F.max(token), F.min(token)).alias("constant"),
+            F.when(F.min(stem) == F.max(stem), F.min(stem)).otherwise("").alias("stem"),
+            _narrowest([F.bool_and(_fits(token, name)) for name in ALPHABETS]).alias("alphabet"),
+            F.array(F.min(F.length(token)), F.max(F.length(token))).alias("lengths"),
+            F.count("*").alias("names"),
+            F.sum("packets").alias("packets"),
+            F.min("name").alias("example"),
+        )
     )
-    text, alphabet = F.col("fixed")[F.col("position")], F.col("alphabet")
-    readable = F.format_string("<%s:%s>", alphabet[0], F.array_join("lengths", "-"))
-    expression = F.format_string("%s{%s}", alphabet[1], F.array_join("lengths", ","))
+    # Tokens that are all the same word plus a number, such as node17, keep that word.
+    stem = F.col("stem")
+    alphabet = F.when(stem == "", F.col("alphabet")).otherwise("digits")
+    symbols = F.map_from_arrays(F.lit([*ALPHABETS]), F.lit([*ALPHABETS.values()]))[alphabet]
+    lengths = F.array_distinct(F.transform("lengths", lambda length: length - F.length(stem)))
+    lengths = lengths.cast("array<string>")
+    readable = F.format_string("%s<%s:%s>", stem, alphabet, F.array_join(lengths, "-"))
+    expression = F.format_string("%s%s{%s}", stem, symbols, F.array_join(lengths, ","))
     separator = F.substr("shape", F.col("position") + 1, F.lit(1))
     return slots.withColumns(
         {
-            "template": F.concat(F.coalesce(text, readable), separator),
-            "pattern": F.concat(F.coalesce(_quoted(text), expression), _quoted(separator)),
+            "template": F.concat(F.coalesce("constant", readable), separator),
+            "pattern": F.concat(F.coalesce(_quoted("constant"), expression), _quoted(separator)),
         }
     )
 
 
-def _placed(position: Column, token: Column) -> Column:
-    return F.struct(position.alias("position"), token.alias("token"))
+def _each_token(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode("tokens").alias("position", "token"))
+
+
+def _fits(token: Column, alphabet: str) -> Column:
+    return token.rlike(rf"\A{ALPHABETS[alphabet]}*+\z")
+
+
+def _narrowest(suits: list[Column]) -> Column:
+    """The name of the first alphabet whose condition holds."""
+    return F.coalesce(*[F.when(holds, name) for holds, name in zip(suits, ALPHABETS)])
 
 
 def _quoted(text: Column | str) -> Column:

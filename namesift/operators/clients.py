@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from namesift.functions.addresses import address_bits, block_address, block_length
 from namesift.functions.names import DEFAULT_LEVEL
 from namesift.operators.entropy import entropies, entropy, frequencies, summarise
-from namesift.operators.skew import SALT, join_small, salted_lookup
+from namesift.operators.skew import join_small
 from namesift.operators.traffic import below_suffixes, client_queries, dns_packets, queries
+from namesift.workspace import materialise
 
 # A difference of entropies below this is an artefact of floating-point arithmetic.
 NEGLIGIBLE_BITS = 1e-9
@@ -79,13 +80,12 @@ def sensor_rollup(packets: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def network_entropy(packets: DataFrame, networks: DataFrame) -> DataFrame:
     """Name entropy of the queries from each address block; uncovered sources form a null group."""
-    counts = source_name_counts(queries(packets))
-    placed = salted_lookup(
-        counts, ["src"], ["dns_qname"], lambda sources: _with_network(sources, networks), "left"
-    )
+    asked = queries(packets)
+    located = materialise(_with_network(asked.select("src").distinct(), networks), "located")
+    placed = join_small(asked, located, ["src"], ["dns_qname", "ts"], "left")
     block = ["network_id", "cidr", "org_unit"]
     variables = {"name": ["dns_qname"], "source": ["src"]}
-    return entropies(placed, variables, block, weight="packets", skip_nulls=True).select(
+    return entropies(placed, variables, block, skip_nulls=True).select(
         *block,
         F.col("name_packets").alias("queries"),
         F.col("source_values").alias("sources"),
@@ -108,14 +108,14 @@ def _with_network(sources: DataFrame, networks: DataFrame) -> DataFrame:
     addresses = sources.withColumns({"bits": address_bits(F.col("src")), "lengths": lengths})
     probes = addresses.withColumn("length", F.explode("lengths"))
     matches = join_small(
-        probes.select("src", SALT, prefix.alias("prefix")),
+        probes.select("src", prefix.alias("prefix")),
         blocks.withColumn("prefix", prefix),
         ["prefix"],
         ["src"],
     )
     best = F.min(F.struct((-F.col("length")).alias("order"), "network_id", "cidr", "org_unit"))
-    chosen = matches.groupBy("src", SALT).agg(best.alias("best"))
-    return chosen.select("src", SALT, "best.network_id", "best.cidr", "best.org_unit")
+    chosen = matches.groupBy("src").agg(best.alias("best"))
+    return chosen.select("src", "best.network_id", "best.cidr", "best.org_unit")
 
 
 def _difference(larger: str, smaller: str) -> Column:

@@ -22,7 +22,7 @@ BATCHES_MERGED = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` in the text columns ``a`` and ``b``, a ``root`` that names its component."""
+    """For each ``node`` in the text columns ``a`` and ``b``, a ``root`` naming its component."""
     passes = []
     for seed in count():
         stars = materialise(_merged_into_stars(edges, seed), "stars")
@@ -68,7 +68,8 @@ def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         centre = np.arange(len(in_order))
         while (centre[a] != centre[b]).any():
-            np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+            earlier, later = np.minimum(centre[a], centre[b]), np.maximum(centre[a], centre[b])
+            np.minimum.at(centre, later, earlier)
             while (centre != centre[centre]).any():
                 centre = centre[centre]
         nodes = ends.dictionary.take(in_order)

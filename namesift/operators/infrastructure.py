@@ -38,7 +38,8 @@ def follow_aliases(aliases: DataFrame) -> DataFrame:
     finished = []
     while True:
         onward = reduce(DataFrame.unionByName, finished, walking).select(
-            F.col("alias").alias("final_name"), F.struct("final_name", "hops", "ended").alias("rest")
+            F.col("alias").alias("final_name"),
+            F.struct("final_name", "hops", "ended").alias("rest"),
         )
         longer = salted_join(walking, onward, ["final_name"], ["alias"], "left").select(
             "alias",

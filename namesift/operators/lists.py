@@ -5,13 +5,14 @@ grow with the number of domains, so they are joined like any large table, on eac
 distinct name.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesift.functions import names
 from namesift.operators.name_tree import with_nodes
-from namesift.operators.skew import SALT, join_small, with_salt
+from namesift.operators.skew import join_small
 from namesift.operators.traffic import dns_packets, queries
+from namesift.workspace import materialise
 
 # The open ends of a period, in microseconds.
 _ALWAYS, _FOREVER = -(2**63), 2**63 - 1
@@ -37,13 +38,12 @@ def listed_periods(domain_lists: DataFrame, kind: str) -> DataFrame:
         (valid > 0) != (valid - change > 0)
     )
     periods = switches.withColumn("until", F.lead("since").over(history)).where(valid > 0)
-    return periods.select("listed", "since", "until")
+    return materialise(periods.select("listed", "since", "until"), "periods")
 
 
 def without_listed(packets: DataFrame, periods: DataFrame) -> DataFrame:
     """The DNS packets that no period of ``listed_periods`` covers at their time."""
-    rows = _with_name(dns_packets(packets))
-    return rows.join(_listings(rows, periods), _covers(), "left_anti").select(packets.columns)
+    return _join_listings(dns_packets(packets), periods, "left_anti").select(packets.columns)
 
 
 def list_hits(packets: DataFrame, periods: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def list_hits(packets: DataFrame, periods: DataFrame) -> DataFrame:
 
     A query counts once, for the longest listed name that covers it at its time.
     """
-    rows = _with_name(queries(packets))
-    matches = rows.join(_listings(rows, periods), _covers())
+    matches = _join_listings(queries(packets), periods, "inner")
     counts = matches.groupBy("src", "name", "ts", "level", "listed").count()
     longest = counts.groupBy("src", "name", "ts").agg(
         F.max(F.struct("level", "listed", "count")).alias("match")
@@ -64,18 +63,17 @@ def list_hits(packets: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def _with_name(packets: DataFrame) -> DataFrame:
-    named = packets.withColumn("name", names.normalised("dns_qname"))
-    return with_salt(named, ["ts", "packet_no"])
+def _join_listings(packets: DataFrame, periods: DataFrame, how: str) -> DataFrame:
+    """Join packets with the periods that cover them.
 
-
-def _listings(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    nodes = with_nodes(rows.select("name", SALT).distinct()).withColumnRenamed("node", "listed")
-    found = join_small(nodes, periods, ["listed"], ["name"])
-    return found.withColumnsRenamed({"name": "covered_name", SALT: "covered_salt"})
-
-
-def _covers() -> Column:
-    same_name = (F.col("name") == F.col("covered_name")) & (F.col(SALT) == F.col("covered_salt"))
+    A first pass finds the names that are listed at all. Usually they are few enough to broadcast,
+    and the packets are never shuffled.
+    """
+    rows = packets.withColumn("name", names.normalised("dns_qname"))
+    deepest = periods.agg(F.max(names.label_count("listed"))).scalar()
+    nodes = with_nodes(rows.select("name").distinct(), deepest=deepest)
+    found = join_small(nodes.withColumnRenamed("node", "listed"), periods, ["listed"], ["name"])
     at = F.unix_micros("ts")
-    return same_name & (F.col("since") <= at) & (at < F.col("until"))
+    valid = (F.col("since") <= at) & (at < F.col("until"))
+    listings = materialise(found, "listings")
+    return join_small(rows, listings, ["name"], ["ts", "packet_no"], how, valid)

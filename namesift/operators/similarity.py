@@ -47,7 +47,7 @@ def similar_domains(
 
 
 def _described(links: DataFrame, least_clients: int) -> DataFrame:
-    """Links of large enough domains, with the domain's ``size`` and bitmap, and client ``reach``."""
+    """The links of large enough domains, with their ``size`` and bitmap, and client ``reach``."""
     bit = F.pmod(F.hash("src"), F.lit(64 * len(BITMAP_WORDS)))
     one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     parities = {

@@ -49,31 +49,21 @@ def with_group_totals(
     return salted.join(whole, [*keys, SALT]).drop(SALT)
 
 
-def salted_lookup(
+def salted_join(
     rows: DataFrame,
+    other: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    look_up: Callable[[DataFrame], DataFrame],
     how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with what ``look_up`` finds for their keys.
+    """Join ``rows``, whose keys may be hot, with a table that may be too large to broadcast.
 
-    ``look_up`` gets the distinct keys with their ``SALT``, and returns them with further columns.
+    ``how`` is ``inner`` or a left join, and ``where`` a further condition for a match.
     """
     salted = with_salt(rows, spread_by)
-    found = look_up(salted.select(*keys, SALT).distinct())
-    return salted.join(found, [*keys, SALT], how).drop(SALT)
-
-
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a table that may be too large to broadcast."""
-    return salted_lookup(rows, keys, spread_by, lambda wanted: wanted.join(other, [*keys]), how)
+    copies = salted.select(*keys, SALT).distinct().join(other, [*keys])
+    return _join(salted, copies, [*keys, SALT], how, where).drop(SALT)
 
 
 def join_small(
@@ -82,11 +72,15 @@ def join_small(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join with a table that should be small: broadcast if a count confirms that, else salted."""
-    if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(small), [*keys], how)
-    return salted_join(rows, small, keys, spread_by, how)
+    """Like ``salted_join``, but broadcast ``small`` if a count shows that it really is.
+
+    The count runs at once, so ``small`` should be a stored table.
+    """
+    if small.count() <= BROADCAST_ROWS:
+        return _join(rows, F.broadcast(small), keys, how, where)
+    return salted_join(rows, small, keys, spread_by, how, where)
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
@@ -104,5 +98,16 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     return spread.withColumn(index, F.explode(indices)).drop("times", "stretch")
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    if where is None:
+        return left.join(right, [*keys], how)
+    renamed = {key: f"other_{key}" for key in keys}
+    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), [*equal, where], how)
+    return joined.drop(*renamed.values())
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,6 @@ from pyspark.sql.types import ArrayType
 
 from namesift.functions import names
 from namesift.functions.information import (
-    character_entropy,
     comparable,
     entropy_from_sums,
     entropy_of_counts,
@@ -170,11 +169,21 @@ def bias_corrected_entropy(packets: DataFrame, level: int = DEFAULT_LEVEL) -> Da
 def subdomain_character_entropy(packets: DataFrame, level: int = DEFAULT_LEVEL) -> DataFrame:
     """How long and how random the text left of each suffix is, over its distinct names."""
     text = F.replace(names.subdomain("name", "suffix"), F.lit("."))
-    texts = name_counts(packets, level).select("suffix", text.alias("text"))
-    measured = texts.withColumn("bits", character_entropy(F.col("text")))
-    return measured.groupBy("suffix").agg(
+    length = F.col("length")
+    bits = entropy_term(F.col("occurrences"), length)
+    # The names are partitioned already, so regrouping their characters needs no shuffle.
+    measured = (
+        name_counts(packets, level)
+        .withColumn("text", text)
+        .withColumn("length", F.length("text"))
+        .withColumn("character", F.explode_outer(F.array_distinct(F.split("text", ""))))
+        .withColumn("occurrences", length - F.length(F.replace("text", "character")))
+        .groupBy("name", "length")
+        .agg(F.sum(bits).alias("bits"))
+    )
+    return measured.groupBy(names.last_labels("name", level).alias("suffix")).agg(
         F.count("*").alias("names"),
-        F.avg(F.length("text")).alias("mean_length"),
+        F.avg("length").alias("mean_length"),
         F.avg("bits").alias("mean_char_entropy"),
         F.max("bits").alias("max_char_entropy"),
     )
@@ -187,7 +196,7 @@ def peel_dominant_names(
 
     No loop is needed. Equally frequent names form a *tier*, and a suffix of N packets has at most
     sqrt(2N) tiers, so running sums over them describe every state that peeling can reach. Only
-    tiers that peeling may enter are expanded to single steps, and the first even step is the result.
+    tiers that peeling may enter are expanded to single steps, of which the first even one counts.
     """
     tiers = name_counts(packets, level).groupBy("suffix", F.col("packets").alias("each")).agg(
         F.count("*").alias("tier_names")

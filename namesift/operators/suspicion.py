@@ -90,7 +90,8 @@ class _Direction:
 
     def total(self, parts: DataFrame) -> DataFrame:
         """The receivers' new scores."""
-        return parts.groupBy(*self._receiver).agg(F.least(F.sum("score"), F.lit(1.0)).alias("score"))
+        score = F.least(F.sum("score"), F.lit(1.0))
+        return parts.groupBy(*self._receiver).agg(score.alias("score"))
 
     def release(self) -> None:
         self._links.unpersist()

@@ -49,13 +49,15 @@ def rolling_suffix_entropy(
 ) -> DataFrame:
     """Suffix entropy in windows of ``length`` that start every ``step``.
 
-    Names are counted once for each step, and only those counts are copied to their windows.
+    Names are counted once for each step. A name's few counts are then brought together and copied
+    to their windows there, so the copies are never shuffled.
     """
     steps, rest = divmod(length, step)
     if rest or steps < 1:
         raise ValueError("the window length must be a positive multiple of the step")
     counts = name_counts(packets.withColumn("slot", slot("ts", step)), level, by=["slot"])
-    windows = counts.withColumn("first", F.explode(F.sequence(F.col("slot") - steps + 1, "slot")))
+    first_slots = F.explode(F.sequence(F.col("slot") - steps + 1, "slot"))
+    windows = counts.repartition("name").withColumn("first", first_slots)
     windows = windows.withColumn("window_start", slot_start(F.col("first"), step))
     return entropy(windows, ["name"], ["window_start", "suffix"], weight="packets")
 
@@ -92,13 +94,14 @@ def daily_name_drift(packets: DataFrame, level: int = DEFAULT_LEVEL) -> DataFram
     zero = F.lit(0).cast("long")
     sides = F.stack(F.lit(2), "day", "packets", zero, F.date_add("day", 1), zero, "packets")
     paired = (
-        counts.select("suffix", "name", sides.alias("day", "now", "before"))
+        counts.repartition("name")
+        .select("suffix", "name", sides.alias("day", "now", "before"))
         .groupBy("suffix", "day", "name")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
     now, before, alike = F.col("now"), F.col("before"), F.col("count")
     day = Window.partitionBy("suffix", "day")
-    totals = {"all_now": F.sum(now * alike).over(day), "all_before": F.sum(before * alike).over(day)}
+    totals = {f"all_{side}": F.sum(F.col(side) * alike).over(day) for side in ("now", "before")}
     merged = paired.groupBy("suffix", "day", "now", "before").count().withColumns(totals)
 
     all_now, all_before = F.col("all_now"), F.col("all_before")

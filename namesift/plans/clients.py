@@ -71,7 +71,8 @@ def sensor_entropy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_ENTROPY_ROLLUP_SQL = """
-SELECT CASE grouping(site, sensor_id) WHEN 0 THEN 'sensor' WHEN 1 THEN 'site' ELSE 'all' END AS scope,
+SELECT CASE grouping(site, sensor_id) WHEN 0 THEN 'sensor' WHEN 1 THEN 'site' ELSE 'all' END
+           AS scope,
        site, sensor_id, count(*) AS packets, count(DISTINCT dns_qname) AS names,
        entropy(dns_qname) AS entropy
 FROM packet_log LEFT JOIN sensors USING (sensor_id) WHERE dns_qname IS NOT NULL

@@ -30,7 +30,7 @@ def tunnel_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TUNNEL_SUSPECTS_SQL = f"""
 SELECT src, domain, count(*) AS queries, count(DISTINCT name) AS names,
-       length(string_agg(DISTINCT name, '')) - count(DISTINCT name) * length(domain) AS payload_chars,
+       length(string_agg(DISTINCT name, '')) - names * length(domain) AS payload_chars,
        entropy(name) AS entropy, min(ts) AS first_ts, max(ts) AS last_ts
 FROM {sql.in_domains()} WHERE NOT dns_is_response AND src IS NOT NULL
 GROUP BY src, domain HAVING names >= 5 AND payload_chars >= 30 * names

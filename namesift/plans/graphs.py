@@ -18,14 +18,16 @@ ALIAS_CHAINS_SQL = f"""
 WITH RECURSIVE seen AS (
     SELECT {sql.normalised("rname")} AS alias, {sql.normalised("rdata")} AS target, ts
     FROM {sql.ANSWER_RECORDS} WHERE rtype = 5 AND rname IS NOT NULL AND rdata IS NOT NULL),
-aliases AS (SELECT alias, first(target ORDER BY ts DESC, target) AS target FROM seen GROUP BY alias),
+aliases AS (
+    SELECT alias, first(target ORDER BY ts DESC, target) AS target FROM seen GROUP BY alias),
 walks AS (
     SELECT alias, target AS reached, [alias] AS path FROM aliases
     UNION ALL
     SELECT walks.alias, step.target, list_append(path, reached)
     FROM walks JOIN aliases step ON step.alias = reached WHERE NOT list_contains(path, reached)),
 ends AS (SELECT * FROM walks WHERE reached NOT IN (SELECT alias FROM aliases))
-SELECT alias, target, reached AS final_name, CAST(len(path) AS INT) AS hops, reached IS NULL AS loops
+SELECT alias, target, reached AS final_name, CAST(len(path) AS INT) AS hops,
+       reached IS NULL AS loops
 FROM aliases LEFT JOIN ends USING (alias)
 """
 

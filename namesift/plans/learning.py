@@ -65,7 +65,8 @@ WITH domains AS (
     SELECT domain, true AS trains FROM {sql.DOMAIN_LABELS} WHERE label = 'benign'
     UNION SELECT domain, false FROM {sql.in_domains()}),
 words AS (
-    SELECT *, '^' || regexp_replace(split_part(domain, '.', 1), '[^a-z0-9-]', '?', 'g') || '$' AS word
+    SELECT *, '^' || regexp_replace(split_part(domain, '.', 1), '[^a-z0-9-]', '?', 'g') || '$'
+        AS word
     FROM domains),
 pairs AS (
     SELECT domain, trains, word[i] AS a, word[i + 1] AS b

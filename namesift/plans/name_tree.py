@@ -39,7 +39,8 @@ REGISTRABLE_DOMAIN_ENTROPY_SQL = f"""
 WITH packets AS (SELECT {sql.normalised("dns_qname")} AS name FROM packet_log),
 names AS (SELECT DISTINCT name, string_split(name, '.') AS labels FROM packets),
 rules AS (
-    SELECT starts_with(rule_text, '!') AS exception, string_split(ltrim(rule_text, '!'), '.') AS rule
+    SELECT starts_with(rule_text, '!') AS exception,
+           string_split(ltrim(rule_text, '!'), '.') AS rule
     FROM suffix_rules),
 matches AS (
     SELECT name, exception, len(rule) AS size FROM names JOIN rules

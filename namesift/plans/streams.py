@@ -1,4 +1,4 @@
-"""The streaming jobs, replayed over stored traffic with a stop and a restart after each delivery."""
+"""The streaming jobs, replayed over stored traffic with a restart between the deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -145,7 +145,8 @@ def top_suffixes_not_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
 _NOT_ALLOWED = f"""(
     SELECT * FROM (SELECT dns_qname, ts, {sql.normalised("dns_qname")} AS folded FROM packet_log)
     WHERE NOT EXISTS (
-        SELECT 1 FROM domain_lists WHERE list_kind = 'allow' AND {sql.is_covered("folded", "ts")}))"""
+        SELECT 1 FROM domain_lists
+        WHERE list_kind = 'allow' AND {sql.is_covered("folded", "ts")}))"""
 
 TOP_SUFFIXES_NOT_ALLOWED_SQL = f"""
 SELECT {sql.rank_within()} AS rank, suffix, packets, entropy

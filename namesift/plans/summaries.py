@@ -9,7 +9,7 @@ from namesift.workspace import fresh_folder, saved
 
 
 def approx_fqdn_entropy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one small summary for each day, and estimate daily and overall name entropy from them."""
+    """Store a small summary of each day, and estimate daily and overall name entropy from these."""
     sketches = summaries.daily_name_sketches(read_packet_log(spark, data_dir))
     stored = saved(sketches, output or fresh_folder(spark, "entropy-sketches"))
     return summaries.daily_and_overall_entropy(stored)
@@ -23,7 +23,7 @@ def approx_suffix_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_names(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store summaries for each suffix and day, and estimate distinct names and sources from them."""
+    """Store summaries by suffix and day, and estimate distinct names and sources from these."""
     sketches = summaries.daily_distinct_sketches(read_packet_log(spark, data_dir))
     stored = saved(sketches, output or fresh_folder(spark, "distinct-sketches"))
     return summaries.distinct_estimates(stored)

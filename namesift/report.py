@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.functions.names import DEFAULT_LEVEL, check_level
-from namesift.operators.entropy import frequencies
-from namesift.operators.names import overall_entropy
+from namesift.functions import names
+from namesift.functions.information import entropy_from_sums, n_log_n, total_of
+from namesift.functions.names import DEFAULT_LEVEL
+from namesift.operators.entropy import frequencies, summarise
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
-from namesift.operators.suffixes import suffix_entropy
 from namesift.operators.traffic import dns_packets
 from namesift.sources.captures import DamageLog, fail_on, scan, warn_of
 from namesift.sources.filesystem import list_files, refuse_existing
@@ -19,9 +19,7 @@ from namesift.sources.score_text import write_ranking
 from namesift.sources.tables import read_declared
 from namesift.workspace import cached
 
-_TABLE_SCHEMA = pa.schema(
-    {"rank": pa.int32(), "suffix": pa.string(), "entropy": pa.float64()},
-)
+_TABLE_SCHEMA = pa.schema({"rank": pa.int32(), "suffix": pa.string(), "entropy": pa.float64()})
 
 
 class RankedSuffix(NamedTuple):
@@ -60,11 +58,24 @@ class Report:
 
 
 def build_report(counts: DataFrame, level: int, length: int = RANKING_LENGTH) -> Report:
-    """The report for a table of ``dns_qname`` and ``packets``, which it reads twice."""
-    overall = overall_entropy(counts, weight="packets").first()
-    ranking = top_suffixes(suffix_entropy(counts, level, weight="packets"), length)
-    rows = sorted(RankedSuffix(*row) for row in ranking.select(*RankedSuffix._fields).collect())
-    return Report(overall.entropy, tuple(rows), overall.dns_packets)
+    """The report for a table of distinct ``dns_qname`` with their ``packets``.
+
+    The sums for the overall entropy ride along through the aggregation by suffix, in which shallow
+    names form a null group. So the names are read once, and only the suffixes are cached.
+    """
+    suffix = names.suffix("dns_qname", level).alias("suffix")
+    canonical = counts.groupBy(suffix, names.canonical("dns_qname")).agg(
+        F.sum("packets").alias("packets"),
+        F.count("*").alias("stored_names"),
+        F.sum(n_log_n(F.col("packets"))).alias("stored_logs"),
+    )
+    carried = [F.sum(name).alias(name) for name in ("stored_names", "stored_logs")]
+    with cached(summarise(canonical, ["suffix"], "names", *carried)) as scores:
+        overall = entropy_from_sums(F.sum("packets"), F.sum("stored_names"), F.sum("stored_logs"))
+        fqdn_entropy, total = scores.agg(overall, total_of("packets")).first()
+        ranking = top_suffixes(scores.dropna(subset="suffix"), length).collect()
+    ranked = sorted(RankedSuffix(row.rank, row.suffix, row.entropy) for row in ranking)
+    return Report(fqdn_entropy, tuple(ranked), total)
 
 
 def report_on_captures(
@@ -83,8 +94,8 @@ def report_on_captures(
     refuse_existing(spark, output)
     damaged = DamageLog(spark)
     files = list_files(spark, paths)
-    names = scan(spark, files, columns=["dns_qname"], on_damage=fail_on if strict else damaged)
-    report = report_on_packets(names, output, level, length=length)
+    packets = scan(spark, files, columns=["dns_qname"], on_damage=fail_on if strict else damaged)
+    report = report_on_packets(packets, output, level, length=length)
     for damage in damaged:
         warn_of(damage)
     return report
@@ -109,10 +120,8 @@ def report_on_packets(
 ) -> Report:
     """Like ``report_on_captures``, for any DataFrame with a ``dns_qname`` column."""
     spark = packets.sparkSession
-    check_level(level)
     refuse_existing(spark, output)
-    with cached(frequencies(dns_packets(packets), ["dns_qname"])) as counts:
-        report = build_report(counts, level, length)
+    report = build_report(frequencies(dns_packets(packets), ["dns_qname"]), level, length)
     print(report)
     write_ranking(report.to_table(spark), output)
     return report

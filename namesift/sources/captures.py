@@ -140,7 +140,7 @@ def scan(
 def listing(
     spark: SparkSession, files: Sequence[StoredFile], damaged: Iterable[Damage] = ()
 ) -> DataFrame:
-    """Files as rows of ``file_name``, ``codec``, ``stored_bytes``, ``status`` and its ``reason``."""
+    """Files as rows of ``file_name``, ``codec``, ``stored_bytes``, ``status`` and ``reason``."""
     known = {damage.file_name: damage._asdict() for damage in damaged}
     rows = [
         {
@@ -161,22 +161,22 @@ def read_pieces(
     """Decode one task's pieces. Small files are pooled, so that batches are worth their setup."""
     waiting, waiting_bytes = [], 0
     for piece in pieces:
-        for frames in _frames(piece, on_damage):
-            waiting.append(frames)
-            waiting_bytes += frames.nbytes
+        for numbered in _blocks(piece, on_damage):
+            waiting.append(numbered)
+            waiting_bytes += len(numbered.block.data)
             if waiting_bytes >= BATCH_BYTES:
-                yield decoding(pa.concat_batches(waiting))
+                yield decoding(pcap.frames_of(waiting))
                 waiting, waiting_bytes = [], 0
     if waiting:
-        yield decoding(pa.concat_batches(waiting))
+        yield decoding(pcap.frames_of(waiting))
 
 
-def _frames(piece: Piece, on_damage: DamageHandler) -> Iterator[pa.RecordBatch]:
+def _blocks(piece: Piece, on_damage: DamageHandler) -> Iterator[pcap.NumberedBlock]:
     try:
         layout, chunks = pcap.read_header(_checked_chunks(piece))
         packet_no = piece.first_packet_no
         for block in pcap.record_blocks(chunks, layout):
-            yield pcap.block_frames(block, layout, piece.file_name, packet_no)
+            yield pcap.NumberedBlock(piece.file_name, layout, packet_no, block)
             packet_no += block.packets
     except (UnreadableCapture, pcap.CutOffCapture) as error:
         status = UNREADABLE if isinstance(error, UnreadableCapture) else CUT_OFF

@@ -1,7 +1,7 @@
 """The classic capture file format: a file header, then one header and frame for each packet."""
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -58,6 +58,15 @@ class Block(NamedTuple):
         return len(self.bounds) - 1
 
 
+class NumberedBlock(NamedTuple):
+    """A block with its place in its file."""
+
+    file_name: str
+    layout: Layout
+    first_packet_no: int
+    block: Block
+
+
 def read_header(chunks: Iterator[bytes]) -> tuple[Layout, Iterator[bytes]]:
     """Take the file header off a capture's bytes; return its layout and the bytes after it."""
     head = b""
@@ -96,19 +105,28 @@ def record_blocks(chunks: Iterable[bytes], layout: Layout) -> Iterator[Block]:
         raise CutOffCapture("it ends inside a record")
 
 
-def block_frames(block: Block, layout: Layout, file_name: str, first_no: int) -> pa.RecordBatch:
-    """A block's records as rows of ``FRAME_SCHEMA``, numbered from ``first_no``."""
-    bounds = np.array(block.bounds)
-    records = Spans(np.frombuffer(block.data, np.uint8), bounds[:-1], bounds[1:])
-    headers = records.fixed(0, RECORD_HEADER_BYTES).view(f"{layout.byte_order}u4")
-    seconds, ticks, _, wire_len = headers.astype(np.int64).T
+def frames_of(numbered: Sequence[NumberedBlock]) -> pa.RecordBatch:
+    """The records of blocks, which may come from different files, as rows of ``FRAME_SCHEMA``."""
+    file_names, layouts, first_numbers, blocks = zip(*numbered)
+    byte_orders, ticks_per_microsecond, link_types = map(np.array, zip(*layouts))
+    counts = np.array([block.packets for block in blocks])
+    sizes = np.array([len(block.data) for block in blocks])
+    owner = np.repeat(np.arange(len(blocks)), counts)
+
+    data = np.frombuffer(b"".join(block.data for block in blocks), np.uint8)
+    starts = np.fromiter(chain.from_iterable(block.bounds[:-1] for block in blocks), np.int64)
+    ends = sizes.cumsum()[owner]
+    records = Spans(data, starts + ends - sizes[owner], ends)
+    fields = records.fixed(0, RECORD_HEADER_BYTES).view("<u4")
+    fields = np.where((byte_orders == ">")[owner, None], fields.byteswap(), fields)
+    seconds, ticks, stored, wire_len = fields.astype(np.int64).T
     columns = [
-        pa.repeat(file_name, block.packets),
-        np.arange(first_no, first_no + block.packets),
-        seconds * 1_000_000 + ticks // layout.ticks_per_microsecond,
-        np.full(block.packets, layout.link_type, np.int32),
+        pa.array(file_names).take(owner),
+        np.arange(len(owner)) + (first_numbers - (counts.cumsum() - counts))[owner],
+        seconds * 1_000_000 + ticks // ticks_per_microsecond[owner],
+        link_types[owner],
         wire_len,
-        records.skip(RECORD_HEADER_BYTES).to_arrow(),
+        records.skip(RECORD_HEADER_BYTES).first(stored).to_arrow(),
     ]
     return pa.record_batch(columns, schema=FRAME_SCHEMA)
 

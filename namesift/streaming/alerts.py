@@ -9,7 +9,7 @@ from namesift.operators.skew import salted_join
 from namesift.operators.traffic import in_domains
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
-from namesift.workspace import cached, materialise
+from namesift.workspace import cached
 
 NEW_DOMAINS = Table(
     "new_domains",
@@ -105,7 +105,7 @@ class BlocklistHits(StoreJob):
 
     def __init__(self, spark: SparkSession, feed: str, folder: str, domain_lists: DataFrame):
         super().__init__(spark, feed, folder)
-        self._blocked = materialise(listed_periods(domain_lists, "block"), "blocked")
+        self._blocked = listed_periods(domain_lists, "block")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         store.upsert(BLOCKLIST_HITS, list_hits(batch, self._blocked))

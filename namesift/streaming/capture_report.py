@@ -39,10 +39,15 @@ class CaptureReport(StoreJob):
         self.level = check_level(level)
         self._named_empty: set[str] = set()
 
+    def default_settings(self) -> dict[str, str]:
+        # Spark would otherwise look up the new files of a batch in one task each.
+        slots = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}
+
     def packets(self) -> DataFrame:
         # Spark's file source only tracks which files are new; it never loads their content.
         # A late capture keeps its old modification time, so no file may be too old.
-        files = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        files = self.stream_session.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         return files.option("maxFileAge", "36500d").load(self.feed).select("path", "length")
 
     def apply(self, batch: DataFrame, store: Store) -> None:

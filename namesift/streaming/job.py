@@ -10,6 +10,7 @@ watermark. One clock that runs ahead can then never make sound rows look late.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ _WATERMARK_DELAY = LONGEST_DELAY + timedelta(seconds=1)
 # were rebased to zero. It is therefore kept 400 years ahead, which leaves dates and hours alike.
 _CALENDAR_CYCLE = timedelta(days=146_097)
 
+# Six hours of state don't fit on executors' heaps. RocksDB keeps it on disk and saves only changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def is_timely() -> Column:
     """Whether a row arrived soon enough after its own time to count."""
@@ -49,6 +58,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, feed: str, folder: str):
         self.spark, self.feed, self.folder = spark, feed, folder
 
+    def default_settings(self) -> dict[str, str]:
+        """Settings that suit the job's streams. Those of the caller's session take precedence."""
+        return {}
+
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, ready to start."""
@@ -82,16 +95,28 @@ class StreamJob(ABC):
 
     def packets(self) -> DataFrame:
         """The feed as a stream with a declared schema."""
-        return self.spark.readStream.schema(ddl(self.feed_columns)).parquet(self.feed)
+        return self.stream_session.readStream.schema(ddl(self.feed_columns)).parquet(self.feed)
+
+    @cached_property
+    def stream_session(self) -> SparkSession:
+        """A copy of the caller's session with the ``default_settings``, which leaves that alone."""
+        session = self.spark.newSession()
+        for key, value in {**self.default_settings(), **self.spark.conf.getAll}.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        return session
 
 
 class WatermarkJob(StreamJob):
-    """A job whose state Spark keeps and expires, and whose finished rows are appended to a table."""
+    """A job whose state Spark keeps and expires, and which appends finished rows to a table."""
 
     @abstractmethod
     def transform(self, timely: DataFrame) -> DataFrame:
         """From the stream of timely packets, with a watermark on ``ts``, to the result rows."""
 
+    def default_settings(self) -> dict[str, str]:
+        return _STATE_ON_DISK
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"result": self.appender(self._rows(), "result")}
 

@@ -4,14 +4,14 @@ History is delivered in order of arrival, in a few stretches. The job catches up
 each, and resumes from its saved progress for the next, just as a scheduled job does.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import DAY
+from namesift.sources import filesystem
 from namesift.sources.archive import restore_folder
 from namesift.streaming.capture_report import CaptureReport
 from namesift.streaming.job import LONGEST_DELAY, StreamJob
@@ -19,17 +19,30 @@ from namesift.workspace import fresh_folder
 
 DELIVERIES = 3
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
+# Row groups are small enough for all cores to share one delivery, and partitions worth their cost.
+_ROW_GROUP_BYTES = 8 << 20
+_LEAST_PARTITION_BYTES = 512 << 10
 
 # So long after the last arrival, nothing is left open in any job.
 _QUIET_END = LONGEST_DELAY + DAY
 
 
-class Delivery(NamedTuple):
-    """Rows that reach a feed together, all of which arrived before ``end``."""
+@dataclass(frozen=True)
+class History:
+    """Rows with the number of their ``delivery``, which counts from 0."""
 
     rows: DataFrame
-    end: datetime
+    deliveries: int
+    last_arrival: datetime
+
+    @classmethod
+    def by_arrival(cls, rows: DataFrame, deliveries: int = DELIVERIES) -> "History":
+        """Cut the time from the first arrival to the last into equally long deliveries."""
+        arrival = F.unix_micros("arrived_at")
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        number = F.call_function("div", arrival - first, F.lit((last - first) // deliveries + 1))
+        last_arrival = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last)
+        return cls(rows.withColumn("delivery", number), deliveries, last_arrival)
 
 
 def replay_folders(spark: SparkSession) -> tuple[str, str]:
@@ -37,28 +50,32 @@ def replay_folders(spark: SparkSession) -> tuple[str, str]:
     return fresh_folder(spark, "feed"), fresh_folder(spark, "stream")
 
 
-def by_arrival(rows: DataFrame, count: int = DELIVERIES) -> list[Delivery]:
-    """Cut the time from the first arrival to the last into ``count`` equally long deliveries."""
-    arrival = F.unix_micros("arrived_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    start = _EPOCH + timedelta(microseconds=first)
-    length = timedelta(microseconds=(last - first) // count + 1)
-    ends = [start + length * (step + 1) for step in range(count)]
-    arrived = F.col("arrived_at")
-    return [Delivery(rows.where((arrived >= end - length) & (arrived < end)), end) for end in ends]
-
-
 def replay_packets(packets: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a packet table to a job, let its time run out, and return the job's result."""
-    return replay_deliveries(by_arrival(packets, deliveries), job)
+    return replay_history(History.by_arrival(packets, deliveries), job)
 
 
-def replay_deliveries(deliveries: Sequence[Delivery], job: StreamJob) -> DataFrame:
-    """Like ``replay_packets``, for packets that are cut into deliveries already."""
-    for number, (packets, end) in enumerate(deliveries, start=1):
-        packets.select(*job.feed_columns).write.parquet(job.feed, mode="append")
-        if number == len(deliveries):
-            send_heartbeat(job.spark, job.feed, end + _QUIET_END)
+def replay_history(history: History, job: StreamJob) -> DataFrame:
+    """Like ``replay_packets``, for packets that are assigned to deliveries already.
+
+    The packets are written once, and each delivery's files are moved to the feed in their turn.
+    """
+    feed = filesystem.qualify(job.spark, job.feed)
+    waiting = f"{feed}-waiting"
+    writer = history.rows.select(*job.feed_columns, "delivery").write.partitionBy("delivery")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
+    deliveries = [_parquet_files(f"{waiting}/delivery={n}") for n in range(history.deliveries)]
+    _size_state(job, sum(file.size for files in deliveries for file in files))
+
+    filesystem.make_folder(feed)
+    for number, files in enumerate(deliveries):
+        for file in files:
+            filesystem.move(file.path, f"{feed}/{number}-{file.name}")
+        is_last = number == history.deliveries - 1
+        # Until then, the next delivery publishes what has closed, so an extra batch for it is idle.
+        job.stream_session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
+        if is_last:
+            send_heartbeat(job.spark, feed, history.last_arrival + _QUIET_END)
         job.catch_up()
     return job.result()
 
@@ -67,8 +84,9 @@ def replay_captures(
     archive: DataFrame, job: CaptureReport, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Let archived capture files appear in a job's watched folder, and return its result."""
-    for files, _ in by_arrival(archive, deliveries):
-        restore_folder(files, job.feed)
+    history = History.by_arrival(archive, deliveries)
+    for number in range(deliveries):
+        restore_folder(history.rows.where(F.col("delivery") == number), job.feed)
         job.catch_up()
     return job.result()
 
@@ -81,3 +99,15 @@ def send_heartbeat(spark: SparkSession, feed: str, now: datetime) -> None:
     """
     beat = spark.range(1, numPartitions=1).select(F.lit(now), F.lit(now)).toDF("ts", "arrived_at")
     beat.write.parquet(feed, mode="append")
+
+
+def _parquet_files(folder: str) -> list[filesystem.StoredFile]:
+    files = filesystem.files_matching([folder]) if filesystem.exists(folder) else []
+    return [file for file in files if not file.hidden]
+
+
+def _size_state(job: StreamJob, history_bytes: int) -> None:
+    """Streams never merge small partitions, and save each one's state in every batch."""
+    settings, key = job.stream_session.conf, "spark.sql.shuffle.partitions"
+    worthwhile = history_bytes // _LEAST_PARTITION_BYTES + 1
+    settings.set(key, min(int(settings.get(key)), worthwhile))

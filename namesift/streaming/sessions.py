@@ -91,9 +91,10 @@ def _with_sessions(spans: DataFrame) -> DataFrame:
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
     in_order = Window.partitionBy("src").orderBy("cell")
+    session = Window.partitionBy("src", "session_start")
     continues = micros_between(F.lag("last_ts").over(in_order), "first_ts") <= micros(SESSION_GAP)
     return (
         cells.withColumn("opens", F.when(continues, None).otherwise(F.col("first_ts")))
         .withColumn("session_start", F.max("opens").over(in_order))
-        .withColumn("session_end", F.max("last_ts").over(Window.partitionBy("src", "session_start")))
+        .withColumn("session_end", F.max("last_ts").over(session))
     )

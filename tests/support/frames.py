@@ -49,7 +49,8 @@ def ipv4(
     segment: bytes, protocol: int = 17, src: str = CLIENT, options: bytes = b"", fragment: int = 0
 ) -> bytes:
     size = 20 + len(options)
-    fixed = struct.pack(">BxH2xHBB2x", 0x40 + size // 4, size + len(segment), fragment, 64, protocol)
+    total = size + len(segment)
+    fixed = struct.pack(">BxH2xHBB2x", 0x40 + size // 4, total, fragment, 64, protocol)
     return fixed + _packed(src) + _packed(SERVER) + options + segment
 
 
@@ -60,7 +61,8 @@ def ipv6(segment: bytes, protocol: int = 17, src: str = "2001:db8::1") -> bytes:
 
 def ethernet(packet: bytes, tags: Sequence[int] = ()) -> bytes:
     ethertype = 0x86DD if packet[0] >> 4 == 6 else 0x0800
-    return bytes(12) + b"".join(tag.to_bytes(2) + b"\0\7" for tag in tags) + ethertype.to_bytes(2) + packet
+    tagging = b"".join(tag.to_bytes(2) + b"\0\7" for tag in tags)
+    return bytes(12) + tagging + ethertype.to_bytes(2) + packet
 
 
 def query_frame(name: str | bytes) -> bytes:

@@ -11,7 +11,12 @@ from datetime import UTC, datetime, timedelta
 
 EPOCH = datetime.fromtimestamp(0, UTC)
 DECOMPRESS = {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}
-MAGIC = {"a1b2c3d4": (">", 1), "d4c3b2a1": ("<", 1), "a1b23c4d": (">", 1000), "4d3cb2a1": ("<", 1000)}
+MAGIC = {
+    "a1b2c3d4": (">", 1),
+    "d4c3b2a1": ("<", 1),
+    "a1b23c4d": (">", 1000),
+    "4d3cb2a1": ("<", 1000),
+}
 
 
 class Broken(Exception):
@@ -142,7 +147,8 @@ def answers(message: bytes) -> list[tuple]:
             if (rtype, size) in ((1, 4), (28, 16)):
                 found.append((position, owner, rtype, ttl, address(data)))
             elif rtype == 5:
-                found.append((position, owner, rtype, ttl, name(message if size else b"", at + 10)[0]))
+                target, _ = name(message if size else b"", at + 10)
+                found.append((position, owner, rtype, ttl, target))
             at += 10 + size
     return found
 
@@ -153,7 +159,8 @@ def plain_content(file_name: str, stored: bytes) -> bytes | None:
         data = DECOMPRESS.get(file_name.rpartition(".")[2], bytes)(stored)
     except (OSError, EOFError, ValueError, zlib.error):
         return None
-    return data if file_name[0] not in "._" and len(data) >= 24 and data[:4].hex() in MAGIC else None
+    has_header = len(data) >= 24 and data[:4].hex() in MAGIC
+    return data if has_header and file_name[0] not in "._" else None
 
 
 def read_file(file_name: str, stored: bytes) -> tuple[str, list[Packet]]:

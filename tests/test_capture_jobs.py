@@ -94,9 +94,9 @@ def test_codec_totals(spark, data_dir, files):
 
 def test_ingest_accounts_for_every_file(spark, data_dir, files):
     expected = [
-        (file["file_name"], file["status"], len(packets), len(names_of(packets)), *time_span(packets))
+        (file["file_name"], file["status"], len(rows), len(names_of(rows)), *time_span(rows))
         for file in files
-        for packets in [file["packets"]]
+        for rows in [file["packets"]]
     ]
     assert_same_rows(ingest.capture_ingest(spark, data_dir), expected)
 

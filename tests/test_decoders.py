@@ -1,4 +1,4 @@
-"""The batch decoders, without Spark. All frames here are made up, and some are broken on purpose."""
+"""The batch decoders, without Spark. All frames here are made up, and some broken on purpose."""
 
 import pyarrow as pa
 import pytest
@@ -56,7 +56,8 @@ def test_a_capture_written_out_byte_by_byte():
     )
     layout, chunks = pcap.read_header(bytes([byte]) for byte in stored)
     (block,) = pcap.record_blocks(chunks, layout)
-    (row,) = Decoding("dns")(pcap.block_frames(block, layout, "one", 1)).to_pylist()
+    batch = pcap.frames_of([pcap.NumberedBlock("one", layout, 1, block)])
+    (row,) = Decoding("dns")(batch).to_pylist()
 
     assert row["ts"].isoformat() == "2024-01-01T00:00:00+00:00"
     assert (row["packet_no"], row["link_type"], row["wire_len"]) == (1, 1, 73)
@@ -150,7 +151,8 @@ def test_any_batch_decodes_as_its_frames_do_one_by_one(linked):
     for it in dns_wire.answers(decoder.messages, decoder.questions):
         for row, *fields in zip(it.rows, it.rname.tolist(), it.rtype, it.ttl, it.rdata.tolist()):
             found[row].append((it.answer_no, *fields))
-    assert found == [plain_decoder.answers(it.message) if it.dns_is_response else [] for it in alone]
+    responses = [it.message if it.dns_is_response else b"" for it in alone]
+    assert found == list(map(plain_decoder.answers, responses))
 
 
 def test_large_binary_frames_decode_alike():

@@ -1,6 +1,7 @@
 """Entropy overall and below suffixes: worked examples, and properties that must always hold."""
 
 import math
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -33,7 +34,7 @@ def basic(spark):
 
 
 def with_counts(spark, counts: dict[str, int], ts=at()):
-    return to_spark(spark, [query(name, ts) for name, count in counts.items() for _ in range(count)])
+    return to_spark(spark, [query(name, ts) for name in Counter(counts).elements()])
 
 
 def test_overall_entropy(basic):
@@ -109,6 +110,15 @@ def test_equally_frequent_names_have_no_standard_error(spark):
     assert suffixes.bias_corrected_entropy(packets).first().std_error == 0
 
 
+def test_character_entropy_counts_code_points(spark):
+    texts = ["", "a", "aaaa", "abab", "abcd", "🌐🌍🌐例", "e\u0301é", "$^\\"]
+    packets = with_counts(spark, {f"{text}.{n}.test": 1 for n, text in enumerate(texts)})
+    assert_same_rows(
+        suffixes.subdomain_character_entropy(packets).drop("names", "max_char_entropy"),
+        [(f"{n}.test", float(len(text)), plain.entropy(text)) for n, text in enumerate(texts)],
+    )
+
+
 def test_drift_is_exactly_zero_or_one_at_its_extremes(spark):
     first = {"a.same.test": 1, "b.same.test": 2, "a.new.test": 3, "b.new.test": 7}
     second = {"a.same.test": 7, "b.same.test": 14, "c.new.test": 1, "d.new.test": 2}

@@ -67,7 +67,7 @@ def test_components_that_span_many_tasks(spark, as_on_a_cluster):
 
 def test_long_alias_chains_and_every_kind_of_loop(spark):
     chain = [(f"c{n}", f"c{n - 1}") for n in range(1, 70)]
-    circles = [(f"o{size}-{n}", f"o{size}-{(n + 1) % size}") for size in (1, 2, 7) for n in range(size)]
+    circles = [(f"o{k}-{n}", f"o{k}-{(n + 1) % k}") for k in (1, 2, 7) for n in range(k)]
     endless = [*circles, ("into", "towards"), ("towards", "o7-3")]
 
     walked = follow_aliases(spark.createDataFrame(chain + endless, "alias string, target string"))
@@ -100,7 +100,8 @@ def campaign_links() -> set[tuple[str, str]]:
         infected = draw.sample(range(900), size)
         for member in range(14):
             clients = [it for it in infected if draw.random() < 0.8] + [-1, -2, draw.randrange(900)]
-            links |= {(str(it), f"d{campaign}-{member}") for it in clients[: -1 if member % 2 else None]}
+            clients = clients[:-1] if member % 2 else clients
+            links |= {(str(client), f"d{campaign}-{member}") for client in clients}
     return links
 
 
@@ -120,7 +121,7 @@ def test_no_similar_pair_is_missed(spark, campaign_links, monkeypatch, least):
         if len(own) >= 5
     }
     pairs = [
-        (a, b, len(clients[a] & clients[b]), len(clients[a] & clients[b]) / len(clients[a] | clients[b]))
+        (a, b, shared := len(clients[a] & clients[b]), shared / len(clients[a] | clients[b]))
         for a, b in combinations(sorted(clients), 2)
     ]
     expected = [pair for pair in pairs if pair[3] >= least]

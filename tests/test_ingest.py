@@ -27,7 +27,8 @@ def test_a_keyed_table_stays_in_few_parts(spark, tmp_path):
     table = Table("totals", {"key": "bigint", "total": "bigint"}, merge={"total": F.sum})
     for batch in range(7):
         store = Store(spark, str(tmp_path))
-        store.upsert(table, spark.createDataFrame([(None, 1), (batch % 2, 1)], "key long, total long"))
+        rows = spark.createDataFrame([(None, 1), (batch % 2, 1)], "key long, total long")
+        store.upsert(table, rows)
         store.commit(f"batch/{batch}")
 
     store = Store(spark, str(tmp_path))
@@ -73,7 +74,8 @@ def test_a_late_load_corrects_only_its_own_days(spark, tmp_path):
 
     store = Store(spark, folder)
     assert files_under(tmp_path) == written
-    assert [part.partition for part in before & set(store.parts(DAILY_SCORES))] == [f"day={TUESDAY}"]
+    untouched = before & set(store.parts(DAILY_SCORES))
+    assert [part.partition for part in untouched] == [f"day={TUESDAY}"]
     assert rows_of(store.read(DAILY_SCORES)) == [
         (MONDAY, "x.test", 2, 2, 1.0, WEDNESDAY),
         (TUESDAY, "x.test", 1, 1, 0.0, TUESDAY),
@@ -86,7 +88,7 @@ def test_ingest_resumes_after_a_crash_without_losing_or_doubling(spark, tmp_path
     (folder / "first.pcap").write_bytes(capture_of_names("a.test"))
     assert packets.ingest_captures(spark, str(folder), store_folder) == 1
 
-    across_midnight = capture_of_names("b.test", "c.test", "lost", first_second=FIRST_SECOND + 86_399)
+    across_midnight = capture_of_names("b.test", "c.test", "x", first_second=FIRST_SECOND + 86_399)
     (folder / "second.pcap").write_bytes(across_midnight[:-1])
     crashing = Store(spark, store_folder)
     packets.write_packets(spark, packets.unloaded_files(spark, str(folder), crashing), crashing)
@@ -125,7 +127,8 @@ def test_validation_writes_every_row_to_one_of_two_tables(spark, tmp_path):
 
     assert_same_rows(written("clean"), [(row["packet_no"], "clean") for row in sound])
     repeats = [(sound[0]["packet_no"], "repeat")] * 2
-    assert_same_rows(written("quarantine"), repeats + [(row["packet_no"], "bad_name") for row in unsound])
+    bad_names = [(row["packet_no"], "bad_name") for row in unsound]
+    assert_same_rows(written("quarantine"), repeats + bad_names)
 
 
 def test_validation_fails_on_missing_columns(spark, tmp_path):

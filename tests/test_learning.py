@@ -40,7 +40,8 @@ def domains_of(data_dir: str) -> list[str]:
 
 
 def test_labels_are_the_latest_decided_verdicts(spark, odd_dir):
-    labels = {row[0]: row[1:] for row in rows_of(domain_labels(read_table(spark, odd_dir, "domain_verdicts")))}
+    verdicts = read_table(spark, odd_dir, "domain_verdicts")
+    labels = {row.domain: (row.label, row.held_out) for row in domain_labels(verdicts).collect()}
     assert labels["one.test"] == ("benign", False)
     assert labels["two.test"] == ("benign", True)
     assert labels["dead0.test"] == ("dga", False)
@@ -48,7 +49,11 @@ def test_labels_are_the_latest_decided_verdicts(spark, odd_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [learning.domain_abuse_classifier, learning.dga_name_classifier, learning.domain_anomaly_scores],
+    [
+        learning.domain_abuse_classifier,
+        learning.dga_name_classifier,
+        learning.domain_anomaly_scores,
+    ],
 )
 def test_every_odd_domain_gets_a_result(spark, odd_dir, job):
     rows = job(spark, odd_dir).collect()
@@ -81,7 +86,8 @@ def test_spelling_classifier(spark, sample_dir, relabelled_dir, tmp_path):
     result = learning.dga_name_classifier(spark, sample_dir, str(tmp_path / "model"))
 
     held_out = plain.grouped(result.where("held_out").collect(), lambda row: row.label == "dga")
-    assert plain.area_under_roc(*([row.score for row in held_out[it]] for it in (True, False))) >= 0.8
+    made_up, others = ([row.score for row in held_out[kind]] for kind in (True, False))
+    assert plain.area_under_roc(made_up, others) >= 0.8
 
     scores = rows_of(result.select("domain", "score"))
     assert all(0 <= score <= 1 for _, score in scores)
@@ -106,13 +112,16 @@ def test_client_profiles(spark, data_dir):
     expected = []
     for src, rows in plain.grouped(queries, lambda row: row["src"]).items():
         names = [row["dns_qname"] for row in rows if row["dns_qname"] is not None]
-        expected.append((src, len(names), len(set(names)), plain.entropy(names), fmean(map(len, names))))
+        measures = (len(names), len(set(names)), plain.entropy(names), fmean(map(len, names)))
+        expected.append((src, *measures))
     assert_same_rows(learning.client_clusters(spark, data_dir).drop("cluster"), expected)
 
 
 def test_client_clusters_are_compact(spark, sample_dir):
     rows = learning.client_clusters(spark, sample_dir).collect()
-    points = np.array([(math.log2(r.queries), r.entropy, r.mean_length, r.names / r.queries) for r in rows])
+    points = np.array(
+        [(math.log2(it.queries), it.entropy, it.mean_length, it.names / it.queries) for it in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     cluster = np.array([row.cluster for row in rows])
     assert set(cluster) == set(range(6))
@@ -158,15 +167,16 @@ def test_forecast_learns_a_rhythm_and_never_sees_the_last_day(spark):
 
 def test_templates_name_the_tools_at_work(spark):
     names = [f"{n * 0xABCDEF1:012x}.sig.Vendor.test." for n in range(1, 40)]
-    names += [f"r{n % 7}-{n * 13}.edge.vendor.test" for n in range(40)]
-    names += ["www.quiet.test"] * 50 + ["mail.quiet.test"]
+    names += [f"r{n % 7}-{n * 13}.e.vendor.test" for n in range(40)]
+    names += ["www.sig.vendor.test", "mail.quiet.test"] + ["www.quiet.test"] * 50
 
     mined = templates.mine_templates(to_spark(spark, [query(name) for name in names]))
 
-    assert rows_of(mined.select("template", "pattern", "names")) == [
-        ("<alphanumeric:2>-<digits:1-3>.edge.vendor.test", r"^[a-z0-9]{2}-[0-9]{1,3}\.edge\.vendor\.test$", 40),
-        ("<hex:12>.sig.vendor.test", r"^[0-9a-f]{12}\.sig\.vendor\.test$", 39),
-    ]
+    assert {row.template: (row.pattern, row.names) for row in mined.collect()} == {
+        "<hex:12>.sig.vendor.test": (r"^[0-9a-f]{12}\.sig\.vendor\.test$", 39),
+        "r<digits:1>-<digits:1-3>.e.vendor.test": (r"^r[0-9]{1}-[0-9]{1,3}\.e\.vendor\.test$", 40),
+        "www.sig.vendor.test": (r"^www\.sig\.vendor\.test$", 1),
+    }
 
 
 def test_templates_are_few_and_cover_every_name(spark, data_dir):
@@ -174,7 +184,8 @@ def test_templates_are_few_and_cover_every_name(spark, data_dir):
     below = plain.grouped(map(plain.normalised, stored), plain.suffix)
     varied = {key: Counter(names) for key, names in below.items() if plain.entropy(names) >= 3}
 
-    mined = plain.grouped(learning.name_template_mining(spark, data_dir).collect(), lambda row: row.suffix)
+    result = learning.name_template_mining(spark, data_dir)
+    mined = plain.grouped(result.collect(), lambda row: row.suffix)
 
     assert mined.keys() == varied.keys()
     assert sum(map(len, mined.values())) < sum(map(len, varied.values())) / 5

@@ -85,7 +85,7 @@ def test_redelivered_packets_are_stored_once_and_then_forgotten(new_job):
     assert len(deliver(job, first, second)) == 2
     assert state_rows_after_heartbeat(job, at(hours=6, minutes=30)) == 1
     assert deliver(job, first, second) == rows_of(
-        ("log", row["packet_no"], row["ts"], row["src"], row["dns_qname"]) for row in (first, second)
+        ("log", it["packet_no"], it["ts"], it["src"], it["dns_qname"]) for it in (first, second)
     )
 
 

@@ -31,7 +31,8 @@ def below(data_dir) -> dict[str, list[dict]]:
 
 
 def many_names(spark, shape: str):
-    return spark.range(1_000_000).selectExpr("id % 7 AS day", f"string({SHAPES[shape]}) AS dns_qname")
+    name = f"string({SHAPES[shape]}) AS dns_qname"
+    return spark.range(1_000_000).selectExpr("id % 7 AS day", name)
 
 
 @pytest.mark.parametrize("shape", SHAPES)
@@ -42,14 +43,15 @@ def test_entropy_sketch_is_small_and_close(spark, shape):
     estimate = entropy_sketch.estimate(sketch).first()
 
     assert estimate.packets == 1_000_000
-    assert estimate.entropy_estimate == pytest.approx(entropy(rows, ["dns_qname"]).first().entropy, abs=0.1)
+    exact = entropy(rows, ["dns_qname"]).first().entropy
+    assert estimate.entropy_estimate == pytest.approx(exact, abs=0.1)
     assert sketch.select(F.size("counters")).first()[0] < 70_000 < entropy_sketch.MOST_COUNTERS
 
 
 def test_merged_sketches_equal_the_sketch_of_all_rows(spark):
     rows = many_names(spark, "power law")
     merged = entropy_sketch.merge(entropy_sketch.sketch(rows, "dns_qname", ["day"]))
-    assert merged.toArrow() == entropy_sketch.sketch(rows, "dns_qname").toArrow().cast(merged.toArrow().schema)
+    assert merged.first() == entropy_sketch.sketch(rows, "dns_qname").first()
 
 
 def test_daily_entropy_estimates(spark, data_dir, tmp_path):
@@ -97,12 +99,14 @@ def check_heavy_hitters(reported: list[tuple], counts: Counter) -> None:
 
 
 def test_heavy_hitters(spark, data_dir):
-    counts = Counter(row["dns_qname"] for row in read_rows(data_dir) if row["dns_qname"] is not None)
+    counts = Counter(row["dns_qname"] for row in read_rows(data_dir))
+    del counts[None]
     check_heavy_hitters(rows_of(jobs.heavy_hitter_names(spark, data_dir)), counts)
 
 
 @pytest.mark.parametrize(
-    "value", ["if(id % 2 = 0, id % 1000, id)", "if(id < 500000, id div 1000, id)", SHAPES["power law"]]
+    "value",
+    ["if(id % 2 = 0, id % 1000, id)", "if(id < 500000, id div 1000, id)", SHAPES["power law"]],
 )
 def test_heavy_hitters_among_far_more_names_than_counters(spark, value):
     rows = spark.range(1_000_000, numPartitions=20).selectExpr(f"string({value}) AS dns_qname")
