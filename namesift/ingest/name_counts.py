@@ -20,6 +20,16 @@ NAME_COUNTS = Table(
 )
 
 
+def batch_counts(packets: DataFrame) -> DataFrame:
+    """One batch of packets as rows of ``NAME_COUNTS``."""
+    return below_suffixes(packets).groupBy("name", "suffix").agg(
+        F.count("*").alias("packets"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.lit(1).cast("long").alias("batches"),
+    )
+
+
 def merge_name_counts(packets: DataFrame, store_folder: str, batch: object) -> bool:
     """Merge a named batch of packets into the stored counts, unless that was done before.
 
@@ -28,12 +38,6 @@ def merge_name_counts(packets: DataFrame, store_folder: str, batch: object) -> b
     store = Store(packets.sparkSession, store_folder)
     if store.has(batch):
         return False
-    counts = below_suffixes(packets).groupBy("name", "suffix").agg(
-        F.count("*").alias("packets"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.lit(1).cast("long").alias("batches"),
-    )
-    store.upsert(NAME_COUNTS, counts)
+    store.upsert(NAME_COUNTS, batch_counts(packets))
     store.commit(batch)
     return True

@@ -11,35 +11,22 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.functions.clock import utc_day
 from namesift.operators.entropy import entropies
 from namesift.sources import captures
+from namesift.sources.decoders import DnsDecoder
 from namesift.sources.filesystem import StoredFile, list_files
 from namesift.sources.store import Store, Table
 
-PACKETS = Table(
-    "packets",
-    {
-        "file_name": "string",
-        "packet_no": "bigint",
-        "ts": "timestamp",
-        "wire_len": "bigint",
-        "src": "string",
-        "dst": "string",
-        "protocol": "string",
-        "src_port": "int",
-        "dst_port": "int",
-        "decode_error": "string",
-        "dns_txid": "int",
-        "dns_is_response": "boolean",
-        "dns_qtype": "int",
-        "dns_qname": "string",
-        "dns_rcode": "int",
-        "day": "date",
-    },
-    partition="day",
-)
+_DECODED = {
+    column.name: column.dataType.simpleString()
+    for column in from_arrow_schema(DnsDecoder.schema)
+    if column.name != "frame"
+}
+
+PACKETS = Table("packets", {**_DECODED, "day": "date"}, partition="day")
 LOADED_FILES = Table("loaded_files", {"file_name": "string", "stored_bytes": "bigint"})
 QUARANTINE = Table("quarantine", {"file_name": "string", "status": "string", "reason": "string"})
 
@@ -78,9 +65,8 @@ def unloaded_files(spark: SparkSession, folder: str, store: Store) -> list[Store
 
 def write_packets(spark: SparkSession, files: Sequence[StoredFile], store: Store) -> WrittenLoad:
     """Decode ``files`` into the packet table, noting the damaged ones in the same pass."""
-    decoded = [name for name in PACKETS.columns if name != PACKETS.partition]
     damaged = captures.DamageLog(spark)
-    packets = captures.scan(spark, files, "dns", decoded, damaged)
+    packets = captures.scan(spark, files, DnsDecoder, list(_DECODED), damaged)
     store.append(PACKETS, packets.withColumn("day", utc_day("ts")))
     return WrittenLoad(store, captures.listing(spark, files, damaged))
 

@@ -14,31 +14,42 @@ from namesift.operators.skew import join_small
 from namesift.operators.traffic import dns_packets, queries
 from namesift.workspace import materialise
 
-# The open ends of a period, in microseconds.
-_ALWAYS, _FOREVER = -(2**63), 2**63 - 1
+# Times in microseconds: how far an open end of a period lies from 1970, and one minute.
+_ENDLESS = 2**62
+_MINUTE = 60_000_000
 
 
 def listed_periods(domain_lists: DataFrame, kind: str) -> DataFrame:
     """When each normalised name, ``listed``, is on a list: ``[since, until)`` in microseconds.
 
-    Repeated and overlapping entries are merged, so the periods of one name are disjoint.
+    Repeated and overlapping entries are merged, so the periods of one name are disjoint. Entries
+    that begin in the same minute and outlast it surely overlap. They are merged first, by an
+    aggregation, so that a name with countless entries leaves only few to be sorted.
     """
-    since = F.coalesce(F.unix_micros("valid_from"), F.lit(_ALWAYS))
-    until = F.coalesce(F.unix_micros("valid_to"), F.lit(_FOREVER))
-    entries = domain_lists.where((F.col("list_kind") == kind) & (since < until)).select(
+    since, until = F.col("since"), F.col("until")
+    entries = domain_lists.where(F.col("list_kind") == kind).select(
         names.normalised("listed_name").alias("listed"),
-        F.stack(F.lit(2), since, F.lit(1), until, F.lit(-1)).alias("since", "change"),
+        F.coalesce(F.unix_micros("valid_from"), F.lit(-_ENDLESS)).alias("since"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_ENDLESS)).alias("until"),
     )
-    changes = entries.where(F.col("listed") != "").groupBy("listed", "since").agg(
-        F.sum("change").alias("change")
+    next_minute = since - F.pmod(since, F.lit(_MINUTE)) + _MINUTE
+    span = [F.min(since).alias("since"), F.max(until).alias("until")]
+    merged = (
+        entries.where((F.col("listed") != "") & (since < until))
+        .groupBy("listed", F.least(next_minute, until))
+        .agg(*span)
     )
-    history = Window.partitionBy("listed").orderBy("since")
-    valid, change = F.col("valid_entries"), F.col("change")
-    switches = changes.withColumn("valid_entries", F.sum(change).over(history)).where(
-        (valid > 0) != (valid - change > 0)
+
+    history = Window.partitionBy("listed").orderBy(since, until)
+    covered_until = F.max(until).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(since <= covered_until, None).otherwise(since)
+    periods = (
+        merged.withColumn("opens", opens)
+        .withColumn("period", F.max("opens").over(history))
+        .groupBy("listed", "period")
+        .agg(*span)
     )
-    periods = switches.withColumn("until", F.lead("since").over(history)).where(valid > 0)
-    return materialise(periods.select("listed", "since", "until"), "periods")
+    return materialise(periods.drop("period"), "periods")
 
 
 def without_listed(packets: DataFrame, periods: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.functions.clock import slot
 from namesift.sources import dns_wire
-from namesift.sources.decoders import DnsDecoder, IpDecoder, decode_frames, extended
+from namesift.sources.decoders import IpDecoder, decode_frames, extended
 from namesift.sources.ip_wire import TCP
 from namesift.sources.spans import Spans
-from namesift.workspace import materialise, ship_package
+from namesift.workspace import materialise
 
 SEQUENCE_SPACE = 2**32
 SYN_FLAG = 0x02
@@ -28,19 +28,6 @@ STREAM = [*DIRECTION, "isn"]
 # A direction's segments look for their SYN in periods of this length.
 _PERIOD = timedelta(minutes=1)
 
-_ANSWER_SCHEMA = pa.schema(
-    {
-        "file_name": pa.string(),
-        "packet_no": pa.int64(),
-        "answer_no": pa.int32(),
-        "dns_qname": pa.string(),
-        "rname": pa.string(),
-        "rtype": pa.int32(),
-        "ttl": pa.int64(),
-        "rdata": pa.string(),
-    }
-)
-
 _MESSAGE_SCHEMA = extended(
     pa.schema(map(IpDecoder.schema.field, DIRECTION)),
     isn=pa.int64(),
@@ -53,28 +40,12 @@ _MESSAGE_SCHEMA = extended(
 
 def extract_answers(frames: DataFrame) -> DataFrame:
     """The address and alias records in the answer sections of the distinct frames."""
-    ship_package()
-    needed = frames.select("file_name", "packet_no", "link_type", "frame")
+    packets = decode_frames(frames, "dns", ["file_name", "packet_no", "dns_qname", "dns_answers"])
+    records = packets.select("*", F.inline("dns_answers"))
     # Repeats are dropped after decoding, when far less is left to shuffle than the frames.
-    return needed.mapInArrow(_answer_batches, from_arrow_schema(_ANSWER_SCHEMA)).distinct()
-
-
-def _answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for frames in batches:
-        decoded = DnsDecoder(frames)
-        asked = decoded.dns_qname()
-        for found in dns_wire.answers(decoded.messages, decoded.questions):
-            columns = [
-                frames["file_name"].take(found.rows),
-                frames["packet_no"].take(found.rows),
-                np.full(len(found.rows), found.answer_no),
-                asked.take(found.rows),
-                found.rname,
-                found.rtype,
-                found.ttl,
-                found.rdata,
-            ]
-            yield pa.record_batch(columns, schema=_ANSWER_SCHEMA)
+    return records.select(
+        "file_name", "packet_no", "answer_no", "dns_qname", "rname", "rtype", "ttl", "rdata"
+    ).distinct()
 
 
 class DnsSegmentDecoder(IpDecoder):

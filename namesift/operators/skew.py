@@ -21,9 +21,14 @@ ROWS_PER_STRETCH = 50_000
 Aggregate = Callable[[Column | str], Column]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a ``SALT`` that can spread one key over all shuffle partitions."""
-    bits = (max(FEWEST_SALTS, _shuffle_partitions(rows)) - 1).bit_length()
+    bits = (max(FEWEST_SALTS, shuffle_partitions(rows)) - 1).bit_length()
     return rows.withColumn(SALT, F.xxhash64(*spread_by).bitwiseAND((1 << bits) - 1))
 
 
@@ -93,7 +98,7 @@ def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     stretches = rows.withColumn(
         "stretch", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_STRETCH)))
     )
-    spread = stretches.repartition(_shuffle_partitions(rows), *stretches.columns)
+    spread = stretches.repartition(shuffle_partitions(rows), *stretches.columns)
     indices = F.sequence("stretch", F.least(F.col("stretch") + ROWS_PER_STRETCH - 1, last))
     return spread.withColumn(index, F.explode(indices)).drop("times", "stretch")
 
@@ -107,7 +112,3 @@ def _join(
     equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), [*equal, where], how)
     return joined.drop(*renamed.values())
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.functions import names
-from namesift.operators.skew import with_group_totals
+from namesift.operators.skew import shuffle_partitions, with_group_totals
 from namesift.workspace import materialise
 
 # The links of a node are divided into shards of about this many, each with a copy of its score.
@@ -75,9 +75,11 @@ class _Direction:
         self._receiver = [receiver, f"{receiver}_links"]
         self._shards: Column = F.ceil(F.col(f"{sender}_links") / links_per_shard)
         sharded = links.withColumn("shard", F.pmod(F.xxhash64(receiver), self._shards))
+        # Spark doesn't merge the small partitions of a cached table, and each costs in every join.
+        partitions = min(shuffle_partitions(links), links.count() // links_per_shard + 1)
         self._links = (
             sharded.select(*self._keys, *self._receiver)
-            .repartition(*self._keys)
+            .repartition(partitions, *self._keys)
             .sortWithinPartitions(*self._keys)
             .persist()
         )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.sources import ip_wire
-from namesift.sources.dns_wire import DNS_PORT, Questions
+from namesift.sources.dns_wire import ANSWER, DNS_PORT, Questions, answers
 from namesift.sources.ip_wire import NO_PROTOCOL, PROTOCOL_NAMES, TCP, UDP
 from namesift.sources.pcap import FRAME_SCHEMA
 from namesift.sources.spans import Spans
@@ -117,7 +117,7 @@ class IpDecoder(FrameDecoder):
 
 
 class DnsDecoder(IpDecoder):
-    """Adds the first question of DNS messages. Other packets stay, with nulls."""
+    """Adds DNS messages' first question and their answers. Other packets stay, with nulls."""
 
     schema = extended(
         IpDecoder.schema,
@@ -126,6 +126,7 @@ class DnsDecoder(IpDecoder):
         dns_qname=pa.string(),
         dns_txid=pa.int32(),
         dns_rcode=pa.int32(),
+        dns_answers=pa.list_(ANSWER),
         decode_error=pa.string(),
     )
 
@@ -155,6 +156,9 @@ class DnsDecoder(IpDecoder):
     def dns_rcode(self) -> pa.Array:
         return pa.array(self.messages.number(3) & 0xF, mask=~self.questions.in_response)
 
+    def dns_answers(self) -> pa.Array:
+        return answers(self.messages, self.questions)
+
     def decode_error(self) -> pa.Array:
         return self.questions.error()
 

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Unfinished files that a lost task may have left. They are nobody's input, so no listing has them.
+_DRAFT_PREFIX = ".namesift-draft-"
+
 _URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?=/)(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.S)
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 _BRACES = re.compile(r"\{([^{}]*)\}")
@@ -106,7 +109,7 @@ def files_matching(patterns: Iterable[str]) -> list[StoredFile]:
                 found.update(
                     StoredFile(posixpath.join(path, entry.base_name), entry.size)
                     for entry in children(path)
-                    if entry.is_file
+                    if entry.is_file and not entry.base_name.startswith(_DRAFT_PREFIX)
                 )
     return sorted(found)
 
@@ -130,7 +133,7 @@ def create_whole(path: str) -> Iterator[pa.NativeFile]:
     A task that dies or runs twice therefore never leaves half a file where readers look.
     """
     system, inner = locate(path)
-    draft = posixpath.join(posixpath.dirname(inner), f".draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(inner), _DRAFT_PREFIX + uuid.uuid4().hex)
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, inner)

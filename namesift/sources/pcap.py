@@ -2,6 +2,7 @@
 
 import struct
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import chain
 from typing import NamedTuple
 
@@ -89,18 +90,19 @@ def record_blocks(chunks: Iterable[bytes], layout: Layout) -> Iterator[Block]:
     data = b""
     for chunk in chunks:
         data += chunk
-        at, bounds, last_header = 0, [0], len(data) - RECORD_HEADER_BYTES
-        while at <= last_header:
-            (stored,) = stored_length(data, at)
-            if at + stored > last_header:
-                break
-            at += RECORD_HEADER_BYTES + stored
-            bounds.append(at)
-        if at:
+        at, bounds = 0, []
+        # This loop runs for every packet, so it tests nothing and stops by running off the end.
+        with suppress(struct.error):
+            while True:
+                bounds.append(at)
+                at += stored_length(data, at)[0] + RECORD_HEADER_BYTES
+        if at > len(data):
+            bounds.pop()
+        if len(bounds) > 1:
             yield Block(data, bounds)
-        if at <= last_header and stored > LONGEST_FRAME_BYTES:
-            raise CutOffCapture(f"a record claims to hold {stored} bytes")
-        data = data[at:]
+        if at - bounds[-1] > LONGEST_FRAME_BYTES:
+            raise CutOffCapture(f"a record claims to be {at - bounds[-1]} bytes long")
+        data = data[bounds[-1] :]
     if data:
         raise CutOffCapture("it ends inside a record")
 

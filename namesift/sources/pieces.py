@@ -30,6 +30,9 @@ from namesift.workspace import fresh_folder, ship_package
 
 TASK_BYTES = 128 << 20
 
+# Cutting takes jobs of its own, which a file below this share of a task's bytes doesn't repay.
+LEAST_CUT_SHARE = 1 / 8
+
 # Estimates for balancing only: how much captures shrink, and what opening a file is worth.
 COMPRESSION_RATIO = 4
 OPENING_BYTES = 64 << 10
@@ -69,7 +72,7 @@ def scan_tasks(spark: SparkSession, files: Sequence[StoredFile], task_bytes: int
     """The pieces of ``files`` as rows, with one partition for each task."""
     whole = _whole(files)
     slots = spark.sparkContext.defaultParallelism
-    fair_share = max(task_bytes, sum(piece.work for piece in whole) / slots)
+    fair_share = max(task_bytes * LEAST_CUT_SHARE, sum(piece.work for piece in whole) / slots)
     small = [piece for piece in whole if piece.work <= fair_share]
     large = [piece for piece in whole if piece.work > fair_share]
     return _balanced(spark, small + _cut_up(spark, large, task_bytes), task_bytes)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from namesift.sources import filesystem
 from namesift.sources.tables import ddl
 
+POOLED_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -83,6 +85,18 @@ class Store:
         """The folders that a table consists of."""
         return list(self._parts.get(table.name, ()))
 
+    def unused_folders(self) -> list[str]:
+        """Folders that are superseded or were never committed.
+
+        They can be removed while no job is writing to the store or reading an older state of it.
+        """
+        unused = []
+        for table, parts in self._parts.items():
+            used = {part.path.partition("/")[0] for part in parts}
+            stored = {entry.base_name for entry in filesystem.children(f"{self._folder}/{table}")}
+            unused += [f"{self._folder}/{table}/{name}" for name in sorted(stored - used)]
+        return unused
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions. A table never written is empty."""
         parts = [p for p in self.parts(table) if partitions is None or p.partition in partitions]
@@ -90,9 +104,16 @@ class Store:
         return table.merged(rows) if table.merge and len(parts) > 1 else rows
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add rows, and return the partitions that they fell into."""
+        """Add rows, and return the partitions that they fell into.
+
+        A table without partitions has its parts pooled now and then, so that a stream's many small
+        batches don't leave as many folders to read.
+        """
         written = self._write(table, rows)
-        self._parts[table.name] = self.parts(table) + written
+        parts = self._parts[table.name] = self.parts(table) + written
+        while table.partition is None and _are_due_for_pooling(due := parts[-POOLED_PARTS:]):
+            (pooled,) = self._write(table, self._read(table, due))
+            parts[-POOLED_PARTS:] = [pooled._replace(batches=sum(part.batches for part in due))]
         return {part.partition for part in written}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -138,5 +159,9 @@ class Store:
         return [Part(f"{path}/{entry.base_name}") for entry in entries if not entry.is_file]
 
 
+def _are_due_for_pooling(parts: Sequence[Part]) -> bool:
+    return len(parts) == POOLED_PARTS and parts[0].batches == parts[-1].batches
+
+
 def _commit_suffix(batch: object) -> str:
     return f"{quote(str(batch), safe='')}.json"

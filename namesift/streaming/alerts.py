@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from namesift.functions.clock import HOUR, micros, utc_hour
 from namesift.operators.lists import list_hits, listed_periods
+from namesift.operators.ranking import top_per_group
 from namesift.operators.skew import salted_join
 from namesift.operators.traffic import in_domains
 from namesift.sources.store import Store, Table
@@ -79,8 +80,11 @@ class NameBurstAlerts(StoreJob):
         sightings = arrived.select(*WATCHED_NAMES.columns).union(store.read(WATCHED_NAMES))
         firsts = sightings.groupBy(*group, "name").agg(F.min("arrived_at").alias("arrived_at"))
 
-        so_far = F.sum(F.count("*")).over(Window.partitionBy(*group).orderBy("arrived_at"))
-        growth = firsts.groupBy(*group, "arrived_at").agg(so_far.alias("names"))
+        # Every arrival here brings a new name, so only a group's first few can raise its alert.
+        arrivals = firsts.groupBy(*group, "arrived_at").count()
+        earliest = top_per_group(arrivals, group, ["arrived_at"], self.least_names)
+        so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("arrived_at"))
+        growth = earliest.withColumn("names", so_far)
         bursts = growth.where(F.col("names") >= self.least_names).groupBy(*group).agg(
             F.min("arrived_at").alias("alert_at"), F.min("names").alias("names")
         )

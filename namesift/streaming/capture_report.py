@@ -29,7 +29,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 class CaptureReport(StoreJob):
-    """Adds each batch of new files to the stored name counts, and replaces the ranking.
+    """Adds each batch of new files to the stored name counts, prints the report and
+    replaces the stored ranking.
 
     The feed is the capture folder. Files must appear in it complete, as by renaming.
     """
@@ -58,7 +59,9 @@ class CaptureReport(StoreJob):
         store.upsert(NAMES, names.withColumn("packets", F.lit(1).cast("long")))
         for damage in chain(damaged, self._new_empty_files()):
             warn_of(damage)
-        store.replace(RANKING, build_report(store.read(NAMES), self.level).to_table(spark))
+        report = build_report(store.read(NAMES), self.level)
+        store.replace(RANKING, report.to_table(spark).coalesce(1))
+        print(report)
 
     def result(self) -> DataFrame:
         return self.store().read(RANKING)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from namesift.sources import dns_wire, pcap
+from namesift.sources import pcap
 from namesift.sources.decoders import DecoderError, Decoding, DnsDecoder, IpDecoder, extended
 from tests.support import frames, plain_decoder
 from tests.support.frames import dns, ethernet, ipv4, ipv6, query_frame, record, tcp, udp
@@ -147,12 +147,9 @@ def test_any_batch_decodes_as_its_frames_do_one_by_one(linked):
     decoded.validate(full=True)
     assert decoded.to_pylist() == [{name: getattr(it, name) for name in FIELDS} for it in alone]
 
-    decoder, found = DnsDecoder(batch), [[] for _ in alone]
-    for it in dns_wire.answers(decoder.messages, decoder.questions):
-        for row, *fields in zip(it.rows, it.rname.tolist(), it.rtype, it.ttl, it.rdata.tolist()):
-            found[row].append((it.answer_no, *fields))
-    responses = [it.message if it.dns_is_response else b"" for it in alone]
-    assert found == list(map(plain_decoder.answers, responses))
+    for packet, found in zip(alone, DnsDecoder(batch).dns_answers().to_pylist(), strict=True):
+        expected = plain_decoder.answers(packet.message) if packet.dns_is_response else None
+        assert (found and [tuple(answer.values()) for answer in found]) == expected
 
 
 def test_large_binary_frames_decode_alike():

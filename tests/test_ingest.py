@@ -11,7 +11,9 @@ from namesift.ingest.arrivals import arrival_days
 from namesift.ingest.daily_scores import DAILY_SCORES, apply_load
 from namesift.ingest.name_counts import NAME_COUNTS, merge_name_counts
 from namesift.ingest.validation import validate_packets
+from namesift.operators.detectors import answer_address_entropy
 from namesift.sources.store import Store, Table
+from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import FIRST_SECOND, capture_of_names
 from tests.support.tables import at, query, to_spark, write_folder
@@ -36,6 +38,17 @@ def test_a_keyed_table_stays_in_few_parts(spark, tmp_path):
     assert [part.batches for part in store.parts(table)] == [4, 2, 1]
     assert store.has("batch/6")
     assert not store.has("6")
+    assert len(store.unused_folders()) == 4
+    assert not any(part.path in "".join(store.unused_folders()) for part in store.parts(table))
+
+
+def test_appended_parts_are_pooled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("namesift.sources.store.POOLED_PARTS", 2)
+    table, store = Table("log", {"id": "bigint"}), Store(spark, str(tmp_path))
+    for _ in range(5):
+        store.append(table, spark.range(1))
+    assert rows_of(store.read(table)) == [(0,)] * 5
+    assert [part.batches for part in store.parts(table)] == [4, 1]
 
 
 def test_name_counts_ignore_order_repeats_and_failed_merges(spark, tmp_path):
@@ -107,6 +120,15 @@ def test_ingest_resumes_after_a_crash_without_losing_or_doubling(spark, tmp_path
     ]
 
 
+def test_ingested_packets_serve_the_analyses_of_answers(spark, tmp_path):
+    addresses = [frames.record(1, bytes([10, 0, 0, host])) for host in (1, 2)]
+    replied = frames.dns("a.x.test", answers=addresses)
+    (tmp_path / "a.pcap").write_bytes(frames.capture([frames.ipv4(frames.udp(replied))], 101))
+    packets.ingest_captures(spark, str(tmp_path), str(tmp_path / "store"))
+    stored = Store(spark, str(tmp_path / "store")).read(packets.PACKETS)
+    assert rows_of(answer_address_entropy(stored)) == [("x.test", 2, 2, 1.0, 60, 60.0)]
+
+
 def test_ingest_of_nothing_but_damaged_files(spark, tmp_path):
     (tmp_path / "empty.pcap").touch()
     packets.ingest_captures(spark, str(tmp_path), str(tmp_path / "store"))
