@@ -9,11 +9,15 @@ from tests.support import odd_traffic, tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # Thousands of tiny jobs run faster without the JVM's optimising compiler.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_jvm)
     # The odd time zone shows that days and hours are UTC whatever the session says.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -69,6 +73,6 @@ def empty_dir(tmp_path_factory) -> str:
     return tables.write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

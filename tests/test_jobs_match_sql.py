@@ -4,15 +4,21 @@ import pytest
 
 from namesift.plans.catalogue import jobs, sql_of
 from tests.support.compare import assert_same_rows
+from tests.support.sweep import run_selected_jobs
 from tests.support.tables import run_sql
 
 STATED = [job for job in jobs().values() if sql_of(job)]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
 @pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, data_dir, job):
+def test_job_matches_its_sql(outcomes, data_dir, job):
     expected = run_sql(data_dir, sql_of(job))
-    actual = job(spark, data_dir).toArrow()
+    actual = outcomes[job].result()
 
     assert len(expected) > 0
     assert actual.column_names == expected.column_names
