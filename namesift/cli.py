@@ -14,7 +14,7 @@ from namesift.operators.evidence import export_top_suffixes
 from namesift.operators.ranking import RANKING_LENGTH
 from namesift.plans.catalogue import jobs
 from namesift.report import report_on_captures, report_on_packets, report_on_table
-from namesift.sources.filesystem import refuse_existing
+from namesift.shared_path import refuse_existing
 from namesift.sources.store import Store
 from namesift.streaming.capture_report import CaptureReport
 

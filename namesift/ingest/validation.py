@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namesift.functions.clock import LONGEST_CREDIBLE_DELAY, arrived_within
 from namesift.operators.entropy import frequencies
 from namesift.operators.skew import repeat_rows
-from namesift.sources.filesystem import refuse_existing
+from namesift.shared_path import refuse_existing
 from namesift.sources.tables import PACKET_LOG, read_declared
 
 CLEAN, QUARANTINE = "clean", "quarantine"

@@ -1,45 +1,67 @@
 """Telling tunnels, flood victims and malware domains from harmless ones by their traffic."""
 
-from pyspark.ml import Pipeline, PipelineModel
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.learning.features import TRAFFIC_FEATURES
+from namesift.shared_path import SharedPath, refuse_existing
 
 # Some verdicts are wrong, and a firm penalty keeps the model from bending to them.
 PENALTY = 0.03
 MOST_ITERATIONS = 30
 
 
-def fit_abuse_model(training: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression to rows of ``traffic_features`` with a ``label``.
+@dataclass(frozen=True)
+class AbuseModel:
+    """A multinomial logistic regression over ``traffic_features``.
 
-    Each label weighs the same in total, however rare it is. The result is an ordinary pipeline
-    model: ``save`` it, and ``PipelineModel.load`` it to classify later traffic.
+    It is saved as readable JSON, so analysts can see which measure speaks for which label.
     """
-    sizes = dict(training.groupBy("label").count().collect())
-    if not sizes:
-        raise ValueError("no domain with traffic has a verdict to learn from")
-    labels = sorted(sizes)
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
-    weights = F.lit([max(sizes.values()) / sizes[label] for label in labels])
-    weighted = indexer.transform(training).withColumn("weight", weights[F.col("class").cast("int")])
-    stages = [
-        VectorAssembler(inputCols=list(TRAFFIC_FEATURES), outputCol="features"),
-        LogisticRegression(
-            labelCol="class",
-            weightCol="weight",
-            family="multinomial",
-            regParam=PENALTY,
-            maxIter=MOST_ITERATIONS,
-        ),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(weighted)
-
-
-def classify_domains(features: DataFrame, model: PipelineModel) -> DataFrame:
-    """Rows of ``traffic_features`` with their ``predicted`` label."""
-    return model.transform(features).select(*features.columns, "predicted")
+
+    intercepts: dict[str, float]
+    weights: dict[str, dict[str, float]]
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> "AbuseModel":
+        """Learn from features with a ``label``. Each label weighs the same, however rare it is."""
+        sizes = dict(sorted(training.groupBy("label").count().collect()))
+        if len(sizes) < 2:
+            return cls(dict.fromkeys(sizes, 0.0), {label: {} for label in sizes})
+        index = (F.array_position(F.lit(list(sizes)), F.col("label")) - 1).cast("int")
+        examples = training.select(
+            array_to_vector(F.array(*TRAFFIC_FEATURES)).alias("features"),
+            index.alias("label"),
+            (max(sizes.values()) / F.lit(list(sizes.values()))[index]).alias("weight"),
+        )
+        fitted = LogisticRegression(
+            weightCol="weight", family="multinomial", regParam=PENALTY, maxIter=MOST_ITERATIONS
+        ).fit(examples)
+        rows = fitted.coefficientMatrix.toArray().tolist()
+        return cls(
+            dict(zip(sizes, fitted.interceptVector.toArray().tolist())),
+            {label: dict(zip(TRAFFIC_FEATURES, row)) for label, row in zip(sizes, rows)},
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "AbuseModel":
+        return cls(**json.loads((SharedPath(spark, folder) / "model.json").read_text()))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        refuse_existing(spark, folder)
+        text = json.dumps(asdict(self), indent=2)
+        (SharedPath(spark, folder) / "model.json").create_with_text(text)
+
+    def classify(self, features: DataFrame) -> DataFrame:
+        """Add the ``predicted`` label, which is null if there was no verdict to learn from."""
+        scored = F.array(*map(self._scored, self.intercepts))
+        best = F.array_max(scored.cast("array<struct<score: double, label: string>>"))
+        return features.withColumn("predicted", best["label"])
+
+    def _scored(self, label: str) -> Column:
+        terms = [weight * F.col(feature) for feature, weight in self.weights[label].items()]
+        return F.struct(sum(terms, F.lit(self.intercepts[label])), F.lit(label))

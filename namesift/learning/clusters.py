@@ -12,6 +12,7 @@ from namesift.workspace import materialise
 
 CLUSTERS = 6
 MOST_ITERATIONS = 50
+MOST_STARTS = 4
 
 # Fitting stops once no centre moves by more than this many standard deviations.
 SETTLED_DISTANCE = 0.01
@@ -42,8 +43,12 @@ def cluster_clients(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 0
         featuresCol="point",
         predictionCol="cluster",
         k=clusters,
-        seed=seed,
         maxIter=MOST_ITERATIONS,
         tol=SETTLED_DISTANCE,
     )
-    return k_means.fit(points).transform(points).drop("point")
+    # An unlucky start can leave a cluster empty.
+    for attempt in range(MOST_STARTS):
+        model = k_means.setSeed(seed + attempt).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
+    return model.transform(points).drop("point")

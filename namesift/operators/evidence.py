@@ -7,9 +7,9 @@ from namesift.functions.names import DEFAULT_LEVEL
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.suffixes import suffix_entropy
 from namesift.operators.traffic import below_suffixes
+from namesift.shared_path import refuse_existing
 from namesift.sources.capture_sink import write_captures
 from namesift.sources.captures import read_captures
-from namesift.sources.filesystem import refuse_existing
 from namesift.workspace import materialise
 
 _RECORD = ["ts", "link_type", "wire_len", "frame"]

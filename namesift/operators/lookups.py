@@ -14,8 +14,9 @@ from namesift.operators.traffic import below_suffixes
 RESPONSE_TIMEOUT = timedelta(seconds=5)
 MIRROR_TOLERANCE = timedelta(milliseconds=2)
 
-# What a query and its response have in common; see ``lookup_key``.
-LOOKUP_KEY = ["client", "server", "client_port", "server_port", "dns_txid", "name"]
+# What a query and its response have in common; see ``lookup_key``. The transaction number comes
+# first because sorting is fastest when the leading column decides most comparisons.
+LOOKUP_KEY = ["dns_txid", "client_port", "server_port", "client", "server", "name"]
 
 # Matching handles this many timeouts of one lookup key in one place.
 _TIMEOUTS_PER_PERIOD = 6

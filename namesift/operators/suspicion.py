@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.functions import names
-from namesift.operators.skew import shuffle_partitions, with_group_totals
-from namesift.workspace import materialise
+from namesift.operators.skew import join_small, shuffle_partitions
+from namesift.workspace import cached, materialise
 
 # The links of a node are divided into shards of about this many, each with a copy of its score.
 LINKS_PER_SHARD = 20_000
@@ -20,80 +20,66 @@ def blocked_names(domain_lists: DataFrame) -> DataFrame:
 
 
 def spread_suspicion(
-    links: DataFrame,
-    blocked: DataFrame,
-    iterations: int = 10,
-    damping: float = 0.85,
-    links_per_shard: int = LINKS_PER_SHARD,
+    links: DataFrame, blocked: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """A ``score`` from 0 to 1 for each domain of the distinct ``(src, domain)`` links.
 
     Blocked domains always score 1. In each iteration every client takes the mean score of its
     domains, and every other domain ``damping`` times the mean score of its clients.
 
-    The links are partitioned once for each direction and then stay in place; only scores move, and
-    only those above zero.
+    The links are numbered and partitioned once for each direction and then stay in place. Only
+    scores move, and only those above zero.
     """
     links = materialise(links, "links")
-    domains = materialise(
-        links.groupBy("domain")
-        .agg(F.count("*").alias("sources"))
-        .join(blocked.withColumn("blocked", F.lit(True)), "domain", "left")
-        .fillna({"blocked": False}),
-        "domains",
+    domains, clients = _numbered_nodes(links, "domain"), _numbered_nodes(links, "src")
+    links = join_small(links, domains, ["domain"], ["src"])
+    links = materialise(
+        join_small(links, clients, ["src"], ["domain"]).drop("src", "domain"), "numbered-links"
     )
-    links = with_group_totals(links, ["domain"], ["src"], domain_links=(F.sum, F.lit(1)))
-    links = with_group_totals(links, ["src"], ["domain"], src_links=(F.sum, F.lit(1)))
-    links = materialise(links, "counted-links")
-    to_clients = _Direction(links, "domain", "src", links_per_shard)
-    to_domains = _Direction(links, "src", "domain", links_per_shard)
-
-    seeds = domains.where("blocked").select(
-        "domain", F.col("sources").alias("domain_links"), F.lit(1.0).alias("score")
-    )
-    scores = seeds
-    try:
+    domains = domains.join(blocked.withColumn("blocked", F.lit(True)), "domain", "left")
+    seeds = domains.where("blocked").select("domain_id", "domain_links", F.lit(1.0).alias("score"))
+
+    scores = seeds = materialise(seeds, "seeds")
+    with cached(_by_sender(links, "domain")) as outward, cached(_by_sender(links, "src")) as back:
         for iteration in range(1, iterations + 1):
-            clients = to_clients.total(to_clients.send(scores))
-            damped = clients.withColumn("score", damping * F.col("score"))
+            of_clients = _totals(_send(scores, outward, "domain", "src"))
+            damped = of_clients.withColumn("score", damping * F.col("score"))
             # A seed adds 1 to what its domain receives, and totals are limited to 1.
-            scores = to_domains.total(to_domains.send(damped).unionByName(seeds))
+            scores = _totals(_send(damped, back, "src", "domain").unionByName(seeds))
             if iteration % ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 scores = materialise(scores, "suspicion")
-    finally:
-        to_clients.release()
-        to_domains.release()
-    scored = domains.join(scores, "domain", "left").fillna({"score": 0.0})
-    return scored.select("domain", "blocked", "sources", "score")
-
-
-class _Direction:
-    """The links, cached and partitioned for sending scores from one kind of node to the other."""
-
-    def __init__(self, links: DataFrame, sender: str, receiver: str, links_per_shard: int):
-        self._keys = [sender, "shard"]
-        self._receiver = [receiver, f"{receiver}_links"]
-        self._shards: Column = F.ceil(F.col(f"{sender}_links") / links_per_shard)
-        sharded = links.withColumn("shard", F.pmod(F.xxhash64(receiver), self._shards))
-        # Spark doesn't merge the small partitions of a cached table, and each costs in every join.
-        partitions = min(shuffle_partitions(links), links.count() // links_per_shard + 1)
-        self._links = (
-            sharded.select(*self._keys, *self._receiver)
-            .repartition(partitions, *self._keys)
-            .sortWithinPartitions(*self._keys)
-            .persist()
-        )
-
-    def send(self, scores: DataFrame) -> DataFrame:
-        """For each link of a scored sender, its part of the receiver's mean."""
-        copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-        part = F.col("score") / F.col(self._receiver[1])
-        return self._links.join(copies, self._keys).select(*self._receiver, part.alias("score"))
-
-    def total(self, parts: DataFrame) -> DataFrame:
-        """The receivers' new scores."""
-        score = F.least(F.sum("score"), F.lit(1.0))
-        return parts.groupBy(*self._receiver).agg(score.alias("score"))
-
-    def release(self) -> None:
-        self._links.unpersist()
+    scored = domains.join(scores, ["domain_id", "domain_links"], "left")
+    return scored.fillna({"blocked": False, "score": 0.0}).select(
+        "domain", "blocked", F.col("domain_links").alias("sources"), "score"
+    )
+
+
+def _numbered_nodes(links: DataFrame, end: str) -> DataFrame:
+    nodes = links.groupBy(end).agg(F.count("*").alias(f"{end}_links"))
+    return materialise(nodes.withColumn(f"{end}_id", F.monotonically_increasing_id()), "nodes")
+
+
+def _by_sender(links: DataFrame, sender: str) -> DataFrame:
+    """The links, arranged as every join with the senders' scores needs them."""
+    keys = [f"{sender}_id", "shard"]
+    # Spark doesn't merge the small partitions of a cached table, and each costs in every join.
+    partitions = min(shuffle_partitions(links), links.count() // LINKS_PER_SHARD + 1)
+    sharded = links.withColumn("shard", F.pmod(F.xxhash64("src_id", "domain_id"), _shards(sender)))
+    return sharded.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def _send(scores: DataFrame, links: DataFrame, sender: str, receiver: str) -> DataFrame:
+    """For each link of a scored sender, its part of the receiver's mean."""
+    shard = F.explode(F.sequence(F.lit(0), _shards(sender) - 1)).alias("shard")
+    sent = links.join(scores.select(f"{sender}_id", shard, "score"), [f"{sender}_id", "shard"])
+    part = F.col("score") / F.col(f"{receiver}_links")
+    return sent.select(f"{receiver}_id", f"{receiver}_links", part.alias("score"))
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    receiver = parts.drop("score").columns
+    return parts.groupBy(receiver).agg(F.least(F.sum("score"), F.lit(1.0)).alias("score"))
+
+
+def _shards(node: str) -> Column:
+    return F.ceil(F.col(f"{node}_links") / LINKS_PER_SHARD)

@@ -39,10 +39,9 @@ def domain_abuse_classifier(
     """Fit and save a model of the kinds of abuse, and classify every domain by its traffic."""
     features = traffic_features(read_packet_log(spark, data_dir))
     labelled = materialise(with_labels(features, _labels(spark, data_dir)), "features")
-    model = abuse.fit_abuse_model(training_rows(labelled))
-    model.save(output or fresh_folder(spark, "abuse-model"))
-    classified = abuse.classify_domains(labelled, model)
-    return classified.select("domain", "label", "held_out", "predicted")
+    model = abuse.AbuseModel.fit(training_rows(labelled))
+    model.save(spark, output or fresh_folder(spark, "abuse-model"))
+    return model.classify(labelled).select("domain", "label", "held_out", "predicted")
 
 
 def dga_name_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

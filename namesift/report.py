@@ -13,8 +13,9 @@ from namesift.functions.names import DEFAULT_LEVEL
 from namesift.operators.entropy import frequencies, summarise
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.traffic import dns_packets
+from namesift.shared_path import refuse_existing
 from namesift.sources.captures import DamageLog, fail_on, scan, warn_of
-from namesift.sources.filesystem import list_files, refuse_existing
+from namesift.sources.filesystem import list_files
 from namesift.sources.score_text import write_ranking
 from namesift.sources.tables import read_declared
 from namesift.workspace import cached

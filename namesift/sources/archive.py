@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from namesift.shared_path import SharedPath
 from namesift.sources import filesystem
 from namesift.sources.tables import read_table
 from namesift.workspace import fresh_folder, ship_package
@@ -16,7 +17,7 @@ def restore_folder(archive: DataFrame, folder: str) -> str:
     The executors write the files, and each appears only when complete, so the folder can be one
     that a stream is watching.
     """
-    folder = filesystem.qualify(archive.sparkSession, folder)
+    folder = str(SharedPath(archive.sparkSession, folder))
     filesystem.make_folder(folder)
 
     def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesift.shared_path import SharedPath, refuse_existing
 from namesift.sources import filesystem, pcap
 from namesift.workspace import ship_package
 
@@ -22,8 +23,8 @@ def write_captures(frames: DataFrame, folder: str, series: Column) -> None:
     materialise them first if they are costly. ``_SUCCESS`` marks a complete folder.
     """
     spark = frames.sparkSession
-    filesystem.refuse_existing(spark, folder)
-    folder = filesystem.qualify(spark, folder)
+    refuse_existing(spark, folder)
+    folder = str(SharedPath(spark, folder))
     filesystem.make_folder(folder)
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

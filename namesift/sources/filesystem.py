@@ -1,4 +1,7 @@
-"""Listing and opening files on local disk, HDFS and object stores, through ``pyarrow.fs``."""
+"""Listing, reading and writing capture files on local disk, HDFS and object stores.
+
+Python tasks cannot reach Hadoop's file systems, so this goes through ``pyarrow.fs``.
+"""
 
 import posixpath
 import re
@@ -12,6 +15,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from namesift.shared_path import SharedPath
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -23,6 +28,9 @@ _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 _BRACES = re.compile(r"\{([^{}]*)\}")
 _WILDCARD = re.compile(r"[*?\[]")
 
+# Connecting to an object store takes longer than reading a small capture from it.
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 class StoredFile(NamedTuple):
     """A file's full path and its size as stored."""
@@ -40,54 +48,29 @@ class StoredFile(NamedTuple):
         return self.name.startswith((".", "_"))
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """The full URI of ``path``, so that Spark and Arrow mean the same place by it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.makeQualified(location).toString()
-
-
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``path``, and the path within it."""
     scheme, host, inner = _URI.fullmatch(path).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), inner
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}/")
+    storage = f"{_ARROW_SCHEMES.get(scheme, scheme or 'file')}://{host or ''}/"
+    if storage not in _connections:
+        _connections[storage] = fs.FileSystem.from_uri(storage)
+    system, root = _connections[storage]
     return system, root.rstrip("/") + inner
 
 
-def exists(path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    return _info(path).type != fs.FileType.NotFound
-
-
-def refuse_existing(spark: SparkSession, path: str) -> None:
-    """Fail at once, rather than after hours of work, if an output path is taken."""
-    if exists(qualify(spark, path)):
-        raise FileExistsError(f"the output folder {path} already exists")
-
-
 def make_folder(path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     system, inner = locate(path)
     system.create_dir(inner)
 
 
-def children(folder: str) -> list[fs.FileInfo]:
-    """The entries of a folder in name order; none if there is no such folder."""
-    if _info(folder).type != fs.FileType.Directory:
-        return []
-    system, inner = locate(folder)
-    return sorted(system.get_file_info(fs.FileSelector(inner)), key=lambda entry: entry.base_name)
-
-
 def list_files(spark: SparkSession, paths: str) -> list[StoredFile]:
     """The files, hidden ones included, at a file, folder, pattern or comma-separated list.
 
     Patterns can use ``*``, ``?``, ``[a-z]`` and ``{one,other}``. Subfolders are not entered, a file
     that is named twice is listed once, and a path that matches nothing is an error.
     """
-    return files_matching([qualify(spark, pattern) for pattern in split_paths(paths)])
+    return files_matching([str(SharedPath(spark, pattern)) for pattern in split_paths(paths)])
 
 
 def split_paths(paths: str) -> list[str]:
@@ -108,7 +91,7 @@ def files_matching(patterns: Iterable[str]) -> list[StoredFile]:
             else:
                 found.update(
                     StoredFile(posixpath.join(path, entry.base_name), entry.size)
-                    for entry in children(path)
+                    for entry in _children(path)
                     if entry.is_file and not entry.base_name.startswith(_DRAFT_PREFIX)
                 )
     return sorted(found)
@@ -120,12 +103,6 @@ def open_stored(path: str) -> pa.NativeFile:
     return system.open_input_file(inner)
 
 
-def move(source: str, target: str) -> None:
-    """Rename a file within one file system."""
-    system, inner = locate(source)
-    system.move(inner, locate(target)[1])
-
-
 @contextmanager
 def create_whole(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and give it its real name only once it is complete.
@@ -144,6 +121,13 @@ def _info(path: str) -> fs.FileInfo:
     return system.get_file_info(inner)
 
 
+def _children(folder: str) -> list[fs.FileInfo]:
+    if _info(folder).type != fs.FileType.Directory:
+        return []
+    system, inner = locate(folder)
+    return system.get_file_info(fs.FileSelector(inner))
+
+
 def _matching(pattern: str) -> Iterator[tuple[str, fs.FileInfo]]:
     info = _info(pattern)
     if info.type != fs.FileType.NotFound:
@@ -154,7 +138,7 @@ def _matching(pattern: str) -> Iterator[tuple[str, fs.FileInfo]]:
     elif _WILDCARD.search(pattern):
         parent, _, name = pattern.rstrip("/").rpartition("/")
         for folder, _ in _matching(parent + "/"):
-            for entry in children(folder):
+            for entry in _children(folder):
                 hidden_folder = not entry.is_file and entry.base_name.startswith((".", "_"))
                 if fnmatchcase(entry.base_name, name.replace("[^", "[!")) and not hidden_folder:
                     yield posixpath.join(folder, entry.base_name), entry

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.sources.filesystem import refuse_existing
+from namesift.shared_path import refuse_existing
 
 # The last comma separates the two fields, so a suffix can hold commas and brackets.
 _LINE = r"(?s)\A\((.*),([^,]+)\)\z"

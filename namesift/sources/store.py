@@ -16,7 +16,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.sources import filesystem
+from namesift.shared_path import SharedPath
 from namesift.sources.tables import ddl
 
 POOLED_PARTS = 16
@@ -60,26 +60,26 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = filesystem.qualify(spark, folder)
-        entries = filesystem.children(f"{self._folder}/commits")
-        self._commits = [entry.base_name for entry in entries if entry.extension == "json"]
+        self._folder = SharedPath(spark, folder)
+        self._commits = self._folder / "commits"
+        self._version = 0
         self._parts: dict[str, list[Part]] = {}
-        if self._commits:
-            with filesystem.open_stored(f"{self._folder}/commits/{self._commits[-1]}") as file:
-                for table, parts in json.loads(file.read()).items():
-                    self._parts[table] = [Part(*part) for part in parts]
+        for latest in self._commits.names("*.json", last=1):
+            self._version = int(latest.partition("+")[0])
+            for table, parts in json.loads((self._commits / latest).read_text()).items():
+                self._parts[table] = [Part(*part) for part in parts]
 
     def has(self, batch: object) -> bool:
         """Whether a batch of this name has been committed."""
-        return any(name.partition("-")[2] == _commit_suffix(batch) for name in self._commits)
+        return bool(self._commits.names(_commit_name("*", batch)))
 
     def commit(self, batch: object) -> None:
         """Make all changes so far visible at once, under the name ``batch``."""
-        name = f"{len(self._commits):010d}-{_commit_suffix(batch)}"
-        filesystem.make_folder(f"{self._folder}/commits")
-        with filesystem.create_whole(f"{self._folder}/commits/{name}") as file:
-            file.write(json.dumps(self._parts).encode())
-        self._commits.append(name)
+        version = f"{self._version + 1:010d}"
+        if self._commits.names(f"{version}+*"):
+            raise RuntimeError(f"another job has changed the store {self._folder} meanwhile")
+        (self._commits / _commit_name(version, batch)).create_with_text(json.dumps(self._parts))
+        self._version += 1
 
     def parts(self, table: Table) -> list[Part]:
         """The folders that a table consists of."""
@@ -93,7 +93,7 @@ class Store:
         unused = []
         for table, parts in self._parts.items():
             used = {part.path.partition("/")[0] for part in parts}
-            stored = {entry.base_name for entry in filesystem.children(f"{self._folder}/{table}")}
+            stored = set((self._folder / table).names())
             unused += [f"{self._folder}/{table}/{name}" for name in sorted(stored - used)]
         return unused
 
@@ -155,13 +155,13 @@ class Store:
         rows.select(*table.columns).write.parquet(folder, partitionBy=table.partition)
         if table.partition is None:
             return [Part(path)]
-        entries = filesystem.children(folder)
-        return [Part(f"{path}/{entry.base_name}") for entry in entries if not entry.is_file]
+        partitions = SharedPath(self._spark, folder).names(f"{table.partition}=*")
+        return [Part(f"{path}/{partition}") for partition in partitions]
 
 
 def _are_due_for_pooling(parts: Sequence[Part]) -> bool:
     return len(parts) == POOLED_PARTS and parts[0].batches == parts[-1].batches
 
 
-def _commit_suffix(batch: object) -> str:
-    return f"{quote(str(batch), safe='')}.json"
+def _commit_name(version: str, batch: object) -> str:
+    return f"{version}+{quote(str(batch), safe='')}.json"

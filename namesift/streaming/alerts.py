@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namesift.functions.clock import HOUR, micros, utc_hour
 from namesift.operators.lists import list_hits, listed_periods
 from namesift.operators.ranking import top_per_group
-from namesift.operators.skew import salted_join
+from namesift.operators.skew import join_small
 from namesift.operators.traffic import in_domains
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
@@ -92,7 +92,7 @@ class NameBurstAlerts(StoreJob):
         with cached(firsts):
             store.append(BURST_ALERTS, bursts.join(store.read(BURST_ALERTS), group, "left_anti"))
             alerted = store.read(BURST_ALERTS).where(is_open).select(*group)
-            watched = salted_join(firsts.where(is_open), alerted, group, ["name"], "left_anti")
+            watched = join_small(firsts.where(is_open), alerted, group, ["name"], "left_anti")
             store.replace(WATCHED_NAMES, watched)
 
     def result(self) -> DataFrame:

@@ -54,7 +54,7 @@ class UnansweredQueries(WatermarkJob):
 
         is_response, at = F.col("dns_is_response"), F.col("packet.at")
         first_half = at - F.unix_micros("window.start") < timeout
-        lookups = windowed.where(is_response | first_half).groupBy("window", *LOOKUP_KEY).agg(
+        lookups = windowed.where(is_response | first_half).groupBy(*LOOKUP_KEY, "window").agg(
             F.collect_set(F.when(~is_response, F.col("packet"))).alias("queries"),
             F.max(F.when(is_response & first_half, at)).alias("last_early"),
             F.min(F.when(is_response & ~first_half, at)).alias("first_late"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import DAY
-from namesift.sources import filesystem
+from namesift.shared_path import SharedPath
 from namesift.sources.archive import restore_folder
 from namesift.streaming.capture_report import CaptureReport
 from namesift.streaming.job import LONGEST_DELAY, StreamJob
@@ -60,22 +60,22 @@ def replay_history(history: History, job: StreamJob) -> DataFrame:
 
     The packets are written once, and each delivery's files are moved to the feed in their turn.
     """
-    feed = filesystem.qualify(job.spark, job.feed)
-    waiting = f"{feed}-waiting"
+    feed = SharedPath(job.spark, job.feed)
+    waiting = SharedPath(job.spark, f"{feed}-waiting")
     writer = history.rows.select(*job.feed_columns, "delivery").write.partitionBy("delivery")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
-    deliveries = [_parquet_files(f"{waiting}/delivery={n}") for n in range(history.deliveries)]
-    _size_state(job, sum(file.size for files in deliveries for file in files))
-
-    filesystem.make_folder(feed)
-    for number, files in enumerate(deliveries):
-        for file in files:
-            filesystem.move(file.path, f"{feed}/{number}-{file.name}")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(waiting))
+    _size_state(job, waiting.size())
+
+    feed.make_folder()
+    for number in range(history.deliveries):
+        delivery = waiting / f"delivery={number}"
+        for name in delivery.names("*.parquet"):
+            (delivery / name).move_to(feed / f"{number}-{name}")
         is_last = number == history.deliveries - 1
         # Until then, the next delivery publishes what has closed, so an extra batch for it is idle.
         job.stream_session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
         if is_last:
-            send_heartbeat(job.spark, feed, history.last_arrival + _QUIET_END)
+            send_heartbeat(job.spark, job.feed, history.last_arrival + _QUIET_END)
         job.catch_up()
     return job.result()
 
@@ -101,11 +101,6 @@ def send_heartbeat(spark: SparkSession, feed: str, now: datetime) -> None:
     beat.write.parquet(feed, mode="append")
 
 
-def _parquet_files(folder: str) -> list[filesystem.StoredFile]:
-    files = filesystem.files_matching([folder]) if filesystem.exists(folder) else []
-    return [file for file in files if not file.hidden]
-
-
 def _size_state(job: StreamJob, history_bytes: int) -> None:
     """Streams never merge small partitions, and save each one's state in every batch."""
     settings, key = job.stream_session.conf, "spark.sql.shuffle.partitions"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from namesift.functions.clock import micros, micros_between, slot
 from namesift.operators.entropy import entropy
-from namesift.operators.skew import salted_join
+from namesift.operators.skew import join_small
 from namesift.operators.traffic import client_queries
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
@@ -72,12 +72,12 @@ class ClientSessions(StoreJob):
 
         cells = store.read(CELLS)
         names = store.read(CELL_NAMES).union(arrived.select(*CELL_NAMES.columns))
-        closing = salted_join(names, cells.where(~F.col("is_open")), _CELL, ["dns_qname"])
+        closing = join_small(names, cells.where(~F.col("is_open")), _CELL, ["dns_qname"])
         scores = entropy(closing, ["dns_qname"], _SESSION, weight="packets")
         store.append(SESSIONS, scores.withColumnRenamed("packets", "queries"))
 
         def still_open(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, cells.where("is_open"), _CELL, ["dns_qname"])
+            return join_small(rows, cells.where("is_open"), _CELL, ["dns_qname"])
 
         store.upsert(CELL_NAMES, arrived, keep=still_open)
 

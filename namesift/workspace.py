@@ -18,12 +18,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="namesift-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="namesift-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/namesift-{context.applicationId}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

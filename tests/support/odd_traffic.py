@@ -147,7 +147,7 @@ def _capture_files() -> list[dict]:
     files = {
         "a.pcap": plain,
         "b.pcap.gz": gzip.compress(plain[:100]) + gzip.compress(plain[100:]),
-        "c, with [odd] 100% name.bz2": bz2.compress(plain[:30]) + bz2.compress(plain[30:]),
+        "c, [odd] 100% at 12:00.bz2": bz2.compress(plain[:30]) + bz2.compress(plain[30:]),
         "d.deflate": zlib.compress(frames.capture(raw_ip, 101, ">", True, first_second=86_399)),
         "cut.pcap": plain[:-70],
         "header-only.pcap": plain[:24],

@@ -11,7 +11,7 @@ from namesift import read_captures, register_pcap
 from namesift.sources import captures
 from namesift.sources.archive import restore_folder
 from namesift.sources.decoders import DECODER_SETTING, DecoderError, Decoding
-from namesift.sources.filesystem import list_files
+from namesift.sources.filesystem import create_whole, list_files
 from namesift.sources.pieces import Piece
 from tests.support import frames, plain_decoder
 from tests.support.compare import assert_same_rows, rows_of
@@ -140,6 +140,13 @@ def test_memory_use_does_not_grow_with_the_file(tmp_path, monkeypatch):
     assert peak < len(records) * 150 / 10
 
 
+def test_a_write_that_dies_leaves_nothing_to_list(spark, tmp_path):
+    with pytest.raises(KeyboardInterrupt), create_whole(str(tmp_path / "a.pcap")) as file:
+        file.write(b"half")
+        raise KeyboardInterrupt
+    assert list_files(spark, str(tmp_path)) == []
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = spark.createDataFrame([("../escaped", b"")], "file_name string, file_bytes binary")
     with pytest.raises(PythonException, match="not the name of a file"):

@@ -3,7 +3,6 @@
 import pytest
 
 from namesift.plans.catalogue import jobs
-from namesift.plans.learning import domain_abuse_classifier
 from tests.support.compare import rows_of
 from tests.support.sweep import run_selected_jobs
 
@@ -21,11 +20,6 @@ def outcomes(request, spark, empty_dir):
     return run_selected_jobs(request, spark, empty_dir)
 
 
-@pytest.mark.parametrize("job", [job for job in jobs().values() if job != domain_abuse_classifier])
+@pytest.mark.parametrize("job", jobs().values())
 def test_empty_tables_give_no_rows_or_zeros(outcomes, job):
     assert rows_of(outcomes[job].result()) == TOTALS_OF_NOTHING.get(job.__name__, [])
-
-
-def test_the_classifier_says_that_it_has_nothing_to_learn_from(spark, empty_dir):
-    with pytest.raises(ValueError, match="verdict to learn from"):
-        domain_abuse_classifier(spark, empty_dir)

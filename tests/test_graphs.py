@@ -105,10 +105,11 @@ def campaign_links() -> set[tuple[str, str]]:
     return links
 
 
-def test_suspicion_with_sharded_nodes(spark, campaign_links, as_on_a_cluster):
+def test_suspicion_with_sharded_nodes(spark, campaign_links, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("namesift.operators.suspicion.LINKS_PER_SHARD", 7)
     links = spark.createDataFrame(list(campaign_links), "src string, domain string")
     blocked = spark.createDataFrame([("d6-0",), ("d0-1",), ("unseen",)], "domain string")
-    scores = spread_suspicion(links, blocked, iterations=3, links_per_shard=7)
+    scores = spread_suspicion(links, blocked, iterations=3)
     assert_same_rows(scores, plain_suspicion(campaign_links, {"d6-0", "d0-1"}, iterations=3))
 
 

@@ -42,6 +42,13 @@ def test_a_keyed_table_stays_in_few_parts(spark, tmp_path):
     assert not any(part.path in "".join(store.unused_folders()) for part in store.parts(table))
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    slow, fast = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    fast.commit("first")
+    with pytest.raises(RuntimeError, match="another job has changed the store"):
+        slow.commit("second")
+
+
 def test_appended_parts_are_pooled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("namesift.sources.store.POOLED_PARTS", 2)
     table, store = Table("log", {"id": "bigint"}), Store(spark, str(tmp_path))

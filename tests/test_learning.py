@@ -8,10 +8,10 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from namesift.learning import abuse, forecast, templates
+from namesift.learning import forecast, templates
+from namesift.learning.abuse import AbuseModel
 from namesift.learning.features import traffic_features
 from namesift.learning.labels import domain_labels
 from namesift.learning.spelling import MadeUpNameModel
@@ -70,16 +70,19 @@ def test_abuse_classifier(spark, sample_dir, relabelled_dir, tmp_path):
 
     predictions = rows_of(result.select("domain", "predicted"))
     features = traffic_features(read_packet_log(spark, sample_dir))
-    reloaded = abuse.classify_domains(features, PipelineModel.load(str(tmp_path / "model")))
+    reloaded = AbuseModel.load(spark, str(tmp_path / "model")).classify(features)
     assert rows_of(reloaded.select("domain", "predicted")) == predictions
     refitted = learning.domain_abuse_classifier(spark, relabelled_dir)
     assert rows_of(refitted.select("domain", "predicted")) == predictions
 
 
-def test_abuse_classifier_with_a_single_label(spark, odd_dir):
+@pytest.mark.parametrize("labels", [[], ["flood"], ["benign", "flood"]])
+def test_abuse_classifier_with_few_labels(spark, odd_dir, labels):
     features = traffic_features(read_packet_log(spark, odd_dir))
-    model = abuse.fit_abuse_model(features.withColumn("label", F.lit("flood")))
-    assert {row.predicted for row in abuse.classify_domains(features, model).collect()} == {"flood"}
+    verdicts = list(zip(["one.test", "flood.test"], labels))
+    known = spark.createDataFrame(verdicts, "domain string, label string")
+    model = AbuseModel.fit(features.join(known, "domain"))
+    assert {row.predicted for row in model.classify(features).collect()} == set(labels or [None])
 
 
 def test_spelling_classifier(spark, sample_dir, relabelled_dir, tmp_path):
