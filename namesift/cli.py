@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,7 @@ from namesift.operators.ranking import RANKING_LENGTH
 from namesift.plans.catalogue import jobs
 from namesift.report import report_on_captures, report_on_packets, report_on_table
 from namesift.shared_path import refuse_existing
+from namesift.sources.captures import DamagedCaptureError
 from namesift.sources.store import Store
 from namesift.streaming.capture_report import CaptureReport
 
@@ -36,16 +38,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.run(arguments)
     except (OSError, ValueError, PySparkException) as error:
-        print(f"namesift: {error}", file=sys.stderr)
+        # An error from a task comes wrapped in pages of stack trace.
+        damage = re.search(rf"{DamagedCaptureError.__name__}: (.*)", str(error))
+        print(f"namesift: {damage[1] if damage else error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _report(args: argparse.Namespace) -> None:
     """Print the entropy report of capture files, and save its ranking."""
-    report_on_captures(
-        _session(), args.captures, args.output, args.level, length=args.top, strict=args.strict
-    )
+    options = {"length": args.top, "strict": args.strict, "skip_copies": args.skip_copies}
+    report_on_captures(_session(), args.captures, args.output, args.level, **options)
 
 
 def _report_table(args: argparse.Namespace) -> None:
@@ -114,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "captures", "level", "output")
     report.add_argument("--strict", action="store_true", help="fail on a damaged capture")
+    report.add_argument("--skip-copies", action="store_true", help="count equal captures once")
     for ranking in (
         report,
         command("report-table", _report_table, "table", "level", "output"),

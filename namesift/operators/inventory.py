@@ -19,7 +19,12 @@ from namesift.workspace import materialise
 _CONTENT = ["packets", "frame_bytes", "dns_packets"]
 
 _DIGEST_SCHEMA = pa.schema(
-    {"file_name": pa.string(), "plain_bytes": pa.int64(), "digest": pa.binary()}
+    {
+        "file_name": pa.string(),
+        "path": pa.string(),
+        "plain_bytes": pa.int64(),
+        "digest": pa.binary(),
+    }
 )
 
 
@@ -69,6 +74,15 @@ def find_copies(digests: DataFrame, arrivals: DataFrame) -> DataFrame:
     return grouped.select("file_name", "plain_bytes", "copies", original)
 
 
+def without_copies(spark: SparkSession, files: Sequence[StoredFile]) -> list[StoredFile]:
+    """A listing with one file of each content. Unreadable files stay, for the scan to name."""
+    digests = materialise(content_digests(spark, files), "digests")
+    grouped = with_group_totals(digests, ["digest"], ["path"], kept=(F.min, "path"))
+    surplus = grouped.where(F.col("path") != F.col("kept")).select("path")
+    skipped = {row.path for row in surplus.collect()}
+    return [file for file in files if file.path not in skipped]
+
+
 def _digest_batches(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in listed:
         digests = (_digest(Piece(**row)) for row in batch.to_pylist())
@@ -85,4 +99,4 @@ def _digest(file: Piece) -> dict | None:
         pcap.read_header(iter([head]))
     except UnreadableCapture:
         return None
-    return {"file_name": file.file_name, "plain_bytes": size, "digest": digest.digest()}
+    return {**file._asdict(), "plain_bytes": size, "digest": digest.digest()}

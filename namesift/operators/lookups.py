@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesift.functions import names
-from namesift.functions.clock import micros, micros_between, shifted, slot
+from namesift.functions.clock import micros, micros_between, shifted, slot, utc_hour
 from namesift.functions.information import entropy_of_counts
 from namesift.functions.names import DEFAULT_LEVEL
 from namesift.operators.traffic import below_suffixes
+from namesift.sources.dns_wire import SERVER_FAILURE
 
 RESPONSE_TIMEOUT = timedelta(seconds=5)
 MIRROR_TOLERANCE = timedelta(milliseconds=2)
@@ -75,7 +76,7 @@ def takes_part() -> Column:
 
 
 def match_responses(packets: DataFrame, timeout: timedelta = RESPONSE_TIMEOUT) -> DataFrame:
-    """Each distinct query with the first response that follows it within ``timeout``, if any.
+    """Each distinct query, with its time and key, and the first response within ``timeout``.
 
     This is an as-of join without pairs: queries and responses are sorted together, latest first,
     and each query takes the earliest response so far. A key that is reused without end is split
@@ -104,9 +105,31 @@ def match_responses(packets: DataFrame, timeout: timedelta = RESPONSE_TIMEOUT) -
     return followed.where(~is_response).select(
         "file_name",
         "packet_no",
-        "name",
+        "ts",
+        *LOOKUP_KEY,
         answer["file_name"].alias("response_file"),
         answer["packet_no"].alias("response_packet_no"),
         micros_between("ts", answer["ts"]).alias("delay_us"),
         answer["dns_rcode"].alias("dns_rcode"),
     )
+
+
+def resolver_health(matched: DataFrame) -> DataFrame:
+    """From ``match_responses``: each resolver's load, name entropy and service, hour by hour.
+
+    A flood shows as rising entropy, and its harm as failures, silence and delay.
+    """
+    hour = [F.col("server").alias("resolver"), utc_hour("ts").alias("hour_start")]
+    counts = matched.where(F.col("server").isNotNull()).groupBy(*hour, "name").agg(
+        F.count("*").alias("packets"),
+        F.count("delay_us").alias("answered"),
+        F.count_if(F.col("dns_rcode") == SERVER_FAILURE).alias("failed"),
+        F.sum("delay_us").alias("delay_us"),
+    )
+    return counts.groupBy("resolver", "hour_start").agg(
+        F.sum("packets").alias("queries"),
+        entropy_of_counts("packets").alias("name_entropy"),
+        F.sum(F.col("packets") - F.col("answered")).alias("unanswered"),
+        F.sum("failed").alias("server_failures"),
+        F.try_divide(F.sum("delay_us"), F.sum("answered")).alias("mean_delay_us"),
+    )

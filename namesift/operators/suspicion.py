@@ -55,23 +55,27 @@ def spread_suspicion(
 
 
 def _numbered_nodes(links: DataFrame, end: str) -> DataFrame:
+    """Each node with its number of links and an id. The ids after it are those of its shards."""
     nodes = links.groupBy(end).agg(F.count("*").alias(f"{end}_links"))
-    return materialise(nodes.withColumn(f"{end}_id", F.monotonically_increasing_id()), "nodes")
+    shards = nodes.withColumn("shard", F.explode(F.sequence(F.lit(1), _shards(end))))
+    numbered = shards.withColumn(f"{end}_id", F.monotonically_increasing_id())
+    return materialise(numbered.where(F.col("shard") == 1).drop("shard"), "nodes")
 
 
 def _by_sender(links: DataFrame, sender: str) -> DataFrame:
     """The links, arranged as every join with the senders' scores needs them."""
-    keys = [f"{sender}_id", "shard"]
+    shard = F.col(f"{sender}_id") + F.pmod(F.xxhash64("src_id", "domain_id"), _shards(sender))
     # Spark doesn't merge the small partitions of a cached table, and each costs in every join.
     partitions = min(shuffle_partitions(links), links.count() // LINKS_PER_SHARD + 1)
-    sharded = links.withColumn("shard", F.pmod(F.xxhash64("src_id", "domain_id"), _shards(sender)))
-    return sharded.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    sharded = links.withColumn("shard", shard).drop(f"{sender}_id", f"{sender}_links")
+    return sharded.repartition(partitions, "shard").sortWithinPartitions("shard")
 
 
 def _send(scores: DataFrame, links: DataFrame, sender: str, receiver: str) -> DataFrame:
     """For each link of a scored sender, its part of the receiver's mean."""
-    shard = F.explode(F.sequence(F.lit(0), _shards(sender) - 1)).alias("shard")
-    sent = links.join(scores.select(f"{sender}_id", shard, "score"), [f"{sender}_id", "shard"])
+    first = F.col(f"{sender}_id")
+    shard = F.explode(F.sequence(first, first + _shards(sender) - 1)).alias("shard")
+    sent = links.join(scores.select(shard, "score"), "shard")
     part = F.col("score") / F.col(f"{receiver}_links")
     return sent.select(f"{receiver}_id", f"{receiver}_links", part.alias("score"))
 

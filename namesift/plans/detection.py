@@ -9,7 +9,9 @@ from namesift.sources.tables import read_packet_log
 
 def query_response_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query with its response, delay and outcome."""
-    return lookups.match_responses(read_packet_log(spark, data_dir))
+    response = ["response_file", "response_packet_no", "delay_us", "dns_rcode"]
+    matched = lookups.match_responses(read_packet_log(spark, data_dir))
+    return matched.select("file_name", "packet_no", "name", *response)
 
 
 QUERY_RESPONSE_MATCHING_SQL = f"""
@@ -23,6 +25,21 @@ QUALIFY row_number()
 """
 
 
+def resolver_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolver's hourly name entropy beside its failures and delay: does a flood hurt it?"""
+    return lookups.resolver_health(lookups.match_responses(read_packet_log(spark, data_dir)))
+
+
+RESOLVER_HEALTH_SQL = f"""
+SELECT dst AS resolver, {sql.slot_start("ts", 3600)} AS hour_start, count(*) AS queries,
+       entropy(name) AS name_entropy, count(*) - count(delay_us) AS unanswered,
+       count(*) FILTER (dns_rcode = 2) AS server_failures, avg(delay_us) AS mean_delay_us
+FROM ({QUERY_RESPONSE_MATCHING_SQL})
+JOIN (SELECT DISTINCT file_name, packet_no, ts, dst FROM packet_log) USING (file_name, packet_no)
+WHERE dst IS NOT NULL GROUP BY ALL
+"""
+
+
 def tunnel_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that push many long names to one domain, and how much data that could carry."""
     return detectors.tunnel_suspects(read_packet_log(spark, data_dir))

@@ -17,6 +17,15 @@ def entropy_report(spark: SparkSession, data_dir: str, output: str | None = None
     return report_on_captures(spark, capture_folder(spark, data_dir), output).to_table(spark)
 
 
+def entropy_report_without_copies(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The report with each capture counted once, however often it was delivered."""
+    output = output or fresh_folder(spark, "ranking")
+    report = report_on_captures(spark, capture_folder(spark, data_dir), output, skip_copies=True)
+    return report.to_table(spark)
+
+
 def entropy_report_from_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from namesift.functions import names
 from namesift.functions.information import entropy_from_sums, n_log_n, total_of
 from namesift.functions.names import DEFAULT_LEVEL
 from namesift.operators.entropy import frequencies, summarise
+from namesift.operators.inventory import without_copies
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.traffic import dns_packets
 from namesift.shared_path import refuse_existing
@@ -87,14 +88,18 @@ def report_on_captures(
     *,
     length: int = RANKING_LENGTH,
     strict: bool = False,
+    skip_copies: bool = False,
 ) -> Report:
     """Decode captures once, print their report and save its ranking to the new folder ``output``.
 
-    Damaged files are named in warnings, or fail the job if ``strict``.
+    Damaged files are named in warnings, or fail the job if ``strict``. With ``skip_copies``, a
+    capture that was delivered under several names or compressions counts once.
     """
     refuse_existing(spark, output)
     damaged = DamageLog(spark)
     files = list_files(spark, paths)
+    if skip_copies:
+        files = without_copies(spark, files)
     packets = scan(spark, files, columns=["dns_qname"], on_damage=fail_on if strict else damaged)
     report = report_on_packets(packets, output, level, length=length)
     for damage in damaged:

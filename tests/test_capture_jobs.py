@@ -35,6 +35,14 @@ def names_of(packets: list[Packet]) -> list[str]:
     return [packet.dns_qname for packet in packets if packet.dns_qname]
 
 
+def content(file: dict) -> bytes | None:
+    return plain_decoder.plain_content(file["file_name"], file["file_bytes"])
+
+
+def report_on(names: list[str]) -> list[tuple]:
+    return [(*row, plain.entropy(names), len(names)) for row in plain.ranking(names)]
+
+
 def time_span(packets: list[Packet]) -> tuple:
     times = [packet.ts for packet in packets]
     return min(times, default=None), max(times, default=None)
@@ -46,9 +54,13 @@ def frame_bytes(packets: list[Packet]) -> int:
 
 @pytest.mark.parametrize("job", [reports.entropy_report, streams.stream_capture_report])
 def test_report(spark, data_dir, captured, job):
-    names = names_of(captured)
-    expected = [(*row, plain.entropy(names), len(names)) for row in plain.ranking(names)]
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(job(spark, data_dir), report_on(names_of(captured)))
+
+
+def test_report_without_copies(spark, data_dir, files):
+    originals = [group[0] for group in plain.grouped(files, content).values()]
+    names = names_of([packet for file in originals for packet in file["packets"]])
+    assert_same_rows(reports.entropy_report_without_copies(spark, data_dir), report_on(names))
 
 
 def test_joint_entropy_counts_nulls(spark, data_dir, captured):
@@ -102,9 +114,6 @@ def test_ingest_accounts_for_every_file(spark, data_dir, files):
 
 
 def test_copies(spark, data_dir, files):
-    def content(file: dict) -> bytes | None:
-        return plain_decoder.plain_content(file["file_name"], file["file_bytes"])
-
     expected = []
     for data, group in plain.grouped(files, content).items():
         _, original = min((file["arrived_at"], file["file_name"]) for file in group)

@@ -42,6 +42,14 @@ def test_a_keyed_table_stays_in_few_parts(spark, tmp_path):
     assert not any(part.path in "".join(store.unused_folders()) for part in store.parts(table))
 
 
+def test_a_store_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    folder = "viewfs://cluster/data/scores"
+    assert apply_load(to_spark(spark, [query("a.x.test")]), folder, MONDAY)
+    assert rows_of(Store(spark, folder).read(DAILY_SCORES)) == [(MONDAY, "x.test", 1, 1, 0, MONDAY)]
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     slow, fast = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     fast.commit("first")

@@ -82,7 +82,8 @@ def test_an_existing_output_folder_is_refused(captures, tmp_path, capsys, comman
 
 def test_a_strict_report_fails_without_output(captures, tmp_path, capsys):
     assert cli.main(["report", f"{captures}/*.pcap", "2", str(tmp_path / "out"), "--strict"]) == 1
-    assert "short.pcap is cut off" in capsys.readouterr().err
+    complaint = "namesift: capture short.pcap is cut off: it ends inside a record\n"
+    assert capsys.readouterr().err == complaint
     assert not (tmp_path / "out").exists()
 
 
