@@ -69,8 +69,8 @@ def is_deeper_than(stored: Column | str, level: int) -> Column:
     """Whether the name has strictly more than ``level`` labels."""
     if check_level(level) == 0:
         return ~_is_root(stored)
-    name = canonical(stored)
-    return last_labels(name, level) != name
+    first_labels = F.substring_index(stored, ".", level)
+    return F.octet_length(first_labels) < F.octet_length(canonical(stored))
 
 
 def suffix(stored: Column | str, level: int = DEFAULT_LEVEL) -> Column:

@@ -94,7 +94,7 @@ def network_entropy(packets: DataFrame, networks: DataFrame) -> DataFrame:
 
 
 def _with_network(sources: DataFrame, networks: DataFrame) -> DataFrame:
-    """Longest-prefix match, as an equi-join on each prefix length that some block has."""
+    """Longest-prefix match, as an equi-join on each of the at most 129 lengths that blocks have."""
     blocks = networks.select(
         "network_id",
         "cidr",

@@ -4,7 +4,8 @@ DNS traffic is like that everywhere: one name, one suffix or one gateway dominat
 plain joins send all rows of a key to one task. Here each row gets a *salt* instead, a hash of
 what sets it apart within its key, and rows meet on key and salt. Only the pairs of key and salt
 that occur are ever made, so rare keys cost nothing extra. Salts depend on the row alone, so a
-retried task repeats its result.
+retried task repeats its result. Exact copies therefore share a salt: count them before the join,
+or leave them to the skew handling of adaptive execution.
 """
 
 from collections.abc import Callable, Sequence

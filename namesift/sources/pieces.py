@@ -8,9 +8,10 @@ one. The cut is therefore exact, whatever the packets contain.
 """
 
 import heapq
+import posixpath
 import struct
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -130,64 +131,64 @@ class _Range(NamedTuple):
 def _cut_up(spark: SparkSession, large: list[Piece], task_bytes: int) -> list[Piece]:
     if not large:
         return []
-    copies = [(file, fresh_folder(spark, "inflated")) for file in large]
-    plain = _in_tasks(spark, lambda copy: _as_plain(*copy), copies)
-    # Unreadable files stay whole, and the scan reports them as it does small ones.
-    pieces = [file for file, readable in zip(large, plain) if readable is None]
-    plain = [file for file in plain if file is not None]
-
-    slots = spark.sparkContext.defaultParallelism
-    step = min(task_bytes, sum(file.size for file in plain) // slots + 1)
+    plain_paths = [
+        file.path if codec_of(file.path) == NO_CODEC else f"{fresh_folder(spark, 'inflated')}/plain"
+        for file in large
+    ]
+    plain_sizes = _in_tasks(spark, _make_plain, large, plain_paths)
+    step = min(task_bytes, sum(plain_sizes) // spark.sparkContext.defaultParallelism + 1)
     ranges = [
-        _Range(file, low, min(low + step, file.size))
-        for file in plain
-        for low in range(pcap.FILE_HEADER_BYTES, file.size + 1, step)
+        _Range(Piece(file.file_name, path, size), low, min(low + step, size))
+        for file, path, size in zip(large, plain_paths, plain_sizes)
+        for low in range(pcap.FILE_HEADER_BYTES, size, step)
     ]
-    packet_no = 1
-    for part in _settle(spark, ranges):
-        if part.low == pcap.FILE_HEADER_BYTES:
-            packet_no = 1
-        size = part.exit - part.entry
-        pieces.append(part.file._replace(size=size, start=part.entry, first_packet_no=packet_no))
-        packet_no += part.packets
-    return pieces
+    # Unreadable files stay whole, and the scan reports them as it does small ones.
+    unreadable = [file for file, size in zip(large, plain_sizes) if not size]
+    return unreadable + _settle(spark, ranges)
 
 
-def _as_plain(file: Piece, folder: str) -> Piece | None:
-    """The file, decompressed into ``folder`` if need be; ``None`` if it is unreadable."""
+def _make_plain(file: Piece, plain_path: str) -> int:
+    """Decompress a file to ``plain_path``, unless it is there; its size, or 0 if unreadable."""
     try:
         pcap.read_header(piece_chunks(file))
-        if codec_of(file.path) == NO_CODEC:
-            return file
-        filesystem.make_folder(folder)
-        with filesystem.create_whole(f"{folder}/plain") as copy:
-            size = sum(map(copy.write, piece_chunks(file)))
-        return file._replace(path=f"{folder}/plain", size=size)
+        if plain_path == file.path:
+            return file.size
+        filesystem.make_folder(posixpath.dirname(plain_path))
+        with filesystem.create_whole(plain_path) as copy:
+            return sum(map(copy.write, piece_chunks(file)))
     except UnreadableCapture:
-        return None
+        return 0
 
 
-def _settle(spark: SparkSession, ranges: list[_Range]) -> list[_Range]:
+def _settle(spark: SparkSession, ranges: list[_Range]) -> list[Piece]:
     """Walk the ranges until each one starts where the one before it ends."""
-    doubtful = dict(enumerate(ranges))
+    pieces, doubtful = [], dict(enumerate(ranges))
     while doubtful:
-        for index, walked in zip(doubtful, _in_tasks(spark, _walk, list(doubtful.values()))):
-            ranges[index] = walked
-        doubtful, expected = {}, None
-        for index, part in enumerate(ranges):
-            if part.low == pcap.FILE_HEADER_BYTES:
-                expected = part.low
-            if expected is not None and expected >= part.high:
-                ranges[index] = part._replace(entry=expected, exit=expected, packets=0)
-            elif expected in (None, part.entry):
-                expected = part.exit
-            else:
-                doubtful[index], expected = part._replace(entry=expected), None
-    return ranges
-
-
-def _walk(part: _Range) -> _Range:
-    """Count a range's records from its entry. A cut-off record takes the rest of the file."""
+        for index, found in zip(doubtful, _in_tasks(spark, _walk, doubtful.values())):
+            ranges[index] = ranges[index]._replace(**found)
+        pieces, doubtful = _link(ranges)
+    return pieces
+
+
+def _link(ranges: list[_Range]) -> tuple[list[Piece], dict[int, _Range]]:
+    """The ranges as pieces, which hold only if no range is left to be walked from another entry."""
+    pieces, doubtful = [], {}
+    expected, packet_no = None, 1
+    for index, part in enumerate(ranges):
+        if part.low == pcap.FILE_HEADER_BYTES:
+            expected, packet_no = part.low, 1
+        if expected in (None, part.entry):
+            size = part.exit - part.entry
+            pieces.append(Piece(part.file.file_name, part.file.path, size, part.entry, packet_no))
+            expected, packet_no = part.exit, packet_no + part.packets
+        elif expected < part.high:
+            # Trusting the next guess for now lets one pass correct many ranges.
+            doubtful[index], expected = part._replace(entry=expected), None
+    return pieces, doubtful
+
+
+def _walk(part: _Range) -> dict[str, int]:
+    """A range's ``entry``, ``exit`` and ``packets``. A cut-off record takes all the rest."""
     entry = _guess_entry(part) if part.entry is None else part.entry
     rest = part.file._replace(start=entry, size=part.file.size - entry)
     layout, chunks = pcap.read_header(piece_chunks(rest))
@@ -197,8 +198,8 @@ def _walk(part: _Range) -> _Range:
             inside = min(bisect_left(block.bounds, part.high - at), block.packets)
             at, packets = at + block.bounds[inside], packets + inside
             if at >= part.high:
-                return part._replace(entry=entry, exit=at, packets=packets)
-    return part._replace(entry=entry, exit=part.file.size, packets=packets)
+                break
+    return {"entry": entry, "exit": at if at >= part.high else part.file.size, "packets": packets}
 
 
 def _guess_entry(part: _Range) -> int:
@@ -220,7 +221,8 @@ def _guess_entry(part: _Range) -> int:
     return part.low + next(filter(believable, range(len(data))), 0)
 
 
-def _in_tasks(spark: SparkSession, work: Callable, items: list) -> list:
-    """Run ``work`` on each item in a task of its own; the results are a few numbers each."""
+def _in_tasks(spark: SparkSession, work: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, with a task for each call. The results are a few numbers each."""
     ship_package()
-    return spark.sparkContext.parallelize(items, len(items)).map(work).collect()
+    calls = list(zip(*arguments))
+    return spark.sparkContext.parallelize(calls, len(calls)).map(lambda call: work(*call)).collect()

@@ -25,14 +25,17 @@ RANKING = Table(
     },
 )
 
+# A batch's file names are listed in one place. Further files wait for the next batch.
+FILES_PER_BATCH = 200_000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CaptureReport(StoreJob):
-    """Adds each batch of new files to the stored name counts, prints the report and
-    replaces the stored ranking.
+    """Adds each batch of new files to the stored name counts, and replaces the stored ranking.
 
-    The feed is the capture folder. Files must appear in it complete, as by renaming.
+    It prints each new report. The feed is the capture folder, in which files must appear complete,
+    as they do when they are renamed into it.
     """
 
     def __init__(self, spark: SparkSession, feed: str, folder: str, level: int = DEFAULT_LEVEL):
@@ -49,7 +52,8 @@ class CaptureReport(StoreJob):
         # Spark's file source only tracks which files are new; it never loads their content.
         # A late capture keeps its old modification time, so no file may be too old.
         files = self.stream_session.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return files.option("maxFileAge", "36500d").load(self.feed).select("path", "length")
+        files = files.options(maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH)
+        return files.load(self.feed).select("path", "length")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         spark = batch.sparkSession

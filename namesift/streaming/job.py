@@ -49,6 +49,15 @@ def earliest_timely_micros(batch: DataFrame) -> int | None:
     return None if latest_arrival is None else latest_arrival - micros(LONGEST_DELAY)
 
 
+def after_watermark(condition: Column) -> Column:
+    """``condition`` as a filter that lets the rows it drops still move the watermark.
+
+    Spark would evaluate a filter that doesn't mention ``ts`` before the watermark. Time would then
+    stand still whenever the feed holds only other traffic or heartbeats.
+    """
+    return condition | F.col("ts").isNull()
+
+
 class StreamJob(ABC):
     """A job that reads ``feed`` and keeps its progress and its results under ``folder``."""
 
@@ -99,7 +108,7 @@ class StreamJob(ABC):
 
     @cached_property
     def stream_session(self) -> SparkSession:
-        """A copy of the caller's session with the ``default_settings``, which leaves that alone."""
+        """A session of the job's own, so that its settings don't leak into the caller's."""
         session = self.spark.newSession()
         for key, value in {**self.default_settings(), **self.spark.conf.getAll}.items():
             if session.conf.isModifiable(key):
@@ -134,20 +143,6 @@ class WatermarkJob(StreamJob):
         return _with_times_moved(rows, -_CALENDAR_CYCLE)
 
 
-def _with_times_moved(rows: DataFrame, by: timedelta) -> DataFrame:
-    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    return rows.withColumns({name: shifted(name, by) for name in times})
-
-
-def after_watermark(condition: Column) -> Column:
-    """``condition`` as a filter that lets the rows it drops still move the watermark.
-
-    Spark would evaluate a filter that doesn't mention ``ts`` before the watermark. Time would then
-    stand still whenever the feed holds only other traffic or heartbeats.
-    """
-    return condition | F.col("ts").isNull()
-
-
 class StoreJob(StreamJob):
     """A job that keeps its state in tables, where one hot key can be spread over many tasks."""
 
@@ -168,3 +163,8 @@ class StoreJob(StreamJob):
     def store(self) -> Store:
         """The job's tables as of the latest batch."""
         return Store(self.spark, self.folder)
+
+
+def _with_times_moved(rows: DataFrame, by: timedelta) -> DataFrame:
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: shifted(name, by) for name in times})

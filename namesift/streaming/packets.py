@@ -1,11 +1,15 @@
 """Streaming jobs about single packets: dropping redelivered ones, and finding unanswered ones."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import micros
 from namesift.operators.lookups import LOOKUP_KEY, RESPONSE_TIMEOUT, lookup_key, takes_part
 from namesift.streaming.job import WatermarkJob, after_watermark
+from namesift.workspace import ship_package
 
 
 class PacketDeduplication(WatermarkJob):
@@ -13,6 +17,12 @@ class PacketDeduplication(WatermarkJob):
 
     columns = ("file_name", "packet_no", "src", "dns_qname")
 
+    def packets(self) -> DataFrame:
+        # Streaming deduplication has no partial step, so endless copies would all go to one task.
+        feed = super().packets()
+        ship_package()
+        return feed.mapInArrow(_distinct_within_batches, feed.schema)
+
     def transform(self, timely: DataFrame) -> DataFrame:
         named = timely.where(after_watermark(F.col("dns_qname").isNotNull()))
         # Copies have the same time, and with it in the key Spark can forget old packets.
@@ -20,6 +30,12 @@ class PacketDeduplication(WatermarkJob):
         return distinct.select("file_name", "packet_no", "ts", "src", "dns_qname")
 
 
+def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
+
+
 class UnansweredQueries(WatermarkJob):
     """Appends each query once it is certain that no response followed it within the timeout.
 

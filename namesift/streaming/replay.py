@@ -17,10 +17,14 @@ from namesift.streaming.capture_report import CaptureReport
 from namesift.streaming.job import LONGEST_DELAY, StreamJob
 from namesift.workspace import fresh_folder
 
-DELIVERIES = 3
+# A delivery is one batch, and jobs forget state only between batches, so a long history needs many.
+FEWEST_DELIVERIES = 3
+ROWS_PER_DELIVERY = 2_000_000_000
 
-# Row groups are small enough for all cores to share one delivery, and partitions worth their cost.
+# Small row groups let all cores share the reading of one delivery.
 _ROW_GROUP_BYTES = 8 << 20
+
+# So much history makes one more partition worth its cost in every batch.
 _LEAST_PARTITION_BYTES = 512 << 10
 
 # So long after the last arrival, nothing is left open in any job.
@@ -36,10 +40,11 @@ class History:
     last_arrival: datetime
 
     @classmethod
-    def by_arrival(cls, rows: DataFrame, deliveries: int = DELIVERIES) -> "History":
+    def by_arrival(cls, rows: DataFrame, deliveries: int | None = None) -> "History":
         """Cut the time from the first arrival to the last into equally long deliveries."""
         arrival = F.unix_micros("arrived_at")
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        first, last, size = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).fillna(0).first()
+        deliveries = deliveries or max(FEWEST_DELIVERIES, size // ROWS_PER_DELIVERY)
         number = F.call_function("div", arrival - first, F.lit((last - first) // deliveries + 1))
         last_arrival = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last)
         return cls(rows.withColumn("delivery", number), deliveries, last_arrival)
@@ -50,7 +55,7 @@ def replay_folders(spark: SparkSession) -> tuple[str, str]:
     return fresh_folder(spark, "feed"), fresh_folder(spark, "stream")
 
 
-def replay_packets(packets: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_packets(packets: DataFrame, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Feed a packet table to a job, let its time run out, and return the job's result."""
     return replay_history(History.by_arrival(packets, deliveries), job)
 
@@ -72,7 +77,7 @@ def replay_history(history: History, job: StreamJob) -> DataFrame:
         for name in delivery.names("*.parquet"):
             (delivery / name).move_to(feed / f"{number}-{name}")
         is_last = number == history.deliveries - 1
-        # Until then, the next delivery publishes what has closed, so an extra batch for it is idle.
+        # What a delivery closes is published with the next. Only the last needs a batch of its own.
         job.stream_session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
         if is_last:
             send_heartbeat(job.spark, job.feed, history.last_arrival + _QUIET_END)
@@ -81,11 +86,11 @@ def replay_history(history: History, job: StreamJob) -> DataFrame:
 
 
 def replay_captures(
-    archive: DataFrame, job: CaptureReport, deliveries: int = DELIVERIES
+    archive: DataFrame, job: CaptureReport, deliveries: int | None = None
 ) -> DataFrame:
     """Let archived capture files appear in a job's watched folder, and return its result."""
     history = History.by_arrival(archive, deliveries)
-    for number in range(deliveries):
+    for number in range(history.deliveries):
         restore_folder(history.rows.where(F.col("delivery") == number), job.feed)
         job.catch_up()
     return job.result()

@@ -7,6 +7,7 @@ while the name counts stay spread over the cluster until their session closes.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from namesift.operators.skew import join_small
 from namesift.operators.traffic import client_queries
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
+from namesift.workspace import cached
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -62,27 +64,35 @@ class ClientSessions(StoreJob):
         horizon = earliest_timely_micros(batch)
         if horizon is None:
             return
-        arrived = client_queries(batch.where(is_timely())).withColumns(
-            {"cell": slot("ts", SESSION_GAP), "packets": F.lit(1).cast("long")}
+        queries = client_queries(batch.where(is_timely()))
+        arrived = queries.groupBy("src", slot("ts", SESSION_GAP).alias("cell"), "dns_qname").agg(
+            F.count("*").alias("packets"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
-        known = store.read(CELLS).where("is_open").select(*_CELL, "first_ts", "last_ts")
-        cells = _with_sessions(known.union(arrived.select(*_CELL, "ts", "ts")))
-        is_open = F.unix_micros("session_end") + micros(SESSION_GAP) >= horizon
-        store.replace(CELLS, cells.withColumn("is_open", is_open))
+        with cached(arrived):
+            cells = _update_cells(store, arrived, horizon)
+            names = store.read(CELL_NAMES).union(arrived.select(*CELL_NAMES.columns))
+            closing = _in_cells(names, cells.where(~F.col("is_open")))
+            scores = entropy(closing, ["dns_qname"], _SESSION, weight="packets")
+            store.append(SESSIONS, scores.withColumnRenamed("packets", "queries"))
+            store.upsert(CELL_NAMES, arrived, keep=partial(_in_cells, cells=cells.where("is_open")))
 
-        cells = store.read(CELLS)
-        names = store.read(CELL_NAMES).union(arrived.select(*CELL_NAMES.columns))
-        closing = join_small(names, cells.where(~F.col("is_open")), _CELL, ["dns_qname"])
-        scores = entropy(closing, ["dns_qname"], _SESSION, weight="packets")
-        store.append(SESSIONS, scores.withColumnRenamed("packets", "queries"))
+    def result(self) -> DataFrame:
+        return self.store().read(SESSIONS)
 
-        def still_open(rows: DataFrame) -> DataFrame:
-            return join_small(rows, cells.where("is_open"), _CELL, ["dns_qname"])
 
-        store.upsert(CELL_NAMES, arrived, keep=still_open)
+def _update_cells(store: Store, arrived: DataFrame, horizon: int) -> DataFrame:
+    """Store and return the cells of the sessions that are open, or that close with this batch."""
+    span = [*_CELL, "first_ts", "last_ts"]
+    spans = store.read(CELLS).where("is_open").select(span).union(arrived.select(span))
+    is_open = F.unix_micros("session_end") + micros(SESSION_GAP) >= horizon
+    store.replace(CELLS, _with_sessions(spans).withColumn("is_open", is_open))
+    return store.read(CELLS)
 
-    def result(self) -> DataFrame:
-        return self.store().read(SESSIONS)
+
+def _in_cells(names: DataFrame, cells: DataFrame) -> DataFrame:
+    return join_small(names, cells, _CELL, ["dns_qname"])
 
 
 def _with_sessions(spans: DataFrame) -> DataFrame:
