@@ -9,6 +9,7 @@ from namesift.functions import names
 from namesift.operators.components import connected_components
 from namesift.operators.skew import salted_join, with_group_totals
 from namesift.operators.traffic import answer_records, in_domains
+from namesift.sources.decoders import decode_frames
 from namesift.sources.dns_wire import TYPE_A, TYPE_AAAA, TYPE_CNAME
 from namesift.workspace import materialise
 
@@ -16,6 +17,16 @@ from namesift.workspace import materialise
 _DOMAIN, _ADDRESS = "d", "a"
 
 
+def extract_answers(frames: DataFrame) -> DataFrame:
+    """The address and alias records in the answer sections of distinct undecoded frames."""
+    packets = decode_frames(frames, "dns", ["file_name", "packet_no", "dns_qname", "dns_answers"])
+    records = answer_records(packets, TYPE_A, TYPE_AAAA, TYPE_CNAME)
+    # Repeats are dropped after decoding, when far less is left to shuffle than the frames.
+    return records.select(
+        "file_name", "packet_no", "answer_no", "dns_qname", "rname", "rtype", "ttl", "rdata"
+    ).distinct()
+
+
 def current_aliases(packets: DataFrame) -> DataFrame:
     """Each ``alias`` with the ``target`` it was last seen with; ties go to the least target."""
     seen = answer_records(packets, TYPE_CNAME).where(F.col("rname").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.operators import clients, evidence, inventory, messages
+from namesift.operators import clients, evidence, infrastructure, inventory, tcp
 from namesift.sources.archive import capture_folder
 from namesift.sources.captures import read_captures
 from namesift.sources.decoders import decode_frames
@@ -70,9 +70,9 @@ def dns_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dns_answer_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and alias records in the frame table's responses."""
-    return messages.extract_answers(read_table(spark, data_dir, "raw_frames"))
+    return infrastructure.extract_answers(read_table(spark, data_dir, "raw_frames"))
 
 
 def tcp_dns_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole DNS messages in the frame table's TCP streams."""
-    return messages.reassemble_tcp(read_table(spark, data_dir, "raw_frames"))
+    return tcp.reassemble(read_table(spark, data_dir, "raw_frames"))

@@ -4,6 +4,7 @@ from operator import attrgetter
 
 import pytest
 
+from namesift.operators import tcp
 from namesift.plans import captures, ingest, reports, streams
 from tests.support import plain, plain_decoder
 from tests.support.compare import assert_same_rows
@@ -163,7 +164,9 @@ def test_answer_extraction(spark, data_dir, framed):
     assert_same_rows(captures.dns_answer_extract(spark, data_dir), expected)
 
 
-def test_tcp_reassembly(spark, data_dir, framed, as_on_a_cluster):
+@pytest.mark.parametrize("page_bytes", [tcp.PAGE_BYTES, 16])
+def test_tcp_reassembly(spark, data_dir, framed, as_on_a_cluster, monkeypatch, page_bytes):
+    monkeypatch.setattr(tcp, "PAGE_BYTES", page_bytes)
     expected = []
     for stream, placed in tcp_streams(framed).items():
         data = bytearray()
