@@ -1,13 +1,17 @@
-"""Pairs of domains with nearly the same clients: an exact set-similarity join.
+"""Pairs of domains with nearly the same clients: a set-similarity join.
 
 Comparing all domains of each client would be quadratic in a gateway's domains. Instead, clients
 are ordered by how many domains they ask for, rarest first. Two sets that overlap enough must meet
 within their first few clients in that order (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so
-gateways, which come last, bring together hardly any pairs that don't qualify. Bounds from the set
-sizes and from parity bitmaps (Sandes, Teodoro and Melo, 2017) discard most other meetings inside
-the join. None of these filters can lose a qualifying pair, and the survivors are counted exactly.
+gateways, which come last, bring together hardly any pairs that don't qualify.
+
+Most other meetings are discarded inside the join, by bounds from the set sizes and by two bitmaps
+of each domain. Parity bits (Sandes, Teodoro and Melo, 2017) rule out pairs of small sets for
+certain. MinHash bits (Li and Koenig, 2010) rule out pairs of large ones, and lose a qualifying
+pair with a chance of about one in a million. The surviving pairs are counted exactly.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +20,12 @@ from pyspark.sql import functions as F
 from namesift.operators.skew import SALT, salted_join, with_group_totals, with_salt
 from namesift.workspace import materialise
 
-BITMAP_WORDS = [f"parity_{word}" for word in range(4)]
+BITMAP_BITS = 256
+PARITY_WORDS = [f"parity_{word}" for word in range(BITMAP_BITS // 64)]
+MINHASH_WORDS = [f"minhash_{word}" for word in range(BITMAP_BITS // 64)]
+
+# MinHash bits may differ by this many standard deviations more than a qualifying pair's do.
+MINHASH_MARGIN = 5
 
 # The domains of one client are compared in shards of about this many.
 DOMAINS_PER_SHARD = 2_000
@@ -47,15 +56,25 @@ def similar_domains(
 
 
 def _described(links: DataFrame, least_clients: int) -> DataFrame:
-    """The links of large enough domains, with their ``size`` and bitmap, and client ``reach``."""
-    bit = F.pmod(F.hash("src"), F.lit(64 * len(BITMAP_WORDS)))
-    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    parities = {
-        name: (F.bit_xor, F.when(F.floor(bit / 64) == word, one_bit).otherwise(0))
-        for word, name in enumerate(BITMAP_WORDS)
-    }
-    sized = with_group_totals(links, ["domain"], ["src"], size=(F.sum, F.lit(1)), **parities)
-    large = sized.where(F.col("size") >= least_clients)
+    """The links of large enough domains, with their ``size`` and bitmaps, and client ``reach``."""
+    hashed, bit = F.xxhash64("src"), F.col("bit")
+    bins = links.groupBy("domain", F.pmod(hashed, F.lit(BITMAP_BITS)).alias("bit")).agg(
+        F.count("*").alias("clients"), F.min(hashed).alias("least_hash")
+    )
+
+    def bitmap(words: list[str], number: Column) -> list[Column]:
+        placed = F.call_function("shiftleft", number.bitwiseAND(1), bit % 64)
+        return [
+            F.bit_or(F.when(F.floor(bit / 64) == word, placed).otherwise(0)).alias(name)
+            for word, name in enumerate(words)
+        ]
+
+    sized = bins.groupBy("domain").agg(
+        F.sum("clients").alias("size"),
+        *bitmap(PARITY_WORDS, F.col("clients")),
+        *bitmap(MINHASH_WORDS, F.xxhash64("least_hash")),
+    )
+    large = salted_join(links, sized.where(F.col("size") >= least_clients), ["domain"], ["src"])
     described = with_group_totals(large, ["src"], ["domain"], reach=(F.sum, F.lit(1)))
     # A client of a single domain is shared with none. It still counts in that domain's size.
     return materialise(described.where(F.col("reach") > 1), "described-links")
@@ -67,7 +86,7 @@ def _candidates(links: DataFrame, least: Fraction) -> DataFrame:
     links = _with_clients_left(links)
     left, size = F.col("clients_left"), F.col("size")
     shards = F.least(F.ceil(F.col("reach") / DOMAINS_PER_SHARD), F.lit(MOST_SHARDS))
-    described = F.struct("size", "domain", "clients_left", *BITMAP_WORDS)
+    described = F.struct("size", "domain", "clients_left", *PARITY_WORDS, *MINHASH_WORDS)
     smaller = links.where(_at_least(left, 2 * least_shared, size)).select(
         "src", F.pmod(F.xxhash64("domain"), shards).alias("shard"), described.alias("x")
     )
@@ -77,12 +96,16 @@ def _candidates(links: DataFrame, least: Fraction) -> DataFrame:
 
     x, y = F.col("x"), F.col("y")
     both_sizes = x["size"] + y["size"]
-    surely_unshared = sum(F.bit_count(x[word].bitwiseXOR(y[word])) for word in BITMAP_WORDS)
+    surely_unshared, minhash_distance = (
+        sum(F.bit_count(x[word].bitwiseXOR(y[word])) for word in words)
+        for words in (PARITY_WORDS, MINHASH_WORDS)
+    )
     possible = (
         (x < y)
         & _at_least(x["size"], least, y["size"])
         & _at_least(F.least(x["clients_left"], y["clients_left"]), least_shared, both_sizes)
         & _at_least(both_sizes - surely_unshared, 2 * least_shared, both_sizes)
+        & (minhash_distance <= _greatest_minhash_distance(least))
     )
     met = smaller.join(larger, ["src", "shard"]).where(possible)
     return met.select(
@@ -99,5 +122,11 @@ def _with_clients_left(links: DataFrame) -> DataFrame:
     return salted.join(tiers, tier)
 
 
+def _greatest_minhash_distance(least: Fraction) -> float:
+    differs = (1 - least) / 2
+    expected = BITMAP_BITS * differs
+    return expected + MINHASH_MARGIN * math.sqrt(expected * (1 - differs))
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
