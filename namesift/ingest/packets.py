@@ -39,6 +39,7 @@ class WrittenLoad:
     listing: DataFrame
 
     def record(self) -> None:
+        """Put the files on record and commit, which publishes their packets."""
         self.store.append(LOADED_FILES, self.listing.coalesce(1))
         damaged = self.listing.where(F.col("status") != captures.OK)
         if not damaged.isEmpty():

@@ -49,9 +49,11 @@ class AbuseModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AbuseModel":
+        """Read a model that ``save`` wrote."""
         return cls(**json.loads((SharedPath(spark, folder) / "model.json").read_text()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that must not exist yet."""
         refuse_existing(spark, folder)
         text = json.dumps(asdict(self), indent=2)
         (SharedPath(spark, folder) / "model.json").create_with_text(text)

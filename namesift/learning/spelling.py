@@ -83,9 +83,11 @@ class MadeUpNameModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MadeUpNameModel":
+        """Read a model that ``save`` wrote."""
         return cls(spark.read.schema(cls._SCHEMA).parquet(path))
 
     def save(self, path: str) -> None:
+        """Write the weights as a new Parquet table."""
         self.weights.write.parquet(path)
 
     def score(self, domains: DataFrame) -> DataFrame:

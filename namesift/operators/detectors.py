@@ -56,17 +56,8 @@ def subdomain_floods(
     items = with_salt(frequencies(mentions, ["domain", "slot", "is_name", "item"]), ["item"])
 
     is_name = F.col("is_name")
-    whole_slot = Window.partitionBy("domain", "slot")
-    shards = items.groupBy("domain", "slot", SALT).agg(
-        F.sum(F.count_if(is_name)).over(whole_slot).alias("names"),
-        F.sum(F.count_if(~is_name)).over(whole_slot).alias("clients"),
-    )
-    flooded = shards.where((F.col("names") >= least_names) & (F.col("clients") >= least_clients))
-    episode = F.col("slot") - F.dense_rank().over(Window.partitionBy("domain").orderBy("slot"))
-    episodes = flooded.select("domain", "slot", SALT, episode.alias("episode"))
-
     counts = (
-        items.join(episodes, ["domain", "slot", SALT])
+        items.join(_episodes(items, least_names, least_clients), ["domain", "slot", SALT])
         .groupBy("domain", "episode", "is_name", "item")
         .agg(
             F.sum(F.when(is_name, F.col("packets"))).alias("responses"),
@@ -85,6 +76,18 @@ def subdomain_floods(
     return summed.drop("episode")
 
 
+def _episodes(items: DataFrame, least_names: int, least_clients: int) -> DataFrame:
+    """The shards of the flooded slots, with an ``episode`` number that adjacent slots share."""
+    whole_slot = Window.partitionBy("domain", "slot")
+    shards = items.groupBy("domain", "slot", SALT).agg(
+        F.sum(F.count_if("is_name")).over(whole_slot).alias("names"),
+        F.sum(F.count_if(~F.col("is_name"))).over(whole_slot).alias("clients"),
+    )
+    flooded = shards.where((F.col("names") >= least_names) & (F.col("clients") >= least_clients))
+    episode = F.col("slot") - F.dense_rank().over(Window.partitionBy("domain").orderBy("slot"))
+    return flooded.select("domain", "slot", SALT, episode.alias("episode"))
+
+
 def dead_domain_clients(packets: DataFrame, least_domains: int = 3) -> DataFrame:
     """Clients that, within a day, try several domains that never resolve for anyone."""
     missed = (F.col("dns_rcode") == NO_SUCH_NAME) & F.col("dst").isNotNull()

@@ -198,22 +198,8 @@ def peel_dominant_names(
     sqrt(2N) tiers, so running sums over them describe every state that peeling can reach. Only
     tiers that peeling may enter are expanded to single steps, of which the first even one counts.
     """
-    tiers = name_counts(packets, level).groupBy("suffix", F.col("packets").alias("each")).agg(
-        F.count("*").alias("tier_names")
-    )
-    each, tier_names = F.col("each"), F.col("tier_names")
-    suffix = Window.partitionBy("suffix")
-    up_to_tier = suffix.orderBy("each")
-    tiers = tiers.withColumns(
-        {
-            "all_names": F.sum(tier_names).over(suffix),
-            "all_packets": F.sum(tier_names * each).over(suffix),
-            "names": F.sum(tier_names).over(up_to_tier),
-            "packets": F.sum(tier_names * each).over(up_to_tier),
-            "logs": F.sum(tier_names * n_log_n(each)).over(up_to_tier),
-        }
-    )
-
+    tiers = _tiers(name_counts(packets, level))
+    each, tier_names, suffix = F.col("each"), F.col("tier_names"), Window.partitionBy("suffix")
     peeled = F.col("peeled_from_tier")
     rest_names, rest_packets = F.col("names") - peeled, F.col("packets") - peeled * each
     rest_logs = F.col("logs") - peeled * n_log_n(each)
@@ -232,3 +218,22 @@ def peel_dominant_names(
     )
     reached = repeat_rows(bounded, steps, "peeled_from_tier").where(stops)
     return reached.groupBy("suffix").agg(F.min(state).alias("first")).select("suffix", "first.*")
+
+
+def _tiers(counts: DataFrame) -> DataFrame:
+    """Each tier with the ``names``, ``packets`` and ``logs`` of itself and all rarer tiers."""
+    tiers = counts.groupBy("suffix", F.col("packets").alias("each")).agg(
+        F.count("*").alias("tier_names")
+    )
+    each, tier_names = F.col("each"), F.col("tier_names")
+    suffix = Window.partitionBy("suffix")
+    up_to_tier = suffix.orderBy("each")
+    return tiers.withColumns(
+        {
+            "all_names": F.sum(tier_names).over(suffix),
+            "all_packets": F.sum(tier_names * each).over(suffix),
+            "names": F.sum(tier_names).over(up_to_tier),
+            "packets": F.sum(tier_names * each).over(up_to_tier),
+            "logs": F.sum(tier_names * n_log_n(each)).over(up_to_tier),
+        }
+    )

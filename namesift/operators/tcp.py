@@ -55,16 +55,20 @@ class DnsSegmentDecoder(IpDecoder):
     schema = extended(IpDecoder.schema, sequence=pa.int64(), syn=pa.bool_(), payload=pa.binary())
 
     def accepted(self) -> np.ndarray:
+        """Segments that open a stream or carry data; bare acknowledgements add nothing."""
         is_dns = (self.protocol_number == TCP) & self.uses_port(DNS_PORT)
         return is_dns & (self.syn() | self.payloads.has(1))
 
     def sequence(self) -> np.ndarray:
+        """The unsigned sequence number."""
         return self.segments.number(4, 4)
 
     def syn(self) -> np.ndarray:
+        """Whether the segment opens its direction."""
         return self.segments.has(14) & (self.segments.number(13) & SYN_FLAG > 0)
 
     def payload(self) -> pa.Array:
+        """The stored data bytes."""
         return self.payloads.to_arrow()
 
 

@@ -25,6 +25,8 @@ _TABLE_SCHEMA = pa.schema({"rank": pa.int32(), "suffix": pa.string(), "entropy":
 
 
 class RankedSuffix(NamedTuple):
+    """One line of the ranking."""
+
     rank: int
     suffix: str
     entropy: float

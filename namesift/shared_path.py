@@ -23,6 +23,7 @@ class SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def size(self) -> int:
@@ -36,13 +37,16 @@ class SharedPath:
         return [matches[index].getPath().getName() for index in range(first, len(matches))]
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, if they are missing."""
         self._system.mkdirs(self._path)
 
     def move_to(self, target: SharedPath) -> None:
+        """Rename the file, into a folder that exists."""
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
+        """The whole content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -30,6 +30,8 @@ def register_pcap(spark: SparkSession) -> None:
 
 
 class PcapSource(DataSource):
+    """Capture files at ``path``, with the columns of the chosen decoder."""
+
     @classmethod
     def name(cls) -> str:
         return "pcap"

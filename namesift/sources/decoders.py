@@ -48,6 +48,7 @@ class FrameDecoder:
         return None
 
     def stored_len(self) -> pa.Array:
+        """The bytes that were captured, which can be fewer than ``wire_len``."""
         return pc.binary_length(self.frames["frame"])
 
     def decode(self, schema: pa.Schema) -> pa.RecordBatch:
@@ -91,19 +92,24 @@ class IpDecoder(FrameDecoder):
         return ports.has(4) & ((ports.number(0, 2) == port) | (ports.number(2, 2) == port))
 
     def src(self) -> pa.Array:
+        """The outer IP header's source address."""
         return self._address(ipv4_offset=12, ipv6_offset=8)
 
     def dst(self) -> pa.Array:
+        """The outer IP header's destination address."""
         return self._address(ipv4_offset=16, ipv6_offset=24)
 
     def protocol(self) -> pa.Array:
+        """UDP, TCP, ICMP or ICMPv6, else the protocol number."""
         names = pa.array([PROTOCOL_NAMES.get(number, str(number)) for number in range(256)])
         return names.take(pa.array(self.protocol_number, mask=self.protocol_number == NO_PROTOCOL))
 
     def src_port(self) -> pa.Array:
+        """The source port, for UDP and TCP."""
         return pa.array(self._ports.number(0, 2), mask=~self._ports.has(2))
 
     def dst_port(self) -> pa.Array:
+        """The destination port, for UDP and TCP."""
         return pa.array(self._ports.number(2, 2), mask=~self._ports.has(4))
 
     @cached_property
@@ -139,27 +145,35 @@ class DnsDecoder(IpDecoder):
 
     @cached_property
     def questions(self) -> Questions:
+        """The first questions, read once for all columns. Without one, a row has no DNS fields."""
         return Questions(self.messages)
 
     def dns_is_response(self) -> pa.Array:
+        """Whether the message is a response rather than a query."""
         return pa.array(self.questions.in_response, mask=~self.questions.found)
 
     def dns_qtype(self) -> pa.Array:
+        """The record type asked for."""
         return self.questions.type()
 
     def dns_qname(self) -> pa.Array:
+        """The name asked for, in its own case and with a final dot."""
         return self.questions.name()
 
     def dns_txid(self) -> pa.Array:
+        """The transaction number that a query and its response share."""
         return pa.array(self.messages.number(0, 2), mask=~self.questions.found)
 
     def dns_rcode(self) -> pa.Array:
+        """A response's outcome; null in queries."""
         return pa.array(self.messages.number(3) & 0xF, mask=~self.questions.in_response)
 
     def dns_answers(self) -> pa.Array:
+        """A response's address and alias records; null in queries."""
         return answers(self.messages, self.questions)
 
     def decode_error(self) -> pa.Array:
+        """Why a message on port 53 could not be read."""
         return self.questions.error()
 
 

@@ -23,14 +23,18 @@ class NtpDecoder(IpDecoder):
     )
 
     def accepted(self) -> np.ndarray:
+        """UDP packets of the time port that hold a whole header."""
         is_udp = self.protocol_number == UDP
         return is_udp & self.uses_port(NTP_PORT) & self.payloads.has(NTP_HEADER_BYTES)
 
     def ntp_version(self) -> np.ndarray:
+        """Bits 3 to 5 of the first byte."""
         return self.payloads.number(0) >> 3 & 0b111
 
     def ntp_mode(self) -> np.ndarray:
+        """The lowest three bits of the first byte: 3 for a client, 4 for a server."""
         return self.payloads.number(0) & 0b111
 
     def stratum(self) -> np.ndarray:
+        """The sender's distance from a primary clock."""
         return self.payloads.number(1)

@@ -54,6 +54,7 @@ class Piece(NamedTuple):
 
     @property
     def work(self) -> int:
+        """About how many plain bytes the piece holds."""
         return self.size * (1 if codec_of(self.path) == NO_CODEC else COMPRESSION_RATIO)
 
 

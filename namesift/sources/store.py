@@ -37,11 +37,15 @@ class Table:
     partition: str | None = None
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row of a keyed table."""
+        return [name for name in self.columns if name not in self.merge]
+
     def merged(self, rows: DataFrame) -> DataFrame:
         """One row for each key."""
-        key = [name for name in self.columns if name not in self.merge]
         combined = [combine(name).alias(name) for name, combine in self.merge.items()]
-        return rows.groupBy(*key).agg(*combined).select(*self.columns)
+        return rows.groupBy(*self.key).agg(*combined).select(*self.columns)
 
 
 class Part(NamedTuple):
@@ -52,6 +56,7 @@ class Part(NamedTuple):
 
     @property
     def partition(self) -> str:
+        """Such as ``day=2024-03-04``; empty in a table without partitions."""
         return self.path.partition("/")[2]
 
 
@@ -103,6 +108,11 @@ class Store:
         rows = self._read(table, parts)
         return table.merged(rows) if table.merge and len(parts) > 1 else rows
 
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """A keyed table's rows for the keys in ``wanted``, without merging those of other keys."""
+        rows = self._read(table, self.parts(table))
+        return table.merged(rows.join(wanted, table.key, "left_semi"))
+
     def append(self, table: Table, rows: DataFrame) -> set[str]:
         """Add rows, and return the partitions that they fell into.
 

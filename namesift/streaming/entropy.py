@@ -32,8 +32,8 @@ class RunningSuffixEntropy(StoreJob):
     """Keeps every suffix's entropy over all packets so far.
 
     Entropy follows from three sums for each suffix, and a name's new count changes only that
-    name's terms. So a batch upserts just the names and suffixes that occur in it, and a suffix
-    with a billion old names costs no more than any other.
+    name's terms. So a batch looks up and upserts just the names and suffixes that occur in it, and
+    never sums up a suffix's old names again.
     """
 
     columns = ("dns_qname",)
@@ -43,7 +43,7 @@ class RunningSuffixEntropy(StoreJob):
             F.count("*").alias("packets"), F.max("arrived_at").alias("updated_at")
         )
         with cached(arrived):
-            known = store.read(NAMES).join(arrived, "name", "left_semi").toDF("name", "before")
+            known = store.look_up(NAMES, arrived).toDF("name", "before")
             before = F.coalesce("before", F.lit(0))
             changes = arrived.join(known, "name", "left").withColumns(
                 {

@@ -100,6 +100,7 @@ class StreamJob(ABC):
 
     @property
     def feed_columns(self) -> dict[str, str]:
+        """The declared columns of the feed, with their types."""
         return {name: PACKET_LOG[name] for name in ("ts", "arrived_at", *self.columns)}
 
     def packets(self) -> DataFrame:
