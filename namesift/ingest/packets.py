@@ -3,6 +3,7 @@
 A store holds the ``packets``, divided by UTC day, the ``loaded_files``, and a ``quarantine`` list
 of damaged files. Each run takes the files that are not loaded yet. Its packets become visible
 together with the record of their files, so a run can be stopped anywhere and simply started again.
+A file is loaded as it is found, so captures should get their visible name only when complete.
 """
 
 from collections.abc import Sequence

@@ -14,9 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "salt"
-FEWEST_SALTS = 64
 
+# Salts land in partitions at random, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
+FEWEST_SALTS = 128
+
+# The tables in question hold names and addresses, so this is some tens of megabytes.
 BROADCAST_ROWS = 200_000
+
 ROWS_PER_STRETCH = 50_000
 
 Aggregate = Callable[[Column | str], Column]
@@ -29,7 +34,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a ``SALT`` that can spread one key over all shuffle partitions."""
-    bits = (max(FEWEST_SALTS, shuffle_partitions(rows)) - 1).bit_length()
+    bits = (max(FEWEST_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows)) - 1).bit_length()
     return rows.withColumn(SALT, F.xxhash64(*spread_by).bitwiseAND((1 << bits) - 1))
 
 

@@ -41,6 +41,7 @@ class Report:
     dns_packets: int
 
     def __str__(self) -> str:
+        # The report's headings and line format are fixed, since scripts read them.
         return "\n".join(
             [
                 f"FQDN ENTROPY: {self.fqdn_entropy}",

@@ -40,6 +40,13 @@ class SharedPath:
         """Create the folder and its parents, if they are missing."""
         self._system.mkdirs(self._path)
 
+    def make_temporary_folder(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename the file, into a folder that exists."""
         if not self._system.rename(self._path, target._path):

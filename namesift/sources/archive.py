@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesift.shared_path import SharedPath
 from namesift.sources import filesystem
 from namesift.sources.tables import read_table
-from namesift.workspace import fresh_folder, ship_package
+from namesift.workspace import scratch_path, ship_package
 
 
 def restore_folder(archive: DataFrame, folder: str) -> str:
@@ -36,6 +36,6 @@ def restore_folder(archive: DataFrame, folder: str) -> str:
 
 
 def capture_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore a data folder's ``capture_files`` table to a new shared folder, and return that."""
+    """Restore a data folder's ``capture_files`` table to a scratch folder, and return that."""
     archive = read_table(spark, data_dir, "capture_files")
-    return restore_folder(archive, fresh_folder(spark, "captures"))
+    return restore_folder(archive, scratch_path(spark, "captures"))

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from namesift.sources import pcap
 from namesift.sources.compression import NO_CODEC, UnreadableCapture, codec_of
 from namesift.sources.decoders import DecoderChoice, Decoding
-from namesift.sources.filesystem import StoredFile, list_files
+from namesift.sources.filesystem import Paths, StoredFile, list_files
 from namesift.sources.pieces import TASK_BYTES, Piece, piece_chunks, scan_tasks
 
 logger = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ class DamageLog:
 
 def read_captures(
     spark: SparkSession,
-    paths: str,
+    paths: Paths,
     decoder: DecoderChoice = None,
     columns: Sequence[str] | None = None,
     *,

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
+from os import PathLike
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from namesift.shared_path import SharedPath
 
+Paths = str | PathLike | list[str] | tuple[str, ...]
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -64,7 +67,7 @@ def make_folder(path: str) -> None:
     system.create_dir(inner)
 
 
-def list_files(spark: SparkSession, paths: str) -> list[StoredFile]:
+def list_files(spark: SparkSession, paths: Paths) -> list[StoredFile]:
     """The files, hidden ones included, at a file, folder, pattern or comma-separated list.
 
     Patterns can use ``*``, ``?``, ``[a-z]`` and ``{one,other}``. Subfolders are not entered, a file
@@ -73,8 +76,10 @@ def list_files(spark: SparkSession, paths: str) -> list[StoredFile]:
     return files_matching([str(SharedPath(spark, pattern)) for pattern in split_paths(paths)])
 
 
-def split_paths(paths: str) -> list[str]:
-    """The members of a comma-separated list of paths and patterns."""
+def split_paths(paths: Paths) -> list[str]:
+    """The members of a list, or of a comma-separated text, of paths and patterns."""
+    if isinstance(paths, list | tuple):
+        return list(map(str, paths))
     return _COMMA_OUTSIDE_BRACES.split(str(paths))
 
 

@@ -8,7 +8,6 @@ one. The cut is therefore exact, whatever the packets contain.
 """
 
 import heapq
-import posixpath
 import struct
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,7 +26,7 @@ from namesift.sources.compression import (
     plain_chunks,
 )
 from namesift.sources.filesystem import StoredFile
-from namesift.workspace import fresh_folder, ship_package
+from namesift.workspace import scratch_path, ship_package
 
 TASK_BYTES = 128 << 20
 
@@ -133,7 +132,7 @@ def _cut_up(spark: SparkSession, large: list[Piece], task_bytes: int) -> list[Pi
     if not large:
         return []
     plain_paths = [
-        file.path if codec_of(file.path) == NO_CODEC else f"{fresh_folder(spark, 'inflated')}/plain"
+        file.path if codec_of(file.path) == NO_CODEC else scratch_path(spark, "inflated")
         for file in large
     ]
     plain_sizes = _in_tasks(spark, _make_plain, large, plain_paths)
@@ -154,7 +153,6 @@ def _make_plain(file: Piece, plain_path: str) -> int:
         pcap.read_header(piece_chunks(file))
         if plain_path == file.path:
             return file.size
-        filesystem.make_folder(posixpath.dirname(plain_path))
         with filesystem.create_whole(plain_path) as copy:
             return sum(map(copy.write, piece_chunks(file)))
     except UnreadableCapture:

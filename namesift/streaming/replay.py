@@ -15,7 +15,7 @@ from namesift.shared_path import SharedPath
 from namesift.sources.archive import restore_folder
 from namesift.streaming.capture_report import CaptureReport
 from namesift.streaming.job import LONGEST_DELAY, StreamJob
-from namesift.workspace import fresh_folder
+from namesift.workspace import fresh_folder, scratch_path
 
 # A delivery is one batch, and jobs forget state only between batches, so a long history needs many.
 FEWEST_DELIVERIES = 3
@@ -52,7 +52,7 @@ class History:
 
 def replay_folders(spark: SparkSession) -> tuple[str, str]:
     """A new feed and a new folder for a job to work in."""
-    return fresh_folder(spark, "feed"), fresh_folder(spark, "stream")
+    return scratch_path(spark, "feed"), fresh_folder(spark, "stream")
 
 
 def replay_packets(packets: DataFrame, job: StreamJob, deliveries: int | None = None) -> DataFrame:

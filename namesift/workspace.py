@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from namesift.shared_path import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,10 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that does not exist yet."""
+    """A path in the shared folder that does not exist yet, for output that is to stay."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Like ``fresh_folder``, inside a new folder that is removed when the application ends."""
+    own = SharedPath(spark, fresh_folder(spark, "scratch"))
+    own.make_temporary_folder()
+    return f"{own}/{purpose}"
+
+
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return that table."""
     rows.write.parquet(path)
@@ -44,7 +53,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint it also gives
     the planner the true size of the rows, and lets later steps read only the columns they need.
     """
-    return saved(rows, fresh_folder(rows.sparkSession, purpose))
+    return saved(rows, scratch_path(rows.sparkSession, purpose))
 
 
 @contextmanager

@@ -47,6 +47,11 @@ def test_ways_to_name_the_input(spark, folder, paths, names):
     assert names_in(read_captures(spark, paths.replace("@", str(folder)))) == names
 
 
+def test_paths_can_be_objects_or_a_list(spark, folder):
+    assert names_in(read_captures(spark, folder / "tue")) == "e."
+    assert names_in(read_captures(spark, [folder / "mon", f"{folder}/tue"])) == "a.b.e."
+
+
 @pytest.mark.parametrize("path", ["wed", "mon/*.gz"])
 def test_a_path_that_matches_nothing_is_an_error(spark, folder, path):
     with pytest.raises(FileNotFoundError, match="no file or folder matches"):
@@ -88,6 +93,8 @@ def test_the_scan_is_also_a_data_source(spark, folder):
     reader = spark.read.format("pcap").option("columns", "file_name, dns_qname")
     assert rows_of(reader.load(str(folder / "mon"))) == [("a.pcap", "a."), ("b.pcap", "b.")]
     assert rows_of(reader.load(str(folder))) == []
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW tuesday USING pcap OPTIONS (path '{folder}/tue')")
+    assert names_in(spark.table("tuesday")) == "e."
 
 
 ORDINARY = capture(query_frame(f"{'x' * (n % 50)}n{n}.test") for n in range(900))
