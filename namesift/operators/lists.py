@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namesift.functions import names
 from namesift.operators.name_tree import with_nodes
 from namesift.operators.skew import join_small
-from namesift.operators.traffic import dns_packets, queries
+from namesift.operators.traffic import dns_packets
 from namesift.workspace import materialise
 
 # Times in microseconds: how far an open end of a period lies from 1970, and one minute.
@@ -52,17 +52,28 @@ def listed_periods(domain_lists: DataFrame, kind: str) -> DataFrame:
     return materialise(periods.drop("period"), "periods")
 
 
+def listings(packets: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each distinct normalised ``name`` in the packets, the ``listed_periods`` that cover it.
+
+    Usually few enough names are listed to broadcast them, so that packets need no shuffle.
+    """
+    seen = dns_packets(packets).select(names.normalised("dns_qname").alias("name")).distinct()
+    nodes = with_nodes(seen, deepest=periods.agg(F.max(names.label_count("listed"))).scalar())
+    return join_small(nodes.withColumnRenamed("node", "listed"), periods, ["listed"], ["name"])
+
+
 def without_listed(packets: DataFrame, periods: DataFrame) -> DataFrame:
     """The DNS packets that no period of ``listed_periods`` covers at their time."""
-    return _join_listings(dns_packets(packets), periods, "left_anti").select(packets.columns)
+    found = materialise(listings(packets, periods), "listings")
+    return _join_listings(packets, found, "left_anti").select(packets.columns)
 
 
-def list_hits(packets: DataFrame, periods: DataFrame) -> DataFrame:
-    """``hits``, ``first_ts`` and ``last_ts`` for each client and ``listed`` name it asked for.
+def list_hits(packets: DataFrame, their_listings: DataFrame) -> DataFrame:
+    """``hits``, ``first_ts`` and ``last_ts`` for each source and ``listed`` name.
 
-    A query counts once, for the longest listed name that covers it at its time.
+    A packet counts once, for the longest listed name that covers it at its time.
     """
-    matches = _join_listings(queries(packets), periods, "inner")
+    matches = _join_listings(packets, their_listings, "inner")
     counts = matches.groupBy("src", "name", "ts", "level", "listed").count()
     longest = counts.groupBy("src", "name", "ts").agg(
         F.max(F.struct("level", "listed", "count")).alias("match")
@@ -74,17 +85,8 @@ def list_hits(packets: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def _join_listings(packets: DataFrame, periods: DataFrame, how: str) -> DataFrame:
-    """Join packets with the periods that cover them.
-
-    A first pass finds the names that are listed at all. Usually they are few enough to broadcast,
-    and the packets are never shuffled.
-    """
-    rows = packets.withColumn("name", names.normalised("dns_qname"))
-    deepest = periods.agg(F.max(names.label_count("listed"))).scalar()
-    nodes = with_nodes(rows.select("name").distinct(), deepest=deepest)
-    found = join_small(nodes.withColumnRenamed("node", "listed"), periods, ["listed"], ["name"])
+def _join_listings(packets: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    rows = dns_packets(packets).withColumn("name", names.normalised("dns_qname"))
     at = F.unix_micros("ts")
     valid = (F.col("since") <= at) & (at < F.col("until"))
-    listings = materialise(found, "listings")
-    return join_small(rows, listings, ["name"], ["ts", "packet_no"], how, valid)
+    return join_small(rows, found, ["name"], ["ts", "packet_no"], how, valid)

@@ -16,7 +16,7 @@ from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.traffic import dns_packets
 from namesift.shared_path import refuse_existing
 from namesift.sources.captures import DamageLog, fail_on, scan, warn_of
-from namesift.sources.filesystem import list_files
+from namesift.sources.filesystem import Paths, list_files
 from namesift.sources.score_text import write_ranking
 from namesift.sources.tables import read_declared
 from namesift.workspace import cached
@@ -85,7 +85,7 @@ def build_report(counts: DataFrame, level: int, length: int = RANKING_LENGTH) ->
 
 def report_on_captures(
     spark: SparkSession,
-    paths: str,
+    paths: Paths,
     output: str,
     level: int = DEFAULT_LEVEL,
     *,

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import HOUR, micros, utc_hour
-from namesift.operators.lists import list_hits, listed_periods
+from namesift.operators.lists import list_hits, listed_periods, listings
 from namesift.operators.ranking import top_per_group
 from namesift.operators.skew import join_small
-from namesift.operators.traffic import in_domains
+from namesift.operators.traffic import in_domains, queries
 from namesift.sources.store import Store, Table
 from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
 from namesift.workspace import cached
@@ -112,7 +112,9 @@ class BlocklistHits(StoreJob):
         self._blocked = listed_periods(domain_lists, "block")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        store.upsert(BLOCKLIST_HITS, list_hits(batch, self._blocked))
+        asked = queries(batch)
+        with cached(listings(asked, self._blocked)) as found:
+            store.upsert(BLOCKLIST_HITS, list_hits(asked, found))
 
     def result(self) -> DataFrame:
         return self.store().read(BLOCKLIST_HITS)
