@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namesift.functions.addresses import address_bits, block_address, block_length
 from namesift.functions.names import DEFAULT_LEVEL
-from namesift.operators.entropy import entropies, entropy, frequencies, summarise
+from namesift.operators.entropy import entropies, entropy, frequencies
 from namesift.operators.skew import join_small
 from namesift.operators.traffic import below_suffixes, client_queries, dns_packets, queries
 from namesift.workspace import materialise
@@ -27,7 +27,7 @@ def source_name_entropy(packets: DataFrame) -> DataFrame:
 def source_name_information(packets: DataFrame) -> DataFrame:
     """One row that splits the joint entropy into H(name | source) and mutual information."""
     variables = {"source": ["src"], "name": ["dns_qname"], "joint": ["src", "dns_qname"]}
-    measured = entropies(source_name_counts(packets), variables, weight="packets").select(
+    measured = entropies(packets, variables).select(
         F.col("joint_packets").alias("packets"),
         "source_entropy",
         "name_entropy",
@@ -40,9 +40,8 @@ def source_name_information(packets: DataFrame) -> DataFrame:
 
 def suffix_source_entropy(packets: DataFrame, level: int = DEFAULT_LEVEL) -> DataFrame:
     """Per suffix, the entropy of its queries' names, of their sources, and of both together."""
-    pairs = frequencies(below_suffixes(queries(packets), level), ["suffix", "src", "name"])
     variables = {"source": ["src"], "name": ["name"], "joint": ["src", "name"]}
-    return entropies(pairs, variables, ["suffix"], weight="packets").select(
+    return entropies(below_suffixes(queries(packets), level), variables, ["suffix"]).select(
         "suffix",
         F.col("joint_packets").alias("queries"),
         F.col("source_values").alias("sources"),
@@ -67,15 +66,18 @@ def client_entropy(packets: DataFrame) -> DataFrame:
 
 def sensor_rollup(packets: DataFrame, sensors: DataFrame) -> DataFrame:
     """Name entropy of each sensor, of each site and of everything, told apart by ``scope``."""
-    counts = frequencies(dns_packets(packets), ["sensor_id", "dns_qname"])
+    # With each name's few counts in one place, pooling them for the three scopes needs no shuffle.
+    counts = frequencies(dns_packets(packets), ["sensor_id", "dns_qname"]).repartition("dns_qname")
     sites = sensors.select("sensor_id", "site")
     located = join_small(counts, sites, ["sensor_id"], ["dns_qname"], "left")
-    keys = ["dns_qname", "site", "sensor_id"]
-    scope = F.when(F.grouping("sensor_id") == 0, "sensor").when(F.grouping("site") == 0, "site")
-    pooled = located.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        F.sum("packets").alias("packets"), scope.otherwise("all").alias("scope")
+    scope = F.col("scope")
+    scoped = located.withColumn("scope", F.explode(F.lit(["sensor", "site", "all"]))).withColumns(
+        {
+            "site": F.when(scope != "all", F.col("site")),
+            "sensor_id": F.when(scope == "sensor", F.col("sensor_id")),
+        }
     )
-    return summarise(pooled, ["scope", "site", "sensor_id"])
+    return entropy(scoped, ["dns_qname"], ["scope", "site", "sensor_id"], weight="packets")
 
 
 def network_entropy(packets: DataFrame, networks: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def frequencies(rows: DataFrame, keys: Keys, weight: str | None = None) -> DataF
 
     With ``weight``, each row stands for that many packets.
     """
-    return rows.groupBy(*keys).agg(_packets(weight))
+    packets = F.count("*") if weight is None else F.sum(weight)
+    return rows.groupBy(*keys).agg(packets.alias("packets"))
 
 
 def summarise(counts: DataFrame, by: Keys = (), values: str = "names", *more: Column) -> DataFrame:
@@ -52,7 +53,6 @@ def entropies(
     variables: Mapping[str, Sequence[str]],
     by: Sequence[str] = (),
     *,
-    weight: str | None = None,
     skip_nulls: bool = False,
 ) -> DataFrame:
     """The entropies of several variables, each made of one or more columns, in a single pass.
@@ -62,7 +62,7 @@ def entropies(
     """
     columns = list(dict.fromkeys(name for of in variables.values() for name in of))
     counts = rows.groupingSets([[*by, *of] for of in variables.values()], *by, *columns).agg(
-        _packets(weight), F.grouping_id().alias("left_out")
+        F.count("*").alias("packets"), F.grouping_id().alias("left_out")
     )
     measures = []
     for variable, of in variables.items():
@@ -77,7 +77,3 @@ def entropies(
             entropy_of_counts(count).alias(f"{variable}_entropy"),
         ]
     return counts.groupBy(*by).agg(*measures)
-
-
-def _packets(weight: str | None) -> Column:
-    return (F.count("*") if weight is None else F.sum(weight)).alias("packets")

@@ -62,6 +62,24 @@ WHERE dns_qname IS NOT NULL
 """
 
 
+def canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct stored name with the canonical name that suffix scores count it as."""
+    distinct = read_packet_log(spark, data_dir).select("dns_qname").distinct()
+    return names.with_name_parts(distinct).select("dns_qname", "name")
+
+
+CANONICAL_NAME_SQL = f"SELECT DISTINCT dns_qname, name FROM ({NAME_LABELS_SQL})"
+
+
+def domain_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct stored name with the second-level suffix that it counts for, if any."""
+    distinct = read_packet_log(spark, data_dir).select("dns_qname").distinct()
+    return names.with_name_parts(distinct).select("dns_qname", F.col("suffix_2").alias("suffix"))
+
+
+DOMAIN_SUFFIX_SQL = f"SELECT DISTINCT dns_qname, suffix_2 AS suffix FROM ({NAME_LABELS_SQL})"
+
+
 def name_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many packets and names a report keeps at each level."""
     return names.depth_profile(read_packet_log(spark, data_dir))

@@ -61,6 +61,17 @@ def suffix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 SUFFIX_COUNTS_SQL = f"SELECT suffix, count(*) AS packets FROM {sql.below_suffixes()} GROUP BY ALL"
 
 
+def name_suffix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packets of each name beside those of its whole suffix."""
+    return suffixes.with_suffix_totals(deep_name_counts(spark, data_dir))
+
+
+NAME_SUFFIX_TOTALS_SQL = f"""
+SELECT *, CAST(sum(packets) OVER (PARTITION BY suffix) AS BIGINT) AS suffix_packets
+FROM ({DEEP_NAME_COUNTS_SQL})
+"""
+
+
 def name_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bits that each name adds to its suffix's entropy, beside both their counts."""
     return suffixes.contributions(read_packet_log(spark, data_dir))
@@ -69,8 +80,7 @@ def name_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 NAME_CONTRIBUTIONS_SQL = f"""
 SELECT name, suffix, packets, suffix_packets,
        -packets / suffix_packets * log2(packets / suffix_packets) AS bits
-FROM (SELECT *, CAST(sum(packets) OVER (PARTITION BY suffix) AS BIGINT) AS suffix_packets
-      FROM ({DEEP_NAME_COUNTS_SQL}))
+FROM ({NAME_SUFFIX_TOTALS_SQL})
 """
 
 
