@@ -5,10 +5,13 @@ import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from namesift.ingest.daily_scores import apply_load
+from namesift.ingest.name_counts import merge_name_counts
 from namesift.ingest.packets import PACKETS, ingest_captures
 from namesift.ingest.validation import validate_packets
 from namesift.operators.evidence import export_top_suffixes
@@ -18,18 +21,41 @@ from namesift.report import report_on_captures, report_on_packets, report_on_tab
 from namesift.shared_path import refuse_existing
 from namesift.sources.captures import DamagedCaptureError
 from namesift.sources.store import Store
+from namesift.sources.tables import TABLES, read_declared
+from namesift.streaming.alerts import BlocklistHits, NameBurstAlerts, NewDomains
 from namesift.streaming.capture_report import CaptureReport
+from namesift.streaming.entropy import HourlySuffixEntropy, RunningSuffixEntropy
+from namesift.streaming.job import StreamJob
+from namesift.streaming.packets import PacketDeduplication, UnansweredQueries
+from namesift.streaming.sessions import ClientSessions
+
+_STREAMS = {
+    "running-entropy": RunningSuffixEntropy,
+    "hourly-entropy": HourlySuffixEntropy,
+    "deduplicate": PacketDeduplication,
+    "unanswered": UnansweredQueries,
+    "new-domains": NewDomains,
+    "bursts": NameBurstAlerts,
+    "blocklist": BlocklistHits,
+    "sessions": ClientSessions,
+}
 
-_ARGUMENTS = {
+_HELP = {
     "captures": "a capture file, a folder of them, a pattern, or a comma-separated list of these",
     "folder": "the folder that receives capture files",
+    "feed": "the folder that receives Parquet files of packets",
     "table": "a Parquet table of decoded packets",
     "store": "the folder in which the job keeps its tables from run to run",
     "level": "the number of labels in a suffix: 1 for com, 2 for example.com",
+    "day": "the date on which the packets arrived, as YYYY-MM-DD",
     "output": "a folder that does not exist yet",
     "data_dir": "the folder with the Parquet tables",
+    "job": "one of those that the jobs command lists",
+    "stream": f"one of {', '.join(_STREAMS)}",
 }
 
+_TIMED_NAMES = {"ts": "timestamp", "dns_qname": "string"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status. Wrong arguments exit with a usage message."""
@@ -81,10 +107,38 @@ def _validate(args: argparse.Namespace) -> None:
         print(f"{outcome}: {packets}")
 
 
+def _merge_names(args: argparse.Namespace) -> None:
+    """Merge one day's arrivals into the stored name frequencies."""
+    packets = read_declared(_session(), args.table, _TIMED_NAMES)
+    print("merged" if merge_name_counts(packets, args.store, args.day) else "merged before")
+
+
+def _daily_scores(args: argparse.Namespace) -> None:
+    """Bring the stored daily suffix scores up to date with one day's arrivals."""
+    packets = read_declared(_session(), args.table, _TIMED_NAMES)
+    print("applied" if apply_load(packets, args.store, args.day) else "applied before")
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Keep the entropy report current while captures land in a folder."""
-    (query,) = CaptureReport(_session(), args.folder, args.store, args.level).start()
-    query.awaitTermination()
+    _run_stream(CaptureReport(_session(), args.folder, args.store, args.level), args)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on a feed of packets."""
+    spark, kind, further = _session(), _STREAMS[args.stream], []
+    if kind is BlocklistHits:
+        if args.lists is None:
+            raise ValueError(f"{args.stream} needs --lists")
+        further.append(read_declared(spark, args.lists, TABLES["domain_lists"]))
+    _run_stream(kind(spark, args.feed, args.store, *further), args)
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.once:
+        job.catch_up()
+    else:
+        job.run(processingTime=args.every)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -103,16 +157,18 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("namesift", description="Entropy analytics for DNS traffic.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    checks = {
+        "level": {"type": _count},
+        "day": {"type": date.fromisoformat},
+        "job": {"choices": jobs()},
+        "stream": {"choices": _STREAMS},
+    }
 
     def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for argument in arguments:
-            if argument == "job":
-                added.add_argument("job", choices=jobs(), metavar="job", help="as listed by jobs")
-            else:
-                kind = _count if argument == "level" else str
-                added.add_argument(argument, type=kind, help=_ARGUMENTS[argument])
+        for it in arguments:
+            added.add_argument(it, metavar=it, help=_HELP[it], **checks.get(it, {}))
         return added
 
     report = command("report", _report, "captures", "level", "output")
@@ -127,7 +183,13 @@ def _parser() -> argparse.ArgumentParser:
         ranking.add_argument("--top", type=_count, default=RANKING_LENGTH, help="suffixes to rank")
     command("ingest", _ingest, "folder", "store")
     command("validate", _validate, "table", "output")
-    command("watch", _watch, "folder", "level", "store")
+    command("merge-names", _merge_names, "table", "day", "store")
+    command("daily-scores", _daily_scores, "table", "day", "store")
+    stream = command("stream", _stream, "stream", "feed", "store")
+    stream.add_argument("--lists", help="the Parquet table of allow and block lists")
+    for streaming in (stream, command("watch", _watch, "folder", "level", "store")):
+        streaming.add_argument("--every", default="5 minutes", help="time between batches")
+        streaming.add_argument("--once", action="store_true", help="catch up, then stop")
     command("run", _run, "job", "data_dir", "output")
     command("jobs", _list_jobs)
     return parser

@@ -90,10 +90,15 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process all that the feed holds now, and stop."""
-        queries = self.start(availableNow=True)
+        self.run(availableNow=True)
+
+    def run(self, **trigger) -> None:
+        """``start`` the job and wait for it. If one of its queries fails, all are stopped."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in queries:
                 query.stop()

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from namesift import cli
 from namesift.sources.score_text import read_scores, write_scores
+from namesift.streaming.alerts import NewDomains
 from tests.support import tables
 from tests.support.compare import rows_of
 from tests.support.frames import capture_of_names
@@ -109,6 +110,25 @@ def test_validate_prints_the_outcomes(table, tmp_path, capsys):
     assert capsys.readouterr().out == "clean: 8\nnot_dns: 1\n"
 
 
+@pytest.mark.parametrize(
+    ("command", "done"), [("merge-names", "merged"), ("daily-scores", "applied")]
+)
+def test_a_day_is_taken_in_only_once(table, tmp_path, capsys, command, done):
+    for _ in range(2):
+        assert cli.main([command, table, "2024-03-04", str(tmp_path / "store")]) == 0
+    assert capsys.readouterr().out == f"{done}\n{done} before\n"
+
+
+def test_a_stream_can_be_run_once(spark, table, tmp_path, capsys):
+    folders = [str(tmp_path / "feed"), str(tmp_path / "store")]
+    spark.read.parquet(table).write.parquet(folders[0])
+    assert cli.main(["stream", "blocklist", *folders, "--once"]) == 1
+    assert "needs --lists" in capsys.readouterr().err
+    assert cli.main(["stream", "new-domains", *folders, "--once"]) == 0
+    announced = NewDomains(spark, *folders).result().select("domain")
+    assert rows_of(announced) == [("example.com",), ("example.org",)]
+
+
 def test_saved_scores_come_back_exactly(spark, tmp_path):
     kept = [("a,1).(b", 1e-7), ("", 0.0), (' "q" \t', 1 / 3), ("例 \x85.🌐", 21.5)]
     scores = [*kept, ("line\nbreak", 1.0), ("carriage\rreturn", 1.0)]
