@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesift.functions.clock import utc_day
@@ -55,31 +55,31 @@ def distinct_estimates(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(packets: DataFrame, parts: int = 1000) -> DataFrame:
-    """The stored names that have at least one of ``parts`` of the packets, in a single pass.
+def frequent_values(rows: DataFrame, of: Column, parts: int) -> DataFrame:
+    """Each ``value`` with at least one of ``parts`` of the ``total`` rows, and its ``estimate``.
 
-    Only frequent-item sketches are shuffled. With 8 counters for each part their estimates are
-    never too low, and too high by less than half a part, so nothing below that is reported.
+    This is one pass that shuffles only frequent-item sketches. With 8 counters for each part their
+    estimates are never too low, and too high by less than half a part.
     """
-    counters = 8 * parts
-    partial = (
-        dns_packets(packets)
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", "dns_qname", F.lit(counters)).alias("seen"),
-            F.count("*").alias("packets"),
-        )
+    counters = F.lit(8 * parts)
+    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", of, counters).alias("seen"),
+        F.count("*").alias("rows"),
     )
     # Grouping by a constant gives no row for no input, where Spark could not combine anything.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", "seen", F.lit(counters)).alias("seen"),
-        F.sum("packets").alias("dns_packets"),
+        F.call_function("approx_top_k_combine", "seen", counters).alias("seen"),
+        F.sum("rows").alias("total"),
     )
     leaders = F.call_function("approx_top_k_estimate", "seen", F.lit(2 * parts))
-    estimates = merged.select(
-        F.inline(leaders).alias("dns_qname", "packets_estimate"), "dns_packets"
-    )
-    return estimates.where(F.col("packets_estimate") * parts >= F.col("dns_packets"))
+    estimates = merged.select(F.inline(leaders).alias("value", "estimate"), "total")
+    return estimates.where(F.col("estimate") * parts >= F.col("total"))
+
+
+def heavy_hitters(packets: DataFrame, parts: int = 1000) -> DataFrame:
+    """The stored names that have at least one of ``parts`` of the DNS packets."""
+    frequent = frequent_values(dns_packets(packets), F.col("dns_qname"), parts)
+    return frequent.toDF("dns_qname", "packets_estimate", "dns_packets")
 
 
 def name_length_quantiles(

@@ -74,8 +74,10 @@ class DnsSegmentDecoder(IpDecoder):
 
 def reassemble(frames: DataFrame) -> DataFrame:
     """Each stream's whole messages up to its first gap, with their first question."""
-    columns = [*DIRECTION, "ts", "file_name", "packet_no", "sequence", "syn", "payload"]
-    segments = materialise(decode_frames(frames, DnsSegmentDecoder, columns).distinct(), "segments")
+    content, packet = [*DIRECTION, "ts", "sequence", "syn", "payload"], ["file_name", "packet_no"]
+    decoded = decode_frames(frames, DnsSegmentDecoder, [*content, *packet])
+    distinct = decoded.groupBy(content).agg(F.min(F.struct(*packet)).alias("first"))
+    segments = materialise(distinct.select(*content, "first.*"), "segments")
     return (
         _page_pieces(_with_isn(segments))
         .repartition(*PAGE)
