@@ -29,11 +29,11 @@ _WATERMARK_DELAY = LONGEST_DELAY + timedelta(seconds=1)
 # were rebased to zero. It is therefore kept 400 years ahead, which leaves dates and hours alike.
 _CALENDAR_CYCLE = timedelta(days=146_097)
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # Six hours of state don't fit on executors' heaps. RocksDB keeps it on disk and saves only changes.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

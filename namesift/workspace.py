@@ -65,6 +65,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def executor_memory(spark: SparkSession) -> int:
+    """The bytes that all present executors together have for data."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def ship_package() -> None:
     """Send this package's code along with Python tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
