@@ -22,7 +22,7 @@ BATCHES_MERGED = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` in the text columns ``a`` and ``b``, a ``root`` naming its component."""
+    """For each ``node`` in the columns ``a`` and ``b``, a ``root`` naming its component."""
     passes = []
     for seed in count():
         stars = materialise(_merged_into_stars(edges, seed), "stars")
@@ -52,7 +52,8 @@ def _order(node: str, seed: int) -> Column:
 def _merged_into_stars(edges: DataFrame, seed: int) -> DataFrame:
     ship_package()
     ordered = edges.select("a", "b", *[_order(end, seed).alias(f"{end}_order") for end in "ab"])
-    return ordered.mapInArrow(_stars, "member string, centre string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return ordered.mapInArrow(_stars, f"member {node_type}, centre {node_type}")
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,8 @@ SALT = "salt"
 SALTS_PER_PARTITION = 4
 FEWEST_SALTS = 128
 
-# The tables in question hold names and addresses, so this is some tens of megabytes.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 ROWS_PER_STRETCH = 50_000
 
@@ -85,15 +85,24 @@ def join_small(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Like ``salted_join``, but broadcast ``small`` if a count shows that it really is.
-
-    The count runs at once, so ``small`` should be a stored table.
-    """
-    if small.count() <= BROADCAST_ROWS:
+    """Like ``salted_join``, but broadcast ``small``, a stored table, if it really is."""
+    if fits_broadcast(small):
         return _join(rows, F.broadcast(small), keys, how, where)
     return salted_join(rows, small, keys, spread_by, how, where)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table for a join without hot keys: broadcast if it fits, else shuffled as usual."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table now, and say whether both its rows and their bytes as text are few."""
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     """Repeat each row ``times`` times, with ``index`` counting from 0.
 
