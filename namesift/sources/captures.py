@@ -9,7 +9,6 @@ unreadable files give no packets; cut-off files give their whole records.
 """
 
 import logging
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -173,9 +172,10 @@ def read_pieces(
 
 def _blocks(piece: Piece, on_damage: DamageHandler) -> Iterator[pcap.NumberedBlock]:
     try:
-        layout, chunks = pcap.read_header(_checked_chunks(piece))
+        chunks, record_bytes = _checked_chunks(piece)
+        layout, chunks = pcap.read_header(chunks)
         packet_no = piece.first_packet_no
-        for block in pcap.record_blocks(chunks, layout):
+        for block in pcap.record_blocks(chunks, layout, record_bytes):
             yield pcap.NumberedBlock(piece.file_name, layout, packet_no, block)
             packet_no += block.packets
     except (UnreadableCapture, pcap.CutOffCapture) as error:
@@ -183,16 +183,16 @@ def _blocks(piece: Piece, on_damage: DamageHandler) -> Iterator[pcap.NumberedBlo
         on_damage(Damage(piece.file_name, status, str(error)))
 
 
-def _checked_chunks(piece: Piece) -> Iterator[bytes]:
-    """A piece's bytes, once all of it is known to decompress: checksums come only at the end."""
+def _checked_chunks(piece: Piece) -> tuple[Iterator[bytes], int]:
+    """A piece's bytes and how many follow the header, once all are known to decompress."""
     chunks = piece_chunks(piece)
     if codec_of(piece.path) == NO_CODEC:
-        return chunks
-    kept, kept_bytes = [], 0
+        return chunks, piece.size - (pcap.FILE_HEADER_BYTES if piece.start is None else 0)
+    kept, size = [], 0
     for chunk in chunks:
         kept.append(chunk)
-        kept_bytes += len(chunk)
-        if kept_bytes > CHECKED_IN_MEMORY_BYTES:
-            deque(chunks, maxlen=0)
-            return piece_chunks(piece)
-    return iter(kept)
+        size += len(chunk)
+        if size > CHECKED_IN_MEMORY_BYTES:
+            size += sum(map(len, chunks))
+            kept = piece_chunks(piece)
+    return iter(kept), size - pcap.FILE_HEADER_BYTES

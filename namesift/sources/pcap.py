@@ -21,9 +21,6 @@ MAGIC_NANOSECONDS = 0xA1B23C4D
 VERSION = (2, 4)
 SNAPSHOT_BYTES = 262_144
 
-# No capture tool stores a longer frame. Believing a corrupt length would buffer gigabytes.
-LONGEST_FRAME_BYTES = 128 << 20
-
 FRAME_SCHEMA = pa.schema(
     {
         "file_name": pa.string(),
@@ -84,26 +81,33 @@ def read_header(chunks: Iterator[bytes]) -> tuple[Layout, Iterator[bytes]]:
     raise UnreadableCapture(f"it starts with {head[:4].hex()}, not with a classic capture header")
 
 
-def record_blocks(chunks: Iterable[bytes], layout: Layout) -> Iterator[Block]:
-    """Regroup bytes, which must start at a record, into blocks of whole records."""
+def record_blocks(chunks: Iterable[bytes], layout: Layout, size: int) -> Iterator[Block]:
+    """Regroup ``size`` bytes, which must start at a record, into blocks of whole records.
+
+    A record may have any length. One that claims more than is left is not even buffered.
+    """
     stored_length = struct.Struct(f"{layout.byte_order}8xI").unpack_from
-    data = b""
+    waiting, missing = [], 0
     for chunk in chunks:
-        data += chunk
-        at, bounds = 0, []
+        waiting.append(chunk)
+        size, missing = size - len(chunk), missing - len(chunk)
+        if missing > 0:
+            continue
+        data, at, bounds = b"".join(waiting), 0, []
         # This loop runs for every packet, so it tests nothing and stops by running off the end.
         with suppress(struct.error):
             while True:
                 bounds.append(at)
                 at += stored_length(data, at)[0] + RECORD_HEADER_BYTES
-        if at > len(data):
+        missing = at - len(data)
+        if missing > 0:
             bounds.pop()
+        waiting = [data[bounds[-1] :]]
         if len(bounds) > 1:
             yield Block(data, bounds)
-        if at - bounds[-1] > LONGEST_FRAME_BYTES:
-            raise CutOffCapture(f"a record claims to be {at - bounds[-1]} bytes long")
-        data = data[bounds[-1] :]
-    if data:
+        if missing > size:
+            break
+    if any(waiting):
         raise CutOffCapture("it ends inside a record")
 
 

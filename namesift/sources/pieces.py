@@ -193,7 +193,7 @@ def _walk(part: _Range) -> dict[str, int]:
     layout, chunks = pcap.read_header(piece_chunks(rest))
     at, packets = entry, 0
     with suppress(pcap.CutOffCapture):
-        for block in pcap.record_blocks(chunks, layout):
+        for block in pcap.record_blocks(chunks, layout, rest.size):
             inside = min(bisect_left(block.bounds, part.high - at), block.packets)
             at, packets = at + block.bounds[inside], packets + inside
             if at >= part.high:

@@ -147,6 +147,29 @@ def test_memory_use_does_not_grow_with_the_file(tmp_path, monkeypatch):
     assert peak < len(records) * 150 / 10
 
 
+def packet_sizes(path, damaged: list) -> list[int]:
+    piece = Piece(path.name, str(path), path.stat().st_size)
+    batches = captures.read_pieces([piece], Decoding("frame", ["stored_len"]), damaged.append)
+    return [size for batch in batches for size in batch["stored_len"].to_pylist()]
+
+
+def test_a_record_of_any_length_is_read(tmp_path):
+    path, damaged = tmp_path / "huge.pcap", []
+    path.write_bytes(capture([b"a", bytes(129 << 20), b"bc", b"def"]))
+    assert (packet_sizes(path, damaged), damaged) == ([1, 129 << 20, 2, 3], [])
+
+
+def test_a_false_length_is_not_buffered(tmp_path):
+    path, damaged = tmp_path / "false.pcap", []
+    path.write_bytes(capture([b"a"]) + b"\x10" * 16 + bytes(100 << 20))
+    tracemalloc.start()
+    sizes = packet_sizes(path, damaged)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (sizes, damaged[0].status) == ([1], "cut_off")
+    assert peak < 10 << 20
+
+
 def test_a_write_that_dies_leaves_nothing_to_list(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), create_whole(str(tmp_path / "a.pcap")) as file:
         file.write(b"half")
