@@ -4,11 +4,13 @@ A *window* is the shortest run from a line on that is long enough to be deleted.
 hash is a *fingerprint*. Two copies of a long enough run contain the same windows, so they are
 guaranteed to share fingerprints, and only positions whose fingerprint occurs elsewhere go on.
 
-Those matches are extended both ways, over the windows that chose the fingerprint. All positions
+Those matches are extended both ways, line by line, as far as a window can reach. All positions
 whose extensions agree form a group, in which each is held against the first alone. A line that a
 third of the corpus shares therefore makes no pairs. Overlapping extensions add up to the whole run.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def remove_repeated_runs(
     becomes empty. Other columns pass through, except those that have the name of a result.
     """
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
-    repeats = _later_windows(docs, min_lines, min_words).groupBy(F.col("document").alias(key))
+    repeats = _later_runs(docs, min_lines, min_words).groupBy(F.col("document").alias(key))
     by_document = repeats.agg(F.collect_set(F.struct("first", "last")).alias(spans))
     joined = docs.join(by_document, row_key("doc_id", "text") == F.col(key), "left")
 
@@ -55,29 +57,25 @@ def remove_repeated_runs(
     return with_fields(joined, result).drop(key, spans)
 
 
-def _later_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """``document``, ``first`` and ``last`` line of each window that is not the first of its kind."""
+def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """``document``, ``first`` and ``last`` line of each extension that is not the first such."""
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    document = row_key("doc_id", "text").alias("document")
-    hashed = materialise(docs.select(document, _lines(or_empty("text")).alias("lines")), "lines")
 
-    chosen = F.array_distinct(_windows(F.col("lines"), min_lines, min_words).minimum)
-    reach = min_lines - 1
-    positions = hashed.select(
-        "document",
-        F.inline(F.transform(chosen, lambda it: _position(F.col("lines"), it, reach))),
-    )
+    def long_enough(run: Column) -> Column:
+        return (F.size(run) >= min_lines) | (total(run.words) >= min_words)
+
+    # Extensions must overlap to take in the blank lines between them, so they grow to two at least.
+    longest = max(min_lines, 2)
+    document = row_key("doc_id", "text").alias("document")
+    chosen = let(_lines(or_empty("text")), lambda it: _fingerprints(it, longest, long_enough))
+    positions = materialise(docs.select(document, F.inline(chosen)), "fingerprints")
     counted = with_group_totals(
         positions, ["fingerprint"], ["document", "at"], places=(F.sum, F.lit(1))
     )
-    own = F.filter(
-        _windows(F.col("around"), min_lines, min_words),
-        lambda it: it.minimum.at == F.least(F.col("at"), F.lit(reach)),
-    )
+    extensions = F.inline(_extensions(longest, long_enough))
     extended = materialise(
-        counted.where(F.col("places") > 1).select("document", F.inline(own)).drop("minimum"),
-        "extended-matches",
+        counted.where(F.col("places") > 1).select("document", extensions), "extensions"
     )
     place = F.struct("document", "first")
     ranked = with_group_totals(extended, ["run"], ["document", "first"], earliest=(F.min, place))
@@ -98,36 +96,38 @@ def _lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), described), lambda line: line.words > 0)
 
 
-def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
-    """Each window's ``minimum`` (``hash`` and index ``at``), hash ``run`` and span of lines."""
+def _fingerprints(lines: Column, longest: int, long_enough: Callable) -> Column:
+    """Each window's smallest hash, its index ``at``, and the lines ``around`` it within reach."""
+    reach = longest - 1
 
-    def shortest_from(start: Column) -> Column:
-        runs = [F.slice(lines, start + 1, length) for length in range(1, min_lines + 1)]
-        return F.coalesce(
-            *[F.when(total(run.words) >= min_words, run) for run in runs[:-1]],
-            F.when(F.size(runs[-1]) == min_lines, runs[-1]),
-        )
+    def minimum_from(start: Column) -> Column:
+        runs = F.array(*[F.slice(lines, start + 1, length + 1) for length in range(longest)])
+        hashes = F.get(F.filter(runs, long_enough), 0)["hash"]
+        return let(hashes, lambda it: start + F.array_position(it, F.array_min(it)).cast("int") - 1)
 
-    def described(run: Column, start: Column) -> Column:
-        placed = F.transform(
-            run, lambda line, at: F.struct(line["hash"].alias("hash"), (start + at).alias("at"))
-        )
-        return F.struct(
-            F.array_min(placed).alias("minimum"),
-            F.xxhash64(run["hash"]).alias("run"),
-            F.array_min(run.number).alias("first"),
-            F.array_max(run.number).alias("last"),
-        )
+    def described(at: Column) -> Column:
+        around = F.slice(lines, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1).alias("around")
+        return F.struct(lines[at]["hash"].alias("fingerprint"), at.alias("at"), around)
 
-    windows = F.transform(F.transform(indices(F.size(lines)), shortest_from), described)
-    return F.filter(windows, lambda it: it.minimum.isNotNull())
+    minima = F.array_distinct(F.transform(indices(F.size(lines)), minimum_from))
+    return F.transform(F.filter(minima, lambda at: at.isNotNull()), described)
 
 
-def _position(lines: Column, minimum: Column, reach: int) -> Column:
-    """A fingerprint with its index and the lines around it, as far as a window can reach."""
-    around = F.slice(lines, F.greatest(minimum.at - reach, F.lit(0)) + 1, 2 * reach + 1)
-    return F.struct(
-        minimum["hash"].alias("fingerprint"), minimum.at.alias("at"), around.alias("around")
+def _extensions(longest: int, long_enough: Callable) -> Column:
+    """The hash and span of each long enough ``run`` that grows out of a fingerprint's line."""
+    own = F.least(F.col("at"), F.lit(longest - 1))
+    runs = [
+        F.slice("around", F.greatest(own - back, F.lit(0)) + 1, back + 1 + onward)
+        for back in range(longest)
+        for onward in range(longest - back)
+    ]
+    return F.transform(
+        F.filter(F.array(*runs), long_enough),
+        lambda run: F.struct(
+            F.xxhash64(run["hash"]).alias("run"),
+            F.array_min(run.number).alias("first"),
+            F.array_max(run.number).alias("last"),
+        ),
     )
 
 
