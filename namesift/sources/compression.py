@@ -7,7 +7,7 @@ error, so that Spark retries the task instead of setting a sound file aside.
 import bz2
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -36,8 +36,8 @@ def plain_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
         "gzip": partial(_inflate, window=zlib.MAX_WBITS + 16, many_members=True),
         "deflate": partial(_inflate, window=zlib.MAX_WBITS, many_members=False),
         "bzip2": _bunzip,
-        "snappy": partial(_unblock, codec_name="snappy"),
-        "lz4": partial(_unblock, codec_name="lz4_raw"),
+        "snappy": partial(_unblock, expand=_expand_snappy),
+        "lz4": partial(_unblock, expand=_expand_lz4),
     }
     return readers[codec](stream)
 
@@ -84,15 +84,18 @@ def _step(member, stored: bytes) -> bytes:
         raise UnreadableCapture(f"it does not decompress ({error})") from error
 
 
-def _unblock(stream: BinaryIO, codec_name: str) -> Iterator[bytes]:
+def _unblock(stream: BinaryIO, expand: Callable[[bytes, int, int], bytes | None]) -> Iterator[bytes]:
     """Hadoop's block framing: a block's plain length, then sized chunks that add up to it."""
-    codec = pa.Codec(codec_name)
+    usual = 0
     while start := stream.read(1):
         missing = int.from_bytes(start + _read_exactly(stream, 3), "big")
         while missing:
             chunk = _read_exactly(stream, int.from_bytes(_read_exactly(stream, 4), "big"))
-            plain = _expand(codec, chunk, missing)
+            plain = expand(chunk, missing, usual)
+            if plain is None:
+                raise UnreadableCapture("a chunk of it does not decompress")
             missing -= len(plain)
+            usual = len(plain) if missing else usual
             yield plain
 
 
@@ -106,18 +109,34 @@ def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     return bytes(data)
 
 
-def _expand(codec: pa.Codec, chunk: bytes, at_most: int) -> bytes:
-    """Decompress a chunk. Arrow doesn't tell its plain size, which is the least room it fits."""
+def _expand_snappy(chunk: bytes, at_most: int, _usual: int) -> bytes | None:
+    """A chunk begins with its plain size, seven bits to a byte and lowest first."""
+    size = 0
+    for place, byte in enumerate(chunk[:5]):
+        size |= (byte & 0x7F) << 7 * place
+        if byte < 0x80:
+            break
+    return _decompressed("snappy", chunk, size) if size <= at_most else None
+
+
+def _expand_lz4(chunk: bytes, at_most: int, usual: int) -> bytes | None:
+    """Neither a chunk nor Arrow tells its plain size, which is the least room that it fits.
+
+    Writers fill a chunk to their usual size or to the end of the block, so a search is rare.
+    """
 
     def fits(room: int) -> bool:
-        try:
-            codec.decompress(chunk, room)
-        except (OSError, pa.ArrowInvalid):
-            return False
-        return True
+        return _decompressed("lz4_raw", chunk, room) is not None
 
-    size = bisect_left(range(at_most), True, key=fits) if fits(at_most - 1) else at_most
+    likely = usual if 0 < usual < at_most else at_most
+    plain = _decompressed("lz4_raw", chunk, likely)
+    if plain is None or fits(likely - 1):
+        return _decompressed("lz4_raw", chunk, bisect_left(range(at_most), True, key=fits))
+    return plain
+
+
+def _decompressed(codec: str, chunk: bytes, room: int) -> bytes | None:
     try:
-        return codec.decompress(chunk, size, asbytes=True)
-    except (OSError, pa.ArrowInvalid) as error:
-        raise UnreadableCapture(f"it does not decompress ({error})") from error
+        return pa.decompress(chunk, room, codec, asbytes=True)
+    except (OSError, pa.ArrowInvalid):
+        return None

@@ -5,7 +5,9 @@ import gzip
 import io
 import random
 import zlib
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from namesift.sources.compression import CHUNK_BYTES, UnreadableCapture, codec_of, plain_chunks
@@ -35,6 +37,13 @@ def test_content_comes_back_in_limited_pieces(codec):
     assert max(map(len, chunks)) <= CHUNK_BYTES
 
 
+@pytest.mark.parametrize(("codec", "calls_per_chunk"), [("snappy", 1), ("lz4", 2.5)])
+def test_chunks_are_not_decompressed_again_and_again(codec, calls_per_chunk):
+    with patch.object(pa, "decompress", wraps=pa.decompress) as decompress:
+        chunks = read(STORED[codec](), codec)
+    assert len(chunks) <= decompress.call_count <= calls_per_chunk * len(chunks)
+
+
 @pytest.mark.parametrize("codec", COMPRESSED)
 def test_zero_padding_at_the_end_is_harmless(codec):
     assert b"".join(read(STORED[codec]() + bytes(8), codec)) == DATA
