@@ -9,8 +9,9 @@ level shows how much of that comes to light when cells are halved, on a sample o
 is scaled up by its sampling rate (a recursive sketch; Braverman and Ostrovsky, 2010). Halving a
 cell with one dominant name reveals next to nothing, so heavy names add no sampling noise.
 
-Estimates are typically within 0.05 bits. The known weak spot is a group that two names dominate:
-with a chance of 1 in 16,384 they share a cell, and the estimate is up to one bit too low.
+Two dominant names share a cell with a chance of 1 in 16,384, which would hide up to a bit. A
+summary therefore holds three independently hashed copies, and the estimate is their median. It is
+typically within 0.05 bits, and such a pair misleads it about once in a hundred million.
 
 A summary is a list of counters. It is built by an ordinary aggregation, merged by addition, and
 does not depend on the order of the rows.
@@ -26,7 +27,8 @@ from namesift.operators.entropy import frequencies
 
 COUNTERS_PER_LEVEL = 8192
 LEVELS = 32
-MOST_COUNTERS = LEVELS * COUNTERS_PER_LEVEL
+COPIES = 3
+MOST_COUNTERS = COPIES * LEVELS * COUNTERS_PER_LEVEL
 
 # A level with fewer occupied cells hides under 0.02 bits, and would add more noise than that.
 FEWEST_SAMPLED_CELLS = 128
@@ -34,17 +36,18 @@ FEWEST_SAMPLED_CELLS = 128
 
 def sketch(rows: DataFrame, of: str, by: Sequence[str] = ()) -> DataFrame:
     """One summary, ``counters``, of the values of the column ``of`` for each group."""
-    hashed = F.xxhash64(of)
+    copies = rows.withColumn("copy", F.explode(F.lit(list(range(COPIES)))))
+    hashed = F.xxhash64("copy", of)
     coin_flips = F.shiftrightunsigned(hashed, 32).bitwiseOR(1 << LEVELS - 1)
     level = F.bit_count(coin_flips.bitwiseAND(-coin_flips) - 1)
     cell = level * COUNTERS_PER_LEVEL + F.pmod(hashed, F.lit(COUNTERS_PER_LEVEL))
-    return _gather(frequencies(rows, [*by, cell.cast("int").alias("cell")]), by)
+    return _gather(frequencies(copies, [*by, "copy", cell.cast("int").alias("cell")]), by)
 
 
 def merge(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries into the very ones that their pooled rows would have given."""
     counters = sketches.select(*by, F.inline("counters"))
-    return _gather(frequencies(counters, [*by, "cell"], "packets"), by)
+    return _gather(frequencies(counters, [*by, "copy", "cell"], "packets"), by)
 
 
 def estimate(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +59,7 @@ def estimate(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     level = F.col("level")
     own_position = COUNTERS_PER_LEVEL + F.col("cell") % COUNTERS_PER_LEVEL
     position = F.call_function("shiftright", own_position, deepest - level)
-    halves = counters.groupBy(*by, "level", F.shiftright(position, 1)).agg(
+    halves = counters.groupBy(*by, "copy", "level", F.shiftright(position, 1)).agg(
         total_of(F.when(position % 2 == 0, F.col("packets"))).alias("lower"),
         total_of(F.when(position % 2 == 1, F.col("packets"))).alias("upper"),
         F.count("*").alias("counters"),
@@ -64,7 +67,7 @@ def estimate(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     lower, upper, whole = F.col("lower"), F.col("upper"), level == 0
     unsplit = F.when(whole, 0.0).otherwise(n_log_n(lower + upper))
-    levels = halves.groupBy(*by, "level").agg(
+    levels = halves.groupBy(*by, "copy", "level").agg(
         F.sum(F.when(whole, lower + upper)).alias("packets"),
         F.sum("counters").alias("counters"),
         F.sum(n_log_n(lower) + n_log_n(upper) - unsplit).alias("logs"),
@@ -72,16 +75,20 @@ def estimate(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     total = total_of("packets")
     logs = F.greatest(F.sum(F.col("logs") * F.pow(2.0, level)), F.lit(0.0))
-    return (
+    copies = (
         levels.where(whole | (F.col("cells") >= FEWEST_SAMPLED_CELLS))
-        .groupBy(*by)
+        .groupBy(*by, "copy")
         .agg(
             total.alias("packets"),
-            entropy_from_sums(total, F.max("counters"), logs).alias("entropy_estimate"),
+            entropy_from_sums(total, F.max("counters"), logs).alias("bits"),
         )
     )
+    return copies.groupBy(*by).agg(
+        F.coalesce(F.max("packets"), F.lit(0)).alias("packets"),
+        F.coalesce(F.median("bits"), F.lit(0.0)).alias("entropy_estimate"),
+    )
 
 
 def _gather(counters: DataFrame, by: Sequence[str]) -> DataFrame:
-    listed = F.sort_array(F.collect_list(F.struct("cell", "packets")))
+    listed = F.sort_array(F.collect_list(F.struct("copy", "cell", "packets")))
     return counters.groupBy(*by).agg(listed.alias("counters"))

@@ -45,7 +45,23 @@ def test_entropy_sketch_is_small_and_close(spark, shape):
     assert estimate.packets == 1_000_000
     exact = entropy(rows, ["dns_qname"]).first().entropy
     assert estimate.entropy_estimate == pytest.approx(exact, abs=0.1)
-    assert sketch.select(F.size("counters")).first()[0] < 70_000 < entropy_sketch.MOST_COUNTERS
+    sizes = sketch.select(F.inline("counters")).groupBy("copy").count().collect()
+    assert max(size for _, size in sizes) < 70_000 < entropy_sketch.MOST_COUNTERS / len(sizes)
+
+
+def test_two_names_that_share_a_cell_in_one_copy_still_give_a_bit(spark):
+    names = spark.range(700).select(F.format_string("h%d.example.com", "id").alias("name"))
+    cells = entropy_sketch.sketch(names, "name", ["name"]).select("name", F.inline("counters"))
+    sharing = cells.groupBy("copy", "cell").agg(F.min("name"), F.max("name")).collect()
+    pairs = [(a, b) for *_, a, b in sharing if a != b]
+    assert pairs
+    pairs += [("h260.example.com", "h500.example.com"), ("h301.example.com.", "h423.example.com.")]
+    rows = [(number, name) for number, pair in enumerate(pairs) for name in pair * 5]
+
+    sketches = entropy_sketch.sketch(spark.createDataFrame(rows, ["pair", "name"]), "name", ["pair"])
+
+    bits = [row.entropy_estimate for row in entropy_sketch.estimate(sketches, ["pair"]).collect()]
+    assert bits == pytest.approx([1.0] * len(pairs))
 
 
 def test_merged_sketches_equal_the_sketch_of_all_rows(spark):
