@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesift.functions import names
-from namesift.functions.clock import micros, micros_between, shifted, slot, utc_hour
+from namesift.functions.clock import micros, micros_between, slot, utc_hour
 from namesift.functions.information import entropy_of_counts
 from namesift.functions.names import DEFAULT_LEVEL
-from namesift.operators.skew import salted_join
-from namesift.operators.summaries import frequent_values
+from namesift.operators.skew import shuffle_partitions
 from namesift.operators.traffic import below_suffixes
 from namesift.sources.dns_wire import SERVER_FAILURE
 from namesift.workspace import materialise
@@ -22,13 +21,6 @@ MIRROR_TOLERANCE = timedelta(milliseconds=2)
 # first because sorting is fastest when the leading column decides most comparisons.
 LOOKUP_KEY = ["dns_txid", "client_port", "server_port", "client", "server", "name"]
 
-# Matching handles this many timeouts of one lookup key in one place.
-_TIMEOUTS_PER_PERIOD = 6
-
-# An instant is crowded if it has this many packets, and one of this many parts of them all.
-LEAST_CROWD = 50_000
-_MOST_CROWDS = 2000
-
 _MIRRORED = ["src", "dst", "src_port", "dst_port", "dns_txid", "dns_is_response", "dns_qtype"]
 
 
@@ -85,51 +77,29 @@ def takes_part() -> Column:
 def match_responses(packets: DataFrame, timeout: timedelta = RESPONSE_TIMEOUT) -> DataFrame:
     """Each distinct query, with its time and key, and the first response within ``timeout``.
 
-    Matching divides the work by key and time. That fails for a crowd of equal packets at a single
-    instant, as from a stopped clock. There the first packet of each key stands in for the others,
-    which are then given its response.
+    This is an as-of join without pairs. In the order of key and time, a query's response is the
+    next one after it. That order is cut into equally long stretches wherever they fall, so a flood
+    on one key, or at one instant of a stopped clock, is spread like any other traffic. Each stretch
+    is also shown the first response beyond its end.
     """
-    instant, packet = [*LOOKUP_KEY, "ts"], ["file_name", "packet_no"]
-    keyed = packets.where(takes_part()).withColumns(lookup_key())
-    rows = keyed.select(*instant, "dns_is_response", *packet, "dns_rcode")
-    crowded_times = _crowded_times(packets)
-    if not crowded_times:
-        return _first_responses(rows.distinct(), timeout)
-
-    crowded = F.unix_micros("ts").isin(crowded_times)
-    first = F.min(F.struct(*packet, "dns_rcode")).alias("first")
-    stand_ins = rows.where(crowded).groupBy(*instant, "dns_is_response").agg(first)
-    thinned = rows.where(~crowded).distinct().union(stand_ins.select("*", "first.*").drop("first"))
-    matched = materialise(_first_responses(thinned, timeout), "matches")
-    crowd = rows.where(crowded & ~F.col("dns_is_response")).select(*instant, *packet).distinct()
-    answered = salted_join(crowd, matched.where(crowded).drop(*packet), instant, packet, "left")
-    return matched.where(~crowded).unionByName(answered)
-
-
-def _crowded_times(packets: DataFrame) -> list[int]:
-    """The few instants, in microseconds, that each hold a sizeable part of all packets."""
-    frequent = frequent_values(packets, F.unix_micros("ts"), _MOST_CROWDS)
-    return [row.value for row in frequent.where(F.col("estimate") >= LEAST_CROWD).collect()]
-
-
-def _first_responses(distinct: DataFrame, timeout: timedelta) -> DataFrame:
-    """An as-of join without pairs.
-
-    Queries and responses are sorted together, latest first, and each query takes the earliest
-    response so far. A key that is reused without end is split into short periods, and a response
-    early in one period is also shown to the period before.
-    """
-    is_response = F.col("dns_is_response")
-    response = F.struct("ts", "file_name", "packet_no", "dns_rcode")
-    period = _TIMEOUTS_PER_PERIOD * timeout
-    reaches_back = F.when(is_response, shifted("ts", -timeout)).otherwise(F.col("ts"))
-    periods = F.explode(F.sequence(slot(reaches_back, period), slot("ts", period)))
+    is_response, partitions = F.col("dns_is_response"), shuffle_partitions(packets)
+    order = [*LOOKUP_KEY, "ts", "dns_is_response", "file_name", "packet_no", "dns_rcode"]
+    rows = packets.where(takes_part()).withColumns(lookup_key()).select(*order).distinct()
+    ranged = rows.repartitionByRange(partitions, *order)
+    stretches = materialise(ranged.select(F.spark_partition_id().alias("stretch"), "*"), "lookups")
+
+    first = F.min(F.when(is_response, F.struct(*order)))
+    beyond = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = stretches.groupBy("stretch").agg(F.min(first).over(beyond).alias("next"))
+    shown = stretches.union(ends.where(F.col("next").isNotNull()).select("stretch", "next.*"))
+
     later = (
-        Window.partitionBy(*LOOKUP_KEY, "period")
+        Window.partitionBy(*LOOKUP_KEY, "stretch")
         .orderBy(F.desc("ts"), is_response.desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    followed = distinct.withColumn("period", periods).withColumn(
+    response = F.struct("ts", "file_name", "packet_no", "dns_rcode")
+    followed = shown.repartitionById(partitions, "stretch").withColumn(
         "next", F.min(F.when(is_response, response)).over(later)
     )
     answer = F.when(micros_between("ts", "next.ts") <= micros(timeout), F.col("next"))
