@@ -58,15 +58,18 @@ def heavy_nodes(packets: DataFrame, parts: int = 200) -> DataFrame:
 def registered_domain_entropy(packets: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     """Name entropy per registered ``domain``: a public suffix plus one label.
 
-    Rules follow the public suffix list: ``*.`` stands for any first label, ``!`` marks an
+    Rules follow the public suffix list: ``*`` stands for any one label, ``!`` marks an
     exception, the longest match wins, and an unknown top-level label is a public suffix itself.
     """
     rules = _parse_rules(suffix_rules)
     deepest_rule = rules.agg(F.max("rule_labels")).scalar()
-    nodes = with_nodes(_normalised_counts(packets), deepest=deepest_rule)
+    nodes = with_nodes(_normalised_counts(packets), shallowest=0, deepest=deepest_rule)
     matches = join_small(nodes, rules, ["node"], ["name"], "left")
 
-    matched = F.when(F.col("rule_labels") <= names.label_count("name"), F.col("rule_labels"))
+    last = F.split(names.last_labels("name", F.col("rule_labels")), r"\.")
+    agreeing = F.zip_with("pattern", last, lambda wanted, label: (wanted == "*") | (wanted == label))
+    fits = (F.col("rule_labels") <= names.label_count("name")) & F.array_min(agreeing)
+    matched = F.when(fits, F.col("rule_labels"))
     public_labels = F.coalesce(
         F.max(F.when(F.col("exception"), matched)) - 1, F.max(matched), F.lit(1)
     )
@@ -76,8 +79,11 @@ def registered_domain_entropy(packets: DataFrame, suffix_rules: DataFrame) -> Da
 
 
 def _parse_rules(suffix_rules: DataFrame) -> DataFrame:
+    """Each rule's labels as a ``pattern``, and the ``node`` to the right of its last wildcard."""
+    text = F.regexp_replace("rule_text", r"\A!", "")
     return suffix_rules.select(
-        F.regexp_replace("rule_text", r"\A!?(\*\.)?", "").alias("node"),
+        F.regexp_replace(text, r"(?s)\A(.*\.)?\*(\.|\z)", "").alias("node"),
+        F.split(text, r"\.").alias("pattern"),
         names.label_count("rule_text").alias("rule_labels"),
         F.col("rule_text").startswith("!").alias("exception"),
     )

@@ -5,11 +5,12 @@ from collections import Counter
 from contextlib import suppress
 from functools import cache
 
+from namesift.operators.name_tree import registered_domain_entropy
 from namesift.plans.clients import network_entropy
 from namesift.plans.name_tree import heavy_suffix_tree
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_rows
+from tests.support.tables import query, read_rows, to_spark
 
 
 def test_heavy_nodes(spark, data_dir):
@@ -26,6 +27,21 @@ def test_heavy_nodes(spark, data_dir):
     assert_same_rows(heavy_suffix_tree(spark, data_dir), expected)
 
 
+def test_a_wildcard_stands_for_one_label_anywhere_in_a_rule(spark):
+    rules = ["s3.*.cloud", "*.*.deep", "!city.*.deep", "gov.*", "a*.test"]
+    domains = {
+        "w.shop.s3.eu.cloud": "shop.s3.eu.cloud",
+        "w.shop.s4.eu.cloud": "eu.cloud",
+        "w.shop.a.b.deep": "shop.a.b.deep",
+        "w.city.b.deep": "city.b.deep",
+        "w.tax.gov.any": "tax.gov.any",
+        "w.shop.ab.test": "ab.test",
+    }
+    table = to_spark(spark, [{"rule_text": rule} for rule in rules], "suffix_rules")
+    scores = registered_domain_entropy(to_spark(spark, list(map(query, domains))), table)
+    assert_same_rows(scores, [(domain, 1, 1, 0.0) for domain in domains.values()])
+
+
 def test_network_entropy(spark, data_dir):
     blocks = {}
     for row in read_rows(data_dir, "networks"):
