@@ -1,52 +1,58 @@
-"""Pairs of domains with nearly the same clients: a set-similarity join.
+"""Pairs of domains with nearly the same clients: a set-similarity join by MinHash bands.
 
-Comparing all domains of each client would be quadratic in a gateway's domains. Instead, clients
-are ordered by how many domains they ask for, rarest first. Two sets that overlap enough must meet
-within their first few clients in that order (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so
-gateways, which come last, bring together hardly any pairs that don't qualify.
-
-Most other meetings are discarded inside the join, by bounds from the set sizes and by two bitmaps
-of each domain. Parity bits (Sandes, Teodoro and Melo, 2017) rule out pairs of small sets for
-certain. MinHash bits (Li and Koenig, 2010) rule out pairs of large ones, and lose a qualifying
-pair with a chance of about one in a million. The surviving pairs are counted exactly.
+Joining domains on a common client is quadratic wherever clients are a few busy resolvers. Here two
+domains meet only if several of their MinHash values agree at once, which dissimilar sets rarely
+manage however popular their members are. Domains with the same signature enter the bands as one.
+The pairs that meet are then counted exactly.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesift.operators.skew import SALT, salted_join, with_group_totals, with_salt
+from namesift.operators.skew import salted_join, with_group_totals
 from namesift.workspace import materialise
 
-BITMAP_BITS = 256
-PARITY_WORDS = [f"parity_{word}" for word in range(BITMAP_BITS // 64)]
-MINHASH_WORDS = [f"minhash_{word}" for word in range(BITMAP_BITS // 64)]
+MISS_RATE = 1e-3
 
-# MinHash bits may differ by this many standard deviations more than a qualifying pair's do.
-MINHASH_MARGIN = 5
+# Bands are as long as they can be while a pair at the threshold agrees in this share of them.
+LEAST_BAND_AGREEMENT = 0.07
+LONGEST_BAND = 16
 
-# The domains of one client are compared in shards of about this many.
+# A domain's clients are signed, and a bucket's members compared, in shards of about these sizes.
+CLIENTS_PER_SHARD = 100_000
 DOMAINS_PER_SHARD = 2_000
-MOST_SHARDS = 256
 
 
 def similar_domains(
-    links: DataFrame, least_jaccard: float = 0.6, least_clients: int = 5
+    links: DataFrame,
+    least_jaccard: float = 0.6,
+    least_clients: int = 5,
+    miss_rate: float = MISS_RATE,
 ) -> DataFrame:
-    """All pairs of domains whose clients, by the distinct ``(src, domain)`` links, are so alike."""
+    """The pairs of domains whose clients, by the distinct ``(src, domain)`` links, are so alike.
+
+    Every pair reported qualifies, and its figures are exact. A pair right at the threshold is
+    missed with a chance of ``miss_rate``, and a more similar one far less often.
+    """
     if not 0 < least_jaccard <= 1:
         raise ValueError("the least Jaccard similarity must be above 0 and at most 1")
     least = Fraction(least_jaccard).limit_denominator(10_000)
-    links = _described(materialise(links, "links"), least_clients)
-    candidates = _candidates(links, least).withColumnRenamed("smaller", "domain")
+    sized = with_group_totals(links, ["domain"], ["src"], size=(F.sum, F.lit(1)))
+    links = materialise(sized.where(F.col("size") >= least_clients), "links")
+
+    bands, rows = _band_shape(least_jaccard, miss_rate)
+    signed = materialise(_signatures(links, bands, rows), "signatures")
+    candidates = _domain_pairs(signed, materialise(_meetings(signed).distinct(), "meetings"))
+    candidates = candidates.where(_at_least(F.col("size"), least, F.col("larger_size")))
 
     members = links.select("domain", "src")
     wanted = salted_join(members, candidates, ["domain"], ["src"])
     found = wanted.join(members.toDF("larger", "src"), ["larger", "src"])
-    pairs = found.groupBy("domain", "larger", "both_sizes").agg(F.count("*").alias("shared"))
-    shared, either = F.col("shared"), F.col("both_sizes") - F.col("shared")
+    pairs = found.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+    shared, either = F.col("shared"), F.col("size") + F.col("larger_size") - F.col("shared")
     return pairs.where(_at_least(shared, least, either)).select(
         F.least("domain", "larger").alias("domain_a"),
         F.greatest("domain", "larger").alias("domain_b"),
@@ -55,77 +61,58 @@ def similar_domains(
     )
 
 
-def _described(links: DataFrame, least_clients: int) -> DataFrame:
-    """The links of large enough domains, with their ``size`` and bitmaps, and client ``reach``."""
-    hashed, bit = F.xxhash64("src"), F.col("bit")
-    bins = links.groupBy("domain", F.pmod(hashed, F.lit(BITMAP_BITS)).alias("bit")).agg(
-        F.count("*").alias("clients"), F.min(hashed).alias("least_hash")
-    )
+def _band_shape(least_jaccard: float, miss_rate: float) -> tuple[int, int]:
+    lengths = range(1, LONGEST_BAND + 1)
+    rows = max((it for it in lengths if least_jaccard**it >= LEAST_BAND_AGREEMENT), default=1)
+    agreement = least_jaccard**rows
+    return 1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement)), rows
 
-    def bitmap(words: list[str], number: Column) -> list[Column]:
-        placed = F.call_function("shiftleft", number.bitwiseAND(1), bit % 64)
-        return [
-            F.bit_or(F.when(F.floor(bit / 64) == word, placed).otherwise(0)).alias(name)
-            for word, name in enumerate(words)
-        ]
-
-    sized = bins.groupBy("domain").agg(
-        F.sum("clients").alias("size"),
-        *bitmap(PARITY_WORDS, F.col("clients")),
-        *bitmap(MINHASH_WORDS, F.xxhash64("least_hash")),
-    )
-    large = salted_join(links, sized.where(F.col("size") >= least_clients), ["domain"], ["src"])
-    described = with_group_totals(large, ["src"], ["domain"], reach=(F.sum, F.lit(1)))
-    # A client of a single domain is shared with none. It still counts in that domain's size.
-    return materialise(described.where(F.col("reach") > 1), "described-links")
-
-
-def _candidates(links: DataFrame, least: Fraction) -> DataFrame:
-    """A superset of the qualifying pairs, as ``smaller``, ``larger`` and ``both_sizes``."""
-    least_shared = least / (1 + least)
-    links = _with_clients_left(links)
-    left, size = F.col("clients_left"), F.col("size")
-    shards = F.least(F.ceil(F.col("reach") / DOMAINS_PER_SHARD), F.lit(MOST_SHARDS))
-    described = F.struct("size", "domain", "clients_left", *PARITY_WORDS, *MINHASH_WORDS)
-    smaller = links.where(_at_least(left, 2 * least_shared, size)).select(
-        "src", F.pmod(F.xxhash64("domain"), shards).alias("shard"), described.alias("x")
-    )
-    larger = links.where(_at_least(left, least, size)).select(
-        "src", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), described.alias("y")
-    )
 
-    x, y = F.col("x"), F.col("y")
-    both_sizes = x["size"] + y["size"]
-    surely_unshared, minhash_distance = (
-        sum(F.bit_count(x[word].bitwiseXOR(y[word])) for word in words)
-        for words in (PARITY_WORDS, MINHASH_WORDS)
-    )
-    possible = (
-        (x < y)
-        & _at_least(x["size"], least, y["size"])
-        & _at_least(F.least(x["clients_left"], y["clients_left"]), least_shared, both_sizes)
-        & _at_least(both_sizes - surely_unshared, 2 * least_shared, both_sizes)
-        & (minhash_distance <= _greatest_minhash_distance(least))
+def _signatures(links: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Each ``domain`` and ``size`` with one of ``buckets`` per band, and their hash ``signature``."""
+    shard = F.pmod(F.xxhash64("src"), F.ceil(F.col("size") / CLIENTS_PER_SHARD))
+    shards = links.groupBy("domain", "size", shard).agg(F.collect_list(F.xxhash64("src")).alias("of"))
+    minima = F.transform(
+        F.sequence(F.lit(1), F.lit(bands * rows)),
+        lambda seed: F.array_min(F.transform("of", lambda client: F.xxhash64(seed, client))),
     )
-    met = smaller.join(larger, ["src", "shard"]).where(possible)
-    return met.select(
-        x["domain"].alias("smaller"), y["domain"].alias("larger"), both_sizes.alias("both_sizes")
-    ).distinct()
-
-
-def _with_clients_left(links: DataFrame) -> DataFrame:
-    """Add how many of the domain's clients have at least this link's reach."""
-    salted = with_salt(links, ["src"])
-    tier = ["domain", "reach", SALT]
-    from_here_on = Window.partitionBy("domain").orderBy(F.desc("reach"))
-    tiers = salted.groupBy(*tier).agg(F.sum(F.count("*")).over(from_here_on).alias("clients_left"))
-    return salted.join(tiers, tier)
-
-
-def _greatest_minhash_distance(least: Fraction) -> float:
-    differs = (1 - least) / 2
-    expected = BITMAP_BITS * differs
-    return expected + MINHASH_MARGIN * math.sqrt(expected * (1 - differs))
+    parts = shards.groupBy("domain", "size").agg(F.collect_list(minima).alias("parts"))
+
+    def in_bands(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(bands * rows), F.lit(rows))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(values, start, rows)))
+
+    def lesser(some: Column, others: Column) -> Column:
+        return F.zip_with(some, others, lambda one, other: F.least(one, other))
+
+    buckets = F.aggregate("parts", F.col("parts")[0], lesser, in_bands).alias("buckets")
+    return parts.select("domain", "size", buckets).withColumn("signature", F.xxhash64("buckets"))
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """A row for every bucket that a ``signature`` shares with a greater ``other``."""
+    distinct = signed.select("signature", "buckets").distinct()
+    members = distinct.select("signature", F.explode("buckets").alias("bucket"))
+    counted = with_group_totals(members, ["bucket"], ["signature"], crowd=(F.sum, F.lit(1)))
+    shared, shards = counted.where(F.col("crowd") > 1), F.ceil(F.col("crowd") / DOMAINS_PER_SHARD)
+    own = shared.select("bucket", F.pmod("signature", shards).alias("shard"), "signature")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    others = shared.select("bucket", every_shard, F.col("signature").alias("other"))
+    met = own.join(others, ["bucket", "shard"]).where(F.col("signature") < F.col("other"))
+    return met.select("signature", "other")
+
+
+def _domain_pairs(signed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """``domain``, ``size``, ``larger`` and ``larger_size``, for equal or meeting signatures."""
+    domains = signed.select("signature", F.struct("size", "domain").alias("one"))
+    repeated = domains.groupBy("signature").count().where(F.col("count") > 1)
+    kin = meetings.union(repeated.select("signature", "signature"))
+    halves = salted_join(domains, kin, ["signature"], ["one"])
+    pairs = salted_join(domains.toDF("other", "two"), halves, ["other"], ["two"])
+    once = pairs.where((F.col("signature") != F.col("other")) | (F.col("one") < F.col("two")))
+    small, large = F.least("one", "two"), F.greatest("one", "two")
+    columns = [small["domain"], small["size"], large["domain"], large["size"]]
+    return once.select(columns).toDF("domain", "size", "larger", "larger_size")
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -129,4 +129,24 @@ def test_no_similar_pair_is_missed(spark, campaign_links, monkeypatch, least):
 
     links = spark.createDataFrame(list(campaign_links), "src string, domain string")
     assert expected
-    assert_same_rows(similarity.similar_domains(links, least), expected)
+    assert_same_rows(similarity.similar_domains(links, least, miss_rate=1e-7), expected)
+
+
+def test_domains_behind_a_few_resolvers_rarely_meet(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CLIENTS_PER_SHARD", 3)
+    rng = random.Random(0)
+    clients = {f"d{number:04d}": set(rng.sample(range(60), 8)) for number in range(1500)}
+    clients |= {f"twin-{it}": {*sorted(clients[it])[2:], 60, 61} for it in sorted(clients)[:100]}
+    pairs = [
+        (a, b, shared := len(clients[a] & clients[b]), shared / (16 - shared))
+        for a, b in combinations(sorted(clients), 2)
+    ]
+    expected = {pair for pair in pairs if pair[3] >= 0.6}
+    rows = [(str(src), domain, 8) for domain, own in clients.items() for src in own]
+    links = spark.createDataFrame(rows, "src string, domain string, size long")
+
+    found = set(similarity.similar_domains(links.drop("size")).collect())
+
+    assert found <= expected and len(found) >= 0.95 * len(expected) >= 95
+    signed = similarity._signatures(links, *similarity._band_shape(0.6, similarity.MISS_RATE))
+    assert similarity._meetings(signed).count() < 0.02 * len(pairs)
