@@ -6,13 +6,13 @@ Only the last step reads a stream in order, since where a message starts depends
 By then each byte is there once, so sequence numbers limit a stream to 4 GiB, read page by page.
 """
 
-import heapq
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from itertools import batched, chain, groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,7 +36,8 @@ PAGE = [*STREAM, "page_start"]
 # A direction's segments look for their SYN in periods of this length.
 _PERIOD = timedelta(minutes=1)
 
-_BATCH_ROWS = 2048
+# Payloads are worked on in steps of about this many bytes, each of which needs a few numbers.
+STEP_BYTES = 2 << 20
 
 _STREAM_SCHEMA = extended(pa.schema(map(IpDecoder.schema.field, DIRECTION)), isn=pa.int64())
 _PAGE_SCHEMA = extended(_STREAM_SCHEMA, page_start=pa.int64(), content=pa.binary())
@@ -81,7 +82,7 @@ def reassemble(frames: DataFrame) -> DataFrame:
     return (
         _page_pieces(_with_isn(segments))
         .repartition(*PAGE)
-        .sortWithinPartitions(*PAGE, "offset")
+        .sortWithinPartitions(*PAGE, "micros", "file_name", "packet_no", "offset")
         .mapInArrow(_page_batches, from_arrow_schema(_PAGE_SCHEMA))
         .repartition(*STREAM)
         .sortWithinPartitions(*PAGE)
@@ -123,55 +124,97 @@ def _page_pieces(segments: DataFrame) -> DataFrame:
     )
 
 
-def _page_batches(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = ((*page, _page_content(own)) for page, own in _grouped_rows(pieces, len(PAGE)))
-    for group in batched(pages, _BATCH_ROWS):
-        yield pa.record_batch(list(zip(*group)), schema=_PAGE_SCHEMA)
-
-
-def _page_content(pieces: Iterable[tuple]) -> bytes:
-    """A page's bytes up to its first gap. Where pieces overlap, the one sent first wins."""
-    content, covering = bytearray(), []
-    for offset, *sent, payload in chain(pieces, [(SEQUENCE_SPACE, b"")]):
-        while covering and len(content) < offset:
-            _, start, winner = covering[0]
-            content += winner[len(content) - start : offset - start]
-            if len(content) >= start + len(winner):
-                heapq.heappop(covering)
-        if len(content) < offset:
-            break
-        heapq.heappush(covering, (sent, offset, payload))
-    return bytes(content)
-
-
-def _message_batches(pages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    messages = (
-        (*stream, number, len(message), message)
-        for stream, own in _grouped_rows(pages, len(STREAM))
-        for number, message in enumerate(_messages(own), start=1)
-    )
-    for group in batched(messages, _BATCH_ROWS):
-        *described, content = zip(*group)
-        questions = Questions(Spans.of(pa.array(content, pa.binary())))
-        columns = [*described, questions.type(), questions.name()]
-        yield pa.record_batch(columns, schema=_MESSAGE_SCHEMA)
-
-
-def _messages(pages: Iterable[tuple[int, bytes]]) -> Iterator[bytes]:
-    """The messages, each after two bytes of length, in a stream's pages up to the first gap."""
-    pending, read = bytearray(), 0
-    for page_start, content in pages:
-        if page_start != read:
-            return
-        pending += content
-        read += len(content)
-        while len(pending) >= (end := 2 + int.from_bytes(pending[:2], "big")):
-            yield bytes(pending[2:end])
-            del pending[:end]
-
-
-def _grouped_rows(batches: Iterable[pa.RecordBatch], key_columns: int) -> Iterator[tuple]:
-    """Sorted rows as their leading key, and an iterator over the other columns of that key."""
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for key, group in groupby(rows, lambda row: row[:key_columns]):
-        yield key, (row[key_columns:] for row in group)
+def _page_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's bytes up to its first gap, from its pieces in the order they were sent."""
+    unfinished, last_page = [], []
+    for step in _steps(batches, "payload"):
+        pieces = pa.concat_batches([*unfinished, step])
+        firsts, page_of = _groups(pieces, PAGE)
+        payloads, offsets = Spans.of(pieces["payload"]), pieces["offset"].to_numpy()
+        sizes = payloads.end - payloads.start
+
+        # A page has a gap once its pieces' bytes are used up, unless more of them are to come.
+        room = np.append(np.add.reduceat(sizes, firsts)[:-1], PAGE_BYTES)
+        starts = np.cumsum(room + 1) - (room + 1)
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        source = np.arange(len(piece)) + payloads.start[0]
+        place = source + (offsets - payloads.start)[piece]
+        fits = place < room[page_of[piece]]
+
+        # Pieces lie in the order they were sent, so the byte with the least index wins its place.
+        gap = payloads.end[-1]
+        winners = np.full(starts[-1] + PAGE_BYTES + 1, gap)
+        np.minimum.at(winners, (starts[page_of[piece]] + place)[fits], source[fits])
+        gaps = np.flatnonzero(winners == gap)
+        painted = payloads.data[np.minimum(winners, gap - 1)]
+        content = Spans(painted, starts, gaps[np.searchsorted(gaps, starts)]).to_arrow()
+        pages = pa.record_batch([*pieces.select(PAGE).take(firsts), content], schema=_PAGE_SCHEMA)
+
+        yield pages[:-1]
+        won = winners[starts[-1] :]
+        unfinished = [pieces.take(np.unique(piece[won[won < gap] - source[0]]))]
+        last_page = [pages[-1:]]
+    yield from last_page
+
+
+def _message_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The messages, each after two bytes of length, in each stream's pages up to the first gap."""
+    unread, messages_read = [], 0
+    for step in _steps(batches, "content"):
+        pages = pa.concat_batches([*unread, step.cast(_PAGE_SCHEMA)])
+        firsts, stream_of = _groups(pages, STREAM)
+        content, page_starts = Spans.of(pages["content"]), pages["page_start"].to_numpy()
+
+        origins = np.zeros(len(firsts), np.int64)
+        origins[0] = page_starts[0] if unread else 0
+        starts = content.start[firsts]
+        joins_on = page_starts - origins[stream_of] == content.start - starts[stream_of]
+        ends = starts + np.add.reduceat((content.end - content.start) * joins_on, firsts)
+        messages, stream = _messages(Spans(content.data, starts, ends))
+
+        earlier = np.where(stream == 0, messages_read, 0) - np.searchsorted(stream, stream)
+        numbers = np.arange(1, len(stream) + 1) + earlier
+        questions = Questions(messages)
+        described = [numbers, messages.end - messages.start, questions.type(), questions.name()]
+        streams = pages.select(STREAM).take(firsts)
+        yield pa.record_batch([*streams.take(stream), *described], schema=_MESSAGE_SCHEMA)
+
+        of_last = messages.end[stream == len(firsts) - 1]
+        done = of_last.max(initial=starts[-1])
+        rest = [[origins[-1] + done - starts[-1]], [content.data[done : ends[-1]].tobytes()]]
+        unread = [pa.record_batch([*streams[-1:], *rest], schema=_PAGE_SCHEMA)]
+        messages_read = len(of_last) + (messages_read if len(firsts) == 1 else 0)
+
+
+def _messages(streams: Spans) -> tuple[Spans, np.ndarray]:
+    """The whole messages of streams that lie one after another, and the stream of each.
+
+    Every byte is read as the start of a message, which says where the next would start. Following
+    those jumps in doubling strides finds the true starts in a logarithmic number of passes.
+    """
+    nowhere = streams.end[-1]
+    at = np.arange(nowhere + 1)
+    data = np.append(streams.data[:nowhere], [0, 0])
+    stream = np.searchsorted(streams.start, at, "right") - 1
+    after = at + 2 + (data[:-1] << 8 | data[1:])
+    jump = np.where(after < streams.end[stream], after, nowhere)
+
+    starts = streams.start[streams.start < streams.end]
+    while len(further := jump[starts][jump[starts] < nowhere]):
+        starts, jump = np.concatenate([starts, further]), jump[jump]
+    whole = np.sort(starts[after[starts] <= streams.end[stream[starts]]])
+    return Spans(streams.data, whole + 2, after[whole]), stream[whole]
+
+
+def _steps(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        steps = pc.binary_length(batch[column]).to_numpy().cumsum() // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(batch)]
+        yield from (batch[start:end] for start, end in pairwise(cuts))
+
+
+def _groups(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by a key: each group's first row, and each row's group."""
+    changes = [pc.not_equal(column[1:], column[:-1]).fill_null(False) for column in rows.select(key)]
+    opens = np.append(True, np.logical_or.reduce([it.to_numpy(False) for it in changes]))
+    return np.flatnonzero(opens), opens.cumsum() - 1

@@ -167,6 +167,7 @@ def test_answer_extraction(spark, data_dir, framed):
 @pytest.mark.parametrize("page_bytes", [tcp.PAGE_BYTES, 16])
 def test_tcp_reassembly(spark, data_dir, framed, as_on_a_cluster, monkeypatch, page_bytes):
     monkeypatch.setattr(tcp, "PAGE_BYTES", page_bytes)
+    monkeypatch.setattr(tcp, "STEP_BYTES", 3 * page_bytes)
     expected = []
     for stream, placed in tcp_streams(framed).items():
         data = bytearray()
