@@ -1,12 +1,11 @@
 """Decoding a capture folder into a stored packet table, run after run.
 
 A store holds the ``packets``, divided by UTC day, the ``loaded_files``, and a ``quarantine`` list
-of damaged files. Each run takes the files that are not loaded yet. Its packets become visible
+of damaged files. Each run takes the paths that are not loaded yet. Its packets become visible
 together with the record of their files, so a run can be stopped anywhere and simply started again.
 A file is loaded as it is found, so captures should get their visible name only when complete.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -16,10 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.functions.clock import utc_day
 from namesift.operators.entropy import entropies
-from namesift.sources import captures
+from namesift.sources import captures, listing
 from namesift.sources.decoders import DnsDecoder
-from namesift.sources.filesystem import StoredFile, list_files
 from namesift.sources.store import Store, Table
+from namesift.workspace import materialise
 
 _DECODED = {
     column.name: column.dataType.simpleString()
@@ -27,9 +26,13 @@ _DECODED = {
     if column.name != "frame"
 }
 
-PACKETS = Table("packets", {**_DECODED, "day": "date"}, partition="day")
-LOADED_FILES = Table("loaded_files", {"file_name": "string", "stored_bytes": "bigint"})
-QUARANTINE = Table("quarantine", {"file_name": "string", "status": "string", "reason": "string"})
+PACKETS = Table("packets", {**_DECODED, "path": "string", "day": "date"}, partition="day")
+LOADED_FILES = Table("loaded_files", {"file_name": "string", "path": "string", "size": "bigint"})
+QUARANTINE = Table("quarantine", {"path": "string", "status": "string", "reason": "string"})
+
+# The scan's rows about damaged files are written along with the packets. Having no time, they
+# land in a partition of their own, from where they are moved to the quarantine.
+_SCANNED = Table(PACKETS.name, {**PACKETS.columns, **QUARANTINE.columns}, PACKETS.partition)
 
 
 @dataclass(frozen=True)
@@ -37,14 +40,11 @@ class WrittenLoad:
     """A run whose packets are written, but invisible until its files are recorded."""
 
     store: Store
-    listing: DataFrame
+    files: DataFrame
 
     def record(self) -> None:
         """Put the files on record and commit, which publishes their packets."""
-        self.store.append(LOADED_FILES, self.listing.coalesce(1))
-        damaged = self.listing.where(F.col("status") != captures.OK)
-        if not damaged.isEmpty():
-            self.store.append(QUARANTINE, damaged.coalesce(1))
+        self.store.append(LOADED_FILES, self.files)
         self.store.commit(datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ"))
 
 
@@ -52,46 +52,53 @@ def ingest_captures(spark: SparkSession, folder: str, store_folder: str) -> int:
     """Load the captures in ``folder`` that the store doesn't have yet; return their number."""
     store = Store(spark, store_folder)
     files = unloaded_files(spark, folder, store)
-    if files:
-        write_packets(spark, files, store).record()
-    return len(files)
-
-
-def unloaded_files(spark: SparkSession, folder: str, store: Store) -> list[StoredFile]:
-    """The visible files in ``folder`` whose names are not on the store's record."""
-    visible = [file for file in list_files(spark, folder) if not file.hidden]
-    new = captures.listing(spark, visible).join(store.read(LOADED_FILES), "file_name", "left_anti")
-    names = {row.file_name for row in new.select("file_name").collect()}
-    return [file for file in visible if file.name in names]
-
-
-def write_packets(spark: SparkSession, files: Sequence[StoredFile], store: Store) -> WrittenLoad:
-    """Decode ``files`` into the packet table, noting the damaged ones in the same pass."""
-    damaged = captures.DamageLog(spark)
-    packets = captures.scan(spark, files, DnsDecoder, list(_DECODED), damaged)
-    store.append(PACKETS, packets.withColumn("day", utc_day("ts")))
-    return WrittenLoad(store, captures.listing(spark, files, damaged))
+    if count := files.count():
+        write_packets(files, store).record()
+    return count
+
+
+def unloaded_files(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    """The visible files in ``folder`` at this moment whose paths are not on the store's record."""
+    visible = listing.list_files(spark, folder).where(~listing.is_hidden())
+    new = visible.join(store.read(LOADED_FILES), "path", "left_anti")
+    return materialise(new.hint("rebalance"), "new-files")
+
+
+def write_packets(files: DataFrame, store: Store) -> WrittenLoad:
+    """Decode listed files into the packet table, noting the damaged ones in the same pass."""
+    rows = captures.scan(files.withColumn("file_name", F.col("path")), DnsDecoder, list(_DECODED))
+    derived = {
+        "file_name": listing.base_name("file_name"),
+        "path": F.coalesce("file_name", "damage.file_name"),
+        "day": utc_day("ts"),
+        "status": F.col("damage.status"),
+        "reason": F.col("damage.reason"),
+    }
+    timeless = _SCANNED.partition_of(None)
+    if timeless in store.append(_SCANNED, rows.withColumns(derived)):
+        store.append(QUARANTINE, store.take(_SCANNED, [timeless]))
+    return WrittenLoad(store, files)
 
 
 def load_account(spark: SparkSession, folder: str, store_folder: str) -> DataFrame:
     """The ``status`` and stored packets of each loaded file, and of ``folder``'s hidden ones."""
     store = Store(spark, store_folder)
-    stored = store.read(PACKETS).groupBy("file_name").agg(
+    stored = store.read(PACKETS).groupBy("path").agg(
         F.count("*").alias("packets"),
         F.count("dns_qname").alias("dns_packets"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    loaded = store.read(LOADED_FILES).join(store.read(QUARANTINE), "file_name", "left")
-    hidden = captures.listing(spark, [file for file in list_files(spark, folder) if file.hidden])
-    statuses = loaded.select("file_name", F.coalesce("status", F.lit(captures.OK)).alias("status"))
-    statuses = statuses.union(hidden.select("file_name", "status"))
-    return statuses.join(stored, "file_name", "left").fillna(0, ["packets", "dns_packets"])
+    loaded = store.read(LOADED_FILES).join(store.read(QUARANTINE), "path", "left")
+    hidden = listing.hidden_and_empty_files(spark, folder).where(listing.is_hidden())
+    statuses = loaded.select("file_name", "path", "status").fillna(captures.OK, "status")
+    statuses = statuses.union(hidden.select("file_name", "path", F.lit(captures.HIDDEN)))
+    return statuses.join(stored, "path", "left").drop("path").fillna(0, ["packets", "dns_packets"])
 
 
 def daily_totals(packets: DataFrame) -> DataFrame:
     """The files, packets and name entropy of each day of the stored packet table."""
-    variables = {"file": ["file_name"], "name": ["dns_qname"]}
+    variables = {"file": ["path"], "name": ["dns_qname"]}
     return entropies(packets, variables, ["day"], skip_nulls=True).select(
         "day",
         F.col("file_values").alias("files"),

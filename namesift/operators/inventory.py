@@ -1,18 +1,17 @@
 """What a set of capture files holds and costs, and which of them are copies."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.operators.skew import with_group_totals
-from namesift.sources import pcap
-from namesift.sources.captures import HIDDEN, UNREADABLE, DamageLog, listing, scan
+from namesift.sources import listing, pcap
+from namesift.sources.captures import CUT_OFF, OK, UNREADABLE, scan
 from namesift.sources.compression import UnreadableCapture
-from namesift.sources.filesystem import StoredFile
 from namesift.sources.pieces import Piece, piece_chunks, whole_file_tasks
 from namesift.workspace import materialise
 
@@ -28,18 +27,26 @@ _DIGEST_SCHEMA = pa.schema(
 )
 
 
-def file_contents(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
-    """The ``listing`` of the visible files, with their packet and byte counts."""
-    damaged = DamageLog(spark)
-    packets = scan(spark, files, "dns", ["file_name", "stored_len", "dns_qname"], damaged)
-    contents = packets.groupBy("file_name").agg(
-        F.count("*").alias("packets"),
+def file_contents(files: DataFrame) -> DataFrame:
+    """A listing's visible files with their ``codec``, ``status``, and packet and byte counts."""
+    visible = files.where(~listing.is_hidden())
+    by_path = visible.withColumn("file_name", F.col("path"))
+    rows = scan(by_path, "dns", ["file_name", "stored_len", "dns_qname"])
+    contents = rows.groupBy(F.coalesce("file_name", "damage.file_name").alias("path")).agg(
+        F.count("stored_len").alias("packets"),
         F.sum("stored_len").alias("frame_bytes"),
         F.count("dns_qname").alias("dns_packets"),
+        F.bool_or(F.col("damage.status") == UNREADABLE).alias("unreadable"),
+    )
+    status = F.when(F.col("unreadable"), UNREADABLE).when(~F.col("unreadable"), CUT_OFF)
+    return visible.join(contents, "path", "left").select(
+        "file_name",
+        "path",
+        listing.codec().alias("codec"),
+        F.col("size").alias("stored_bytes"),
+        status.otherwise(OK).alias("status"),
+        *[F.coalesce(count, F.lit(0)).alias(count) for count in _CONTENT],
     )
-    contents = materialise(contents, "file-contents")
-    visible = listing(spark, files, damaged).where(F.col("status") != HIDDEN)
-    return visible.join(contents, "file_name", "left").fillna(0, _CONTENT)
 
 
 def codec_totals(contents: DataFrame) -> DataFrame:
@@ -51,10 +58,9 @@ def codec_totals(contents: DataFrame) -> DataFrame:
     )
 
 
-def content_digests(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def content_digests(files: DataFrame) -> DataFrame:
     """The size, ``plain_bytes``, and SHA-256 ``digest`` of each readable file once decompressed."""
-    tasks = whole_file_tasks(spark, [file for file in files if not file.hidden])
-    return tasks.mapInArrow(_digest_batches, from_arrow_schema(_DIGEST_SCHEMA))
+    return whole_file_tasks(files).mapInArrow(_digest_batches, from_arrow_schema(_DIGEST_SCHEMA))
 
 
 def find_copies(digests: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -74,13 +80,12 @@ def find_copies(digests: DataFrame, arrivals: DataFrame) -> DataFrame:
     return grouped.select("file_name", "plain_bytes", "copies", original)
 
 
-def without_copies(spark: SparkSession, files: Sequence[StoredFile]) -> list[StoredFile]:
+def without_copies(files: DataFrame) -> DataFrame:
     """A listing with one file of each content. Unreadable files stay, for the scan to name."""
-    digests = materialise(content_digests(spark, files), "digests")
+    digests = materialise(content_digests(files), "digests")
     grouped = with_group_totals(digests, ["digest"], ["path"], kept=(F.min, "path"))
-    surplus = grouped.where(F.col("path") != F.col("kept")).select("path")
-    skipped = {row.path for row in surplus.collect()}
-    return [file for file in files if file.path not in skipped]
+    surplus = grouped.where(F.col("path") != F.col("kept"))
+    return materialise(files.join(surplus, "path", "left_anti"), "originals")
 
 
 def _digest_batches(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from namesift.operators import clients, evidence, infrastructure, inventory, tcp
 from namesift.sources.archive import capture_folder
 from namesift.sources.captures import read_captures
 from namesift.sources.decoders import decode_frames
-from namesift.sources.filesystem import list_files
+from namesift.sources.listing import list_files
 from namesift.sources.ntp import NtpDecoder
 from namesift.sources.tables import read_table
 from namesift.workspace import fresh_folder
@@ -27,7 +27,7 @@ def capture_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_scan_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the captures of each kind of compression hold, and what they take to store."""
     files = list_files(spark, capture_folder(spark, data_dir))
-    return inventory.codec_totals(inventory.file_contents(spark, files))
+    return inventory.codec_totals(inventory.file_contents(files))
 
 
 def capture_scan_ip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def src_qname_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which captures are the same once decompressed, and which of them came first."""
-    digests = inventory.content_digests(spark, list_files(spark, capture_folder(spark, data_dir)))
+    digests = inventory.content_digests(list_files(spark, capture_folder(spark, data_dir)))
     return inventory.find_copies(digests, read_table(spark, data_dir, "capture_files"))
 
 

@@ -15,8 +15,9 @@ from namesift.operators.inventory import without_copies
 from namesift.operators.ranking import RANKING_LENGTH, top_suffixes
 from namesift.operators.traffic import dns_packets
 from namesift.shared_path import refuse_existing
-from namesift.sources.captures import DamageLog, fail_on, scan, warn_of
-from namesift.sources.filesystem import Paths, list_files
+from namesift.sources.captures import scan, warn_of_all
+from namesift.sources.filesystem import Paths
+from namesift.sources.listing import list_files
 from namesift.sources.score_text import write_ranking
 from namesift.sources.tables import read_declared
 from namesift.workspace import cached
@@ -66,19 +67,32 @@ def build_report(counts: DataFrame, level: int, length: int = RANKING_LENGTH) ->
     """The report for a table of distinct ``dns_qname`` with their ``packets``.
 
     The sums for the overall entropy ride along through the aggregation by suffix, in which shallow
-    names form a null group. So the names are read once, and only the suffixes are cached.
+    names form a null group. So the names are read once, and only the suffixes are cached. Rows
+    about ``damage``, if there is such a column, ride along too and are named in warnings.
     """
+    riders = [name for name in counts.columns if name == "damage"]
     suffix = names.suffix("dns_qname", level).alias("suffix")
-    canonical = counts.groupBy(suffix, names.canonical("dns_qname")).agg(
+    canonical = counts.groupBy(suffix, names.canonical("dns_qname"), *riders).agg(
         F.sum("packets").alias("packets"),
         F.count("*").alias("stored_names"),
         F.sum(n_log_n(F.col("packets"))).alias("stored_logs"),
     )
     carried = [F.sum(name).alias(name) for name in ("stored_names", "stored_logs")]
-    with cached(summarise(canonical, ["suffix"], "names", *carried)) as scores:
-        overall = entropy_from_sums(F.sum("packets"), F.sum("stored_names"), F.sum("stored_logs"))
-        fqdn_entropy, total = scores.agg(overall, total_of("packets")).first()
-        ranking = top_suffixes(scores.dropna(subset="suffix"), length).collect()
+    with cached(summarise(canonical, ["suffix", *riders], "names", *carried)) as scores:
+        if riders:
+            warn_of_all(scores)
+            scores = scores.where(F.col("damage").isNull())
+        return report_of_scores(scores, "stored_names", "stored_logs", length)
+
+
+def report_of_scores(scores: DataFrame, values: str, logs: str, length: int = RANKING_LENGTH) -> Report:
+    """The report for scores by suffix, in which a null suffix stands for the shallow names.
+
+    The columns ``values`` and ``logs`` hold each suffix's part of the sums for the overall entropy.
+    """
+    overall = entropy_from_sums(F.sum("packets"), F.sum(values), F.sum(logs))
+    fqdn_entropy, total = scores.agg(overall, total_of("packets")).first()
+    ranking = top_suffixes(scores.dropna(subset="suffix"), length).collect()
     ranked = sorted(RankedSuffix(row.rank, row.suffix, row.entropy) for row in ranking)
     return Report(fqdn_entropy, tuple(ranked), total)
 
@@ -99,15 +113,10 @@ def report_on_captures(
     capture that was delivered under several names or compressions counts once.
     """
     refuse_existing(spark, output)
-    damaged = DamageLog(spark)
     files = list_files(spark, paths)
-    if skip_copies:
-        files = without_copies(spark, files)
-    packets = scan(spark, files, columns=["dns_qname"], on_damage=fail_on if strict else damaged)
-    report = report_on_packets(packets, output, level, length=length)
-    for damage in damaged:
-        warn_of(damage)
-    return report
+    rows = scan(without_copies(files) if skip_copies else files, None, ["dns_qname"], strict=strict)
+    counts = frequencies(rows.dropna(how="all"), ["dns_qname", "damage"])
+    return _published(spark, build_report(counts, level, length), output)
 
 
 def report_on_table(
@@ -130,7 +139,11 @@ def report_on_packets(
     """Like ``report_on_captures``, for any DataFrame with a ``dns_qname`` column."""
     spark = packets.sparkSession
     refuse_existing(spark, output)
-    report = build_report(frequencies(dns_packets(packets), ["dns_qname"]), level, length)
+    counts = frequencies(dns_packets(packets), ["dns_qname"])
+    return _published(spark, build_report(counts, level, length), output)
+
+
+def _published(spark: SparkSession, report: Report, output: str) -> Report:
     print(report)
     write_ranking(report.to_table(spark), output)
     return report

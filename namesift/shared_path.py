@@ -22,6 +22,16 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def location(self) -> str:
+        """The URI with any mount table resolved, for tasks that don't go through Hadoop."""
+        if self._path.toUri().getScheme() != "viewfs":
+            return str(self)
+        mounted = self._path
+        while not self._system.exists(mounted):
+            mounted = mounted.getParent()
+        rest = str(self).removeprefix(mounted.toString())
+        return self._system.resolvePath(mounted).toString() + rest
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -47,6 +57,10 @@ class SharedPath:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete the file or folder, which the caller must have made itself in this run."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename the file, into a folder that exists."""
         if not self._system.rename(self._path, target._path):

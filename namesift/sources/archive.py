@@ -17,7 +17,7 @@ def restore_folder(archive: DataFrame, folder: str) -> str:
     The executors write the files, and each appears only when complete, so the folder can be one
     that a stream is watching.
     """
-    folder = str(SharedPath(archive.sparkSession, folder))
+    folder = SharedPath(archive.sparkSession, folder).location()
     filesystem.make_folder(folder)
 
     def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

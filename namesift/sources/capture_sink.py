@@ -24,7 +24,7 @@ def write_captures(frames: DataFrame, folder: str, series: Column) -> None:
     """
     spark = frames.sparkSession
     refuse_existing(spark, folder)
-    folder = str(SharedPath(spark, folder))
+    folder = SharedPath(spark, folder).location()
     filesystem.make_folder(folder)
 
     def write_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,15 +13,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.sources import pcap
 from namesift.sources.compression import NO_CODEC, UnreadableCapture, codec_of
 from namesift.sources.decoders import DecoderChoice, Decoding
-from namesift.sources.filesystem import Paths, StoredFile, list_files
-from namesift.sources.pieces import TASK_BYTES, Piece, piece_chunks, scan_tasks
+from namesift.sources.filesystem import Paths
+from namesift.sources.listing import list_files
+from namesift.sources.pieces import TASK_BYTES, Piece, piece_chunks, scan_tasks, whole_file_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -32,16 +32,6 @@ BATCH_BYTES = 2 << 20
 # Compressed files up to this plain size are checked in memory; larger ones are inflated twice.
 CHECKED_IN_MEMORY_BYTES = 128 << 20
 
-_LISTING_SCHEMA = pa.schema(
-    {
-        "file_name": pa.string(),
-        "codec": pa.string(),
-        "stored_bytes": pa.int64(),
-        "status": pa.string(),
-        "reason": pa.string(),
-    }
-)
-
 
 class Damage(NamedTuple):
     """What is wrong with a file whose ``status`` is ``UNREADABLE`` or ``CUT_OFF``."""
@@ -54,6 +44,8 @@ class Damage(NamedTuple):
         return f"capture {self.file_name} is {self.status.replace('_', ' ')}: {self.reason}"
 
 
+_DAMAGE_TYPE = pa.struct(dict.fromkeys(Damage._fields, pa.string()))
+
 DamageHandler = Callable[[Damage], None]
 
 
@@ -71,28 +63,10 @@ def fail_on(damage: Damage) -> None:
     raise DamagedCaptureError(str(damage))
 
 
-class DamageLog:
-    """A handler that gathers the damage all tasks meet, in the same pass that reads the packets.
-
-    It is complete once the whole scan has run. Being a set, it is not misled by repeated tasks.
-    """
-
-    class _Union(AccumulatorParam):
-        def zero(self, value: set) -> set:
-            return set()
-
-        def addInPlace(self, gathered: set, more: set) -> set:
-            gathered.update(more)
-            return gathered
-
-    def __init__(self, spark: SparkSession):
-        self._gathered = spark.sparkContext.accumulator(set(), self._Union())
-
-    def __call__(self, damage: Damage) -> None:
-        self._gathered.add({tuple(damage)})
-
-    def __iter__(self) -> Iterator[Damage]:
-        return (Damage(*damage) for damage in sorted(self._gathered.value))
+def warn_of_all(rows: DataFrame) -> None:
+    """Name the file of every ``damage`` in a table, without holding them all at once."""
+    for row in rows.select("damage").dropna().hint("rebalance").toLocalIterator():
+        warn_of(Damage(*row.damage))
 
 
 def read_captures(
@@ -113,45 +87,38 @@ def read_captures(
         strict: fail, naming the file, if a capture is unreadable or cut off.
         task_bytes: about how many plain bytes one task reads.
     """
-    on_damage = fail_on if strict else warn_of
-    return scan(spark, list_files(spark, paths), decoder, columns, on_damage, task_bytes)
+    decoding = Decoding.chosen(spark, decoder, columns)
+
+    def read_task(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return read_pieces(_pieces_in(listed), decoding, fail_on if strict else warn_of)
+
+    tasks = scan_tasks(list_files(spark, paths, passed_over=strict), task_bytes)
+    return tasks.mapInArrow(read_task, from_arrow_schema(decoding.schema))
 
 
 def scan(
-    spark: SparkSession,
-    files: Sequence[StoredFile],
+    files: DataFrame,
     decoder: DecoderChoice = None,
     columns: Sequence[str] | None = None,
-    on_damage: DamageHandler = warn_of,
+    *,
+    strict: bool = False,
     task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
-    """``read_captures`` for files that are listed already. Tasks call ``on_damage`` as they go."""
-    decoding = Decoding.chosen(spark, decoder, columns)
-
-    def read_task(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [Piece(**row) for batch in listed for row in batch.to_pylist()]
-        return read_pieces(pieces, decoding, on_damage)
+    """``read_captures`` for a listing, or a stream of listed files, with one more column.
 
-    tasks = scan_tasks(spark, [file for file in files if not file.hidden], task_bytes)
-    return tasks.mapInArrow(read_task, from_arrow_schema(decoding.schema))
+    ``damage`` is null for packets. Each damaged file adds a row that has nothing but its ``Damage``.
+    """
+    decoding = Decoding.chosen(files.sparkSession, decoder, columns)
+    schema = decoding.schema.append(pa.field("damage", _DAMAGE_TYPE))
 
+    def read_task(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        damaged = []
+        for batch in read_pieces(_pieces_in(listed), decoding, fail_on if strict else damaged.append):
+            yield batch.append_column("damage", pa.nulls(len(batch), _DAMAGE_TYPE))
+        yield pa.RecordBatch.from_pylist([{"damage": it._asdict()} for it in damaged], schema)
 
-def listing(
-    spark: SparkSession, files: Sequence[StoredFile], damaged: Iterable[Damage] = ()
-) -> DataFrame:
-    """Files as rows of ``file_name``, ``codec``, ``stored_bytes``, ``status`` and ``reason``."""
-    known = {damage.file_name: damage._asdict() for damage in damaged}
-    rows = [
-        {
-            "file_name": file.name,
-            "codec": codec_of(file.name),
-            "stored_bytes": file.size,
-            "status": HIDDEN if file.hidden else OK,
-            **known.get(file.name, {}),
-        }
-        for file in files
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING_SCHEMA))
+    tasks = whole_file_tasks(files) if files.isStreaming else scan_tasks(files, task_bytes)
+    return tasks.mapInArrow(read_task, from_arrow_schema(schema))
 
 
 def read_pieces(
@@ -170,6 +137,10 @@ def read_pieces(
         yield decoding(pcap.frames_of(waiting))
 
 
+def _pieces_in(listed: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    return (Piece(**row) for batch in listed for row in batch.to_pylist())
+
+
 def _blocks(piece: Piece, on_damage: DamageHandler) -> Iterator[pcap.NumberedBlock]:
     try:
         chunks, record_bytes = _checked_chunks(piece)

@@ -17,21 +17,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from namesift.sources.captures import fail_on, read_pieces, warn_of
-from namesift.sources.decoders import DEFAULT_DECODER, Decoding
-from namesift.sources.filesystem import files_matching, split_paths
+from namesift.sources.decoders import DECODER_SETTING, DEFAULT_DECODER, DecoderError, Decoding
+from namesift.sources.filesystem import files_matching, setting, split_paths
 from namesift.sources.pieces import Piece
 from namesift.workspace import ship_package
 
 
 def register_pcap(spark: SparkSession) -> None:
-    """Make the format ``pcap`` known to a session."""
+    """Make the format ``pcap`` known to a session, with the decoder that its setting names now.
+
+    Spark plans a Python source where no settings can be seen, so register again after changing it.
+    A read fails rather than use a decoder that the setting no longer names.
+    """
     ship_package()
-    spark.dataSource.register(PcapSource)
+    chosen = {"session_decoder": spark.conf.get(DECODER_SETTING, DEFAULT_DECODER)}
+    spark.dataSource.register(type(PcapSource.__name__, (PcapSource,), chosen))
 
 
 class PcapSource(DataSource):
     """Capture files at ``path``, with the columns of the chosen decoder."""
 
+    session_decoder = DEFAULT_DECODER
+
     @classmethod
     def name(cls) -> str:
         return "pcap"
@@ -42,15 +49,17 @@ class PcapSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         strict = self.options.get("strict", "false").lower() == "true"
-        return _PcapReader(self.options["path"], self._decoding(schema.names), strict)
+        assumed = None if "decoder" in self.options else self.session_decoder
+        return _PcapReader(self.options["path"], self._decoding(schema.names), strict, assumed)
 
     def _decoding(self, columns: list[str]) -> Decoding:
-        return Decoding(self.options.get("decoder", DEFAULT_DECODER), columns)
+        return Decoding(self.options.get("decoder", self.session_decoder), columns)
 
 
 class _PcapReader(DataSourceReader):
-    def __init__(self, paths: str, decoding: Decoding, strict: bool):
+    def __init__(self, paths: str, decoding: Decoding, strict: bool, assumed_setting: str | None):
         self._paths, self._decoding, self._strict = paths, decoding, strict
+        self._assumed_setting = assumed_setting
 
     def partitions(self) -> list[InputPartition]:
         files = [file for file in files_matching(split_paths(self._paths)) if not file.hidden]
@@ -58,4 +67,6 @@ class _PcapReader(DataSourceReader):
         return [InputPartition(pieces) for pieces in tasks or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        if self._assumed_setting not in (None, setting(DECODER_SETTING) or DEFAULT_DECODER):
+            raise DecoderError(f"{DECODER_SETTING} has changed; call register_pcap again")
         return read_pieces(partition.value, self._decoding, fail_on if self._strict else warn_of)

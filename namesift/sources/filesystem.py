@@ -1,6 +1,7 @@
 """Listing, reading and writing capture files on local disk, HDFS and object stores.
 
-Python tasks cannot reach Hadoop's file systems, so this goes through ``pyarrow.fs``.
+Python tasks cannot reach Hadoop's file systems, so this goes through ``pyarrow.fs``. It is given the
+session's settings for S3, and reads those for HDFS from Hadoop's own files.
 """
 
 import posixpath
@@ -14,15 +15,25 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from namesift.shared_path import SharedPath
-
 Paths = str | PathLike | list[str] | tuple[str, ...]
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Arrow's options for S3, and the settings that a session holds them under.
+_S3_SETTINGS = {
+    "endpoint_override": "spark.hadoop.fs.s3a.endpoint",
+    "region": "spark.hadoop.fs.s3a.endpoint.region",
+    "access_key": "spark.hadoop.fs.s3a.access.key",
+    "secret_key": "spark.hadoop.fs.s3a.secret.key",
+    "session_token": "spark.hadoop.fs.s3a.session.token",
+}
+
+HIDING_MARKS = (".", "_")
+
 # Unfinished files that a lost task may have left. They are nobody's input, so no listing has them.
 _DRAFT_PREFIX = ".namesift-draft-"
 
@@ -48,7 +59,7 @@ class StoredFile(NamedTuple):
     @property
     def hidden(self) -> bool:
         """Markers and unfinished files start with a dot or an underscore."""
-        return self.name.startswith((".", "_"))
+        return self.name.startswith(HIDING_MARKS)
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -56,26 +67,25 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, host, inner = _URI.fullmatch(path).groups()
     storage = f"{_ARROW_SCHEMES.get(scheme, scheme or 'file')}://{host or ''}/"
     if storage not in _connections:
-        _connections[storage] = fs.FileSystem.from_uri(storage)
+        _connections[storage] = _connect(storage)
     system, root = _connections[storage]
     return system, root.rstrip("/") + inner
 
 
+def setting(key: str) -> str | None:
+    """A setting of the session, as seen from one of its tasks or from the process that owns it."""
+    if task := TaskContext.get():
+        return task.getLocalProperty(key)
+    session = SparkSession.getActiveSession()
+    return session and session.conf.get(key, None)
+
+
 def make_folder(path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     system, inner = locate(path)
     system.create_dir(inner)
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[StoredFile]:
-    """The files, hidden ones included, at a file, folder, pattern or comma-separated list.
-
-    Patterns can use ``*``, ``?``, ``[a-z]`` and ``{one,other}``. Subfolders are not entered, a file
-    that is named twice is listed once, and a path that matches nothing is an error.
-    """
-    return files_matching([str(SharedPath(spark, pattern)) for pattern in split_paths(paths)])
-
-
 def split_paths(paths: Paths) -> list[str]:
     """The members of a list, or of a comma-separated text, of paths and patterns."""
     if isinstance(paths, list | tuple):
@@ -84,7 +94,7 @@ def split_paths(paths: Paths) -> list[str]:
 
 
 def files_matching(patterns: Iterable[str]) -> list[StoredFile]:
-    """``list_files`` without a session, where a pattern without a scheme means the local disk."""
+    """The files, hidden and empty ones too, at some patterns, for callers without a session."""
     found = set()
     for pattern in patterns:
         matches = list(_matching(pattern))
@@ -121,6 +131,20 @@ def create_whole(path: str) -> Iterator[pa.NativeFile]:
     system.move(draft, inner)
 
 
+def _connect(storage: str) -> tuple[fs.FileSystem, str]:
+    try:
+        if storage.startswith("s3:"):
+            given = {name: value for name, key in _S3_SETTINGS.items() if (value := setting(key))}
+            if given:
+                return fs.S3FileSystem(**given), storage.removeprefix("s3://")
+        return fs.FileSystem.from_uri(storage)
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(
+            f"cannot open {storage}: captures are read through PyArrow, which supports file, s3, "
+            f"gs, abfs and, given libhdfs, hdfs ({error})"
+        ) from error
+
+
 def _info(path: str) -> fs.FileInfo:
     system, inner = locate(path)
     return system.get_file_info(inner)
@@ -144,6 +168,6 @@ def _matching(pattern: str) -> Iterator[tuple[str, fs.FileInfo]]:
         parent, _, name = pattern.rstrip("/").rpartition("/")
         for folder, _ in _matching(parent + "/"):
             for entry in _children(folder):
-                hidden_folder = not entry.is_file and entry.base_name.startswith((".", "_"))
+                hidden_folder = not entry.is_file and entry.base_name.startswith(HIDING_MARKS)
                 if fnmatchcase(entry.base_name, name.replace("[^", "[!")) and not hidden_folder:
                     yield posixpath.join(folder, entry.base_name), entry

@@ -7,7 +7,6 @@ walk of the range before it ends at that very offset; other ranges are walked ag
 one. The cut is therefore exact, whatever the packets contain.
 """
 
-import heapq
 import struct
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,9 +14,10 @@ from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from namesift.sources import filesystem, pcap
+from namesift.sources import filesystem, listing, pcap
 from namesift.sources.compression import (
     CHUNK_BYTES,
     NO_CODEC,
@@ -25,7 +25,6 @@ from namesift.sources.compression import (
     codec_of,
     plain_chunks,
 )
-from namesift.sources.filesystem import StoredFile
 from namesift.workspace import scratch_path, ship_package
 
 TASK_BYTES = 128 << 20
@@ -51,11 +50,6 @@ class Piece(NamedTuple):
     start: int | None = None
     first_packet_no: int = 1
 
-    @property
-    def work(self) -> int:
-        """About how many plain bytes the piece holds."""
-        return self.size * (1 if codec_of(self.path) == NO_CODEC else COMPRESSION_RATIO)
-
 
 _PIECE_SCHEMA = pa.schema(
     {
@@ -64,24 +58,29 @@ _PIECE_SCHEMA = pa.schema(
         "size": pa.int64(),
         "start": pa.int64(),
         "first_packet_no": pa.int64(),
-        "task": pa.int32(),
     }
 )
 
 
-def scan_tasks(spark: SparkSession, files: Sequence[StoredFile], task_bytes: int) -> DataFrame:
-    """The pieces of ``files`` as rows, with one partition for each task."""
-    whole = _whole(files)
-    slots = spark.sparkContext.defaultParallelism
-    fair_share = max(task_bytes * LEAST_CUT_SHARE, sum(piece.work for piece in whole) / slots)
-    small = [piece for piece in whole if piece.work <= fair_share]
-    large = [piece for piece in whole if piece.work > fair_share]
-    return _balanced(spark, small + _cut_up(spark, large, task_bytes), task_bytes)
+def scan_tasks(files: DataFrame, task_bytes: int) -> DataFrame:
+    """The pieces of a listing's visible files, with one partition for each task."""
+    spark, whole = files.sparkSession, _whole(files)
+    total, largest = _measure(whole)
+    fair_share = max(task_bytes * LEAST_CUT_SHARE, total / spark.sparkContext.defaultParallelism)
+    if largest <= fair_share:
+        return _dealt_out(whole, total, task_bytes)
+    # Fewer files than the cluster has cores can each exceed one core's share.
+    large = [Piece(*row) for row in whole.where(_work() > fair_share).collect()]
+    cut = [piece._asdict() for piece in _cut_up(spark, large, task_bytes)]
+    pieces = spark.createDataFrame(pa.Table.from_pylist(cut, _PIECE_SCHEMA))
+    return _dealt_out(whole.where(_work() <= fair_share).union(pieces), total, task_bytes)
 
 
-def whole_file_tasks(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+def whole_file_tasks(files: DataFrame) -> DataFrame:
     """Like ``scan_tasks``, for work that has to see each file from start to end."""
-    return _balanced(spark, _whole(files), TASK_BYTES)
+    whole = _whole(files)
+    total = 0 if whole.isStreaming else _measure(whole)[0]
+    return _dealt_out(whole, total, TASK_BYTES)
 
 
 def piece_chunks(piece: Piece) -> Iterator[bytes]:
@@ -96,22 +95,25 @@ def piece_chunks(piece: Piece) -> Iterator[bytes]:
             yield stream.read(min(CHUNK_BYTES, piece.size - done))
 
 
-def _whole(files: Sequence[StoredFile]) -> list[Piece]:
-    return [Piece(file.name, file.path, file.size) for file in files]
+def _whole(files: DataFrame) -> DataFrame:
+    from_the_start = {"start": F.lit(None).cast("long"), "first_packet_no": F.lit(1).cast("long")}
+    return files.where(~listing.is_hidden()).withColumns(from_the_start).select(*Piece._fields)
+
+
+def _work() -> Column:
+    """About how many plain bytes a file holds."""
+    return F.col("size") * F.when(listing.codec() == NO_CODEC, 1).otherwise(COMPRESSION_RATIO)
+
+
+def _measure(files: DataFrame) -> tuple[int, int]:
+    count, total, largest = files.agg(F.count("*"), F.sum(_work()), F.max(_work())).collect()[0]
+    return (total or 0) + max(count - 1, 0) * OPENING_BYTES, largest or 0
 
 
-def _balanced(spark: SparkSession, pieces: list[Piece], task_bytes: int) -> DataFrame:
-    """Give each piece, largest first, to the task that has least to do so far."""
+def _dealt_out(pieces: DataFrame, total: int, task_bytes: int) -> DataFrame:
     ship_package()
-    total = sum(piece.work + OPENING_BYTES for piece in pieces)
-    wanted = max(spark.sparkContext.defaultParallelism, total // task_bytes)
-    loads, rows = [(0, task) for task in range(max(1, min(len(pieces), wanted)))], []
-    for piece in sorted(pieces, key=lambda piece: -piece.work):
-        load, task = loads[0]
-        heapq.heapreplace(loads, (load + piece.work + OPENING_BYTES, task))
-        rows.append({**piece._asdict(), "task": task})
-    listed = spark.createDataFrame(pa.Table.from_pylist(rows, _PIECE_SCHEMA))
-    return listed.repartitionById(len(loads), "task").drop("task")
+    slots = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(max(slots, total // task_bytes))
 
 
 class _Range(NamedTuple):

@@ -1,9 +1,14 @@
 """Suffix scores as folders of ``(suffix,entropy)`` text lines."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.shared_path import refuse_existing
+from namesift.workspace import cached
+
+logger = logging.getLogger(__name__)
 
 # The last comma separates the two fields, so a suffix can hold commas and brackets.
 _LINE = r"(?s)\A\((.*),([^,]+)\)\z"
@@ -19,8 +24,14 @@ def write_scores(scores: DataFrame, folder: str) -> None:
 
 
 def write_ranking(ranking: DataFrame, folder: str) -> None:
-    """Save a short ranking as a single file, in the order of its ``rank`` column."""
-    write_scores(ranking.coalesce(1).sortWithinPartitions("rank"), folder)
+    """Save a short ranking as a single file, in the order of its ``rank`` column.
+
+    A suffix that has to be left out is named in a warning.
+    """
+    with cached(ranking.coalesce(1)) as short:
+        write_scores(short.sortWithinPartitions("rank"), folder)
+        for row in short.where(~_fits_on_a_line()).collect():
+            logger.warning("rank %d is not saved: %r holds a line break", row.rank, row.suffix)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Data is only ever written to new folders. A change takes effect when a small commit file appears
 that names its batch and lists the current folders of all the store's tables. A job that dies
 before then leaves the tables as they were, and a batch that comes again is known by its name.
-A store has one writer at a time, and nothing in it is ever deleted by this library.
+A store has one writer at a time. A writer can expire what it wrote itself, and nothing else.
 """
 
 import json
@@ -21,6 +21,12 @@ from namesift.sources.tables import ddl
 
 POOLED_PARTS = 16
 
+# How many of the latest states stay readable when a writer expires older ones.
+KEPT_STATES = 10
+
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,6 +48,10 @@ class Table:
         """The columns that identify a row of a keyed table."""
         return [name for name in self.columns if name not in self.merge]
 
+    def partition_of(self, value: object) -> str:
+        """The name of the partition for a number, a date or ``None``."""
+        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
+
     def merged(self, rows: DataFrame) -> DataFrame:
         """One row for each key."""
         combined = [combine(name).alias(name) for name, combine in self.merge.items()]
@@ -69,6 +79,8 @@ class Store:
         self._commits = self._folder / "commits"
         self._version = 0
         self._parts: dict[str, list[Part]] = {}
+        self._own_folders: set[str] = set()
+        self._own_commits: list[tuple[str, set[str]]] = []
         for latest in self._commits.names("*.json", last=1):
             self._version = int(latest.partition("+")[0])
             for table, parts in json.loads((self._commits / latest).read_text()).items():
@@ -83,8 +95,24 @@ class Store:
         version = f"{self._version + 1:010d}"
         if self._commits.names(f"{version}+*"):
             raise RuntimeError(f"another job has changed the store {self._folder} meanwhile")
-        (self._commits / _commit_name(version, batch)).create_with_text(json.dumps(self._parts))
+        name = _commit_name(version, batch)
+        (self._commits / name).create_with_text(json.dumps(self._parts))
         self._version += 1
+        self._own_commits.append((name, self._used_folders()))
+
+    def expire(self) -> None:
+        """After a commit, delete what this object wrote and its ``KEPT_STATES`` no longer need.
+
+        The store then forgets the names of the older batches, so this suits a writer that can only
+        ever repeat its latest one, as a stream does.
+        """
+        for name, _ in self._own_commits[:-KEPT_STATES]:
+            (self._commits / name).remove()
+        del self._own_commits[:-KEPT_STATES]
+        needed = self._used_folders().union(*(used for _, used in self._own_commits))
+        for folder in self._own_folders - needed:
+            (self._folder / folder).remove()
+        self._own_folders &= needed
 
     def parts(self, table: Table) -> list[Part]:
         """The folders that a table consists of."""
@@ -95,12 +123,8 @@ class Store:
 
         They can be removed while no job is writing to the store or reading an older state of it.
         """
-        unused = []
-        for table, parts in self._parts.items():
-            used = {part.path.partition("/")[0] for part in parts}
-            stored = set((self._folder / table).names())
-            unused += [f"{self._folder}/{table}/{name}" for name in sorted(stored - used)]
-        return unused
+        stored = {f"{name}/{it}" for name in self._parts for it in (self._folder / name).names()}
+        return [f"{self._folder}/{folder}" for folder in sorted(stored - self._used_folders())]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions. A table never written is empty."""
@@ -108,10 +132,11 @@ class Store:
         rows = self._read(table, parts)
         return table.merged(rows) if table.merge and len(parts) > 1 else rows
 
-    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """A keyed table's rows for the keys in ``wanted``, without merging those of other keys."""
-        rows = self._read(table, self.parts(table))
-        return table.merged(rows.join(wanted, table.key, "left_semi"))
+    def take(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """Remove some partitions from a table, and return their rows."""
+        rows = self.read(table, partitions)
+        self._parts[table.name] = [p for p in self.parts(table) if p.partition not in partitions]
+        return rows
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
         """Add rows, and return the partitions that they fell into.
@@ -133,24 +158,26 @@ class Store:
         kept = [part for part in self.parts(table) if part.partition not in replaced]
         self._parts[table.name] = kept + written
 
-    def upsert(
-        self, table: Table, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into a keyed table: new keys are inserted and known ones updated.
 
         Rewriting the whole table for each batch would make a batch cost as much as all history.
         The rows are instead merged with the latest parts that hold no more batches than the result
         so far. After n batches, a row has been rewritten at most log2(n) times, and ``read``
-        combines at most that many parts. ``keep`` can drop rewritten rows that are of no more use.
+        combines at most that many parts.
         """
         parts, absorbed, batches = self.parts(table), [], 1
         while parts and parts[-1].batches <= batches:
             absorbed.append(parts.pop())
             batches += absorbed[-1].batches
         merged = table.merged(self._read(table, absorbed).unionByName(rows.select(*table.columns)))
-        (written,) = self._write(table, keep(merged) if keep else merged)
+        (written,) = self._write(table, merged)
         self._parts[table.name] = [*parts, written._replace(batches=batches)]
 
+    def _used_folders(self) -> set[str]:
+        tables = self._parts.items()
+        return {f"{name}/{part.path.partition('/')[0]}" for name, parts in tables for part in parts}
+
     def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
@@ -163,6 +190,7 @@ class Store:
         path = f"write=w{uuid.uuid4().hex}"
         folder = f"{self._folder}/{table.name}/{path}"
         rows.select(*table.columns).write.parquet(folder, partitionBy=table.partition)
+        self._own_folders.add(f"{table.name}/{path}")
         if table.partition is None:
             return [Part(path)]
         partitions = SharedPath(self._spark, folder).names(f"{table.partition}=*")

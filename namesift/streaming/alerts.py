@@ -9,7 +9,7 @@ from namesift.operators.ranking import top_per_group
 from namesift.operators.skew import join_small
 from namesift.operators.traffic import in_domains, queries
 from namesift.sources.store import Store, Table
-from namesift.streaming.job import StoreJob, earliest_timely_micros, is_timely
+from namesift.streaming.job import CountingJob, StoreJob, earliest_timely_micros, is_timely
 from namesift.workspace import cached
 
 NEW_DOMAINS = Table(
@@ -43,16 +43,21 @@ BLOCKLIST_HITS = Table(
 )
 
 
-class NewDomains(StoreJob):
+class NewDomains(CountingJob):
     """Announces each domain once, with the first packet that brought it."""
 
     columns = ("file_name", "packet_no", "src", "dns_qname")
+    keys = ("domain",)
+
+    def counted(self) -> DataFrame:
+        return in_domains(self.packets())
+
+    def measures(self) -> dict:
+        packet = F.struct("arrived_at", "ts", "file_name", "packet_no", "src", "name")
+        return {"first": (F.min, packet)}
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        first = F.min(F.struct("arrived_at", "ts", "file_name", "packet_no", "src", "name"))
-        seen = in_domains(batch).groupBy("domain").agg(first.alias("first"))
-        new = seen.join(store.read(NEW_DOMAINS), "domain", "left_anti")
-        store.append(NEW_DOMAINS, new.select("domain", "first.*"))
+        store.append(NEW_DOMAINS, batch.where(F.col("before") == 0).select("domain", "first.*"))
 
     def result(self) -> DataFrame:
         return self.store().read(NEW_DOMAINS)

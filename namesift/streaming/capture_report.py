@@ -1,19 +1,20 @@
 """The entropy report, kept current while capture files land in a watched folder."""
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from namesift.functions import names
 from namesift.functions.names import DEFAULT_LEVEL, check_level
-from namesift.operators.traffic import dns_packets
-from namesift.report import build_report
-from namesift.sources.captures import UNREADABLE, Damage, DamageLog, scan, warn_of
-from namesift.sources.filesystem import StoredFile, list_files
+from namesift.report import report_of_scores
+from namesift.shared_path import SharedPath
+from namesift.sources import listing
+from namesift.sources.captures import scan, warn_of_all
 from namesift.sources.store import Store, Table
-from namesift.streaming.job import StoreJob
+from namesift.streaming.entropy import add_to_suffix_sums, suffix_scores
+from namesift.streaming.job import CountingJob
+from namesift.workspace import cached
 
-NAMES = Table("names", {"dns_qname": "string", "packets": "bigint"}, merge={"packets": F.sum})
 RANKING = Table(
     "ranking",
     {
@@ -25,54 +26,50 @@ RANKING = Table(
     },
 )
 
-# A batch's file names are listed in one place. Further files wait for the next batch.
-FILES_PER_BATCH = 200_000
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-class CaptureReport(StoreJob):
-    """Adds each batch of new files to the stored name counts, and replaces the stored ranking.
+class CaptureReport(CountingJob):
+    """Adds each batch of new files to running sums by suffix, and replaces the stored ranking.
 
     It prints each new report. The feed is the capture folder, in which files must appear complete,
-    as they do when they are renamed into it.
+    as they do when they are renamed into it. A damaged file is named in its batch, except that
+    Spark passes over empty ones; those are named whenever the job starts.
     """
 
+    # Decoded names end in just one dot, so the same counts serve for their canonical forms.
+    keys = ("dns_qname", "damage")
+
     def __init__(self, spark: SparkSession, feed: str, folder: str, level: int = DEFAULT_LEVEL):
         super().__init__(spark, feed, folder)
         self.level = check_level(level)
-        self._named_empty: set[str] = set()
 
     def default_settings(self) -> dict[str, str]:
         # Spark would otherwise look up the new files of a batch in one task each.
-        slots = self.spark.sparkContext.defaultParallelism
-        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}
+        slots = str(self.spark.sparkContext.defaultParallelism)
+        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
+        return {**super().default_settings(), **lookups}
 
-    def packets(self) -> DataFrame:
+    def start(self, **trigger) -> list[StreamingQuery]:
+        warn_of_all(scan(listing.hidden_and_empty_files(self.spark, self.feed), "frame", ["ts"]))
+        return super().start(**trigger)
+
+    def counted(self) -> DataFrame:
         # Spark's file source only tracks which files are new; it never loads their content.
         # A late capture keeps its old modification time, so no file may be too old.
-        files = self.stream_session.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = files.options(maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH)
-        return files.load(self.feed).select("path", "length")
+        reader = self.reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(SharedPath(self.spark, self.feed).location(), maxFileAge="36500d")
+        listed = listing.with_file_name(files.withColumnRenamed("length", "size"))
+        return scan(listed, columns=["dns_qname"]).dropna(how="all")
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        spark = batch.sparkSession
-        files = [StoredFile(*row) for row in batch.collect()]
-        damaged = DamageLog(spark)
-        names = dns_packets(scan(spark, files, columns=["dns_qname"], on_damage=damaged))
-        store.upsert(NAMES, names.withColumn("packets", F.lit(1).cast("long")))
-        for damage in chain(damaged, self._new_empty_files()):
-            warn_of(damage)
-        report = build_report(store.read(NAMES), self.level)
-        store.replace(RANKING, report.to_table(spark).coalesce(1))
+        warn_of_all(batch)
+        placed = {"suffix": names.suffix("dns_qname", self.level), "updated_at": F.now()}
+        add_to_suffix_sums(store, batch.where(F.col("damage").isNull()).withColumns(placed))
+        with cached(suffix_scores(store)) as scores:
+            report = report_of_scores(scores, "names", "n_log_n")
+        store.replace(RANKING, report.to_table(batch.sparkSession).coalesce(1))
         print(report)
 
     def result(self) -> DataFrame:
         return self.store().read(RANKING)
-
-    def _new_empty_files(self) -> list[Damage]:
-        """The file source passes over files without any bytes, which are damaged captures too."""
-        listed = list_files(self.spark, self.feed)
-        empty = {file.name for file in listed if file.size == 0 and not file.hidden}
-        new, self._named_empty = empty - self._named_empty, empty
-        return [Damage(name, UNREADABLE, "it is empty") for name in sorted(new)]

@@ -11,10 +11,8 @@ from namesift.operators.entropy import frequencies, summarise
 from namesift.operators.traffic import below_suffixes
 from namesift.sources.store import Store, Table
 from namesift.sources.tables import ddl
-from namesift.streaming.job import StoreJob, WatermarkJob, after_watermark, is_timely
-from namesift.workspace import cached
+from namesift.streaming.job import CountingJob, WatermarkJob, after_watermark, is_timely
 
-NAMES = Table("names", {"name": "string", "packets": "bigint"}, merge={"packets": F.sum})
 SUFFIXES = Table(
     "suffixes",
     {
@@ -28,36 +26,45 @@ SUFFIXES = Table(
 )
 
 
-class RunningSuffixEntropy(StoreJob):
-    """Keeps every suffix's entropy over all packets so far.
+def add_to_suffix_sums(store: Store, changes: DataFrame) -> None:
+    """Upsert the effect of names that have ``packets`` more than ``before`` on their ``suffix``.
 
     Entropy follows from three sums for each suffix, and a name's new count changes only that
-    name's terms. So a batch looks up and upserts just the names and suffixes that occur in it, and
-    never sums up a suffix's old names again.
+    name's terms. So a suffix's old names are never summed up again.
     """
+    before = F.col("before")
+    terms = {
+        "names": (before == 0).cast("long"),
+        "n_log_n": n_log_n(before + F.col("packets")) - n_log_n(before),
+    }
+    store.upsert(SUFFIXES, changes.withColumns(terms))
+
+
+def suffix_scores(store: Store) -> DataFrame:
+    """The stored sums with the ``entropy`` that follows from them."""
+    entropy = entropy_from_sums(F.col("packets"), F.col("names"), F.col("n_log_n"))
+    return store.read(SUFFIXES).withColumn("entropy", entropy)
+
+
+class RunningSuffixEntropy(CountingJob):
+    """Keeps every suffix's entropy over all packets so far, upserting those that a batch changes."""
 
     columns = ("dns_qname",)
+    keys = ("name",)
+
+    def counted(self) -> DataFrame:
+        return below_suffixes(self.packets())
+
+    def measures(self) -> dict:
+        return {"updated_at": (F.max, F.col("arrived_at"))}
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        arrived = below_suffixes(batch).groupBy("name", "suffix").agg(
-            F.count("*").alias("packets"), F.max("arrived_at").alias("updated_at")
-        )
-        with cached(arrived):
-            known = store.look_up(NAMES, arrived).toDF("name", "before")
-            before = F.coalesce("before", F.lit(0))
-            changes = arrived.join(known, "name", "left").withColumns(
-                {
-                    "names": (before == 0).cast("long"),
-                    "n_log_n": n_log_n(before + F.col("packets")) - n_log_n(before),
-                }
-            )
-            store.upsert(SUFFIXES, changes)
-            store.upsert(NAMES, arrived)
+        suffix = names.last_labels("name", DEFAULT_LEVEL)
+        add_to_suffix_sums(store, batch.withColumn("suffix", suffix))
 
     def result(self) -> DataFrame:
-        entropy = entropy_from_sums(F.col("packets"), F.col("names"), F.col("n_log_n"))
-        suffixes = self.store().read(SUFFIXES)
-        return suffixes.select("suffix", "packets", "names", entropy.alias("entropy"), "updated_at")
+        scores = suffix_scores(self.store())
+        return scores.select("suffix", "packets", "names", "entropy", "updated_at")
 
 
 class HourlySuffixEntropy(WatermarkJob):

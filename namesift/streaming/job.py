@@ -14,11 +14,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from namesift.functions.clock import HOUR, arrived_within, micros, shifted
+from namesift.operators.skew import Aggregate
 from namesift.sources.store import Store
 from namesift.sources.tables import PACKET_LOG, ddl
+from namesift.workspace import cached
 
 LONGEST_DELAY = 6 * HOUR
 
@@ -29,6 +31,13 @@ _WATERMARK_DELAY = LONGEST_DELAY + timedelta(seconds=1)
 # were rebased to zero. It is therefore kept 400 years ahead, which leaves dates and hours alike.
 _CALENDAR_CYCLE = timedelta(days=146_097)
 
+# The most bytes of the feed that one batch takes in, so that a backlog is worked off in steps.
+BATCH_BYTES_SETTING = "spark.namesift.stream.batchBytes"
+BATCH_BYTES = 32 << 30
+
+# How far the cluster's own clock may be set back between two batches.
+_CLOCK_SLACK = "1 hour"
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # Six hours of state don't fit on executors' heaps. RocksDB keeps it on disk and saves only changes.
@@ -110,14 +119,19 @@ class StreamJob(ABC):
 
     def packets(self) -> DataFrame:
         """The feed as a stream with a declared schema."""
-        return self.stream_session.readStream.schema(ddl(self.feed_columns)).parquet(self.feed)
+        return self.reader().schema(ddl(self.feed_columns)).parquet(self.feed)
+
+    def reader(self) -> DataStreamReader:
+        """A reader of files that keeps batches within ``BATCH_BYTES_SETTING``."""
+        most = self.stream_session.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        return self.stream_session.readStream.option("maxBytesPerTrigger", most)
 
     @cached_property
     def stream_session(self) -> SparkSession:
         """A session of the job's own, so that its settings don't leak into the caller's."""
         session = self.spark.newSession()
         for key, value in {**self.default_settings(), **self.spark.conf.getAll}.items():
-            if session.conf.isModifiable(key):
+            if session.conf.isModifiable(key) or key.startswith("spark.namesift."):
                 session.conf.set(key, value)
         return session
 
@@ -152,25 +166,80 @@ class WatermarkJob(StreamJob):
 class StoreJob(StreamJob):
     """A job that keeps its state in tables, where one hot key can be spread over many tasks."""
 
+    _open_store: Store | None = None
+
     @abstractmethod
     def apply(self, batch: DataFrame, store: Store) -> None:
         """Bring the store's tables up to date with one batch."""
 
+    def batches(self) -> DataStreamWriter:
+        """The stream whose batches ``apply`` is given."""
+        return self.packets().writeStream
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"store": self.packets().writeStream.foreachBatch(self.apply_once)}
+        self._open_store = None
+        return {"store": self.batches().foreachBatch(self.apply_once)}
 
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless Spark is repeating one that was committed before a failure."""
-        store = Store(batch.sparkSession, self.folder)
+        store = self._open_store = self._open_store or Store(batch.sparkSession, self.folder)
         if not store.has(batch_id):
             self.apply(batch, store)
             store.commit(batch_id)
+            store.expire()
 
     def store(self) -> Store:
         """The job's tables as of the latest batch."""
         return Store(self.spark, self.folder)
 
 
+class CountingJob(StoreJob):
+    """A store job that must know, for each key in a batch, how often it occurred ever before.
+
+    Looking that up in a table would read all history in every batch. The counts are kept in Spark's
+    keyed state instead, where a batch touches only its own keys. Each row is counted twice, for all
+    time and under its batch's clock time; the second count expires.
+
+    ``apply`` is given one row for each key, with its ``packets`` in the batch, the number ``before``
+    it, and the batch's ``measures``.
+    """
+
+    keys: Sequence[str]
+
+    @abstractmethod
+    def counted(self) -> DataFrame:
+        """The stream of the rows to count."""
+
+    def measures(self) -> dict[str, tuple[Aggregate, Column]]:
+        """Further columns to compute over a key's rows in a batch, each by ``min`` or ``max``."""
+        return {}
+
+    def default_settings(self) -> dict[str, str]:
+        return {**_STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+    def batches(self) -> DataStreamWriter:
+        scopes = F.explode(F.array(F.lit(None).cast("timestamp"), F.current_timestamp()))
+        rows = self.counted().withColumn("batch", scopes).withWatermark("batch", _CLOCK_SLACK)
+        measured = [
+            aggregate(F.when(F.col("batch").isNotNull(), of)).alias(name)
+            for name, (aggregate, of) in self.measures().items()
+        ]
+        counts = rows.groupBy(*self.keys, "batch").agg(F.count("*").alias("packets"), *measured)
+        return counts.writeStream.outputMode("update")
+
+    def apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        brought, total = F.min("packets"), F.max("packets")
+        changes = batch.groupBy(*self.keys).agg(
+            brought.alias("packets"),
+            (total - brought).alias("before"),
+            *[F.max(name).alias(name) for name in self.measures()],
+        )
+        with cached(changes):
+            # Spark saves its state only when the batch is read to its end, even a repeated one.
+            if changes.count():
+                super().apply_once(changes, batch_id)
+
+
 def _with_times_moved(rows: DataFrame, by: timedelta) -> DataFrame:
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
     return rows.withColumns({name: shifted(name, by) for name in times})

@@ -6,10 +6,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesift.functions.clock import micros
+from namesift.functions.clock import HOUR, micros, micros_between, slot
 from namesift.operators.lookups import LOOKUP_KEY, RESPONSE_TIMEOUT, lookup_key, takes_part
-from namesift.streaming.job import WatermarkJob, after_watermark
-from namesift.workspace import ship_package
+from namesift.operators.skew import with_group_totals
+from namesift.sources.store import Store, Table
+from namesift.sources.tables import ddl
+from namesift.streaming.job import (
+    StoreJob,
+    WatermarkJob,
+    after_watermark,
+    earliest_timely_micros,
+    is_timely,
+)
+from namesift.workspace import cached, ship_package
+
+_PACKET = {"file_name": "string", "packet_no": "bigint", "ts": "timestamp"}
+_LOOKUP = dict(zip(LOOKUP_KEY, ["int"] * 3 + ["string"] * 3))
+
+# A row is one query, or else the times of responses that may answer the queries of a cell.
+PENDING = Table(
+    "pending",
+    {
+        "lookup": f"struct<{ddl(_LOOKUP)}>",
+        "cell": "bigint",
+        **_PACKET,
+        "last_early": "timestamp",
+        "first_late": "timestamp",
+        "hour": "int",
+    },
+    partition="hour",
+)
+UNANSWERED = Table("unanswered", {**_PACKET, "src": "string", "dst": "string", "name": "string"})
+
+_CELLS_PER_HOUR = HOUR // RESPONSE_TIMEOUT
 
 
 class PacketDeduplication(WatermarkJob):
@@ -36,13 +65,13 @@ def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield from grouped.aggregate([]).to_batches()
 
 
-class UnansweredQueries(WatermarkJob):
+class UnansweredQueries(StoreJob):
     """Appends each query once it is certain that no response followed it within the timeout.
 
-    A join of two streams would keep every response and pair it with every retry. Instead, windows
-    of two timeouts start at every timeout. A query in a window's first half is answered exactly if
-    the last response of that half is not before it, or the first of the second half is close
-    enough. So the state of a lookup is two times and its queries of a few seconds.
+    Time is cut into cells as long as the timeout. A query is answered exactly if the last response
+    in its cell is not before it, or the first in the next cell is close enough. So responses are
+    reduced to two times for each lookup and cell, while each query waits in a row of its own and a
+    flood on one key spreads over the cluster. A batch reads only the hours that it can decide.
     """
 
     columns = (
@@ -57,31 +86,42 @@ class UnansweredQueries(WatermarkJob):
         "dns_qname",
     )
 
-    def transform(self, timely: DataFrame) -> DataFrame:
-        timeout = micros(RESPONSE_TIMEOUT)
-        window = F.window("ts", f"{2 * timeout} microseconds", f"{timeout} microseconds")
-        keyed = timely.where(after_watermark(takes_part())).withColumns(lookup_key())
-        windowed = keyed.select(
-            *LOOKUP_KEY,
-            window,
-            "dns_is_response",
-            F.struct("file_name", "packet_no", F.unix_micros("ts").alias("at")).alias("packet"),
-        )
-
-        is_response, at = F.col("dns_is_response"), F.col("packet.at")
-        first_half = at - F.unix_micros("window.start") < timeout
-        lookups = windowed.where(is_response | first_half).groupBy(*LOOKUP_KEY, "window").agg(
-            F.collect_set(F.when(~is_response, F.col("packet"))).alias("queries"),
-            F.max(F.when(is_response & first_half, at)).alias("last_early"),
-            F.min(F.when(is_response & ~first_half, at)).alias("first_late"),
-        )
-        answered = (F.col("last_early") >= at) | (F.col("first_late") - at <= timeout)
-        queries = lookups.withColumn("packet", F.explode("queries"))
-        return queries.where(~F.coalesce(answered, F.lit(False))).select(
-            "packet.file_name",
-            "packet.packet_no",
-            F.timestamp_micros(at).alias("ts"),
-            F.col("client").alias("src"),
-            F.col("server").alias("dst"),
-            "name",
-        )
+    def apply(self, batch: DataFrame, store: Store) -> None:
+        horizon = earliest_timely_micros(batch)
+        if horizon is None:
+            return
+        first_open = horizon // micros(RESPONSE_TIMEOUT) - 1
+        hours = {part.partition for part in store.parts(PENDING)}
+        begun = [it for it in hours if int(it.partition("=")[2]) * _CELLS_PER_HOUR < first_open]
+        is_due = F.col("cell") < first_open
+        with cached(store.take(PENDING, begun).unionByName(_pending_rows(batch))) as rows:
+            store.append(UNANSWERED, _unanswered(rows.where(is_due)))
+            store.append(PENDING, rows.where(~is_due).hint("rebalance", "hour"))
+
+    def result(self) -> DataFrame:
+        return self.store().read(UNANSWERED)
+
+
+def _pending_rows(batch: DataFrame) -> DataFrame:
+    is_response, back = F.col("dns_is_response"), F.col("back")
+    keyed = batch.where(is_timely() & takes_part()).withColumns(lookup_key())
+    shown = keyed.withColumn("back", F.explode(F.sequence(F.lit(0), is_response.cast("int"))))
+    rows = shown.groupBy(
+        F.struct(*LOOKUP_KEY).alias("lookup"),
+        (slot("ts", RESPONSE_TIMEOUT) - back).alias("cell"),
+        *[F.when(~is_response, F.col(name)).alias(name) for name in _PACKET],
+    ).agg(
+        F.max(F.when(is_response & (back == 0), F.col("ts"))).alias("last_early"),
+        F.min(F.when(back == 1, F.col("ts"))).alias("first_late"),
+    )
+    return rows.withColumn("hour", F.floor(F.col("cell") / _CELLS_PER_HOUR).cast("int"))
+
+
+def _unanswered(due: DataFrame) -> DataFrame:
+    replies = {"early": (F.max, "last_early"), "late": (F.min, "first_late")}
+    rows = with_group_totals(due, ["lookup", "cell"], list(_PACKET), **replies)
+    in_time = micros_between("ts", "late") <= micros(RESPONSE_TIMEOUT)
+    answered = F.coalesce((F.col("early") >= F.col("ts")) | in_time, F.lit(False))
+    ends = [F.col("lookup.client").alias("src"), F.col("lookup.server").alias("dst")]
+    silent = rows.where(F.col("ts").isNotNull() & ~answered)
+    return silent.select(*_PACKET, *ends, "lookup.name").distinct()

@@ -4,6 +4,7 @@ History is delivered in order of arrival, in a few stretches. The job catches up
 each, and resumes from its saved progress for the next, just as a scheduled job does.
 """
 
+import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -14,8 +15,8 @@ from namesift.functions.clock import DAY
 from namesift.shared_path import SharedPath
 from namesift.sources.archive import restore_folder
 from namesift.streaming.capture_report import CaptureReport
-from namesift.streaming.job import LONGEST_DELAY, STATE_STORE_SETTING, StreamJob
-from namesift.workspace import executor_memory, fresh_folder, scratch_path
+from namesift.streaming.job import BATCH_BYTES_SETTING, LONGEST_DELAY, StreamJob
+from namesift.workspace import fresh_folder, scratch_path
 
 # A delivery is one batch, and jobs forget state only between batches, so a long history needs many.
 FEWEST_DELIVERIES = 3
@@ -24,22 +25,15 @@ ROWS_PER_DELIVERY = 2_000_000_000
 # Small row groups let all cores share the reading of one delivery.
 _ROW_GROUP_BYTES = 8 << 20
 
-# So much history makes one more partition worth its cost in every batch.
-_LEAST_PARTITION_BYTES = 512 << 10
-
-# A generous guess at the heap that a packet takes up in the state of any job.
-_STATE_BYTES_PER_ROW = 1000
-
 # So long after the last arrival, nothing is left open in any job.
 _QUIET_END = LONGEST_DELAY + DAY
 
 
 @dataclass(frozen=True)
 class History:
-    """``size`` rows with the number of their ``delivery``, which counts from 0."""
+    """Rows with the number of their ``delivery``, which counts from 0."""
 
     rows: DataFrame
-    size: int
     deliveries: int
     last_arrival: datetime
 
@@ -51,7 +45,7 @@ class History:
         deliveries = deliveries or max(FEWEST_DELIVERIES, size // ROWS_PER_DELIVERY)
         number = F.call_function("div", arrival - first, F.lit((last - first) // deliveries + 1))
         last_arrival = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last)
-        return cls(rows.withColumn("delivery", number), size, deliveries, last_arrival)
+        return cls(rows.withColumn("delivery", number), deliveries, last_arrival)
 
 
 def replay_folders(spark: SparkSession) -> tuple[str, str]:
@@ -73,7 +67,8 @@ def replay_history(history: History, job: StreamJob) -> DataFrame:
     waiting = SharedPath(job.spark, f"{feed}-waiting")
     writer = history.rows.select(*job.feed_columns, "delivery").write.partitionBy("delivery")
     writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(waiting))
-    _size_state(job, history.size, waiting.size())
+    # The files of one delivery are in no order of arrival, so a batch must not end among them.
+    job.stream_session.conf.set(BATCH_BYTES_SETTING, sys.maxsize)
 
     feed.make_folder()
     for number in range(history.deliveries):
@@ -108,16 +103,3 @@ def send_heartbeat(spark: SparkSession, feed: str, now: datetime) -> None:
     """
     beat = spark.range(1, numPartitions=1).select(F.lit(now), F.lit(now)).toDF("ts", "arrived_at")
     beat.write.parquet(feed, mode="append")
-
-
-def _size_state(job: StreamJob, history_rows: int, history_bytes: int) -> None:
-    """Fit the job's state to the history, whose size is known here, unlike that of a live feed.
-
-    Streams never merge small partitions, and save each one's state in every batch. And state on
-    the heap, which is Spark's default, is about twice as fast as on disk if there is room for it.
-    """
-    settings, key = job.stream_session.conf, "spark.sql.shuffle.partitions"
-    worthwhile = history_bytes // _LEAST_PARTITION_BYTES + 1
-    settings.set(key, min(int(settings.get(key)), worthwhile))
-    if history_rows * _STATE_BYTES_PER_ROW < executor_memory(job.spark):
-        settings.set(STATE_STORE_SETTING, job.spark.conf.get(STATE_STORE_SETTING))

@@ -3,11 +3,11 @@
 Spark's session windows would gather all names of a session in one state row, and a gateway's
 session never ends. This job instead cuts time into *cells* as long as the session gap. No session
 can end within a cell, so sessions are found from the first and last time of each cell alone,
-while the name counts stay spread over the cluster until their session closes.
+while the name counts stay spread over the cluster until their session closes. They are stored by
+period, and a batch reads only the periods in which a session that it closes has cells.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from namesift.workspace import cached
 
 SESSION_GAP = timedelta(minutes=30)
 
+_CELLS_PER_PERIOD = 12
+
 _CELL = ["src", "cell"]
 _SESSION = ["src", "session_start", "session_end"]
 
@@ -39,8 +41,8 @@ CELLS = Table(
 )
 CELL_NAMES = Table(
     "cell_names",
-    {"src": "string", "cell": "bigint", "dns_qname": "string", "packets": "bigint"},
-    merge={"packets": F.sum},
+    {"src": "string", "cell": "bigint", "dns_qname": "string", "packets": "bigint", "period": "int"},
+    partition="period",
 )
 SESSIONS = Table(
     "sessions",
@@ -71,12 +73,16 @@ class ClientSessions(StoreJob):
             F.max("ts").alias("last_ts"),
         )
         with cached(arrived):
-            cells = _update_cells(store, arrived, horizon)
-            names = store.read(CELL_NAMES).union(arrived.select(*CELL_NAMES.columns))
-            closing = _in_cells(names, cells.where(~F.col("is_open")))
-            scores = entropy(closing, ["dns_qname"], _SESSION, weight="packets")
-            store.append(SESSIONS, scores.withColumnRenamed("packets", "queries"))
-            store.upsert(CELL_NAMES, arrived, keep=partial(_in_cells, cells=cells.where("is_open")))
+            closed = _update_cells(store, arrived, horizon).where(~F.col("is_open"))
+            period = F.floor(F.col("cell") / _CELLS_PER_PERIOD).cast("int")
+            periods = [CELL_NAMES.partition_of(it) for (it,) in closed.select(period).distinct().collect()]
+            new = arrived.withColumn("period", period).select(*CELL_NAMES.columns)
+            names = store.take(CELL_NAMES, periods).union(new)
+            with cached(join_small(names, closed, _CELL, ["dns_qname"], "left")) as placed:
+                closes = F.col("session_start").isNotNull()
+                scores = entropy(placed.where(closes), ["dns_qname"], _SESSION, weight="packets")
+                store.append(SESSIONS, scores.withColumnRenamed("packets", "queries"))
+                store.append(CELL_NAMES, placed.where(~closes).hint("rebalance", "period"))
 
     def result(self) -> DataFrame:
         return self.store().read(SESSIONS)
@@ -91,10 +97,6 @@ def _update_cells(store: Store, arrived: DataFrame, horizon: int) -> DataFrame:
     return store.read(CELLS)
 
 
-def _in_cells(names: DataFrame, cells: DataFrame) -> DataFrame:
-    return join_small(names, cells, _CELL, ["dns_qname"])
-
-
 def _with_sessions(spans: DataFrame) -> DataFrame:
     """Merge the spans of each cell, and give each cell the start and end of its session."""
     cells = spans.groupBy(*_CELL).agg(

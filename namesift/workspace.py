@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="namesift-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/namesift-{context.applicationId}"
 
 
@@ -65,12 +66,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def executor_memory(spark: SparkSession) -> int:
-    """The bytes that all present executors together have for data."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
 def ship_package() -> None:
     """Send this package's code along with Python tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="namesift-")).as_uri()

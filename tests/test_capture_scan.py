@@ -8,10 +8,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from namesift import read_captures, register_pcap
-from namesift.sources import captures
+from namesift.operators.inventory import file_contents
+from namesift.sources import captures, filesystem
 from namesift.sources.archive import restore_folder
 from namesift.sources.decoders import DECODER_SETTING, DecoderError, Decoding
-from namesift.sources.filesystem import create_whole, list_files
+from namesift.sources.filesystem import create_whole
+from namesift.sources.listing import list_files
 from namesift.sources.pieces import Piece
 from tests.support import frames, plain_decoder
 from tests.support.compare import assert_same_rows, rows_of
@@ -97,6 +99,35 @@ def test_the_scan_is_also_a_data_source(spark, folder):
     assert names_in(spark.table("tuesday")) == "e."
 
 
+def test_the_setting_chooses_the_data_sources_decoder_too(spark, folder, settings):
+    register_pcap(spark)
+    settings({DECODER_SETTING: "ip"})
+    with pytest.raises(PythonException, match="call register_pcap again"):
+        spark.read.format("pcap").load(str(folder / "tue")).collect()
+    register_pcap(spark)
+    assert spark.read.format("pcap").load(str(folder / "tue")).first().__fields__[-1] == "dst_port"
+
+
+def test_equal_names_in_two_folders_are_two_files(spark, folder):
+    (folder / "tue/a.pcap").write_bytes(capture_of_names("x", "y", "z")[:-1])
+    contents = file_contents(list_files(spark, f"{folder}/*/a.pcap"))
+    assert rows_of(contents.select("packets", "status")) == [(1, "ok"), (2, "cut_off")]
+
+
+def test_captures_are_read_through_a_mount_table(spark, folder):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.sensors.link./data", folder.as_uri())
+    assert names_in(read_captures(spark, "viewfs://sensors/data/*", strict=True)) == "a.b.e."
+
+
+def test_storage_settings_reach_arrow_and_unknown_storage_is_named(spark, settings):
+    settings({"spark.hadoop.fs.s3a.endpoint.region": "eu-north-1"})
+    system, inner = filesystem.locate("s3a://made-up-bucket/a.pcap")
+    assert (system.region, inner) == ("eu-north-1", "made-up-bucket/a.pcap")
+    with pytest.raises(OSError, match="cannot open tape://robot/"):
+        filesystem.locate("tape://robot/a.pcap")
+
+
 ORDINARY = capture(query_frame(f"{'x' * (n % 50)}n{n}.test") for n in range(900))
 
 # Frames that hold whole records themselves lead every guess at a record boundary astray.
@@ -120,11 +151,11 @@ def test_a_dominant_file_is_divided_without_changing_the_result(spark, tmp_path,
     status, expected = plain_decoder.read_file(name, LARGE_FILES[name])
     columns = ["file_name", "packet_no", "ts", "frame"]
 
-    files, damaged = list_files(spark, str(tmp_path)), captures.DamageLog(spark)
-    packets = captures.scan(spark, files, "frame", columns, damaged, task_bytes=10_000)
+    rows = captures.scan(list_files(spark, str(tmp_path)), "frame", columns, task_bytes=10_000)
 
+    packets, damaged = rows.where("damage IS NULL").drop("damage"), rows.select("damage.*").dropna()
     assert_same_rows(packets, [(name, it.packet_no, it.ts, it.frame) for it in expected])
-    assert [damage[:2] for damage in damaged] == ([] if status == "ok" else [(name, status)])
+    assert [damage[:2] for damage in rows_of(damaged)] == ([] if status == "ok" else [(name, status)])
     if len(expected) > 100 and spark.sparkContext.defaultParallelism > 1:
         assert packets.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -174,7 +205,7 @@ def test_a_write_that_dies_leaves_nothing_to_list(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt), create_whole(str(tmp_path / "a.pcap")) as file:
         file.write(b"half")
         raise KeyboardInterrupt
-    assert list_files(spark, str(tmp_path)) == []
+    assert list_files(spark, str(tmp_path)).collect() == []
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):

@@ -57,6 +57,20 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
         slow.commit("second")
 
 
+def test_a_writer_expires_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("namesift.sources.store.KEPT_STATES", 2)
+    table = Table("latest", {"id": "bigint"})
+    for batches in ([0], [1, 2, 3, 4]):
+        store = Store(spark, str(tmp_path))
+        for batch in batches:
+            store.replace(table, spark.range(batch))
+            store.commit(batch)
+            store.expire()
+    assert [store.has(batch) for batch in range(5)] == [True, False, False, True, True]
+    assert len(list((tmp_path / "latest").iterdir())) == 3
+    assert Store(spark, str(tmp_path)).read(table).count() == 4
+
+
 def test_appended_parts_are_pooled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("namesift.sources.store.POOLED_PARTS", 2)
     table, store = Table("log", {"id": "bigint"}), Store(spark, str(tmp_path))
@@ -119,7 +133,7 @@ def test_ingest_resumes_after_a_crash_without_losing_or_doubling(spark, tmp_path
     across_midnight = capture_of_names("b.test", "c.test", "x", first_second=FIRST_SECOND + 86_399)
     (folder / "second.pcap").write_bytes(across_midnight[:-1])
     crashing = Store(spark, store_folder)
-    packets.write_packets(spark, packets.unloaded_files(spark, str(folder), crashing), crashing)
+    packets.write_packets(packets.unloaded_files(spark, str(folder), crashing), crashing)
     assert Store(spark, store_folder).read(packets.PACKETS).count() == 1
 
     assert packets.ingest_captures(spark, str(folder), store_folder) == 1
@@ -131,10 +145,19 @@ def test_ingest_resumes_after_a_crash_without_losing_or_doubling(spark, tmp_path
     totals = packets.daily_totals(store.read(packets.PACKETS))
     assert rows_of(totals) == [(MONDAY, 2, 2, 2, 1.0), (TUESDAY, 1, 1, 1, 0.0)]
     assert rows_of(store.read(packets.QUARANTINE)) == [
-        ("second.pcap", "cut_off", "it ends inside a record")
+        (f"file:{folder}/second.pcap", "cut_off", "it ends inside a record")
     ]
 
 
+def test_a_file_is_loaded_although_another_folder_had_its_name(spark, tmp_path):
+    for tap in ("tap1", "tap2"):
+        (tmp_path / tap).mkdir()
+        (tmp_path / tap / "00.pcap").write_bytes(capture_of_names(tap))
+        assert packets.ingest_captures(spark, f"{tmp_path}/tap*", str(tmp_path / "store")) == 1
+    account = packets.load_account(spark, f"{tmp_path}/tap*", str(tmp_path / "store"))
+    assert rows_of(account.select("file_name", "packets")) == [("00.pcap", 1)] * 2
+
+
 def test_ingested_packets_serve_the_analyses_of_answers(spark, tmp_path):
     addresses = [frames.record(1, bytes([10, 0, 0, host])) for host in (1, 2)]
     replied = frames.dns("a.x.test", answers=addresses)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from namesift import cli
-from namesift.sources.score_text import read_scores, write_scores
+from namesift.sources.score_text import read_scores, write_ranking, write_scores
 from namesift.streaming.alerts import NewDomains
 from tests.support import tables
 from tests.support.compare import rows_of
@@ -81,6 +81,11 @@ def test_an_existing_output_folder_is_refused(captures, tmp_path, capsys, comman
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_report_on_nothing_but_subfolders_fails(captures, tmp_path, capsys):
+    assert cli.main(["report", str(tmp_path), "2", str(tmp_path / "out")]) == 1
+    assert "holds only folders" in capsys.readouterr().err
+
+
 def test_a_strict_report_fails_without_output(captures, tmp_path, capsys):
     assert cli.main(["report", f"{captures}/*.pcap", "2", str(tmp_path / "out"), "--strict"]) == 1
     complaint = "namesift: capture short.pcap is cut off: it ends inside a record\n"
@@ -140,6 +145,13 @@ def test_saved_scores_come_back_exactly(spark, tmp_path):
         write_scores(read_scores(spark, folder), folder)
 
 
+def test_a_ranked_suffix_that_cannot_be_saved_is_named(spark, tmp_path, caplog):
+    ranking = [(1, "a\n.b", 2.0), (2, "c.d", 1.0)]
+    write_ranking(spark.createDataFrame(ranking, ["rank", "suffix", "entropy"]), f"{tmp_path}/out")
+    assert saved_text(tmp_path / "out") == "(c.d,1.0)\n"
+    assert "rank 1 is not saved" in caplog.text
+
+
 def test_a_foreign_line_among_saved_scores_is_an_error(spark, tmp_path):
     (tmp_path / "part-0").write_text("(a.b,1.0)\n(c.d,much)\n")
     with pytest.raises(PySparkException, match=r"c\.d,much"):

@@ -9,8 +9,8 @@ import pytest
 from namesift.streaming.alerts import WATCHED_NAMES, NameBurstAlerts, NewDomains
 from namesift.streaming.capture_report import CaptureReport
 from namesift.streaming.entropy import HourlySuffixEntropy, RunningSuffixEntropy
-from namesift.streaming.job import StreamJob
-from namesift.streaming.packets import PacketDeduplication, UnansweredQueries
+from namesift.streaming.job import BATCH_BYTES_SETTING, StreamJob
+from namesift.streaming.packets import PENDING, PacketDeduplication, UnansweredQueries
 from namesift.streaming.replay import send_heartbeat
 from namesift.streaming.sessions import CELL_NAMES, ClientSessions
 from tests.support.compare import rows_of
@@ -102,7 +102,8 @@ def test_responses_count_from_earlier_and_later_batches(new_job):
         response(too_soon, -MICROSECOND, **later),
     ]
     assert deliver(job, overtaken, *replies) == []
-    assert state_rows_after_heartbeat(job, at(hours=7)) == 0
+    assert job.store().read(PENDING).where("packet_no IS NOT NULL").count() == 4
+    assert state_rows_after_heartbeat(job, at(hours=7)) == job.store().read(PENDING).count() == 0
 
     assert sorted(row.name for row in job.result().collect()) == ["b.test", "c.test"]
 
@@ -141,6 +142,31 @@ def test_a_late_query_joins_two_sessions(new_job):
     assert rows_of(job.store().read(CELL_NAMES).select("dns_qname")) == [("c",)]
 
 
+def test_a_session_is_forgotten_in_the_batch_that_closes_it(new_job):
+    job = new_job(ClientSessions)
+    for name, hour, remembered in (("a", 0, "a"), ("b", 1, "ab"), ("c", 7, "bc"), ("d", 30, "d")):
+        deliver(job, query(name, at(hours=hour)))
+        assert rows_of(job.store().read(CELL_NAMES).select("dns_qname")) == list(zip(remembered))
+
+
+def test_a_backlog_is_worked_off_in_batches_that_see_only_their_own_keys(new_job, settings):
+    seen = []
+
+    class Watched(RunningSuffixEntropy):
+        def apply(self, batch, store):
+            seen.append(rows_of(batch.select("name", "packets", "before")))
+            super().apply(batch, store)
+
+    settings({BATCH_BYTES_SETTING: "1"})
+    job = new_job(Watched)
+    for hosts in ("ab", "aa", "c"):
+        rows = to_spark(job.spark, [query(f"{host}.x.test") for host in hosts])
+        rows.coalesce(1).write.parquet(job.feed, mode="append")
+    job.catch_up()
+    assert seen[1:] == [[("a.x.test", 2, 1)], [("c.x.test", 1, 0)]]
+    assert rows_of(job.result().select("packets", "names")) == [(5, 3)]
+
+
 def test_the_watched_report_never_reads_a_capture_twice(new_job, caplog):
     job = new_job(CaptureReport)
     folder = Path(job.feed)
