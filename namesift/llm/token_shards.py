@@ -85,7 +85,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     refuse_existing(spark, folder)
-    folder = str(SharedPath(spark, folder))
+    folder = SharedPath(spark, folder).location()
     filesystem.make_folder(folder)
     encoder = PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -127,7 +127,7 @@ class TokenShards:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = str(SharedPath(spark, folder))
+        self._folder = SharedPath(spark, folder).location()
         self.manifest = spark.read.parquet(f"{self._folder}/manifest")
 
     def documents(self) -> DataFrame:
