@@ -67,7 +67,7 @@ def registered_domain_entropy(packets: DataFrame, suffix_rules: DataFrame) -> Da
     matches = join_small(nodes, rules, ["node"], ["name"], "left")
 
     last = F.split(names.last_labels("name", F.col("rule_labels")), r"\.")
-    agreeing = F.zip_with("pattern", last, lambda wanted, label: (wanted == "*") | (wanted == label))
+    agreeing = F.zip_with("pattern", last, lambda rule, label: (rule == "*") | (rule == label))
     fits = (F.col("rule_labels") <= names.label_count("name")) & F.array_min(agreeing)
     matched = F.when(fits, F.col("rule_labels"))
     public_labels = F.coalesce(

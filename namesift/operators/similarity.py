@@ -69,12 +69,14 @@ def _band_shape(least_jaccard: float, miss_rate: float) -> tuple[int, int]:
 
 
 def _signatures(links: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Each ``domain`` and ``size`` with one of ``buckets`` per band, and their hash ``signature``."""
+    """Each ``domain`` and ``size`` with its ``buckets``, and their hash ``signature``."""
     shard = F.pmod(F.xxhash64("src"), F.ceil(F.col("size") / CLIENTS_PER_SHARD))
-    shards = links.groupBy("domain", "size", shard).agg(F.collect_list(F.xxhash64("src")).alias("of"))
+    shards = links.groupBy("domain", "size", shard).agg(
+        F.collect_list(F.xxhash64("src")).alias("clients")
+    )
     minima = F.transform(
         F.sequence(F.lit(1), F.lit(bands * rows)),
-        lambda seed: F.array_min(F.transform("of", lambda client: F.xxhash64(seed, client))),
+        lambda seed: F.array_min(F.transform("clients", lambda client: F.xxhash64(seed, client))),
     )
     parts = shards.groupBy("domain", "size").agg(F.collect_list(minima).alias("parts"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from namesift.functions import names
 from namesift.operators.skew import join_small, shuffle_partitions
-from namesift.workspace import cached, materialise
+from namesift.workspace import cached, discard, materialise
 
 # The links of a node are divided into shards of about this many, each with a copy of its score.
 LINKS_PER_SHARD = 20_000
@@ -40,6 +40,7 @@ def spread_suspicion(
     seeds = domains.where("blocked").select("domain_id", "domain_links", F.lit(1.0).alias("score"))
 
     scores = seeds = materialise(seeds, "seeds")
+    stored = []
     with cached(_by_sender(links, "domain")) as outward, cached(_by_sender(links, "src")) as back:
         for iteration in range(1, iterations + 1):
             of_clients = _totals(_send(scores, outward, "domain", "src"))
@@ -48,6 +49,9 @@ def spread_suspicion(
             scores = _totals(_send(damped, back, "src", "domain").unionByName(seeds))
             if iteration % ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 scores = materialise(scores, "suspicion")
+                discard(*stored)
+                stored = [scores]
+    discard(links)
     scored = domains.join(scores, ["domain_id", "domain_links"], "left")
     return scored.fillna({"blocked": False, "score": 0.0}).select(
         "domain", "blocked", F.col("domain_links").alias("sources"), "score"

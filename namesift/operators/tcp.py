@@ -215,6 +215,6 @@ def _steps(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 def _groups(rows: pa.RecordBatch, key: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For rows sorted by a key: each group's first row, and each row's group."""
-    changes = [pc.not_equal(column[1:], column[:-1]).fill_null(False) for column in rows.select(key)]
+    changes = [pc.not_equal(it[1:], it[:-1]).fill_null(False) for it in rows.select(key)]
     opens = np.append(True, np.logical_or.reduce([it.to_numpy(False) for it in changes]))
     return np.flatnonzero(opens), opens.cumsum() - 1

@@ -85,7 +85,9 @@ def build_report(counts: DataFrame, level: int, length: int = RANKING_LENGTH) ->
         return report_of_scores(scores, "stored_names", "stored_logs", length)
 
 
-def report_of_scores(scores: DataFrame, values: str, logs: str, length: int = RANKING_LENGTH) -> Report:
+def report_of_scores(
+    scores: DataFrame, values: str, logs: str, length: int = RANKING_LENGTH
+) -> Report:
     """The report for scores by suffix, in which a null suffix stands for the shallow names.
 
     The columns ``values`` and ``logs`` hold each suffix's part of the sums for the overall entropy.

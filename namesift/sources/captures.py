@@ -106,14 +106,15 @@ def scan(
 ) -> DataFrame:
     """``read_captures`` for a listing, or a stream of listed files, with one more column.
 
-    ``damage`` is null for packets. Each damaged file adds a row that has nothing but its ``Damage``.
+    ``damage`` is null for packets. Each damaged file adds a row with nothing but its ``Damage``.
     """
     decoding = Decoding.chosen(files.sparkSession, decoder, columns)
     schema = decoding.schema.append(pa.field("damage", _DAMAGE_TYPE))
 
     def read_task(listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         damaged = []
-        for batch in read_pieces(_pieces_in(listed), decoding, fail_on if strict else damaged.append):
+        on_damage = fail_on if strict else damaged.append
+        for batch in read_pieces(_pieces_in(listed), decoding, on_damage):
             yield batch.append_column("damage", pa.nulls(len(batch), _DAMAGE_TYPE))
         yield pa.RecordBatch.from_pylist([{"damage": it._asdict()} for it in damaged], schema)
 

@@ -84,7 +84,7 @@ def _step(member, stored: bytes) -> bytes:
         raise UnreadableCapture(f"it does not decompress ({error})") from error
 
 
-def _unblock(stream: BinaryIO, expand: Callable[[bytes, int, int], bytes | None]) -> Iterator[bytes]:
+def _unblock(stream: BinaryIO, expand: Callable[..., bytes | None]) -> Iterator[bytes]:
     """Hadoop's block framing: a block's plain length, then sized chunks that add up to it."""
     usual = 0
     while start := stream.read(1):

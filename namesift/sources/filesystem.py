@@ -1,7 +1,7 @@
 """Listing, reading and writing capture files on local disk, HDFS and object stores.
 
-Python tasks cannot reach Hadoop's file systems, so this goes through ``pyarrow.fs``. It is given the
-session's settings for S3, and reads those for HDFS from Hadoop's own files.
+Python tasks cannot reach Hadoop's file systems, so this goes through ``pyarrow.fs``. It is given
+the session's settings for S3, and reads those for HDFS from Hadoop's own files.
 """
 
 import posixpath

@@ -47,7 +47,7 @@ def suffix_scores(store: Store) -> DataFrame:
 
 
 class RunningSuffixEntropy(CountingJob):
-    """Keeps every suffix's entropy over all packets so far, upserting those that a batch changes."""
+    """Keeps every suffix's entropy over all packets so far, upserting those a batch changes."""
 
     columns = ("dns_qname",)
     keys = ("name",)

@@ -35,9 +35,6 @@ _CALENDAR_CYCLE = timedelta(days=146_097)
 BATCH_BYTES_SETTING = "spark.namesift.stream.batchBytes"
 BATCH_BYTES = 32 << 30
 
-# How far the cluster's own clock may be set back between two batches.
-_CLOCK_SLACK = "1 hour"
-
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # Six hours of state don't fit on executors' heaps. RocksDB keeps it on disk and saves only changes.
@@ -197,11 +194,11 @@ class CountingJob(StoreJob):
     """A store job that must know, for each key in a batch, how often it occurred ever before.
 
     Looking that up in a table would read all history in every batch. The counts are kept in Spark's
-    keyed state instead, where a batch touches only its own keys. Each row is counted twice, for all
-    time and under its batch's clock time; the second count expires.
+    keyed state instead, where a batch touches only its own keys. The state gives their new totals,
+    and a second pass over the batch tells how much of those it brought.
 
-    ``apply`` is given one row for each key, with its ``packets`` in the batch, the number ``before``
-    it, and the batch's ``measures``.
+    ``apply`` is given one row for each key, with its ``packets`` in the batch, the number
+    ``before`` it, and the batch's ``measures``.
     """
 
     keys: Sequence[str]
@@ -211,28 +208,24 @@ class CountingJob(StoreJob):
         """The stream of the rows to count."""
 
     def measures(self) -> dict[str, tuple[Aggregate, Column]]:
-        """Further columns to compute over a key's rows in a batch, each by ``min`` or ``max``."""
+        """Further columns over a key's rows in a batch, each an aggregate and its input."""
         return {}
 
     def default_settings(self) -> dict[str, str]:
-        return {**_STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return _STATE_ON_DISK
 
     def batches(self) -> DataStreamWriter:
-        scopes = F.explode(F.array(F.lit(None).cast("timestamp"), F.current_timestamp()))
-        rows = self.counted().withColumn("batch", scopes).withWatermark("batch", _CLOCK_SLACK)
-        measured = [
-            aggregate(F.when(F.col("batch").isNotNull(), of)).alias(name)
-            for name, (aggregate, of) in self.measures().items()
-        ]
-        counts = rows.groupBy(*self.keys, "batch").agg(F.count("*").alias("packets"), *measured)
-        return counts.writeStream.outputMode("update")
+        inputs = [of.alias(name) for name, (_, of) in self.measures().items()]
+        rows = self.counted().select(*self.keys, *inputs)
+        totals = rows.groupBy(*self.keys).agg(F.count("*").alias("total"))
+        return totals.unionByName(rows, allowMissingColumns=True).writeStream.outputMode("update")
 
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        brought, total = F.min("packets"), F.max("packets")
+        brought = F.count_if(F.col("total").isNull())
         changes = batch.groupBy(*self.keys).agg(
             brought.alias("packets"),
-            (total - brought).alias("before"),
-            *[F.max(name).alias(name) for name in self.measures()],
+            (F.max("total") - brought).alias("before"),
+            *[aggregate(name).alias(name) for name, (aggregate, _) in self.measures().items()],
         )
         with cached(changes):
             # Spark saves its state only when the batch is read to its end, even a repeated one.

@@ -41,7 +41,13 @@ CELLS = Table(
 )
 CELL_NAMES = Table(
     "cell_names",
-    {"src": "string", "cell": "bigint", "dns_qname": "string", "packets": "bigint", "period": "int"},
+    {
+        "src": "string",
+        "cell": "bigint",
+        "dns_qname": "string",
+        "packets": "bigint",
+        "period": "int",
+    },
     partition="period",
 )
 SESSIONS = Table(
@@ -75,9 +81,9 @@ class ClientSessions(StoreJob):
         with cached(arrived):
             closed = _update_cells(store, arrived, horizon).where(~F.col("is_open"))
             period = F.floor(F.col("cell") / _CELLS_PER_PERIOD).cast("int")
-            periods = [CELL_NAMES.partition_of(it) for (it,) in closed.select(period).distinct().collect()]
+            periods = closed.agg(F.collect_set(period)).first()[0]
             new = arrived.withColumn("period", period).select(*CELL_NAMES.columns)
-            names = store.take(CELL_NAMES, periods).union(new)
+            names = store.take(CELL_NAMES, set(map(CELL_NAMES.partition_of, periods))).union(new)
             with cached(join_small(names, closed, _CELL, ["dns_qname"], "left")) as placed:
                 closes = F.col("session_start").isNotNull()
                 scores = entropy(placed.where(closes), ["dns_qname"], _SESSION, weight="packets")

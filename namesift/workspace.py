@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from namesift.shared_path import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the tables that ``materialise`` has made in this process.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -54,7 +58,20 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint it also gives
     the planner the true size of the rows, and lets later steps read only the columns they need.
     """
-    return saved(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    table = saved(rows, path)
+    _own_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of tables from ``materialise`` that no step will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            SharedPath(table.sparkSession, path).remove()
 
 
 @contextmanager

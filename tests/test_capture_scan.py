@@ -155,7 +155,7 @@ def test_a_dominant_file_is_divided_without_changing_the_result(spark, tmp_path,
 
     packets, damaged = rows.where("damage IS NULL").drop("damage"), rows.select("damage.*").dropna()
     assert_same_rows(packets, [(name, it.packet_no, it.ts, it.frame) for it in expected])
-    assert [damage[:2] for damage in rows_of(damaged)] == ([] if status == "ok" else [(name, status)])
+    assert [it[:2] for it in rows_of(damaged)] == ([] if status == "ok" else [(name, status)])
     if len(expected) > 100 and spark.sparkContext.defaultParallelism > 1:
         assert packets.select(F.spark_partition_id()).distinct().count() > 1
 

@@ -57,8 +57,9 @@ def test_two_names_that_share_a_cell_in_one_copy_still_give_a_bit(spark):
     assert pairs
     pairs += [("h260.example.com", "h500.example.com"), ("h301.example.com.", "h423.example.com.")]
     rows = [(number, name) for number, pair in enumerate(pairs) for name in pair * 5]
+    table = spark.createDataFrame(rows, ["pair", "name"])
 
-    sketches = entropy_sketch.sketch(spark.createDataFrame(rows, ["pair", "name"]), "name", ["pair"])
+    sketches = entropy_sketch.sketch(table, "name", ["pair"])
 
     bits = [row.entropy_estimate for row in entropy_sketch.estimate(sketches, ["pair"]).collect()]
     assert bits == pytest.approx([1.0] * len(pairs))

@@ -54,7 +54,7 @@ def test_a_response_counts_up_to_five_seconds_later(run):
 
 
 def test_a_tunnel_has_five_names_with_a_mean_payload_of_thirty(run):
-    lengths = {"enough.t": [27, 28, 29, 30, 31], "short.t": [26, 28, 29, 30, 31], "few.t": range(40, 44)}
+    lengths = {"enough.t": range(27, 32), "short.t": [26, 28, 29, 30, 31], "few.t": range(40, 44)}
     packets = [query(f"{'x' * n}.{domain}") for domain, some in lengths.items() for n in some] * 2
     found = run(detection.tunnel_suspects, packets)
     assert_same_rows(found, [(CLIENT, "enough.t", 10, 5, 150, log2(5), at(), at())])
@@ -80,7 +80,8 @@ def test_one_success_on_any_day_brings_a_domain_to_life(run):
     def misses(labels: str, src: str) -> list[dict]:
         return [response(query(f"{it}.test", src=src), dns_rcode=3) for it in labels]
 
-    packets = [*misses("aabc", CLIENT), *misses("abd", "::1"), response(query("w.d.test", at(days=5)))]
+    success = response(query("w.d.test", at(days=5)))
+    packets = [*misses("aabc", CLIENT), *misses("abd", "::1"), success]
     assert_same_rows(run(detection.dead_domain_clients, packets), [(CLIENT, MONDAY, 4, 3, 1.5)])
 
 
@@ -144,7 +145,8 @@ def test_a_drilldown_lists_five_names_and_only_known_askers(run):
 
 def test_a_list_entry_holds_from_its_start_until_just_before_its_end(run):
     start, end = at(hours=1), at(hours=2)
-    packets = [query(f"h{n}.x.t", ts) for n, ts in enumerate([start - TICK, start, end - TICK, end])]
+    times = [start - TICK, start, end - TICK, end]
+    packets = [query(f"h{number}.x.t", ts) for number, ts in enumerate(times)]
     packets.append(query("h.xx.t", start))
     entries = [listed(kind, "X.t.", start, end) for kind in ("allow", "block", "block")]
     entries.append(listed("block", "h1.x.t"))
@@ -192,5 +194,6 @@ def test_of_equally_good_thresholds_the_highest_is_chosen(run):
 
 def test_surprise_follows_from_smoothed_pair_counts(run):
     reviews = verdicts(("a.t", "benign"), ("a.t", "benign"), ("b.t", "dga"))
-    found = run(learning.label_surprise_model, [query("A.x"), query("b.x")], domain_verdicts=reviews)
+    packets = [query("A.x"), query("b.x")]
+    found = run(learning.label_surprise_model, packets, domain_verdicts=reviews)
     assert_same_rows(found, [("a.x", 1, log2(20)), ("b.x", 1, (log2(40) + log2(39)) / 2)])
