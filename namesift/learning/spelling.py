@@ -16,6 +16,7 @@ FOLLOWERS = len(LETTERS + OTHER + END)
 # Kinds of symbol for a word's outline: vowel, digit and consonant. The rest stand for themselves.
 _KINDS = "".join("v" if c in "aeiou" else "0" if c in digits else "c" for c in LETTERS[:-1])
 
+# Words of this length or more share one bucket of the length trait. All their symbols still count.
 LONGEST_WORD = 63
 
 

@@ -98,9 +98,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table now, and say whether both its rows and their bytes as text are few."""
-    row_bytes = F.octet_length(F.struct("*").cast("string"))
-    rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+    size = F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string"))), F.lit(0))
+    return table.count() <= BROADCAST_ROWS and table.agg(size).first()[0] <= BROADCAST_BYTES
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:

@@ -20,7 +20,7 @@ from namesift.functions.clock import HOUR, arrived_within, micros, shifted
 from namesift.operators.skew import Aggregate
 from namesift.sources.store import Store
 from namesift.sources.tables import PACKET_LOG, ddl
-from namesift.workspace import cached
+from namesift.workspace import cached, is_local
 
 LONGEST_DELAY = 6 * HOUR
 
@@ -141,7 +141,7 @@ class WatermarkJob(StreamJob):
         """From the stream of timely packets, with a watermark on ``ts``, to the result rows."""
 
     def default_settings(self) -> dict[str, str]:
-        return _STATE_ON_DISK
+        return _state_settings(self.spark)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"result": self.appender(self._rows(), "result")}
@@ -212,7 +212,7 @@ class CountingJob(StoreJob):
         return {}
 
     def default_settings(self) -> dict[str, str]:
-        return _STATE_ON_DISK
+        return _state_settings(self.spark)
 
     def batches(self) -> DataStreamWriter:
         inputs = [of.alias(name) for name, (_, of) in self.measures().items()]
@@ -233,6 +233,12 @@ class CountingJob(StoreJob):
                 super().apply_once(changes, batch_id)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """One machine gains nothing from Spark's default of 200 state stores to save each batch."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | (one_per_core if is_local(spark) else {})
+
+
 def _with_times_moved(rows: DataFrame, by: timedelta) -> DataFrame:
     times = [name for name, kind in rows.dtypes if kind == "timestamp"]
     return rows.withColumns({name: shifted(name, by) for name in times})

@@ -55,7 +55,7 @@ def test_a_capture_written_out_byte_by_byte():
         "1234010000010000000000000161076578616d706c6503636f6d0000010001"
     )
     layout, chunks = pcap.read_header(bytes([byte]) for byte in stored)
-    (block,) = pcap.record_blocks(chunks, layout)
+    (block,) = pcap.record_blocks(chunks, layout, len(stored) - pcap.FILE_HEADER_BYTES)
     batch = pcap.frames_of([pcap.NumberedBlock("one", layout, 1, block)])
     (row,) = Decoding("dns")(batch).to_pylist()
 
