@@ -42,14 +42,20 @@ ENDED_BY = {
 # How markup says that an element surrounds the content: by tag, by ARIA role, or by class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup related replies share "
+    "sharing sidebar social subscribe".split()
 )
 
+# Names with these words describe the content, as "has-sidebar" does, or its own header.
+DESCRIBING_WORDS = frozenset("category free has no tag with".split())
+CONTENT_WORDS = frozenset("article content entry post story".split())
+
 FURNITURE, ARTICLE = "furniture", "article"
 
 _MARKUP = re.compile(
@@ -82,9 +88,10 @@ class Node:
 
 
 class Block(NamedTuple):
-    """A run of text without a break, and how many of its characters are not in links."""
+    """A run of text without a break, its element, and how many characters are not in links."""
 
     node: Node
+    tag: str
     text: str
     prose: int
 
@@ -145,9 +152,10 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            node, prose = self._stack[-1].node, max(len(text) - self._link_chars, 0)
-            node.prose += prose
-            self.blocks.append(Block(node, text, prose))
+            element = self._stack[self._stack[-1].block_at]
+            prose = max(len(text) - self._link_chars, 0)
+            element.node.prose += prose
+            self.blocks.append(Block(element.node, element.tag, text, prose))
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, written: str) -> None:
@@ -169,6 +177,8 @@ class _Reader:
         node, block_at = outer.node, outer.block_at
         if tag in BLOCKS:
             node, block_at = self._place(outer.node, tag, attributes), len(self._stack)
+        elif attributes and tag != "html":
+            hidden |= _sounds_like(ADVERT_WORDS, _names(attributes), node.in_article)
         unread = outer.unread or hidden or tag in UNREAD
         linked = outer.linked or tag == "a" and "href" in attributes
         self._stack.append(_Open(tag, node, block_at, unread, linked))
@@ -192,9 +202,9 @@ class _Reader:
 
     def _place(self, parent: Node, tag: str, attributes: dict[str, str]) -> Node:
         """The node that a block element's text belongs to, which is new for a layout element."""
-        names = attributes.get("class", "").split() + attributes.get("id", "").split()
+        names = _names(attributes)
         role = _declared_role(tag, attributes.get("role", "").lower(), parent.in_article)
-        suspect = tag == "form" or tag != "body" and _sounds_like_furniture(names, parent)
+        suspect = tag == "form" or _sounds_like(FURNITURE_WORDS, names, parent.in_article)
         parent.holds_title |= tag in ("h1", "main")
         if parent.style[-1:] != [tag]:
             parent.style.append(tag)
@@ -211,17 +221,22 @@ class _Reader:
 
 
 def _declared_role(tag: str, aria_role: str, in_article: bool) -> str | None:
-    if aria_role in FURNITURE_ROLES or tag in FURNITURE_TAGS and (tag, in_article) != ("header", True):
+    heads_article = in_article and tag == "header"
+    if aria_role in FURNITURE_ROLES or tag in FURNITURE_TAGS and not heads_article:
         return FURNITURE
     return ARTICLE if {tag, aria_role} & {"article", "main"} else None
 
 
-def _sounds_like_furniture(names: list[str], parent: Node) -> bool:
+def _names(attributes: dict[str, str]) -> list[str]:
+    return attributes.get("class", "").split() + attributes.get("id", "").split()
+
+
+def _sounds_like(telling: frozenset, names: list[str], in_article: bool) -> bool:
     for name in names:
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if parent.in_article:
+        if in_article or words & CONTENT_WORDS:
             words.discard("header")
-        if words & FURNITURE_WORDS and not words & {"has", "with", "no", "tag", "category"}:
+        if words & telling and not words & DESCRIBING_WORDS:
             return True
     return False
 

@@ -7,30 +7,39 @@ page, while its content varies, and entropy measures both:
 - ``content`` is the share of its text that is not links, each block discounted by the entropy of
   its spread over the pages.
 
-Both use the number of pages as base, so they run from 0 to 1. Branches of low importance are
-removed. Entropy cannot tell adverts or comments, which vary too, from content, and has nothing to go
-on for a host with a page or two. So a node whose markup declares its role starts from that instead.
+Both use the number of pages as base, so they run from 0 to 1, and blend into a node's *importance*.
+Branches of low importance are removed. Adverts and teasers vary too, but say little. So outside the
+region with the site's main text, nodes are also removed if their *information*, importance times
+characters per page, is small beside that text's.
+
+Entropy cannot tell long comments from content, and has nothing to go on for a host with a page or
+two. So a node whose markup declares it furniture has no importance, and a declared article all.
 
 The tree is a table built by aggregations, so no host's pages ever meet in one task.
 """
 
+import json
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.llm.columns import or_empty, row_key
 from namesift.llm.html_outline import ARTICLE, FURNITURE, Outline, outline
-from namesift.llm.tasks import arrow_function, packed, slices, unpacked
+from namesift.llm.tasks import arrow_function, slices, unpacked
 from namesift.operators.skew import join_small
 from namesift.workspace import materialise
 
 THRESHOLD = 0.3
 PRESENTATION_WEIGHT = 0.2
+LEAST_INFORMATION_SHARE = 0.5
 
 # On fewer distinct pages than this, equal text may be a reprint rather than a template.
 FEWEST_PAGES = 3
@@ -53,67 +62,76 @@ _ARROW_FEATURES = pa.list_(
 def site_style_tree(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """One row for each ``host`` and node ``path``, to see why text is kept or removed.
 
-    Has the distinct ``pages`` with the node, its ``presentation`` and ``content`` entropy, its own
-    ``importance`` (null without text), and that of its whole ``branch``, weighted by characters.
+    Has the distinct ``pages`` with the node, its ``presentation`` and ``content`` entropy, the
+    ``importance`` and ``information`` of its own text, and the importance of its whole ``branch``.
     """
     return _merged(_features(pages, trust_markup))
 
 
-def main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_markup: bool = True) -> DataFrame:
+def main_text(
+    pages: DataFrame, threshold: float = THRESHOLD, trust_markup: bool = True
+) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the nodes whose importance reaches ``threshold``.
 
-    Character references are decoded, white space in a block becomes one blank, and blocks are joined
-    by line feeds in page order. A page with null or no useful ``html`` has the empty text. Pages
-    without a ``url`` count as one host. Without ``trust_markup``, entropy alone decides.
+    Character references are decoded, white space in a block becomes one blank, and blocks are
+    joined by line feeds in page order. A page with null or no useful ``html`` has the empty text.
+    Pages without a ``url`` count as one host. Without ``trust_markup``, entropy alone decides.
     """
     features = materialise(_features(pages, trust_markup), "page-features")
-    verdicts = _merged(features).select(
-        "host",
+    verdict = F.struct(
         "path",
-        (F.col("importance") < threshold).alias("weak_text"),
+        F.when(F.col("importance") >= threshold, F.col("information")).alias("information"),
         (F.col("branch") < threshold).alias("weak_branch"),
     )
-    weak = materialise(verdicts.where(F.col("weak_text") | F.col("weak_branch")), "weak-nodes")
+    nodes = _merged(features).select("host", "path", verdict.alias("verdict"))
+    matters = (F.col("verdict.information") > 0) | F.col("verdict.weak_branch")
+    verdicts = materialise(nodes.where(matters), "style-tree")
     paths = F.explode(F.array_distinct("features.path")).alias("path")
     by_page = (
-        join_small(features.select("page", "host", paths), weak, ["host", "path"], ["page"])
+        join_small(features.select("page", "host", paths), verdicts, ["host", "path"], ["page"])
         .groupBy("page")
-        .agg(
-            F.collect_set(F.when(F.col("weak_text"), F.col("path"))).alias("texts"),
-            F.collect_set(F.when(F.col("weak_branch"), F.col("path"))).alias("branches"),
-        )
+        .agg(F.collect_set("verdict").alias("verdicts"))
     )
 
-    def extract(htmls: pa.Array, texts: pa.Array, branches: pa.Array) -> pa.Array:
-        outlines = (outline(html.decode(errors="replace"), trust_markup) for html in unpacked(htmls))
-        pruned = (
-            _pruned(page, set(weak_texts.as_py() or ()), set(weak_branches.as_py() or ()))
-            for page, weak_texts, weak_branches in zip(outlines, texts, branches)
-        )
-        return pa.array(pruned, pa.string())
-
-    keyed = pages.select("page_id", "url", _page_key(), packed(or_empty("html")).alias("html"))
-    text = arrow_function(extract, "string")("html", "texts", "branches")
+    def pack(htmls: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor().compress
+        pages = _outlines(htmls, trust_markup)
+        blocks = ([(it.node.path, it.tag, it.text) for it in page.blocks] for page in pages)
+        written = (json.dumps(it, ensure_ascii=False).encode() for it in blocks)
+        return pa.array(map(compress, written), pa.binary())
+
+    def prune(blocks: pa.Array, verdicts: pa.Array) -> pa.Array:
+        each = zip(unpacked(blocks), verdicts)
+        return pa.array((_pruned(json.loads(it), on.as_py() or []) for it, on in each), pa.string())
+
+    # Parsing again costs less than storing all text, and only text is shuffled, never markup.
+    blocks = arrow_function(pack, "binary")(_html_bytes()).alias("blocks")
+    keyed = pages.select("page_id", "url", _page_key(), blocks)
+    text = arrow_function(prune, "string")("blocks", "verdicts")
     return keyed.join(by_page, "page", "left").select("page_id", "url", text.alias("text"))
 
 
+def _html_bytes() -> Column:
+    return or_empty("html").cast("binary")
+
+
+def _outlines(htmls: pa.Array, trust_markup: bool) -> Iterator[Outline]:
+    return (outline(html.as_py().decode(errors="replace"), trust_markup) for html in htmls)
+
+
 def _page_key() -> Column:
     return row_key("page_id", "url", "html").alias("page")
 
 
 def _features(pages: DataFrame, trust_markup: bool) -> DataFrame:
     def describe(htmls: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(htmls, SLICE_BYTES):
-            texts = (html.decode(errors="replace") for html in htmls[part].to_pylist())
-            described = [_features_of(outline(text, trust_markup)) for text in texts]
-            parts.append(pa.array(described, _ARROW_FEATURES))
-        return pa.concat_arrays(parts)
+        parts = (_outlines(htmls[part], trust_markup) for part in slices(htmls, SLICE_BYTES))
+        return pa.concat_arrays([pa.array(map(_features_of, it), _ARROW_FEATURES) for it in parts])
 
     return pages.select(
         _page_key(),
         F.regexp_extract(F.lower(F.trim(or_empty("url"))), _HOST, 1).alias("host"),
-        arrow_function(describe, _FEATURES)(or_empty("html").cast("binary")).alias("features"),
+        arrow_function(describe, _FEATURES)(_html_bytes()).alias("features"),
     )
 
 
@@ -159,14 +177,15 @@ def _merged(features: DataFrame) -> DataFrame:
     )
     role = F.col("role")
     importance = F.when(role == FURNITURE, 0.0).when(role == ARTICLE, 1.0).otherwise(measured)
-    return _with_branches(nodes.withColumn("importance", importance))
+    information = importance * F.col("chars") / F.col("pages")
+    return _with_branches(nodes.withColumns({"importance": importance, "information": information}))
 
 
 def _with_branches(nodes: DataFrame) -> DataFrame:
     steps = F.split("path", "/")
     ancestors = F.transform(steps, lambda _, at: F.array_join(F.slice(steps, 1, at + 1), "/"))
     is_own = F.col("path") == F.col("ancestor")
-    own = ("pages", "presentation", "content", "importance")
+    own = ("pages", "presentation", "content", "importance", "information")
     mass = F.sum(F.col("importance") * F.col("chars"))
     return (
         nodes.withColumn("ancestor", F.explode(ancestors))
@@ -179,15 +198,30 @@ def _with_branches(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _pruned(page: Outline, weak_texts: set[str], weak_branches: set[str]) -> str:
-    """Drop weak text, and weak branches except those around the node with the most prose left."""
-    blocks = [block for block in page.blocks if block.node.path not in weak_texts]
-    trunk, node = set(), max((it.node for it in blocks), key=lambda it: it.prose, default=None)
-    while node:
-        trunk.add(node)
-        node = node.parent
-    cut = set()
-    for node in page.nodes:
-        if node.parent in cut or node.path in weak_branches and node not in trunk:
-            cut.add(node)
-    return "\n".join(block.text for block in blocks if block.node not in cut)
+def _pruned(blocks: list[list[str]], verdicts: list[dict]) -> str:
+    """A page's text without weak nodes and branches, and without what little lies beside it."""
+    present = {path for path, _, _ in blocks}
+    information = {it["path"]: it["information"] for it in verdicts if it["information"]}
+    important = sorted(present & information.keys())
+    if not important:
+        return ""
+    main = max(important, key=information.get)
+    cut = {it["path"] for it in verdicts if it["weak_branch"]} - _lineage(main)
+    blocks = [it for it in blocks if it[0] in information and not cut & _lineage(it[0])]
+    region, enough = _region_around(main, blocks), LEAST_INFORMATION_SHARE * information[main]
+    return "\n".join(
+        text for path, _, text in blocks if region in _lineage(path) or information[path] >= enough
+    )
+
+
+def _region_around(main: str, blocks: list[list[str]]) -> str:
+    """The least branch with the main text and a title; without a title, the main text's parent."""
+    for heading in ("h1", "h2"):
+        shared = [_lineage(main) & _lineage(path) for path, tag, _ in blocks if tag == heading]
+        if shared:
+            return max(set().union(*shared), key=len)
+    return main.rpartition("/")[0] or main
+
+
+def _lineage(path: str) -> set[str]:
+    return set(accumulate(path.split("/"), "{}/{}".format))

@@ -21,7 +21,8 @@ MARKED_UP = {
     <main><article><header><h1>Title</h1></header><p>{STORY}<div class="ad-slot">Buy</div>
     <ul><li>One<li><a href=x>Two</a></ul><form><label>Mail</label></form><p hidden>No</p>
     <section id="comments"><article><p>{prose(1, 300)}</article></section></article></main>
-    <aside>More</aside><div>Unnamed small print.</div><footer>Us</footer>""": f"Title\n{STORY}\nOne\nTwo",
+    <aside>More</aside><div>Unnamed small print.</div>
+    <footer>Us</footer>""": f"Title\n{STORY}\nOne\nTwo",
     f"<form><div class='page sidebar-left'><h1>Title</h1>{STORY}</div></form>": f"Title\n{STORY}",
     f"<div><a href=a>Home</a> | <a href=b>News</a></div><div>{STORY}</div>": STORY,
     f"<div>{STORY}</div><aside><article><h1>Teaser</h1></article></aside>": STORY,
@@ -50,17 +51,18 @@ def story_of(n: int) -> str:
         ('<script>var t="</p>";</script>a<!-- <p> -->b<a title="x>y">c</a> 1 < 2', ["abc 1 < 2"]),
         ("<table><tr><td>a<td>b<tr><th>c</table>d", ["a", "b", "c", "d"]),
         ("<P HIDDEN>a<P>b<svg/>c<svg><text>d</text></svg><button>e</button>", ["bc"]),
+        ('a <span class="textAd">b</span><i class=add>c</i>', ["a c"]),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;<!-- unclosed", ["�A"]),
         ("<div>" * 30_000 + "deep" + "</b>" * 30_000, ["deep"]),
         ("a" + '<a b="' * 30_000, ["a"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_are_read_from_untidy_markup(page, blocks):
     assert [block.text for block in outline(page).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("< > </ p div nav article a li script = \" <!-- &# x svg /".split(" "))))
+@given(st.lists(st.sampled_from('< > </ p div nav article a li script = " <!-- &# svg /'.split())))
 def test_no_markup_breaks_the_reader(pieces):
     page = outline("".join(pieces))
     assert all(block.node in page.nodes and block.text for block in page.blocks)
@@ -75,19 +77,32 @@ def test_entropy_alone_removes_a_sites_template(spark, as_on_a_cluster):
     assert_same_rows(found, [*expected, (99, "The Daily Example, since 1901")])
 
 
+def test_varying_adverts_go_even_from_a_page_whose_story_is_shorter(spark):
+    stories = {n: f"{prose(n, 3)}\n{prose(n, 200 if n else 2)}" for n in range(6)}
+    page = "<div>{ad}</div><div><h1>{}</h1><p>{}</p></div><div><div>{ad}</div></div>".format
+    rows = [(n, "//h", page(*it.split("\n"), ad=prose(n + 50, 20))) for n, it in stories.items()]
+    found = main_text(pages(spark, rows), trust_markup=False).select("page_id", "text")
+    assert_same_rows(found, stories.items())
+
+
 def test_the_tree_holds_the_entropies_of_each_node(spark):
     bodies = ["<p>aaaa</p>", "<h2>aaaa</h2>", "<p>bbbb</p>", "<h2>cccc</h2>"]
     rows = [(n, "//h", f"<div>same</div><div>{body}</div>") for n, body in enumerate(bodies)]
-    tree = site_style_tree(pages(spark, rows)).select("path", "pages", "presentation", "content", "branch")
+    tree = site_style_tree(pages(spark, rows))
     assert_same_rows(
-        tree,
-        [("page", 4, 0.0, None, 0.35), ("page/div", 4, 0.0, 0.0, 0.0), ("page/div[2]", 4, 0.5, 0.75, 0.7)],
+        tree.select("path", "pages", "presentation", "content", "branch"),
+        [
+            ("page", 4, 0.0, None, 0.35),
+            ("page/div", 4, 0.0, 0.0, 0.0),
+            ("page/div[2]", 4, 0.5, 0.75, 0.7),
+        ],
     )
 
 
 def test_markup_decides_where_a_host_has_one_page(spark):
     rows = [(n, f"https://site{n}.example/", page) for n, page in enumerate(MARKED_UP)]
-    assert_same_rows(main_text(pages(spark, rows)).select("page_id", "text"), enumerate(MARKED_UP.values()))
+    found = main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found, enumerate(MARKED_UP.values()))
 
 
 def test_odd_rows(spark):
@@ -106,3 +121,5 @@ def test_the_job_gives_the_articles_of_the_sample(spark, sample_dir):
     rows = jobs.read(spark, sample_dir, "pages", "page_id", "url", "html").collect()
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in rows]
     assert_same_rows(jobs.page_texts(spark, sample_dir), expected)
+    by_entropy = main_text(jobs.read(spark, sample_dir, "pages", "*"), trust_markup=False)
+    assert len(set(by_entropy.collect()) & {row[:3] for row in expected}) > 0.97 * len(expected)
