@@ -16,6 +16,7 @@ time is linear in the word's length. Decoding emits the labels of a path's arcs.
 import json
 import re
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from namesift.llm.tasks import PerWorker, arrow_function, list_offsets, slices
-from namesift.llm.word_memo import WordMemo
+from namesift.llm.word_memo import WordMemo, cut_between
 
 SLICE_BYTES = 8 << 20
 SLICE_TOKENS = 1 << 20
 
+_VISIBLE = ascii_letters + digits + punctuation
+
 # Settings of a tokenizer file that would change the meaning of its merges.
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
@@ -101,8 +104,9 @@ class ByteCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        parts = (texts[part] for part in slices(texts, SLICE_BYTES))
-        return pa.concat_arrays([self._memo.encode(_chunks(part)) for part in parts])
+        # No word reaches from visible ASCII into the white space after it.
+        parts = (cut_between(texts[it], _VISIBLE, " \n") for it in slices(texts, SLICE_BYTES))
+        return pa.concat_arrays([self._memo.encode(part) for part in parts])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -178,18 +182,3 @@ def _bytes_by_symbol() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {
         chr(256 + number): byte for number, byte in enumerate(hidden)
     }
-
-
-def _chunks(texts: pa.Array) -> pa.ListArray:
-    """Cut texts where a blank or line feed follows visible ASCII, which no word reaches across."""
-    encoded = texts.cast(pa.binary()).to_pylist()
-    bounds = np.cumsum([0, *map(len, encoded)])
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    before, after = data[:-1], data[1:]
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (before > 0x20) & (before < 0x7F) & ((after == 0x20) | (after == 0x0A))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks)

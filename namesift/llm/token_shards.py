@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from namesift.llm.columns import or_empty
 from namesift.llm.tasks import PerWorker, list_offsets, slices
 from namesift.llm.wavelet import WaveletMatrix, write_matrix
-from namesift.llm.word_memo import WordMemo
+from namesift.llm.word_memo import WordMemo, cut_between
 from namesift.operators.skew import shuffle_partitions
 from namesift.shared_path import SharedPath, refuse_existing
 from namesift.sources import filesystem
@@ -35,7 +36,8 @@ WORDS_PER_CALL = 200
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied to Arrow arrays.
 
-    If it drops white space, it is asked once for each distinct word; otherwise for whole texts.
+    If a probe shows that it encodes each word by itself, it is asked once for each distinct word;
+    otherwise for whole texts.
     """
 
     _SEPARATOR = "~"
@@ -45,8 +47,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(description)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " It's  one,\ntwo\tand\x0b3\x0c4 !\r"
-        whole, self._separator, *parts = self._ids([probe, self._SEPARATOR, *probe.split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([" It's  one,\ntwo.three\tand\x0b3\x0c4 !\r", *added])
+        [words] = _words(pa.array([probe])).to_pylist()
+        whole, self._separator, *parts = self._ids([probe, self._SEPARATOR, *words])
         self._by_word = whole == [token for part in parts for token in part]
         self._memo = WordMemo(self._encode_words if self._by_word else self._ids)
 
@@ -54,7 +58,7 @@ class TextEncoder:
         """The ids of each text, without added special tokens."""
         texts = texts.cast(pa.string())
         if self._by_word:
-            return self._memo.encode(pc.ascii_split_whitespace(texts))
+            return self._memo.encode(_words(texts))
         return self._memo.encode(pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts))
 
     def _ids(self, texts: Sequence[str]) -> list[list[int]]:
@@ -195,6 +199,13 @@ class TokenShards:
         return spread.mapInArrow(read_task, schema)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut at white space and before a word's punctuation."""
+    clauses = cut_between(texts, ascii_letters, ".,;:!?")
+    words = pc.ascii_split_whitespace(clauses.flatten())
+    return pa.ListArray.from_arrays(list_offsets(words)[list_offsets(clauses)], words.flatten())
+
+
 def _encoded_shards(
     batches: Iterable[pa.RecordBatch], encoder: PerWorker, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:

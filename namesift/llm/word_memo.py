@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 
 from namesift.llm.tasks import list_offsets, slices
@@ -14,6 +15,23 @@ NEW_WORD_BYTES = 256 << 10
 IDS = pa.list_(pa.int32())
 
 
+def cut_between(texts: pa.Array, before: str, after: str) -> pa.ListArray:
+    """Cut texts wherever one of the ASCII characters ``before`` meets one of those ``after``."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    bounds, data = np.cumsum([0, *map(len, encoded)]), b"".join(encoded)
+
+    def among(characters: str) -> np.ndarray:
+        table = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(data.translate(table), bool)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = among(before)[:-1] & among(after)[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+
 class WordMemo:
     """Applies ``encode_words``, which gives the token ids of each word in a list, to texts."""
 

@@ -76,10 +76,8 @@ def test_a_folder_of_shards_can_be_read_counted_and_searched(spark, tmp_path, as
 
     shards = TokenShards(spark, str(tmp_path / "s"))
     assert shards.manifest.count() > 10
-    assert_same_rows(
-        shards.documents(),
-        [(row[0], at, len(it), np.array(it, "<u4").tobytes()) for row, at, it in zip(rows, starts, ids)],
-    )
+    encoded = [np.array(it, "<u4").tobytes() for it in ids]
+    assert_same_rows(shards.documents(), zip(dict(rows), starts, map(len, ids), encoded))
     assert_same_rows(shards.tokens(250, 900), enumerate(stream[250:900].tolist(), 250))
     assert_same_rows(shards.counts([1, 49_000]), [(1, len(rows)), (49_000, 0)])
     assert_same_rows(
@@ -101,4 +99,5 @@ def test_the_job_lays_all_rows_end_to_end_in_order(spark, tmp_path, rows):
         [(doc_id, len(it), zlib.crc32(it)) for doc_id, it in ids],
     )
     assert [row.doc_id or 0 for row in found] == sorted(doc_id or 0 for doc_id, _ in rows)
-    assert [row.start for row in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    bounds = np.cumsum([0, *(row.n_tokens for row in found)])
+    assert [row.start for row in found] == bounds[:-1].tolist()
