@@ -51,7 +51,7 @@ def scan_secrets(
     Offsets count code points. A known form's span is its whole match, and spans of different kinds
     may overlap. They are ordered by start, then as in ``KINDS``. A token of ``min_length`` or more
     adds a ``random`` span, unless a known form ends where it does. Of the tokens dismissed as
-    structured, about ``false_discovery_rate`` at most are in truth random. A null text has no spans.
+    structured, about ``false_discovery_rate`` at most are random. A null text has no spans.
     """
     text = or_empty("text")
     known = F.concat(*[_known_spans(text, kind) for kind in KNOWN_FORMS])
@@ -116,10 +116,12 @@ def _tested(text: Column, min_length: int) -> Column:
             F.floor(_STEPS_PER_DECADE * decades).alias("step"),
         )
 
-    tokens = _matches(text, f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{max(min_length, 2)},}}")
+    def tested(match: Column) -> Column:
+        return let(battery(F.rtrim(match.value, F.lit("="))), lambda it: described(match, it))
+
+    tokens = _matches(text, f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{max(min_length, 2)},}}=?=?")
     encoded = F.filter(tokens, lambda it: ~it.value.rlike(_PLAIN))
-    results = F.transform(encoded, lambda it: let(battery(it.value), lambda of: described(it, of)))
-    return F.filter(results, lambda it: it.family.isNotNull())
+    return F.filter(F.transform(encoded, tested), lambda it: it.family.isNotNull())
 
 
 def _dismissal_steps(found: DataFrame, rate: float) -> DataFrame:

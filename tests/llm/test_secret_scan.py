@@ -15,7 +15,7 @@ from tests.llm.support import ODD_ROWS, documents, prose, runs_python
 from tests.support.compare import assert_same_rows
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-NAME_PARTS = "Abstract Account Balance Factory Handler Manager Request Service Stream Window".split()
+NAME_PARTS = "Abstract Account Balance Factory Handler Manager Request Service Stream View".split()
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
@@ -35,13 +35,14 @@ def key(rng: random.Random, encoding: str, length: int) -> str:
 
 def jumble(seed: int) -> str:
     pieces = "token|PassWord|api_key|APIKEY|toKen|ſecret|=|: |\"|'| |\n|AKIA|ABCD1234|0123abcd|😀|x"
-    return "".join(random.Random(seed).choices(pieces.split("|"), [1] * 12 + [4, 4, 6, 1, 1], k=120))
+    weights = [1] * 12 + [4, 4, 6, 1, 1]
+    return "".join(random.Random(seed).choices(pieces.split("|"), weights, k=120))
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [*ODD_ROWS, *((n, jumble(n)) for n in range(80)), (99, f"é secret={'c0ffee' * 4} " * 3000)]],
-)
+JUMBLES = [*map(jumble, range(80)), f"é secret={'c0ffee' * 4} " * 3000]
+
+
+@pytest.mark.parametrize("rows", [[], [*ODD_ROWS, *enumerate(JUMBLES)]])
 def test_known_forms_are_found_where_plain_regexes_find_them(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -65,25 +66,29 @@ def test_known_forms_are_found_where_plain_regexes_find_them(spark, tmp_path, ro
 def test_scores_of_random_keys_are_standard_normal(spark):
     rng = random.Random(0)
     keys = [(name, key(rng, name, 300)) for name in ENCODINGS for _ in range(60)]
-    tested = spark.createDataFrame(keys, "name string, key string").select("name", battery(F.col("key")))
-    results = [(name, result) for name, result in tested.collect()]
+    table = spark.createDataFrame(keys, "name string, key string")
+    results = table.select("name", battery(F.col("key"))).collect()
     assert all(name == result.encoding for name, result in results)
     for test in ("uniformity", "runs", "serial"):
         scores = [result[test] for _, result in results]
         assert sum(scores) / len(scores) == pytest.approx(0, abs=0.15)
         assert sum(score**2 for score in scores) / len(scores) == pytest.approx(1, abs=0.2)
-    assert sum(result.p < 0.5 for _, result in results) / len(results) == pytest.approx(0.5, abs=0.08)
+    assert sum(it.p < 0.5 for _, it in results) / len(results) == pytest.approx(0.5, abs=0.08)
 
 
 def test_each_test_notices_its_own_kind_of_structure(spark):
-    tokens = {"uniformity": "a1" * 20, "runs": "5172839406" * 2 + "cfadbe" * 2, "serial": "0123456789abcdef" * 3}
+    tokens = {
+        "uniformity": "a1" * 20,
+        "runs": "5172839406" * 2 + "cfadbe" * 2,
+        "serial": "0123456789abcdef" * 3,
+    }
     scores = spark.range(1).select(*[battery(F.lit(token))[test] for test, token in tokens.items()])
     assert min(scores.first()) > 4
 
 
 def test_keys_are_reported_and_identifiers_are_dismissed(spark):
     rng = random.Random(1)
-    keys = [key(rng, name, size) for name in ("base62", "base64", "base36") for size in range(24, 64)]
+    keys = [key(rng, name, n) for name in ("base62", "base64", "base36") for n in range(24, 64)]
     names = ["get" + "".join(rng.sample(NAME_PARTS, rng.randint(4, 7))) for _ in range(200)]
     plain = ["donaudampfschifffahrtsgesellschaft", "MAX_CONNECTIONS_PER_HOST", "1234567890" * 3]
     rows = [(n, f"Sieh 😀 {token}, bitte.") for n, token in enumerate([*keys, *names, *plain])]
@@ -96,5 +101,5 @@ def test_keys_are_reported_and_identifiers_are_dismissed(spark):
 
 
 def test_a_secret_in_a_known_form_is_not_reported_again(spark):
-    text = f"api_key = {key(random.Random(2), 'base62', 40)}"
+    text = f"api_key = {key(random.Random(2), 'base64', 38)}=="
     assert scan_secrets(documents(spark, [(1, text)])).first().secrets == [("assign", 0, 50)]
