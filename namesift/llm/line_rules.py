@@ -172,10 +172,7 @@ def text_statistics(text: Column, window: int) -> Column:
 
 
 def _repeat_words(tokens: Column, window: int) -> Column:
-    starts = indices(F.size(tokens) - window + 1)
-
-    def run(start: Column) -> Column:
-        return F.slice(tokens, start + 1, window)
+    """Runs of words are compared by their 64-bit hashes."""
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_neighbour(it: Column, at: Column) -> Column:
@@ -189,10 +186,11 @@ def _repeat_words(tokens: Column, window: int) -> Column:
 
         return total(F.transform(repeated, before_next))
 
-    runs = F.transform(
-        starts, lambda at: F.struct(F.array_join(run(at), " ").alias("run"), at.alias("start"))
-    )
-    # Most texts repeat nothing, which hashes prove without sorting the runs.
-    hashes = F.array_distinct(F.transform(starts, lambda at: F.xxhash64(run(at))))
-    exact = let(let(F.sort_array(runs), repeated_starts), covered)
-    return F.when(F.size(hashes) == F.size(starts), 0).otherwise(exact)
+    def of(hashes: Column) -> Column:
+        runs = F.transform(hashes, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
+        counted = let(let(F.sort_array(runs), repeated_starts), covered)
+        # Most texts repeat nothing, which shows without sorting.
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(counted)
+
+    starts = indices(F.size(tokens) - window + 1)
+    return let(F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at + 1, window))), of)

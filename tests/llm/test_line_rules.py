@@ -78,5 +78,6 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     verdicts = jobs.line_quality(spark, sample_dir)
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not runs_python(verdicts) and "Exchange" not in plan
-    labelled = verdicts.where("NOT base_failed").join(jobs.read(spark, sample_dir, "labels", "*"), "doc_id")
+    labels = jobs.read(spark, sample_dir, "labels", "doc_id", "quality")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert labelled.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] > 0.98
