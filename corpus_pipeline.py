@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return ``COLUMNS``, and ignore any others. Null ids, languages and sources pass through,
-a null text counts as empty, and no documents give no documents.
+but the last return ``COLUMNS``, and ignore any others. Null ids, languages and sources pass
+through, a null text counts as empty, and no documents give no documents.
 """
 
 import argparse
@@ -19,7 +19,7 @@ from namesift.llm.line_dedup import remove_repeated_runs
 from namesift.llm.line_rules import clean_lines
 from namesift.llm.near_duplicates import drop_near_duplicates
 from namesift.shared_path import refuse_existing
-from namesift.workspace import materialise
+from namesift.workspace import discard, materialise
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -45,7 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and ``n_tokens``; ``round_trip`` says they decode to it."""
+    """Replace each text by its token ``ids``; ``round_trip`` says that they decode to it."""
     encoding = BytePairEncoding(spark, tokenizer_file(BYTE_TOKENIZER))
     encoded = docs.select(*COLUMNS).withColumn("ids", encoding.encode(F.col("text")))
     return encoded.select(
@@ -71,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each one's result for the next."""
     docs = read(spark, sf_dir, "documents", *COLUMNS)
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        given, docs = docs, materialise(stage(spark, docs, sf_dir), name)
+        discard(given)
     return docs
 
 

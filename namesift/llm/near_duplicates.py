@@ -9,7 +9,8 @@
 
 The components are therefore those of all similar pairs that share a bucket, while a bucket of true
 copies costs one comparison for each member. Stars are confirmed in tiles of bounded size, and only
-links that join two components leave a tile.
+links that join two components leave a tile. Exactness has its price where many documents of one
+bucket are unlike each other: each of them is compared with the whole bucket.
 """
 
 from fractions import Fraction
@@ -24,7 +25,7 @@ from namesift.llm import minhash
 from namesift.llm.columns import indices, or_empty
 from namesift.operators.components import connected_components
 from namesift.operators.skew import broadcast_if_small, with_group_totals
-from namesift.workspace import materialise
+from namesift.workspace import discard, materialise
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -68,11 +69,13 @@ def near_duplicate_groups(
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
     members = materialise(_shared_buckets(originals), "bucket-members")
     involved = materialise(members.select("doc_id").distinct(), "candidates")
-    needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
-    confirm = _Confirmation(materialise(needed, "texts"), shingles, similarity, tile_shingles)
+    needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    needed = materialise(needed.distinct(), "candidate-texts")
+    confirm = _Confirmation(needed, shingles, similarity, tile_shingles)
 
     links = confirm(_first_stars(members))
     further = confirm(_stray_stars(members, _components(links)))
+    discard(members, involved, needed)
     roots = _components(links.union(further).union(copies.select("original", "doc_id")))
     smallest = with_group_totals(roots, ["root"], ["doc_id"], smallest=(F.min, "doc_id"))
     component = F.coalesce("smallest", "doc_id")
