@@ -1,9 +1,9 @@
 """One-permutation MinHash with optimal densification (Shrivastava, 2017), cut into bands.
 
-Each shingle is hashed once. The range of the hash is divided into bins, and a set's signature is its
-smallest hash in each bin. An empty bin probes the others in an order of its own, the same for all
-sets, and borrows from the first that is filled. Two sets then agree in any bin with a probability
-equal to their Jaccard similarity.
+Each shingle is hashed once. The range of the hash is divided into bins, and a set's signature is
+its smallest hash in each bin. An empty bin probes the others in an order of its own, the same for
+all sets, and borrows from the first that is filled. Two sets then agree in any bin with a
+probability equal to their Jaccard similarity.
 """
 
 import math
@@ -78,7 +78,7 @@ class OnePermutation:
 
 
 def sketches(shingled: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id`` with ``n_shingles``, a ``digest`` of the set of ``shingles``, and its ``buckets``."""
+    """``doc_id`` with ``n_shingles``, a ``digest`` of the set of ``shingles``, and ``buckets``."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permutation = OnePermutation(bands * rows)

@@ -106,8 +106,10 @@ def read_archives(spark: SparkSession, path: str, strict: bool = False) -> DataF
         yield pa.RecordBatch.from_pylist(waiting, RECORD_SCHEMA)
 
     ship_package()
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    listed = files.select(F.col("_metadata.file_path").alias("uri"))
+    reader = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
+    listed = reader.load(SharedPath(spark, path).location(), "binaryFile").select(
+        F.col("_metadata.file_path").alias("uri")
+    )
     spread = listed.repartitionByRange(shuffle_partitions(listed), "uri")
     named = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
     return spread.mapInArrow(read_task, from_arrow_schema(RECORD_SCHEMA)).withColumns(
@@ -155,7 +157,7 @@ def page_index(records: DataFrame) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
-    """Pages in a fixed order, with the ``original`` that each revisits. Only digests are grouped."""
+    """Pages in a fixed order, with the ``original`` each revisits. Only digests are grouped."""
     payload = or_empty("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.sha2(payload, 256).alias("digest"))
     keyed = pages.select(page.alias("page"), "url", payload.alias("payload"))
@@ -166,7 +168,8 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     revisits = later.groupBy(F.struct("id", "digest").alias("page")).agg(
         F.min("original").alias("original")
     )
-    return keyed.repartition("page").join(revisits, "page", "left").sortWithinPartitions("page", "url")
+    marked = keyed.repartition("page").join(revisits, "page", "left")
+    return marked.sortWithinPartitions("page", "url")
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

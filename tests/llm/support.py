@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows that trip careless code: no text, no id, no words, other scripts, a shared id, a repeated row.
+# Awkward rows: no text, no id, no words, other scripts, a shared id, a repeated row.
 ODD_ROWS = [
     (9001, None),
     (9002, ""),
@@ -48,7 +48,9 @@ def edited(text: str, seed: int, share: float) -> str:
     )
 
 
-def documents(spark: SparkSession, rows: list, schema: str = "doc_id long, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: list, schema: str = "doc_id long, text string"
+) -> DataFrame:
     """Rows in a few partitions, with further columns of ``CLASHING`` names."""
     table = spark.createDataFrame(rows, schema).coalesce(3)
     return table.withColumns({name: F.lit("mine") for name in CLASHING})

@@ -58,7 +58,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, as_on_a_cluster, monke
     trusted = {"xx": [prose(n, 300) for n in range(6)], None: [prose(9, 50).upper(), ""]}
     plain = {lang: PlainModel(texts, order) for lang, texts in {**trusted, "zz": []}.items()}
     context = b"Anber ri"[: order - 1]
-    assert sum(plain["xx"].probability(context + bytes([b])) for b in range(256)) == pytest.approx(1)
+    chances = [plain["xx"].probability(context + bytes([byte])) for byte in range(256)]
+    assert sum(chances) == pytest.approx(1)
 
     training = [(0, text, lang) for lang, texts in trusted.items() for text in texts]
     model = kneser_ney.train(documents(spark, training, SCHEMA), order)
@@ -74,7 +75,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, as_on_a_cluster, monke
 
 
 def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
-    texts = {"low": [prose(n, 60) for n in range(21)], "up": [prose(n, 60).upper() for n in range(21)]}
+    usual = [prose(n, 60) for n in range(21)]
+    texts = {"low": usual, "up": [text.upper() for text in usual]}
     model = kneser_ney.train(documents(spark, [(0, prose(99, 3000), it) for it in texts], SCHEMA))
     texts |= {"unknown": ["Some text."] * 3, "blank": [None, ""]}
     rows = [(n, text, lang) for lang, some in texts.items() for n, text in enumerate(some)]
@@ -89,7 +91,8 @@ def test_only_documents_that_no_review_objects_to_are_trusted(spark):
     reviews = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (5, 1, None)]
     labels = spark.createDataFrame([*reviews, (None, 1, 0)], "doc_id long, quality int, toxic int")
     docs = documents(spark, [(n, "text") for n in (None, *range(7))])
-    assert sorted(row.doc_id for row in kneser_ney.trusted_documents(docs, labels).collect()) == [1, 5]
+    trusted = kneser_ney.trusted_documents(docs, labels).collect()
+    assert sorted(row.doc_id for row in trusted) == [1, 5]
 
 
 def test_held_out_documents_are_told_apart(spark, sample_dir):

@@ -40,7 +40,8 @@ def test_exactly_the_later_runs_are_deleted(spark, as_on_a_cluster, min_lines, m
 
 def test_a_match_is_extended_to_both_ends_of_the_run(spark):
     run = [f"shared {n}" for n in range(9)]
-    rows = [(1, "\n".join(run)), (2, "\n".join(["own", *run, "mid", *run[:2]])), (3, " \r\n".join(run))]
+    texts = ["\n".join(run), "\n".join(["own", *run, "mid", *run[:2]]), " \r\n".join(run)]
+    rows = list(enumerate(texts))
     found = remove_repeated_runs(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.removed_runs for row in found] == [[], [(1, 9)], [(0, 8)]]
     assert [row.emptied for row in found] == [False, False, True]
@@ -49,7 +50,8 @@ def test_a_match_is_extended_to_both_ends_of_the_run(spark):
 
 def test_odd_rows_and_other_columns_pass_through(spark):
     rows = [*ODD_ROWS, (1, prose(0, 60)), (1, prose(0, 60))]
-    found = remove_repeated_runs(documents(spark, rows)).select("doc_id", "text", "document", "spans")
+    cleaned = remove_repeated_runs(documents(spark, rows))
+    found = cleaned.select("doc_id", "text", "document", "spans")
     assert_same_rows(found, [(doc_id, text or "", "mine", "mine") for doc_id, text in rows])
     assert remove_repeated_runs(documents(spark, [])).collect() == []
 

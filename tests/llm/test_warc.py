@@ -33,7 +33,8 @@ def read(archive: bytes) -> list:
 
 @pytest.mark.parametrize("store", [bytes, frame])
 def test_the_dictionary_comes_from_the_leading_skippable_frame(store):
-    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 9).encode() for n in range(99)])
+    samples = [RECORD + prose(n, 9).encode() for n in range(99)]
+    dictionary = zstandard.train_dictionary(2000, samples)
     framed = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
     head = skippable(0x184D2A5D, store(dictionary.as_bytes()))
     first, second = read(head + framed + skippable(0x184D2A50, b"extension") + framed)
