@@ -33,8 +33,8 @@ DIRECTION = ["src", "src_port", "dst", "dst_port"]
 STREAM = [*DIRECTION, "isn"]
 PAGE = [*STREAM, "page_start"]
 
-# A direction's segments look for their SYN in periods of this length.
-_PERIOD = timedelta(minutes=1)
+# A direction's segments look for their SYN in periods so short that one task can hold them.
+_PERIOD = timedelta(seconds=1)
 
 # Payloads are worked on in steps of about this many bytes, each of which needs a few numbers.
 STEP_BYTES = 2 << 20

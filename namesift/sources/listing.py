@@ -13,8 +13,6 @@ from namesift.sources.compression import CODECS, NO_CODEC
 from namesift.sources.filesystem import Paths, split_paths
 from namesift.workspace import ship_package
 
-_FILE_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
-
 
 def list_files(spark: SparkSession, paths: Paths, *, passed_over: bool = True) -> DataFrame:
     """``file_name``, ``path`` and ``size`` at a file, folder, pattern or comma-separated list.
@@ -44,19 +42,20 @@ def list_files(spark: SparkSession, paths: Paths, *, passed_over: bool = True) -
 
 
 def hidden_and_empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The part of ``list_files`` that Spark's file source leaves out."""
+    """The part of ``list_files`` that Spark's file source leaves out, all with a size of 0."""
     locations = [SharedPath(spark, pattern).location() for pattern in split_paths(paths)]
 
     def look(numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in numbers:
             files = filesystem.files_matching(locations[it] for it in batch["id"].to_pylist())
-            left_out = [file._asdict() for file in files if file.hidden or not file.size]
-            yield pa.RecordBatch.from_pylist(left_out, _FILE_SCHEMA)
+            left_out = [file.path for file in files if file.hidden or not file.size]
+            yield pa.record_batch({"path": pa.array(left_out, pa.string())})
 
     ship_package()
     tasks = min(len(locations), spark.sparkContext.defaultParallelism)
     numbered = spark.range(len(locations), numPartitions=tasks)
-    return with_file_name(numbered.mapInArrow(look, "path string, size long"))
+    found = numbered.mapInArrow(look, "path string")
+    return with_file_name(found.withColumn("size", F.lit(0).cast("long")))
 
 
 def with_file_name(files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ one. The cut is therefore exact, whatever the packets contain.
 
 import struct
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -106,7 +106,8 @@ def _work() -> Column:
 
 
 def _measure(files: DataFrame) -> tuple[int, int]:
-    count, total, largest = files.agg(F.count("*"), F.sum(_work()), F.max(_work())).collect()[0]
+    filled = files.where(F.col("size") > 0)
+    [(count, total, largest)] = filled.agg(F.count("*"), F.sum(_work()), F.max(_work())).collect()
     return (total or 0) + max(count - 1, 0) * OPENING_BYTES, largest or 0
 
 
