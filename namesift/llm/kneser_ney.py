@@ -20,12 +20,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from namesift.llm.columns import or_empty
 from namesift.llm.tasks import packed, slices, unpacked
-from namesift.operators.skew import broadcast_if_small, join_small
+from namesift.operators.skew import broadcast_if_small, join_small, shuffle_partitions
 from namesift.workspace import materialise, ship_package
 
 ORDER = 5
@@ -92,12 +92,13 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
     order = model.order
     texts = docs.select(F.col("doc_id").cast("long"), *_language_and_text())
     needed = F.ceil(F.sum(F.octet_length("text") + 64) / block_bytes).alias("blocks")
-    layout = materialise(texts.groupBy("lang").agg(needed), "blocks")
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.col("blocks")).alias("block")
-    blocks = (
-        join_small(texts, layout, ["lang"], ["doc_id", "text"])
-        .select("lang", block, "doc_id", packed(F.col("text")).alias("text"))
-        .groupBy("lang", "block")
+    earlier = Window.orderBy("lang").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = texts.groupBy("lang").agg(needed).withColumn("end", F.sum("blocks").over(earlier))
+    block = F.col("end") - F.pmod(F.xxhash64("doc_id", "text"), F.col("blocks"))
+    blocks = _by_block(
+        join_small(texts, materialise(ends, "blocks"), ["lang"], ["doc_id", "text"]).select(
+            "lang", block.cast("int").alias("block"), "doc_id", packed(F.col("text")).alias("text")
+        )
     )
 
     def ask(block: pa.Table) -> pa.Table:
@@ -111,8 +112,8 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
         columns = [block["doc_id"], block["lang"], sizes, perplexity]
         return pa.table(columns, names=["doc_id", "lang", "n_bytes", "perplexity"])
 
-    requests = blocks.applyInArrow(ask, "lang string, block long, key long")
-    matches = requests.join(model.weights, ["lang", "key"]).groupBy("lang", "block")
+    requests = blocks.applyInArrow(ask, "lang string, block int, key long")
+    matches = _by_block(requests.join(model.weights, ["lang", "key"]).drop("lang"))
     return blocks.cogroup(matches).applyInArrow(
         score, "doc_id long, lang string, n_bytes long, perplexity double"
     )
@@ -137,6 +138,11 @@ def classify(docs: DataFrame, model: NgramModel, keep_quantile: float = KEEP_QUA
     )
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Deal blocks to partitions in turn. By their hash, some would get several and others none."""
+    return rows.repartitionById(shuffle_partitions(rows), "block").groupBy("block")
+
+
 def _language_and_text() -> list[Column]:
     return [or_empty("lang").alias("lang"), or_empty("text").alias("text")]
 
@@ -151,7 +157,8 @@ def _adjusted_counts(trusted: DataFrame, order: int) -> DataFrame:
                 for part in slices(texts, STEP_BYTES):
                     for grams in _gram_steps(texts[part].to_pylist(), order):
                         keys, n = np.unique(grams[_is_predicted(grams)], return_counts=True)
-                        yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "key": keys, "n": n})
+                        langs = pa.repeat(lang, len(keys))
+                        yield pa.record_batch({"lang": langs, "key": keys, "n": n})
 
     ship_package()
     seen = trusted.select(*_language_and_text()).mapInArrow(count, "lang string, key long, n long")
