@@ -112,6 +112,20 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_index(read_archives(spark, folder, strict=True))
 
 
+JOBS = (
+    perplexity_filter,
+    token_shards,
+    secret_spans,
+    near_duplicates,
+    line_quality,
+    bpe_round_trip,
+    repeated_lines,
+    benchmark_contamination,
+    page_texts,
+    page_archives,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents", "doc_id", "text")
 
