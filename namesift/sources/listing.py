@@ -38,7 +38,8 @@ def list_files(spark: SparkSession, paths: Paths, *, passed_over: bool = True) -
     files = files.where(~is_hidden() & (F.col("size") > 0))
     if passed_over:
         files = files.union(hidden_and_empty_files(spark, paths))
-    return files.distinct() if len(patterns) > 1 else files
+    may_overlap = len(patterns) > 1 or any("{" in str(pattern) for pattern in patterns)
+    return files.distinct() if may_overlap else files
 
 
 def hidden_and_empty_files(spark: SparkSession, paths: Paths) -> DataFrame:

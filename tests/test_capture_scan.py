@@ -42,6 +42,7 @@ def names_in(packets) -> str:
         ("@/mon/[^a]*.pcap", "b."),
         ("@/*", "a.b.e."),
         ("@/{mon,tue}/{a,e}.pca?", "a.e."),
+        ("@/{mon/a.pcap,mon}", "a.b."),
         ("@/tue,@/mon/a.pcap,@/m*/a.*", "a.e."),
     ],
 )
