@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from namesift.llm.columns import indices, let, or_empty, row_key, unused_name
 from namesift.llm.tasks import arrow_function
-from namesift.operators.skew import broadcast_if_small, join_small, with_group_totals
+from namesift.operators.skew import broadcast_if_small, join_small
 from namesift.workspace import materialise
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -135,7 +135,8 @@ def _rare_seeds(items: DataFrame, search: Search) -> DataFrame:
     words = items.select(
         "item", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")
     )
-    counted = with_group_totals(words, ["word"], ["item", "offset"], n=(F.sum, F.lit(1)))
+    counts = materialise(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    counted = join_small(words, counts, ["word"], ["item", "offset"])
 
     item = Window.partitionBy("item")
     onward = item.orderBy("offset")

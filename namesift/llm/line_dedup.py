@@ -67,9 +67,9 @@ def _later_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
     # Extensions must overlap to take in the blank lines between them, so they grow to two at least.
     longest = max(min_lines, 2)
-    document = row_key("doc_id", "text").alias("document")
+    keyed = docs.select(row_key("doc_id", "text").alias("document"), "text")
     chosen = let(_lines(or_empty("text")), lambda it: _fingerprints(it, longest, long_enough))
-    positions = materialise(docs.select(document, F.inline(chosen)), "fingerprints")
+    positions = materialise(keyed.select("document", F.inline(chosen)), "fingerprints")
     counted = with_group_totals(
         positions, ["fingerprint"], ["document", "at"], places=(F.sum, F.lit(1))
     )

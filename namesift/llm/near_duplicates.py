@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from namesift.llm import minhash
 from namesift.llm.columns import indices, or_empty
 from namesift.operators.components import connected_components
-from namesift.operators.skew import broadcast_if_small, with_group_totals
+from namesift.operators.skew import broadcast_if_small, join_small, with_group_totals
 from namesift.workspace import discard, materialise
 
 SHINGLE_WORDS = 5
@@ -186,17 +186,13 @@ class _Confirmation:
 
     def _tiles(self, stars: DataFrame) -> DataFrame:
         weight, is_centre = F.col("n_shingles") + _ROW_SHINGLES, F.col("is_centre")
-        weighed = with_group_totals(
-            stars,
-            ["star"],
-            ["doc_id"],
-            of_centres=(F.sum, F.when(is_centre, weight)),
-            of_all=(F.sum, weight),
-        )
-        rows, columns = (
-            F.ceil(F.col(name) / self._tile_shingles).cast("int")
-            for name in ("of_centres", "of_all")
+        shapes = stars.groupBy("star").agg(
+            F.ceil(F.sum(F.when(is_centre, weight)) / self._tile_shingles).alias("rows"),
+            F.ceil(F.sum(weight) / self._tile_shingles).alias("columns"),
         )
+        large = materialise(shapes.where(F.col("columns") > 1), "large-stars")
+        weighed = join_small(stars, large, ["star"], ["doc_id"], "left")
+        rows, columns = (F.coalesce(name, F.lit(1)).cast("int") for name in ("rows", "columns"))
         own_row, own_column = (F.pmod(F.hash("doc_id"), count) for count in (rows, columns))
 
         def tile(row: Column, column: Column) -> Column:
