@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesift.llm import minhash
-from namesift.llm.columns import indices, or_empty
+from namesift.llm.columns import indices, or_empty, unused_name
 from namesift.operators.components import connected_components
 from namesift.operators.skew import broadcast_if_small, join_small, with_group_totals
 from namesift.workspace import discard, materialise
@@ -90,12 +90,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, of the first document of each ``near_duplicate_groups``.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. Only rows that share their id, or their lack
+    of one, are shuffled to find those.
     """
-    groups = near_duplicate_groups(docs, **settings)
-    later = materialise(groups.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
-    firsts = docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
-    return firsts.dropDuplicates(["doc_id", "text"])
+    key = unused_name(docs, "duplicate")
+    ids = (
+        near_duplicate_groups(docs, **settings)
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+    )
+    duplicates = materialise(ids.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
+    duplicates, same_id = broadcast_if_small(duplicates), F.col("doc_id").eqNullSafe(F.col(key))
+    single = docs.join(duplicates.select(key), same_id, "left_anti")
+    repeated = docs.join(duplicates.where("kept").select(key), same_id, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _copies(sketches: DataFrame) -> DataFrame:

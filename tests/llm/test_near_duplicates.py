@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namesift.llm import jobs, near_duplicates
 from namesift.llm.minhash import OnePermutation
-from namesift.llm.near_duplicates import near_duplicate_groups
+from namesift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, edited, plain_words, prose
 from tests.support.compare import assert_same_rows
 
@@ -68,6 +68,19 @@ def test_a_link_is_found_when_the_centre_of_its_only_bucket_is_unlike_both_ends(
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 2), by_all_pairs(rows, 2))
 
 
+def test_dropping_leaves_one_row_for_each_text_of_a_first_document(spark, as_on_a_cluster):
+    first, copy = (1, prose(0, 200)), (2, prose(0, 200) + " More.")
+    staying = [first, (3, prose(1, 50)), (None, "Another text without an id."), *ODD_ROWS]
+    rows = [*staying, first, copy, copy, (4, first[1]), (9001, None), (None, staying[2][1])]
+    docs = documents(spark, rows).withColumns({"duplicate": F.lit(7), "rows": F.lit(8)})
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert_same_rows(
+        left.select("doc_id", "text", "kept", "duplicate", "rows"),
+        [(*row, "mine", 7, 8) for row in set(staying)],
+    )
+
+
 def test_a_large_star_is_cut_into_small_tiles(spark):
     star = spark.range(20_000).selectExpr(
         "0L star", "id doc_id", "50L n_shingles", "id root", "id = 0 is_centre"
