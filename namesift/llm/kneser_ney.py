@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from namesift.llm.columns import or_empty
 from namesift.llm.tasks import packed, slices, unpacked
 from namesift.operators.skew import broadcast_if_small, join_small, shuffle_partitions
-from namesift.workspace import materialise, ship_package
+from namesift.workspace import discard, materialise, ship_package
 
 ORDER = 5
 LONGEST_ORDER = 7
-KEEP_QUANTILE = 0.9
+
+# The share of trusted text that is to pass under a model that has not seen it.
+KEEP_QUANTILE = 0.98
 
 BLOCK_BYTES = 32 << 20
 STEP_BYTES = 2 << 20
@@ -45,10 +47,11 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The length of the longest n-grams, and rows of ``lang``, ``key`` and ``weight``."""
+    """The longest n-grams' length, rows of ``lang``, ``key`` and ``weight``, and their source."""
 
     order: int
     weights: DataFrame
+    trusted: DataFrame
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def train(trusted: DataFrame, order: int = ORDER) -> NgramModel:
     backoff = F.struct((-F.col("context")).alias("key"), F.col("freed").alias("mass"))
     masses = contexts.select("lang", "total", F.inline(F.concat("seen", F.array(backoff))))
     weight = (F.col("mass") / F.col("total")).cast("float").alias("weight")
-    return NgramModel(order, materialise(masses.select("lang", "key", weight), "ngram-model"))
+    weights = materialise(masses.select("lang", "key", weight), "ngram-model")
+    discard(counts, discounts)
+    return NgramModel(order, weights, trusted)
 
 
 def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -119,22 +124,40 @@ def perplexities(docs: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BY
     )
 
 
+def held_out_perplexities(trusted: DataFrame, order: int = ORDER) -> DataFrame:
+    """``perplexities`` of all trusted documents, each half under a model of the other half.
+
+    A model flatters the text that it was trained on, so copies of a text lie in the same half.
+    """
+    texts = trusted.select("doc_id", *_language_and_text())
+    own = F.pmod(F.xxhash64("text"), F.lit(2))
+
+    def as_language(half: Column) -> DataFrame:
+        return texts.withColumn("lang", F.concat(half.cast("string"), "lang"))
+
+    scores = perplexities(as_language(own), train(as_language(1 - own), order))
+    return scores.withColumn("lang", F.substr("lang", F.lit(2)))
+
+
 def classify(docs: DataFrame, model: NgramModel, keep_quantile: float = KEEP_QUANTILE) -> DataFrame:
     """``perplexities`` with each language's ``threshold``, and whether a document is ``kept``.
 
-    The threshold is the ``keep_quantile`` of all documents in the language. Perplexities are
-    compared in steps of a thousandth of a bit, which bounds the memory of the exact quantile.
-    Documents that tie with the threshold are kept, and so all in a language that the model lacks.
-    Empty texts are not kept.
+    The threshold is the ``keep_quantile`` of the language's ``held_out_perplexities``, so no amount
+    of junk in ``docs`` moves it. Perplexities are compared in steps of a thousandth of a bit, which
+    bounds the memory of the exact quantile. Without trusted text in both halves, the threshold is
+    256, that of guessing. Documents that tie with the threshold are kept, and so all in a language
+    that the model lacks. Empty texts are not kept.
     """
-    scores = materialise(perplexities(docs, model), "perplexities")
     step = F.round(1000 * F.log2("perplexity"))
-    limit = F.ceil(F.percentile(step, keep_quantile)).alias("limit")
-    limits = materialise(scores.groupBy("lang").agg(limit), "limits")
-    return join_small(scores, limits, ["lang"], ["doc_id", "perplexity"]).select(
+    quantile = F.ceil(F.percentile(step, keep_quantile)).alias("limit")
+    held_out = held_out_perplexities(model.trusted, model.order)
+    limits = materialise(held_out.groupBy("lang").agg(quantile), "limits")
+    scores = materialise(perplexities(docs, model), "perplexities")
+    limit = F.coalesce("limit", F.round(1000 * F.log2(F.lit(SYMBOLS))))
+    return join_small(scores, limits, ["lang"], ["doc_id", "perplexity"], "left").select(
         *scores.columns,
-        F.pow(2, (F.col("limit") + 0.5) / 1000).alias("threshold"),
-        F.coalesce(step <= F.col("limit"), F.lit(False)).alias("kept"),
+        F.pow(2, (limit + 0.5) / 1000).alias("threshold"),
+        F.coalesce(step <= limit, F.lit(False)).alias("kept"),
     )
 
 

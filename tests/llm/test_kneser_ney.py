@@ -1,4 +1,5 @@
 import math
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -76,17 +77,35 @@ def test_perplexities_equal_the_textbook_recursion(spark, as_on_a_cluster, monke
 
 def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     usual = [prose(n, 60) for n in range(21)]
-    texts = {"low": usual, "up": [text.upper() for text in usual]}
-    model = kneser_ney.train(documents(spark, [(0, prose(99, 3000), it) for it in texts], SCHEMA))
+    texts = {"low": usual, "up": [text[:150].upper() for text in usual]}
+    trusted = documents(spark, [(0, it, lang) for lang in texts for it in texts[lang]], SCHEMA)
+    halves = dict(trusted.select("text", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
+    medians = {"unknown": 256, "blank": 256}
+    for lang, some in texts.items():
+        without = [PlainModel([it for it in some if halves[it] != half], 5) for half in (0, 1)]
+        medians[lang] = statistics.median(without[halves[it]].perplexity(it) for it in some)
+
+    texts = {lang: [*some, some[0].swapcase()] for lang, some in texts.items()}
     texts |= {"unknown": ["Some text."] * 3, "blank": [None, ""]}
     rows = [(n, text, lang) for lang, some in texts.items() for n, text in enumerate(some)]
+    model = kneser_ney.train(trusted)
     found = kneser_ney.classify(documents(spark, rows, SCHEMA), model, 0.5).collect()
-    kept = Counter(row.lang for row in found if row.kept)
-    assert kept["unknown"] == 3 and kept["blank"] == 0
-    assert kept["low"] in (11, 12) and kept["up"] in (11, 12)
+    assert {row.lang: row.threshold for row in found} == pytest.approx(medians, rel=1e-3)
+    assert Counter(row.lang for row in found if row.kept) == {"low": 21, "up": 21, "unknown": 3}
     assert all(row.kept == (row.perplexity <= row.threshold) for row in found if row.perplexity)
 
 
+def test_junk_is_rejected_even_if_it_is_a_third_of_the_rows(spark):
+    good = [(n, prose(n, 60), "xx") for n in range(200)]
+    # The junk is made up for the test: prose written backwards.
+    junk = [(n, prose(n, 60)[::-1], "xx") for n in range(200, 300)]
+    model = kneser_ney.train(documents(spark, good[:100], SCHEMA))
+    found = kneser_ney.classify(documents(spark, good + junk, SCHEMA), model).collect()
+    kept = Counter(row.doc_id // 100 for row in found if row.kept)
+    assert len(found) == 300
+    assert kept[0] == 100 and kept[1] >= 95 and kept[2] == 0
+
+
 def test_only_documents_that_no_review_objects_to_are_trusted(spark):
     reviews = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (5, 1, None)]
     labels = spark.createDataFrame([*reviews, (None, 1, 0)], "doc_id long, quality int, toxic int")
