@@ -10,7 +10,8 @@ page, while its content varies, and entropy measures both:
 Both use the number of pages as base, so they run from 0 to 1, and blend into a node's *importance*.
 Branches of low importance are removed. Adverts and teasers vary too, but say little. So outside the
 region with the site's main text, nodes are also removed if their *information*, importance times
-characters per page, is small beside that text's.
+characters per page, is small beside that text's. The region takes in all sections of the text, and
+nothing in it or in a declared article is removed for being short.
 
 Entropy cannot tell long comments from content, and has nothing to go on for a host with a page or
 two. So a node whose markup declares it furniture has no importance, and a declared article all.
@@ -48,6 +49,8 @@ SLICE_BYTES = 2 << 20
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _NUMBER = re.compile(r"[0-9]+")
+_TAG = re.compile(r"[a-z]*")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # What a page has in a node: its style, in the row without characters, and each distinct block.
 _FEATURES = "array<struct<path: string, role: string, feature: long, chars: long, prose: long>>"
@@ -210,11 +213,40 @@ def _pruned(blocks: list[list[str]], verdicts: list[dict]) -> str:
     blocks = [it for it in blocks if it[0] in information and not cut & _lineage(it[0])]
     region, enough = _region_around(main, blocks), LEAST_INFORMATION_SHARE * information[main]
     return "\n".join(
-        text for path, _, text in blocks if region in _lineage(path) or information[path] >= enough
+        text
+        for path, _, text in blocks
+        if region in _lineage(path) or f":{ARTICLE}/" in f"{path}/" or information[path] >= enough
     )
 
 
 def _region_around(main: str, blocks: list[list[str]]) -> str:
+    """The least branch with the main text, its title, its other sections and its article."""
+    whole = [it for it in _lineage(main) if _tag(it.rpartition("/")[2]) in ("article", "main")]
+    article = max(whole, key=len, default=main)
+    return min(article, _titled_branch(main, blocks), *_section_parents(main, blocks), key=len)
+
+
+def _section_parents(main: str, blocks: list[list[str]]) -> Iterator[str]:
+    """The nodes at which another section branches off from the way to the main text.
+
+    A section is a ``section`` element, or a sibling with the same tag and a heading. Below the top
+    of the page, where the columns of a layout lie, a sibling of the same name needs no heading.
+    """
+    steps = main.split("/")
+    for path, headed in {(path, tag in _HEADINGS) for path, tag, _ in blocks}:
+        for depth, (own, other) in enumerate(zip(steps, path.split("/"))):
+            if own != other:
+                namesake = depth > 1 and own.partition("[")[0] == other.partition("[")[0]
+                if namesake or _tag(other) == "section" or headed and _tag(other) == _tag(own):
+                    yield "/".join(steps[:depth])
+                break
+
+
+def _tag(step: str) -> str:
+    return _TAG.match(step)[0]
+
+
+def _titled_branch(main: str, blocks: list[list[str]]) -> str:
     """The least branch with the main text and a title; without a title, the main text's parent."""
     for heading in ("h1", "h2"):
         shared = [_lineage(main) & _lineage(path) for path, tag, _ in blocks if tag == heading]

@@ -85,6 +85,31 @@ def test_varying_adverts_go_even_from_a_page_whose_story_is_shorter(spark):
     assert_same_rows(found, stories.items())
 
 
+@pytest.mark.parametrize("trust_markup", [True, False])
+def test_short_sections_stay_beside_a_long_one(spark, trust_markup):
+    layouts = [
+        "<article><section><h1>{}</h1>{}</section><section><h2>{}</h2>{}</section></article>",
+        "<main><div class=lead><h2>{}</h2>{}</div><div class=rest><p>{}<p>{}</div></main>",
+        "<article><div><div><h1>{}</h1>{}</div></div><p>{}<p>{}</article>",
+        "<div><div><h1>{}</h1>{}</div><section><p>{}<p>{}</section></div>",
+        "<div><div class=lead><h1>{}</h1>{}</div><div class=rest><h3>{}</h3>{}</div></div>",
+        "<div><div><h1>{}</h1>{}</div><div><p>{}<p>{}</div></div>",
+    ]
+    if trust_markup:
+        layouts.append("<div role=main><article><h1>{}</h1>{}</article><p>{}<p>{}</div>")
+    rows, expected = [], []
+    for n in range(6 * len(layouts)):
+        host, nth = divmod(n, 6)
+        # On each host's first page, the section that is usually short is the long one.
+        lengths = (3, 300, 3, 30) if nth else (3, 30, 3, 120)
+        parts = [prose(4 * n + at, length) for at, length in enumerate(lengths)]
+        advert = f"<div>{prose(n + 900, 10)}</div>"
+        rows.append((n, f"//host{host}", layouts[host].format(*parts) + advert))
+        expected.append((n, "\n".join(parts)))
+    found = main_text(pages(spark, rows), trust_markup=trust_markup)
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
 def test_the_tree_holds_the_entropies_of_each_node(spark):
     bodies = ["<p>aaaa</p>", "<h2>aaaa</h2>", "<p>bbbb</p>", "<h2>cccc</h2>"]
     rows = [(n, "//h", f"<div>same</div><div>{body}</div>") for n, body in enumerate(bodies)]
