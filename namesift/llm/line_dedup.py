@@ -29,7 +29,9 @@ from namesift.operators.skew import with_group_totals
 from namesift.workspace import materialise
 
 MIN_LINES = 3
-MIN_WORDS = 50
+
+# So many words in a row do not repeat by chance.
+MIN_WORDS = 20
 
 
 def remove_repeated_runs(

@@ -48,6 +48,16 @@ def test_a_match_is_extended_to_both_ends_of_the_run(spark):
     assert found[1].text == "own\nmid\nshared 0\nshared 1"
 
 
+def test_whole_lines_go_from_a_passage_that_starts_and_ends_inside_lines(spark):
+    head, tail = prose(1, 15), prose(2, 15)
+    middles = [prose(3, 41), f"{prose(4, 29)}\n{prose(5, 13)}", prose(6, 20)] * 2
+    rows = [(n, f"{n} {head}\n{middle}\n{tail} {n}") for n, middle in enumerate(middles)]
+    clean = [(n, f"Summary\n{prose(n, 25)}\nThank you.") for n in range(10, 20)]
+    found = remove_repeated_runs(documents(spark, rows + clean)).select("doc_id", "text")
+    later = [(n, f"{n} {head}\n{tail} {n}") for n in range(3, 6)]
+    assert_same_rows(found, rows[:3] + later + clean)
+
+
 def test_odd_rows_and_other_columns_pass_through(spark):
     rows = [*ODD_ROWS, (1, prose(0, 60)), (1, prose(0, 60))]
     cleaned = remove_repeated_runs(documents(spark, rows))
@@ -65,4 +75,4 @@ def test_of_two_texts_with_one_id_just_one_keeps_a_shared_passage(spark):
 def test_the_job_cleans_the_sample(spark, sample_dir):
     rows = jobs.read(spark, sample_dir, "documents", "doc_id", "text").collect()
     found = jobs.repeated_lines(spark, sample_dir).select("doc_id", "text", "n_removed_lines")
-    assert_same_rows(found, by_remembering_all_runs(rows, 3, 50))
+    assert_same_rows(found, by_remembering_all_runs(rows, 3, 20))
