@@ -33,6 +33,14 @@ FALSE_DISCOVERY_RATE = 0.02
 
 _TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
 
+# Where a key may lie in a token that fits no alphabet, such as a path: between two separators, or
+# across those that base64 or base64url has as symbols, without the lower-case words around it.
+_PARTS = (
+    "[A-Za-z0-9+]+=?=?",
+    "(?<![A-Za-z0-9+])(?=[a-z]*+[A-Z0-9+])[A-Za-z0-9+/]*[A-Z0-9+][a-z]*=?=?",
+    "(?<![A-Za-z0-9])(?=[a-z]*+[A-Z0-9])[A-Za-z0-9_-]*[A-Z0-9][a-z]*=?=?",
+)
+
 # Numbers, and words in one case with perhaps a capital at the start, are in no encoding.
 _PLAIN = r"^([^A-Za-z]*|[^a-z0-9]*|[A-Z]?[^A-Z0-9]*)$"
 
@@ -51,7 +59,8 @@ def scan_secrets(
     Offsets count code points. A known form's span is its whole match, and spans of different kinds
     may overlap. They are ordered by start, then as in ``KINDS``. A token of ``min_length`` or more
     adds a ``random`` span, unless a known form ends where it does. Of the tokens dismissed as
-    structured, about ``false_discovery_rate`` at most are random. A null text has no spans.
+    structured, about ``false_discovery_rate`` at most are random. A token that fits no alphabet is
+    tested in parts, and random parts that overlap give one span. A null text has no spans.
     """
     text = or_empty("text")
     known = F.concat(*[_known_spans(text, kind) for kind in KNOWN_FORMS])
@@ -66,7 +75,8 @@ def scan_secrets(
     def is_random(token: Column) -> Column:
         return F.coalesce(token.step < F.try_element_at(cut_of, token.family), F.lit(True))
 
-    random = F.transform(F.filter("tokens", is_random), lambda it: _span("random", it))
+    keys = let(F.filter("tokens", is_random), _united)
+    random = F.transform(keys, lambda it: _span("random", it))
     by_end = F.sort_array(F.concat("known", random))
     return found.select("doc_id", let(by_end, _in_reading_order).alias("secrets"))
 
@@ -119,9 +129,37 @@ def _tested(text: Column, min_length: int) -> Column:
     def tested(match: Column) -> Column:
         return let(battery(F.rtrim(match.value, F.lit("="))), lambda it: described(match, it))
 
-    tokens = _matches(text, f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{max(min_length, 2)},}}=?=?")
-    encoded = F.filter(tokens, lambda it: ~it.value.rlike(_PLAIN))
-    return F.filter(F.transform(encoded, tested), lambda it: it.family.isNotNull())
+    least = max(min_length, 2)
+    tokens = _matches(text, f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{least},}}=?=?")
+    candidates = F.flatten(F.transform(tokens, lambda it: _candidates(it, least)))
+    encoded = F.filter(candidates, lambda it: ~it.value.rlike(_PLAIN))
+    return F.transform(encoded, tested)
+
+
+def _candidates(token: Column, least: int) -> Column:
+    """The token if an alphabet holds all its symbols, or else its long enough parts."""
+
+    def placed(part: Column) -> Column:
+        bounds = [(token.start + part[name]).alias(name) for name in ("start", "end")]
+        return F.struct(part.value.alias("value"), *bounds)
+
+    parts = F.concat(*[_matches(token.value, pattern) for pattern in _PARTS])
+    long_enough = F.filter(parts, lambda it: F.length(F.rtrim(it.value, F.lit("="))) >= least)
+    fits_none = token.value.rlike("[+/]") & token.value.rlike("[_-]")
+    return F.when(fits_none, F.transform(long_enough, placed)).otherwise(F.array(token))
+
+
+def _united(spans: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch that overlapping spans cover."""
+
+    def of(starts: Column, ends: Column) -> Column:
+        last = F.size(ends) - 1
+        opening = F.filter(starts, lambda it, at: (at == 0) | (it >= F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda it, at: (at == last) | (it <= F.get(starts, at + 1)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(starts, lambda in_order: let(ends, lambda it: of(in_order, it)))
 
 
 def _dismissal_steps(found: DataFrame, rate: float) -> DataFrame:

@@ -100,6 +100,23 @@ def test_keys_are_reported_and_identifiers_are_dismissed(spark):
     assert all(found[n] == [("random", 7, 7 + len(keys[n]))] for n in reported if n < len(keys))
 
 
+def test_keys_are_found_inside_tokens_that_fit_no_alphabet(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (key(rng, "base62", 32) for _ in range(5))
+    cases = {
+        "😀 https://hooks.example.com/my-team/{}": [a],
+        "/srv/key_store/{}/old-{}-copy": [b, c],
+        "example.com/reset/{}/confirm": [f"{d[:11]}-{d[11:22]}_{d[22:]}"],
+        "backup-key_{} expires": [f"{e[:22]}/{e[22:27]}+{e[27:]}=="],
+        "example.com/my-team/getAbstractAccountBalanceFactoryHandler": [],
+        "example.com/blog/how-to-keep-a-long-path_readable": [],
+    }
+    rows = [(n, text.format(*keys)) for n, (text, keys) in enumerate(cases.items())]
+    found = dict(scan_secrets(documents(spark, rows)).collect())
+    covered = [[text[it.start : it.end] for it in found[n]] for n, text in rows]
+    assert covered == list(cases.values())
+
+
 def test_a_secret_in_a_known_form_is_not_reported_again(spark):
     text = f"api_key = {key(random.Random(2), 'base64', 38)}=="
     assert scan_secrets(documents(spark, [(1, text)])).first().secrets == [("assign", 0, 50)]
